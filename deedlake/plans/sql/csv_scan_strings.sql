@@ -1,0 +1 @@
+SELECT nullif(COLUMNS(*), '') FROM raw_sales
