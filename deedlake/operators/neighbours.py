@@ -1,8 +1,8 @@
 """An exact k-nearest-neighbour join on the globe, without a limit on distance.
 
 A sample of the sites cuts the map into tiles of about equal numbers of sites, however they cluster. Every
-query is first answered within its own tile. Those whose search circle crosses the tile's border are then
-sent to the tiles it touches, and their answers are merged.
+query is first answered within its own tile. Those whose search circle reaches the sites of other tiles are
+then sent there as well, and their answers are merged.
 """
 
 import math
@@ -12,14 +12,16 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from deedlake.operators.ordered import top_per_group
 from deedlake.operators.point_tree import (
     EARTH_RADIUS_NM,
     GROUP,
+    ID,
     TIME,
     UNLIMITED_MM,
     Node,
@@ -32,10 +34,11 @@ from deedlake.workspace import materialize
 
 _POINT = ["_group_hash", "_x", "_y", "_z", "_time", "_id"]
 
-# The sample, and with it the tree that every task receives, has at most 2 ** 21 points.
+# These bound the sample, and with it the tree of tiles that every task receives.
 _MAX_TILES = 2**15
 _SAMPLE_PER_TILE = 64
-_MIN_TILE_SITES = 2_000
+# A tile must hold many times k sites, or most of its queries would have to look beyond it.
+_MIN_SITES_PER_NEIGHBOUR = 32
 
 
 def nearest_neighbours(
@@ -53,31 +56,27 @@ def nearest_neighbours(
     it must also be strictly earlier, by at most that duration. No two sites may share both id and time.
     Distances are rounded to millimetres; ties go to the later site, then to the smaller id.
     """
+    spark = queries.sparkSession
     time = F.unix_micros(lookback[0]) if lookback else F.lit(0).cast("bigint")
     span = lookback[1] // timedelta(microseconds=1) - 1 if lookback else 0
-    located_queries = queries.withColumns(_point(same, time - 1 if lookback else time))
-    located_sites = sites.withColumns(_point(same, time)).select("_group", *_POINT, F.struct(*values).alias("_site"))
+    asking = queries.withColumns(_point(same, time - 1 if lookback else time))
+    offered = sites.withColumns(_point(same, time)).select("_group", *_POINT, F.struct(*values).alias("_site"))
     # Of the sites at one place and time, no query can prefer any but those with the k + 1 smallest ids.
-    useful = top_per_group(located_sites, ["_group", "_x", "_y", "_z", "_time"], [F.col("_id")], k + 1)
-    useful = materialize(useful.drop("rank"), "sites")
-
-    tiling = _tiling(useful)
-    tiled_queries, tiled_sites = concurrently(
-        queries.sparkSession,
-        lambda: materialize(_with_tile(located_queries, tiling), "tiled-queries"),
-        lambda: materialize(_with_tile(useful, tiling), "tiled-sites"),
+    offered = top_per_group(offered, ["_group", "_x", "_y", "_z", "_time"], [F.col("_id")], k + 1)
+    offered = materialize(offered.drop("rank"), "sites")
+
+    n_sites = offered.count()
+    tile_rows = min(max_group_rows(spark), math.ceil(n_sites / spark.sparkContext.defaultParallelism))
+    tile_rows = max(tile_rows, _MIN_SITES_PER_NEIGHBOUR * k, math.ceil(n_sites / _MAX_TILES))
+    tiling = _sampled_tiling(offered, n_sites, math.ceil(n_sites / tile_rows))
+    asking, offered = concurrently(
+        spark,
+        lambda: materialize(_with_tile(asking, tiling), "tiled-queries"),
+        lambda: materialize(_with_tile(offered, tiling), "tiled-sites"),
     )
-    search = _Search(tiled_sites, k, span)
-    at_home = search.run(tiled_queries, tiling).withColumn("_query", F.monotonically_increasing_id())
-    at_home = materialize(at_home, "home-answers")
-
-    crosses_border = F.size("_other_tiles") > 0
-    visitors = at_home.select("_query", "_group", *_POINT, F.explode("_other_tiles").alias("_tile"))
-    abroad = search.run(visitors).groupBy("_query").agg(F.flatten(F.collect_list("_found")).alias("_abroad"))
-    merged = F.slice(F.sort_array(F.concat("_found", "_abroad")), 1, k)
-    completed = at_home.where(crosses_border).join(abroad, "_query").withColumn("_found", merged)
-    answered = at_home.where(~crosses_border).unionByName(completed.drop("_abroad"))
-    return answered.select(*queries.columns, F.col("_found.site").alias("neighbours"))
+    search = _Search(offered, k, span, queries_per_task=2 * tile_rows)
+    at_home = search.run(asking, tiling.with_boxes(_boxes(offered)) if n_sites else None)
+    return search.complete(at_home).select(*queries.columns, F.col("_found.site").alias("neighbours"))
 
 
 def _point(same: Sequence[str], time: Column) -> dict[str, Column]:
@@ -85,27 +84,23 @@ def _point(same: Sequence[str], time: Column) -> dict[str, Column]:
     axes = {"_x": F.cos(lat) * F.cos(long), "_y": F.cos(lat) * F.sin(long), "_z": F.sin(lat)}
     return {
         "_group": F.to_json(F.struct(*same)) if same else F.lit(""),
-        "_group_hash": F.shiftright(F.xxhash64(F.lit(0), *same), 2),
+        "_group_hash": F.xxhash64(F.lit(0), *same),
         **{name: F.rint(share * EARTH_RADIUS_NM).cast("bigint") for name, share in axes.items()},
         "_time": time,
         "_id": F.col("id").cast("bigint"),
     }
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in _POINT])
+def _matrix(table: pa.Table, suffix: str = "") -> np.ndarray:
+    return np.column_stack([table[name + suffix].to_numpy() for name in _POINT])
 
 
-def _tiling(sites: DataFrame) -> Node:
-    """Enough tiles to keep each within a task's limit, and to keep all cores busy."""
-    spark, n_sites = sites.sparkSession, sites.count()
-    for_all_cores = min(spark.sparkContext.defaultParallelism, n_sites // _MIN_TILE_SITES)
-    tiles = min(max(math.ceil(n_sites / max_group_rows(spark)), for_all_cores, 1), _MAX_TILES)
-    share = min(1.0, tiles * _SAMPLE_PER_TILE / max(n_sites, 1))
+def _sampled_tiling(sites: DataFrame, n_sites: int, n_tiles: int) -> Node:
+    if n_tiles <= 1:
+        return build_tree(np.zeros((1, len(_POINT)), dtype=np.int64), leaf_size=1)
+    share = min(1.0, n_tiles * _SAMPLE_PER_TILE / n_sites)
     sample = _matrix(sites.select(*_POINT).sample(share, seed=0).toArrow())
-    if not len(sample):
-        sample = np.zeros((1, len(_POINT)), dtype=np.int64)
-    return build_tree(sample, math.ceil(len(sample) / tiles), is_sample=True)
+    return build_tree(sample, leaf_size=math.ceil(1.4 * len(sample) / n_tiles))
 
 
 def _with_tile(points: DataFrame, tiling: Node) -> DataFrame:
@@ -116,45 +111,55 @@ def _with_tile(points: DataFrame, tiling: Node) -> DataFrame:
     return points.withColumn("_tile", tile(*_POINT))
 
 
+def _boxes(sites: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The corners of the box around each tile's sites."""
+    lows = [F.min(name).alias(f"{name}_low") for name in _POINT]
+    highs = [F.max(name).alias(f"{name}_high") for name in _POINT]
+    tiles = sites.groupBy("_tile").agg(*lows, *highs).toArrow()
+    corners = zip(_matrix(tiles, "_low"), _matrix(tiles, "_high"), strict=True)
+    return dict(zip(tiles["_tile"].to_pylist(), corners, strict=True))
+
+
 @dataclass(frozen=True)
 class _Search:
     sites: DataFrame
     k: int
     span: int
+    queries_per_task: int
 
     def run(self, queries: DataFrame, tiling: Node | None = None) -> DataFrame:
         """Add each query's best sites in its `_tile` and, given the tiling, the other tiles it must visit."""
         k, span = self.k, self.span
-
-        def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            query_points, site_points = _matrix(asking), _matrix(offered)
-            rows, distances = nearest_sites(*_with_exact_groups(asking, offered), k, span)
-            filled = distances < UNLIMITED_MM
-            chosen = offered.take(rows[filled]).combine_chunks()
-            found = pa.table(
-                [distances[filled], pc.negate(chosen["_time"]), chosen["_id"], chosen["_site"]],
-                names=["distance", "age", "id", "site"],
-            )
-            last_times = site_points[rows[:, -1], TIME] if len(offered) else query_points[:, TIME]
-            others = _other_tiles(tiling, query_points, span, distances[:, -1], last_times)
-            found_lists = _lists(filled.sum(axis=1), _as_structs(found))
-            return asking.append_column("_found", found_lists).append_column("_other_tiles", others)
-
         asking, offered = self._in_shares(queries)
         site = self.sites.schema["_site"].dataType.simpleString()
         found = f"array<struct<distance: bigint, age: bigint, id: bigint, site: {site}>>"
-        tiles = asking.groupBy("_tile", "_share").cogroup(offered.groupBy("_tile", "_share"))
-        return tiles.applyInArrow(search_tile, f"{asking.schema.toDDL()}, _found {found}, _other_tiles array<int>")
+        schema = StructType.fromDDL(f"{asking.schema.toDDL()}, _found {found}, _other_tiles array<int>")
+        # Times reach the task labelled with the session's zone, and must leave it labelled as UTC.
+        arrow_schema = to_arrow_schema(schema)
+
+        def search(some_queries: pa.Table, tile_sites: pa.Table) -> pa.Table:
+            return _search_tile(some_queries, tile_sites, k, span, tiling).cast(arrow_schema)
+
+        return asking.groupBy("_share").cogroup(offered.groupBy("_share")).applyInArrow(search, schema)
+
+    def complete(self, at_home: DataFrame) -> DataFrame:
+        """Merge the answers from a query's own tile with those from the other tiles it must visit."""
+        at_home = materialize(at_home.withColumn("_query", F.monotonically_increasing_id()), "home-answers")
+        visits = self.run(at_home.select("_query", "_group", *_POINT, F.explode("_other_tiles").alias("_tile")))
+        abroad = visits.groupBy("_query").agg(F.flatten(F.collect_list("_found")).alias("_abroad"))
+        best = F.slice(F.sort_array(F.concat("_found", "_abroad")), 1, self.k)
+        travelled = F.size("_other_tiles") > 0
+        merged = at_home.where(travelled).join(abroad, "_query").withColumn("_found", best).drop("_abroad")
+        return at_home.where(~travelled).unionByName(merged)
 
     def _in_shares(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Deal out the queries of a crowded tile to several tasks, each with a copy of the tile's sites."""
-        spark = queries.sparkSession
-        shares = F.ceil(F.count("*") / max_group_rows(spark)).cast("int").alias("_shares")
-        # There is a row per tile, and tiles are limited in number.
+        shares = F.ceil(F.count("*") / self.queries_per_task).cast("int").alias("_shares")
         per_tile = queries.groupBy("_tile").agg(shares).toArrow()
         counts = per_tile["_shares"].to_numpy()
-        first_shares = pa.array(np.cumsum(counts) - counts, pa.int32())
-        plan = F.broadcast(spark.createDataFrame(per_tile.append_column("_first", first_shares)))
+        per_tile = per_tile.append_column("_first", pa.array(np.cumsum(counts) - counts, pa.int32()))
+        # One row per tile, and tiles are limited in number.
+        plan = F.broadcast(queries.sparkSession.createDataFrame(per_tile))
 
         def dealt(points: DataFrame, share: Column) -> DataFrame:
             numbered = points.join(plan, "_tile").withColumn("_share", share).drop("_first", "_shares")
@@ -162,7 +167,34 @@ class _Search:
 
         first = F.col("_first")
         one_share = first + F.pmod(F.hash(F.spark_partition_id(), *_POINT), "_shares")
-        return dealt(queries, one_share), dealt(self.sites, F.explode(F.sequence(first, first + F.col("_shares") - 1)))
+        every_share = F.explode(F.sequence(first, first + F.col("_shares") - 1))
+        return dealt(queries, one_share), dealt(self.sites, every_share)
+
+
+def _search_tile(queries: pa.Table, sites: pa.Table, k: int, span: int, tiling: Node | None) -> pa.Table:
+    query_points, site_points = _with_exact_groups(queries, sites)
+    rows, distances = nearest_sites(query_points, site_points, k, span)
+    filled = distances < UNLIMITED_MM
+    chosen = rows[filled]
+    fields = {
+        "distance": distances[filled],
+        "age": -site_points[chosen, TIME],
+        "id": site_points[chosen, ID],
+        "site": sites["_site"].combine_chunks().take(chosen),
+    }
+    found = _lists(filled.sum(axis=1), pa.record_batch(fields).to_struct_array())
+
+    visits = [np.empty((2, 0), dtype=np.int64)]
+    if tiling is not None:
+        last_distances, last_times = distances[:, -1], site_points[rows[:, -1], TIME]
+        reached = tiling.promising(
+            _matrix(queries), np.arange(len(queries)), span, lambda some: (last_distances[some], last_times[some])
+        )
+        home = queries["_tile"][0].as_py()
+        visits += [np.stack([some, np.full_like(some, tile.number)]) for tile, some in reached if tile.number != home]
+    visitors, tiles = np.hstack(visits)
+    others = _lists(np.bincount(visitors, minlength=len(queries)), pa.array(tiles[np.argsort(visitors)], pa.int32()))
+    return queries.append_column("_found", found).append_column("_other_tiles", others)
 
 
 def _with_exact_groups(queries: pa.Table, sites: pa.Table) -> list[np.ndarray]:
@@ -173,23 +205,5 @@ def _with_exact_groups(queries: pa.Table, sites: pa.Table) -> list[np.ndarray]:
     return np.split(points, [len(queries)])
 
 
-def _other_tiles(
-    tiling: Node | None, queries: np.ndarray, span: int, distances: np.ndarray, times: np.ndarray
-) -> pa.ListArray:
-    """Per query, the tiles besides its own that could hold a better site than its last."""
-    visits = [np.empty((2, 0), dtype=np.int64)]
-    if tiling is not None:
-        home, everyone = tiling.home_numbers(queries), np.arange(len(queries))
-        for tile, chosen in tiling.promising(queries, everyone, span, lambda some: (distances[some], times[some])):
-            visitors = chosen[home[chosen] != tile.number]
-            visits.append(np.stack([visitors, np.full_like(visitors, tile.number)]))
-    visitors, tiles = np.hstack(visits)
-    return _lists(np.bincount(visitors, minlength=len(queries)), pa.array(tiles[np.argsort(visitors)], pa.int32()))
-
-
-def _as_structs(table: pa.Table) -> pa.StructArray:
-    return pa.StructArray.from_arrays([values.combine_chunks() for values in table.columns], table.column_names)
-
-
 def _lists(lengths: np.ndarray, items: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), items)

@@ -5,8 +5,8 @@ time and an id. A query may pair with the sites of its group that have another i
 before its own up to its own. It prefers the nearer site, then the later, then the smaller id.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from itertools import count
 
 import numpy as np
@@ -17,7 +17,6 @@ EARTH_RADIUS_NM = 6_371_000 * 10**9
 UNLIMITED_MM = 2**35 - 1
 
 _NM_PER_MM = 10**6
-_FAR = 2**62
 # A candidate is ranked by one integer: its distance, followed by this many bits for its place in a tie.
 _TIE_BITS = 28
 
@@ -37,6 +36,14 @@ class Node:
     cut: int = 0
     halves: tuple["Node", ...] = ()
 
+    def with_boxes(self, boxes: Mapping[int, tuple[np.ndarray, np.ndarray]]) -> "Node":
+        """The same cuts around other points, given the low and high corner of each leaf's share of them."""
+        if not self.halves:
+            return Node(*boxes[self.number], number=self.number)
+        lower, upper = halves = tuple(half.with_boxes(boxes) for half in self.halves)
+        low, high = np.minimum(lower.low, upper.low), np.maximum(lower.high, upper.high)
+        return replace(self, low=low, high=high, halves=halves)
+
     def homes(self, points: np.ndarray, chosen: np.ndarray) -> Iterator[tuple["Node", np.ndarray]]:
         """Each leaf with the chosen points that fall on its side of every cut."""
         if not len(chosen):
@@ -55,9 +62,9 @@ class Node:
             numbers[inside] = leaf.number
         return numbers
 
-    def promising(self, queries: np.ndarray, chosen: np.ndarray, span: int, limits: Limits) -> Iterator[
-        tuple["Node", np.ndarray]
-    ]:
+    def promising(
+        self, queries: np.ndarray, chosen: np.ndarray, span: int, limits: Limits
+    ) -> Iterator[tuple["Node", np.ndarray]]:
         """Each leaf with the chosen queries for which its box could hold a site within their limits."""
         points = queries[chosen]
         distance = millimetres(points[:, SPACE].T, np.clip(points[:, SPACE], self.low[SPACE], self.high[SPACE]).T)
@@ -85,30 +92,23 @@ def millimetres(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (half_angle * (2 * EARTH_RADIUS_NM / _NM_PER_MM) + 0.5).astype(np.int64)
 
 
-def build_tree(points: np.ndarray, leaf_size: int, *, is_sample: bool = False) -> Node:
-    """Halve the points until at most `leaf_size` are left, or they differ only in id.
-
-    Boxes hug their points, except in a tree from a sample, where they fill all space.
-    """
+def build_tree(points: np.ndarray, leaf_size: int) -> Node:
+    """Halve the points by group, then in space, then in time, until at most `leaf_size` are left."""
     numbers = count()
 
-    def grow(members: np.ndarray, cell_low: np.ndarray, cell_high: np.ndarray) -> Node:
+    def grow(members: np.ndarray) -> Node:
         own = points[members]
         low, high = own.min(axis=0), own.max(axis=0)
-        box = (cell_low, cell_high) if is_sample else (low, high)
         widest = SPACE.start + int(np.argmax(high[SPACE] - low[SPACE]))
         axis = next((axis for axis in (GROUP, widest, TIME) if low[axis] < high[axis]), None)
         if len(members) <= leaf_size or axis is None:
-            return Node(*box, number=next(numbers), members=None if is_sample else members)
+            return Node(low, high, number=next(numbers), members=members)
         middle = (len(members) - 1) // 2
         cut = min(np.partition(own[:, axis], middle)[middle], high[axis] - 1)
-        is_lower, on_axis = own[:, axis] <= cut, np.arange(len(low)) == axis
-        lower = grow(members[is_lower], cell_low, np.where(on_axis, cut, cell_high))
-        upper = grow(members[~is_lower], np.where(on_axis, cut + 1, cell_low), cell_high)
-        return Node(*box, axis=axis, cut=cut, halves=(lower, upper))
+        is_lower = own[:, axis] <= cut
+        return Node(low, high, axis=axis, cut=cut, halves=(grow(members[is_lower]), grow(members[~is_lower])))
 
-    everywhere = np.full(points.shape[1], _FAR)
-    return grow(np.arange(len(points)), -everywhere, everywhere)
+    return grow(np.arange(len(points)))
 
 
 def nearest_sites(queries: np.ndarray, sites: np.ndarray, k: int, span: int) -> tuple[np.ndarray, np.ndarray]:
