@@ -7,8 +7,9 @@ from deedlake.functions.logic import any_of, present
 from deedlake.functions.parsing import as_bigint
 from deedlake.functions.text import digits_only, packed, without_whitespace
 from deedlake.operators.cleaning import strip_whitespace
+from deedlake.operators.phases import keep
 from deedlake.operators.sampling import stratified_sample
-from deedlake.operators.validation import funnel, keep
+from deedlake.operators.validation import funnel
 from deedlake.sales.cleaning import judge, outcome, raw_value, repaired_value, rule_names
 from deedlake.sales.schema import SALE_COLUMNS
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from deedlake.functions.csv_lines import field_positions, is_blank, split_fields
 from deedlake.functions.parsing import as_bigint
 from deedlake.functions.text import DOUBLE, matches
+from deedlake.operators.phases import keep
 from deedlake.operators.skew import lookup
-from deedlake.operators.validation import keep
 from deedlake.sources.deliveries import headers
 
 # The types that inference tries, from the narrowest to the widest.

@@ -36,7 +36,7 @@ def all_match(texts: Sequence[Column], form: str) -> Column:
 
 def without_whitespace(text: Column) -> Column:
     """Remove ASCII white space, inner too. Other Unicode spaces stay."""
-    return F.regexp_replace(text, r"\s+", "")
+    return F.translate(text, string.whitespace, "")
 
 
 def is_missing(text: Column) -> Column:

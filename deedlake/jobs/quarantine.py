@@ -2,16 +2,18 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake.functions.fingerprint import fingerprint
+from deedlake.functions.logic import present
 from deedlake.jobs.lake import Lake
 from deedlake.jobs.silver import add_to_silver
-from deedlake.sales.cleaning import accepted, judge, rejected, repair_leniently
+from deedlake.sales.cleaning import accepted, judge, raw_value, repair_leniently
 from deedlake.sales.features import current_year
 from deedlake.sales.schema import QUARANTINE_SCHEMA, SALE_COLUMNS, SILVER_SCHEMA
-from deedlake.sources.parquet import append_once, read_parquet, replace_parquet
+from deedlake.session import concurrently
+from deedlake.sources.parquet import append_once, read_parquet
 from deedlake.sources.partitioned import PartitionedDataset
 from deedlake.sources.storage import Storage
 from deedlake.workspace import materialize
@@ -30,15 +32,21 @@ def quarantine(spark: SparkSession, lake: Lake) -> PartitionedDataset:
 
 def refresh_quarantine(raw: DataFrame, lake: Lake) -> DataFrame:
     """Replace the quarantine by the rejected rows of `raw`, check that none went missing, and return it."""
-    dataset = quarantine(raw.sparkSession, lake)
-    read, passed = Observation(), Observation()
-    judged = judge(raw.observe(read, F.count("*").alias("n")))
-    judged = judged.observe(passed, F.count_if(F.col("rule").isNull()).alias("n"))
-    # Without a shuffle the counts come from the writing tasks, which Spark counts once even if retried.
-    replace_parquet(rejected(judged), dataset.path, dataset.partition_by)
-
+    spark = raw.sparkSession
+    dataset = quarantine(spark, lake)
+    # An accepted row is stored as a single null: that takes no room, and lets it be counted without a second
+    # pass of the rules.
+    delivered = F.struct(*[raw_value(name).alias(name) for name in SALE_COLUMNS], "rule")
+    verdicts = judge(raw).select(F.when(present("rule"), delivered).alias("reject"))
+    verdicts = materialize(verdicts, "verdicts")
+    _, n_read, n_accepted = concurrently(
+        spark,
+        lambda: dataset.replace(verdicts.where(present("reject")).select("reject.*")),
+        raw.count,
+        verdicts.where(F.isnull("reject.rule")).count,
+    )
     stored = dataset.read()
-    n_read, n_accepted, n_rejected = read.get["n"], passed.get["n"], stored.count()
+    n_rejected = stored.count()
     if n_accepted + n_rejected != n_read:
         raise RowsUnaccountedFor(f"{n_read} rows read, {n_accepted} accepted and {n_rejected} quarantined")
     log.info("Of %d rows, %d are accepted and %d quarantined", n_read, n_accepted, n_rejected)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from deedlake.functions.logic import column, present
 from deedlake.functions.text import matches, names_where, without_whitespace
+from deedlake.operators.phases import end_phase
 
 ColumnFunction = Callable[[Column], Column]
 
@@ -25,11 +26,8 @@ def strip_whitespace(rows: DataFrame, names: Sequence[str] | None = None) -> Dat
     texts = {name: column(name) for name in (text_columns(rows) if names is None else names)}
     tidy = F.col("_tidy")
     stripped = {name: F.when(tidy, text).otherwise(without_whitespace(text)) for name, text in texts.items()}
-    return (
-        rows.withColumn("_tidy", matches(F.concat_ws("", *texts.values()), r"\S*+"))
-        .withColumns(stripped)
-        .drop("_tidy")
-    )
+    tested = rows.withColumn("_tidy", matches(F.concat_ws("", *texts.values()), r"\S*+"))
+    return end_phase(tested.withColumns(stripped).drop("_tidy"))
 
 
 def drop_incomplete(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -47,4 +45,5 @@ def convert_reporting_failures(rows: DataFrame, parsers: Mapping[str, ColumnFunc
     had_value = F.col("_had_value")
     failed = {name: had_value[place] & column(name).isNull() for place, name in enumerate(parsers)}
     marked = rows.withColumn("_had_value", F.array(*[column(name).isNotNull() for name in parsers]))
-    return convert(marked, parsers).withColumn("failed_columns", names_where(failed)).drop("_had_value")
+    parsed = end_phase(convert(marked, parsers))
+    return parsed.withColumn("failed_columns", names_where(failed)).drop("_had_value")

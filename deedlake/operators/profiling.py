@@ -12,7 +12,7 @@ from deedlake.functions.parsing import as_double
 from deedlake.functions.text import all_match, is_missing, mask, matches, names_where, packed
 from deedlake.operators.cleaning import text_columns
 from deedlake.operators.ordered import OrderedGroups, running_sum, top_per_group
-from deedlake.operators.validation import keep
+from deedlake.operators.phases import keep
 from deedlake.sources.tables import local_table
 from deedlake.workspace import materialize
 

@@ -16,16 +16,6 @@ def first_failure(rules: Rules) -> Column:
     return F.coalesce(*[F.when(~is_true(holds), name) for name, holds in rules.items()])
 
 
-def keep(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on computed columns without computing them twice.
-
-    Catalyst pushes a `where` below the projections that feed it, copying every regular expression and cast
-    that the condition depends on. A generator that yields one row or none stays in place.
-    """
-    once = F.explode(F.when(condition, F.array(F.lit(True))))
-    return rows.withColumn("_kept", once).drop("_kept")
-
-
 def findings(rows: DataFrame, problems: Rules, label: str, columns: Sequence[str]) -> DataFrame:
     """List `columns` of each row once for every problem that is true of it, named in the column `label`."""
     found = F.array(*[F.when(applies, name) for name, applies in problems.items()])

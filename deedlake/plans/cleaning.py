@@ -9,21 +9,22 @@ from pyspark.sql import functions as F
 from deedlake.analytics import cleaning_audit
 from deedlake.functions import parsing, text
 from deedlake.operators import cleaning as steps
-from deedlake.operators.validation import keep
+from deedlake.operators.phases import keep
 from deedlake.plans.common import raw_sales
 from deedlake.sales import cleaning
 from deedlake.sales.cleaning import PARSERS, REPAIRS, passing_rule
 from deedlake.sales.schema import SALE_COLUMNS
+from deedlake.sources.tables import read_table
 
 
 def strip_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales without any ASCII white space."""
-    return steps.strip_whitespace(raw_sales(spark, data_dir))
+    return steps.strip_whitespace(read_table(spark, data_dir, "raw_sales"))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales that have no null."""
-    return steps.drop_incomplete(raw_sales(spark, data_dir), SALE_COLUMNS)
+    return steps.drop_incomplete(read_table(spark, data_dir, "raw_sales"), SALE_COLUMNS)
 
 
 def repair_price_comma(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from deedlake.jobs.lake import Lake
 from deedlake.sales.cleaning import clean
 from deedlake.sources.deliveries import unpack
 from deedlake.sources.serving import CatalogTable
-from deedlake.sources.tables import read_table
+from deedlake.sources.tables import read_table, read_table_spread
 from deedlake.workspace import scratch_path
 
 # Fixed, so that a query gives the same result whenever it is run.
@@ -19,8 +19,8 @@ TRAINING_CUTOFF = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of sales as text."""
-    return read_table(spark, data_dir, "raw_sales")
+    """The table of sales as text, spread over all cores since parsing it is costly."""
+    return read_table_spread(spark, data_dir, "raw_sales")
 
 
 def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:

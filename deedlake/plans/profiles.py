@@ -29,7 +29,7 @@ def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten raw rows, in a repeatable order."""
-    return profiling.preview(raw_sales(spark, data_dir), 10)
+    return profiling.preview(read_table(spark, data_dir, "raw_sales"), 10)
 
 
 def empty_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def empty_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, the nulls."""
-    return profiling.missing_counts(raw_sales(spark, data_dir)).drop("n_empty")
+    return profiling.missing_counts(read_table(spark, data_dir, "raw_sales")).drop("n_empty")
 
 
 def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from deedlake.functions import parsing, text
 from deedlake.functions.logic import all_of, present
 from deedlake.operators.cleaning import ColumnFunction, convert, convert_reporting_failures, strip_whitespace
-from deedlake.operators.validation import Rules, first_failure, keep
+from deedlake.operators.phases import end_phase, keep
+from deedlake.operators.validation import Rules, first_failure
 from deedlake.sales.business_rules import business_rules, settled_floors
 from deedlake.sales.features import with_features
 from deedlake.sales.schema import PLAIN_NUMBER_COLUMNS, SALE_COLUMNS, SILVER_SCHEMA, sale_columns_except
@@ -101,7 +102,7 @@ def interpret(raw: DataFrame) -> DataFrame:
 
 def judge(raw: DataFrame) -> DataFrame:
     """Interpret raw rows and add `rule`, the first rule each one fails, null if it is accepted."""
-    return interpret(raw).withColumn("rule", first_failure(silver_rules()))
+    return end_phase(interpret(raw).withColumn("rule", first_failure(silver_rules())))
 
 
 def accepted(judged: DataFrame, as_of_year: int, *extra_columns: str) -> DataFrame:
