@@ -13,6 +13,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str | None) -> str:
+    """A text as a Spark SQL literal, which is also safe from `${variable}` substitution."""
+    if text is None:
+        return "NULL"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def column(name: str) -> Column:
     """The top-level column of exactly this name, for names that come from someone else's header."""
     return F.col(quoted(name))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from deedlake.analytics.delivery_audit import malformed_records
 from deedlake.functions.fingerprint import fingerprint
 from deedlake.functions.numbers import is_true
 from deedlake.jobs.lake import Lake
@@ -27,6 +28,13 @@ DEFAULT_MAX_REJECT_RATE = 0.25
 _SILVER_WITH_FILE_ID = StructType([*SILVER_SCHEMA.fields, StructField("file_id", LongType())])
 
 
+def quarantine_malformed_lines(lines: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the stored list of lines that do not match their file's header, and return it."""
+    malformed = malformed_records(lines)
+    replace_parquet(malformed, lake.malformed_lines)
+    return read_parquet(lines.sparkSession, lake.malformed_lines, malformed.schema)
+
+
 def gate_deliveries(
     deliveries: Deliveries,
     lake: Lake,

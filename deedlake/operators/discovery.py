@@ -6,7 +6,7 @@ those that nearly always hold are proposed, with their exact number of violation
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations, permutations
 
@@ -15,10 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedlake.functions.logic import column, quoted
-from deedlake.functions.numbers import finite_or_null
-from deedlake.functions.parsing import as_double
-from deedlake.sources.tables import local_table
+from deedlake.functions.logic import column, quoted, sql_text
+from deedlake.operators.phases import end_phase
 
 _SAMPLE_ROWS = 10_000
 _MAX_FORMS = 4
@@ -26,21 +24,26 @@ _MAX_CODES = 15
 # A form or code must be on this share of the rows to count as intended rather than as dirt.
 _INTENDED_SHARE = 0.005
 _NUMERIC_SHARE = 0.9
+# In a column with fewer values other than 0 than this, 0 is taken to mean "none".
+_RARELY_ZERO = 0.95
+
+_REPORT = "kind: string, columns: string, rule: string, n_checked: bigint, n_violations: bigint"
 
 
 @dataclass(frozen=True)
 class Candidate:
-    """A possible rule. In `condition`, `{0}`, `{1}` and `{2}` stand for its columns, as text or as numbers."""
+    """A possible rule. In `condition`, `{0}` and so on stand for its columns, and `{texts}` for its literals."""
 
     kind: str
     columns: tuple[str, ...]
     condition: str
+    texts: Sequence[str] = ()
     on_numbers: bool = False
 
-    def sql(self, number: str = "try_cast({} AS DOUBLE)") -> str:
+    def sql(self, as_number: Callable[[str], str] = lambda name: f"try_cast({quoted(name)} AS DOUBLE)") -> str:
         """The rule as a Spark SQL condition, which is null where it does not apply."""
-        names = [quoted(name) for name in self.columns]
-        return self.condition.format(*[number.format(name) if self.on_numbers else name for name in names])
+        operands = map(as_number if self.on_numbers else quoted, self.columns)
+        return self.condition.format(*operands, texts=", ".join(map(sql_text, self.texts)))
 
 
 def discover_rules(texts: DataFrame, min_support: float = 0.97, seed: int = 0) -> DataFrame:
@@ -49,25 +52,26 @@ def discover_rules(texts: DataFrame, min_support: float = 0.97, seed: int = 0) -
     Kinds are `required`, `format`, `allowed_values`, `range`, `order` and `sum`. `rule` is a SQL condition
     over the table, ready for `where` or for a dictionary of rules.
     """
-    numbers = [finite_or_null(column(name)).alias(name) for name in texts.columns]
-    parsed = texts.select(F.struct("*").alias("_texts"), *[as_double(column(n)).alias(n) for n in texts.columns])
-    both = parsed.select("_texts.*", F.struct(*numbers).alias("_numbers"))
-
     sample = texts.sample(min(1.0, _SAMPLE_ROWS / max(texts.count(), 1)), seed).toArrow().to_pandas()
     candidates = list(_candidates(sample, min_support))
-    outcomes = F.expr(f"array({', '.join(rule.sql('_numbers.{}') for rule in candidates)})").cast("array<boolean>")
-    tested = (
-        both.select(F.posexplode(outcomes).alias("number", "holds"))
-        .groupBy("number")
-        .agg(F.count("holds").alias("n_checked"), F.count_if(~F.col("holds")).alias("n_violations"))
-    )
-    described = [(number, rule.kind, ",".join(rule.columns), rule.sql()) for number, rule in enumerate(candidates)]
+
+    numbers = {f"_number_{name}": column(name).try_cast("double") for name in texts.columns}
+    outcomes = [
+        F.expr(rule.sql(lambda name: quoted(f"_number_{name}"))).alias(f"rule_{place}")
+        for place, rule in enumerate(candidates)
+    ]
+    tested = end_phase(end_phase(texts.withColumns(numbers)).select(*outcomes))
+    reports = [
+        f"struct({sql_text(rule.kind)}, {sql_text(','.join(rule.columns))}, {sql_text(rule.sql())}, "
+        f"count(rule_{place}), count_if(NOT rule_{place}))"
+        for place, rule in enumerate(candidates)
+    ]
+    counted = F.expr(f"array({', '.join(reports)})").cast(f"array<struct<{_REPORT}>>")
     return (
-        local_table(texts.sparkSession, described, "number int, kind string, columns string, rule string")
-        .join(tested, "number")
+        tested.agg(counted.alias("reports"))
+        .select(F.inline("reports"))
         .withColumn("support", 1 - F.try_divide("n_violations", "n_checked"))
         .where(F.col("support") >= min_support)
-        .drop("number")
     )
 
 
@@ -79,15 +83,15 @@ def _candidates(sample: pd.DataFrame, min_support: float) -> Iterator[Candidate]
             continue
         yield Candidate("required", (name,), "coalesce({0}, '') <> ''")
         if forms := _intended(_forms(values), _MAX_FORMS, min_support):
-            pattern = _sql_text(rf"\A(?:{'|'.join(forms)})\z")
-            yield Candidate("format", (name,), f"nullif({{0}}, '') RLIKE {pattern}")
+            yield Candidate("format", (name,), "nullif({0}, '') RLIKE {texts}", [rf"\A(?:{'|'.join(forms)})\z"])
         numbers = pd.to_numeric(sample[name], errors="coerce").replace([np.inf, -np.inf], np.nan)
         if codes := _intended(values, _MAX_CODES, min_support, rarest=_INTENDED_SHARE / 5):
-            yield Candidate("allowed_values", (name,), f"nullif({{0}}, '') IN ({', '.join(map(_sql_text, codes))})")
+            yield Candidate("allowed_values", (name,), "nullif({0}, '') IN ({texts})", codes)
         elif numbers.count() >= _NUMERIC_SHARE * len(values) and not _is_identifier(values):
             measures[name] = numbers.to_numpy(dtype=float)
             yield _range(name, numbers.dropna().to_numpy(dtype=float))
-    yield from _relations(measures, min_support)
+    yield from _orders(measures)
+    yield from _sums(measures)
 
 
 def _intended(values: pd.Series, limit: int, min_support: float, rarest: float = _INTENDED_SHARE) -> list[str]:
@@ -117,9 +121,9 @@ def _is_identifier(values: pd.Series) -> bool:
 
 
 def _range(name: str, values: np.ndarray) -> Candidate:
-    """Bounds around the bulk of the values. A common 0 far below the rest is taken for "none"."""
+    """Bounds with some room around the bulk of the values."""
     others = values[values != 0]
-    zero_means_none = 0 < len(others) < 0.95 * len(values)
+    zero_means_none = 0 < len(others) < _RARELY_ZERO * len(values)
     low, middle, high = np.quantile(others if zero_means_none else values, [0.01, 0.5, 0.99])
     if low > 0:
         low, high = low * math.sqrt(low / middle), high * math.sqrt(high / middle)
@@ -129,34 +133,28 @@ def _range(name: str, values: np.ndarray) -> Candidate:
     return Candidate("range", (name,), f"{{0}} = 0 OR {bounds}" if zero_means_none else bounds, on_numbers=True)
 
 
-def _rounded(bound: float, middle: float, outwards) -> str:
+def _rounded(bound: float, middle: float, outwards: Callable[[float], int]) -> str:
     """A bound with no more digits than its distance from the middle warrants."""
     size = min(abs(bound - middle), abs(bound))
     step = 10.0 ** (math.floor(math.log10(size)) - 1) if size else 1.0
     return f"{outwards(bound / step) * step:.12g}"
 
 
-def _relations(measures: dict[str, np.ndarray], min_support: float) -> Iterator[Candidate]:
-    """Sums and orders that hold row by row, and not merely because the columns differ in size."""
-
-    def usually(holds: np.ndarray, *columns: np.ndarray, share: float = min_support) -> bool:
-        known = ~np.isnan(sum(columns))
-        return known.any() and holds[known].mean() >= share
-
+def _orders(measures: dict[str, np.ndarray]) -> Iterator[Candidate]:
+    """Orders that hold row by row far better than the columns' sizes alone would make them."""
     for (first, small), (second, large) in permutations(measures.items(), 2):
         is_set = large != 0
-        small, large = small[is_set], large[is_set]
-        by_chance = np.roll(large, len(large) // 2)
-        if usually(small <= large, small, large) and not usually(small <= by_chance, small, by_chance):
-            condition = "{0} <= {1}" if is_set.mean() >= min_support else "{1} = 0 OR {0} <= {1}"
+        breaches = np.count_nonzero(is_set & (small > large))
+        breaches_by_chance = np.count_nonzero(is_set & (np.roll(small, len(small) // 2) > large))
+        if 2 * (breaches + 2) < breaches_by_chance:
+            condition = "{0} <= {1}" if is_set.mean() > _RARELY_ZERO else "{1} = 0 OR {0} <= {1}"
             yield Candidate("order", (first, second), condition, on_numbers=True)
-    for (first, one), (second, other) in combinations(measures.items(), 2):
-        for name, total in measures.items():
-            if name not in (first, second) and usually(np.isclose(one + other, total), one, other, total):
-                yield Candidate("sum", (first, second, name), "abs({0} + {1} - {2}) <= 1e-5 * abs({2})", True)
 
 
-def _sql_text(text: str) -> str:
-    """A SQL string literal that is also safe inside a format template."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return "'" + escaped.replace("{", "{{").replace("}", "}}") + "'"
+def _sums(measures: dict[str, np.ndarray]) -> Iterator[Candidate]:
+    """Two columns that mostly add up to a third."""
+    for (first, one), (second, other) in combinations(measures.items(), 2):
+        for name, total in measures.items():
+            if name not in (first, second) and np.isclose(one + other, total).mean() > 0.5:
+                condition = "abs({0} + {1} - {2}) <= 1e-5 * abs({2})"
+                yield Candidate("sum", (first, second, name), condition, on_numbers=True)

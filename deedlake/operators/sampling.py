@@ -18,7 +18,7 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> Da
     digested = rows.withColumn("_digest", _digest([name for name in rows.columns if name != stratum]))
     copies = digested.groupBy(stratum, "_digest").agg(F.count("*").alias("_copies"))
     sizes = copies.groupBy(stratum).agg(F.sum("_copies").alias("n_rows"))
-    waits = copies.withColumn("_wait", F.explode(_shortest_waits(size, seed)))
+    waits = copies.withColumn("_wait", F.explode(_shortest_waits(stratum, size, seed)))
     drawn = top_per_group(waits, [stratum], [F.col("_wait"), F.col("_digest")], size)
     picks = drawn.groupBy(stratum, "_digest").agg(F.collect_list("rank").alias("_picks")).join(sizes, stratum)
     fetched = lookup(digested.drop(stratum), picks, ["_digest"], "inner").distinct()
@@ -31,14 +31,14 @@ def _digest(names: list[str]) -> Column:
     return F.struct(*[F.xxhash64(F.lit(half), *content).alias(half) for half in ("high", "low")])
 
 
-def _shortest_waits(size: int, seed: int) -> Column:
+def _shortest_waits(stratum: str, size: int, seed: int) -> Column:
     """The `size` smallest of one exponential waiting time per copy, without drawing the others.
 
     Among m such times, the gap to the next smallest is itself exponential, with mean 1 / m.
     """
 
     def gap(done: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_digest", done), 11) + 1) / 2.0**53
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), stratum, "_digest", done), 11) + 1) / 2.0**53
         return -F.log(uniform) / (F.col("_copies") - done)
 
     def wait(place: Column) -> Column:

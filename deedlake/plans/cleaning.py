@@ -12,7 +12,7 @@ from deedlake.operators import cleaning as steps
 from deedlake.operators.phases import keep
 from deedlake.plans.common import raw_sales
 from deedlake.sales import cleaning
-from deedlake.sales.cleaning import PARSERS, REPAIRS, passing_rule
+from deedlake.sales.cleaning import PARSERS, REPAIRS, SILVER_PARSERS, passing_rule
 from deedlake.sales.schema import SALE_COLUMNS
 from deedlake.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def floor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales with silver's types, null where a value cannot be read."""
-    return _converted(spark, data_dir, **PARSERS | {"floors": parsing.as_count})
+    return _converted(spark, data_dir, **SILVER_PARSERS)
 
 
 def require_numeric_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlake.analytics import delivery_audit
-from deedlake.jobs.intake import IncrementalSilver, gate_deliveries
+from deedlake.jobs.intake import IncrementalSilver, gate_deliveries, quarantine_malformed_lines
 from deedlake.plans import common
 from deedlake.plans.common import AS_OF_YEAR, source_lines
 from deedlake.sales.schema import SALE_COLUMNS
 from deedlake.sources.deliveries import Deliveries
-from deedlake.sources.parquet import read_parquet, replace_parquet
 from deedlake.streaming.replay import release_deliveries
 from deedlake.workspace import scratch_path
 
@@ -25,10 +24,7 @@ def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that a lenient read would pad, cut or take for data."""
-    lake = common.scratch_lake(spark)
-    malformed = delivery_audit.malformed_records(source_lines(spark, data_dir))
-    replace_parquet(malformed, lake.malformed_lines)
-    return read_parquet(spark, lake.malformed_lines, malformed.schema)
+    return quarantine_malformed_lines(source_lines(spark, data_dir), common.scratch_lake(spark))
 
 
 def file_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 Everything here is a projection, so it runs in one pass without a shuffle, on batches and streams alike.
 """
 
+from collections.abc import Mapping
+from operator import methodcaller
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +39,20 @@ PARSERS: dict[str, ColumnFunction] = dict.fromkeys(SALE_COLUMNS, parsing.as_doub
     "yr_renovated": parsing.as_int,
     "zipcode": parsing.as_text,
 }
+SILVER_PARSERS = PARSERS | {"floors": parsing.as_count}
 
 _COUNT_COLUMNS = ["bathrooms", "bedrooms", "floors"]
 
+# Where one of silver's rules checks the written form anyway, a bare cast saves a second pattern match.
+_JUDGED_PARSERS = (
+    SILVER_PARSERS
+    | {
+        name: methodcaller("try_cast", SILVER_SCHEMA[name].dataType.simpleString())
+        for name in sale_columns_except("date", "price", "waterfront")
+    }
+    | dict.fromkeys(_COUNT_COLUMNS, lambda count: F.floor(count.try_cast("double")).try_cast("int"))
+)
+
 
 def raw_value(name: str) -> Column:
     """A field of a judged row as it was delivered."""
@@ -79,30 +93,20 @@ def rule_names() -> list[str]:
     return list(silver_rules())
 
 
-def _silver_value(name: str) -> Column:
-    """Where a rule already vouches for the written form, a bare cast saves a second pattern match."""
-    value = repaired_value(name)
-    if name in ("date", "price", "waterfront"):
-        return PARSERS[name](value)
-    if name in _COUNT_COLUMNS:
-        value = F.floor(value.try_cast("double"))
-    return value.try_cast(SILVER_SCHEMA[name].dataType.simpleString())
-
-
-def interpret(raw: DataFrame) -> DataFrame:
-    """Give every sale column its silver type, keeping its raw and its repaired text beside it.
+def interpret(raw: DataFrame, parsers: Mapping[str, ColumnFunction]) -> DataFrame:
+    """Parse every sale column, keeping its raw and its repaired text beside it.
 
     No row is dropped, and columns other than the sale's pass through.
     """
     kept = raw.withColumns({f"raw_{name}": F.col(name) for name in SALE_COLUMNS})
     repaired = convert(strip_whitespace(kept, SALE_COLUMNS), REPAIRS)
     renamed = repaired.withColumnsRenamed({name: f"repaired_{name}" for name in SALE_COLUMNS})
-    return renamed.withColumns({name: _silver_value(name) for name in SALE_COLUMNS})
+    return renamed.withColumns({name: parse(repaired_value(name)) for name, parse in parsers.items()})
 
 
 def judge(raw: DataFrame) -> DataFrame:
     """Interpret raw rows and add `rule`, the first rule each one fails, null if it is accepted."""
-    return end_phase(interpret(raw).withColumn("rule", first_failure(silver_rules())))
+    return end_phase(interpret(raw, _JUDGED_PARSERS).withColumn("rule", first_failure(silver_rules())))
 
 
 def accepted(judged: DataFrame, as_of_year: int, *extra_columns: str) -> DataFrame:
@@ -124,7 +128,7 @@ def clean(raw: DataFrame, as_of_year: int, *extra_columns: str) -> DataFrame:
 
 def passing_rule(raw: DataFrame, rule: str) -> DataFrame:
     """The rows that meet one of silver's rules, whatever the others say, as repaired text."""
-    passed = keep(interpret(raw), silver_rules()[rule])
+    passed = keep(interpret(raw, SILVER_PARSERS), silver_rules()[rule])
     return passed.select(*[repaired_value(name).alias(name) for name in SALE_COLUMNS])
 
 

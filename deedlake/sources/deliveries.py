@@ -16,7 +16,7 @@ from deedlake.functions.csv_lines import is_blank, split_fields
 from deedlake.operators.ordered import OrderedGroups, running_sum
 from deedlake.operators.skew import groups_fit_a_task, lookup, max_group_rows
 from deedlake.session import shuffle_partitions
-from deedlake.sources.csv_files import literal_path, read_by_own_header, read_text_lines
+from deedlake.sources.csv_files import UnreadableSource, literal_path, read_by_own_header, read_text_lines
 from deedlake.sources.storage import Storage
 from deedlake.sources.tables import local_table
 from deedlake.workspace import materialize
@@ -36,8 +36,11 @@ class Deliveries:
     @classmethod
     def find(cls, spark: SparkSession, landing: str) -> "Deliveries":
         """List a landing folder. Hidden entries are passed over; unnumbered ones are an error."""
+        storage = Storage(spark)
+        if not storage.exists(landing):
+            raise UnreadableSource(f"There is no landing folder at {landing}")
         entries: dict[int, str] = {}
-        for name in Storage(spark).names(landing):
+        for name in storage.names(landing):
             if name.startswith(("_", ".")):
                 continue
             number = re.search(_FILE_ID, name)

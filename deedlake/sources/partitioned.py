@@ -3,12 +3,13 @@
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from deedlake.functions.logic import quoted
+from deedlake.functions.logic import quoted, sql_text
 from deedlake.session import concurrently
 from deedlake.sources.parquet import gathered, read_parquet, replace_parquet, replace_parquet_partitions
 from deedlake.sources.storage import Storage
@@ -30,6 +31,19 @@ class PartitionedDataset:
     schema: StructType
     partition_by: Sequence[str]
 
+    @classmethod
+    def discover(cls, spark: SparkSession, path: str) -> "PartitionedDataset":
+        """Open a stored dataset by its folder names. Partition values stay text, so that none is respelled."""
+        storage, folder, partition_by = Storage(spark), path, []
+        while inner := next((name for name in storage.names(folder) if "=" in name), None):
+            partition_by.append(unquote(inner.partition("=")[0]))
+            folder = f"{folder}/{inner}"
+        if not partition_by:
+            raise ValueError(f"There are no partition folders in {path}")
+        fields = [field for field in read_parquet(spark, path).schema if field.name not in partition_by]
+        fields += [StructField(name, StringType()) for name in partition_by]
+        return cls(spark, path, StructType(fields), partition_by)
+
     def read(self) -> DataFrame:
         """The stored rows."""
         return read_parquet(self.spark, self.path, self.schema)
@@ -94,7 +108,7 @@ class PartitionedDataset:
     def _overwrite_with_nothing(self, partition: Row) -> None:
         """A dynamic overwrite only sees partitions that have rows, so an emptied one has to be named."""
         view = f"dataset_{uuid.uuid4().hex}"
-        values = ", ".join(f"{quoted(name)} = {_literal(partition[name])}" for name in self.partition_by)
+        values = ", ".join(f"{quoted(name)} = {sql_text(partition[name])}" for name in self.partition_by)
         nulls = ", ".join("NULL" for name in self.schema.names if name not in self.partition_by)
         stored = self.spark.read.schema(self.schema).parquet(self.path)
         if not stored.inputFiles():
@@ -104,7 +118,3 @@ class PartitionedDataset:
             self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({values}) SELECT {nulls} WHERE false")
         finally:
             self.spark.catalog.dropTempView(view)
-
-
-def _literal(value: str | None) -> str:
-    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

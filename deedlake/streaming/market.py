@@ -55,10 +55,10 @@ class PriceAlerts(StreamingJob):
 
     factor: float = 3.0
 
-    def set_baselines(self, history: DataFrame) -> None:
-        """Store each postal area's median price per square foot, before the stream starts."""
-        sales = history.where(present("zipcode") & has_price_per_sqft()).withColumn("rate", price_per_sqft())
-        baselines = exact_quantiles(sales, ["zipcode"], {"baseline": lower_median("rate")})
+    def seed(self, sales: DataFrame) -> None:
+        """Store each postal area's median price per square foot as its baseline, before the first change."""
+        used = sales.where(present("zipcode") & has_price_per_sqft()).withColumn("rate", price_per_sqft())
+        baselines = exact_quantiles(used, ["zipcode"], {"baseline": lower_median("rate")})
         replace_parquet(baselines, f"{self.path}/baselines")
 
     def writers(self) -> list[DataStreamWriter]:

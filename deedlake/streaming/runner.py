@@ -37,6 +37,10 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def seed(self, sales: DataFrame) -> None:
+        """Prepare the job from the typed sales that precede its stream, if it builds on them."""
+        raise TypeError(f"{type(self).__name__} starts from nothing, and takes no earlier sales.")
+
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start from the saved progress, with a trigger such as `processingTime="1 minute"`."""
         with default_settings(self.spark, _STATE_ON_DISK):

@@ -15,10 +15,9 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave it unset, and then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := _configured_folder(spark):
         return folder.rstrip("/")
+    context = spark.sparkContext
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="deedlake-"))
@@ -42,5 +41,10 @@ def materialize_at(rows: DataFrame, path: str) -> DataFrame:
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this run made. Results that were not saved become unreadable."""
-    Storage(spark).discard(f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    """Remove the scratch folder that this run made, if any. Results that were not saved become unreadable."""
+    if folder := _configured_folder(spark):
+        Storage(spark).discard(f"{folder}/{_RUN_FOLDER}")
+
+
+def _configured_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
