@@ -12,6 +12,7 @@ from deedlake.functions.logic import all_of, present
 from deedlake.functions.numbers import is_finite
 from deedlake.operators.components import connected_components, smallest_connected
 from deedlake.operators.skew import lookup
+from deedlake.operators.versions import latest_per_key
 from deedlake.sales.schema import SALE_KEY, sale_columns_except
 from deedlake.sources.tables import local_table
 from deedlake.workspace import materialize
@@ -20,18 +21,15 @@ from deedlake.workspace import materialize
 SIGNATURE = ["lat", "long", "yr_built", "sqft_lot"]
 
 
-def latest_state(sales: DataFrame) -> DataFrame:
-    """One row per property: its most recent sale, its number of sales and the time of the first.
+def latest_sales(sales: DataFrame) -> DataFrame:
+    """Each property's most recent sale. Ties go to the greater price, then to each further column in turn."""
+    return latest_per_key(sales.where(present("id")), ["id"], sale_columns_except("id"))
 
-    Ties go to the greater price, then to the greater value in each further column.
-    """
-    whole_sale = F.struct(*sale_columns_except("id"))
-    properties = sales.where(present("id")).groupBy("id").agg(
-        F.max(whole_sale).alias("latest"),
-        F.count_distinct("date").alias("n_sales"),
-        F.min("date").alias("first_date"),
-    )
-    return properties.select("id", "latest.*", "n_sales", "first_date")
+
+def latest_state(sales: DataFrame) -> DataFrame:
+    """Each property's most recent sale, with its number of sales and the time of the first."""
+    histories = sales.groupBy("id").agg(F.count_distinct("date").alias("n_sales"), F.min("date").alias("first_date"))
+    return latest_sales(sales).join(histories, "id")
 
 
 def repeat_sale_pairs(sales: DataFrame) -> DataFrame:
@@ -121,9 +119,5 @@ def property_identity(sales: DataFrame) -> DataFrame:
 
     members = materialize(connected_components(links).toDF("id", "property_id"), "identities")
     sized = lookup(members, members.groupBy("property_id").agg(F.count("*").alias("n_ids")), ["property_id"])
-    return (
-        numbered.select("id")
-        .distinct()
-        .join(sized, "id", "left")
-        .select("id", F.coalesce("property_id", "id").alias("property_id"), F.coalesce("n_ids", F.lit(1)).alias("n_ids"))
-    )
+    alone = {"property_id": F.coalesce("property_id", "id"), "n_ids": F.coalesce("n_ids", F.lit(1))}
+    return numbered.select("id").distinct().join(sized, "id", "left").withColumns(alone)

@@ -1,13 +1,27 @@
-"""Fingerprints of sets of rows that tasks can compute in parts."""
+"""Short stand-ins for rows and for bags of rows, so that comparing them need not shuffle them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from deedlake.functions.logic import column
+
+
+def row_digest(names: Sequence[str]) -> Column:
+    """A struct of 128 bits that tells distinct rows apart. Nulls equal each other, and so do NaNs."""
+    high, low = _hashes(names)
+    return F.struct(high.alias("high"), low.alias("low"))
 
-def fingerprint(*values: Column | str) -> Column:
-    """An aggregate that is equal for equal bags of rows, whatever their order. No value may be null.
 
-    It digests the row count and the exact sums of two independent 64-bit hashes of each row.
-    """
-    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20, 0)")) for seed in (1, 2)]
+def fingerprint(names: Sequence[str]) -> Column:
+    """An aggregate: text that is equal for equal bags of rows, whatever their order."""
+    sums = [F.sum(half.cast("decimal(20, 0)")) for half in _hashes(names)]
     return F.sha2(F.concat_ws(" ", F.count("*"), *sums), 256)
+
+
+def _hashes(names: Sequence[str]) -> list[Column]:
+    """Two independent hashes. A hash skips nulls, so their places are hashed as well."""
+    values = [column(name) for name in names]
+    nulls = [value.isNull() for value in values]
+    return [F.xxhash64(F.lit(seed), *values, *nulls) for seed in (1, 2)]

@@ -18,6 +18,8 @@ COMPACT_TIMESTAMP = r"\d{8}T\d{6}"
 # Labels for a number written with a point, with a comma, or in neither way.
 POINT_LABEL, COMMA_LABEL, INVALID_LABEL = "ponto", "virgula", "invalido"
 
+_PACKED_NULL = "\t"
+
 
 def signed(form: str) -> str:
     """The same written form with an optional leading minus."""
@@ -82,5 +84,10 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
 def packed(texts: Iterable[Column]) -> Column:
     """One compact key for a row of texts that hold no white space: equal exactly if the rows are."""
-    null_mark = F.lit("\t")
+    null_mark = F.lit(_PACKED_NULL)
     return F.concat_ws(" ", *[F.coalesce(text, null_mark) for text in texts])
+
+
+def unpacked(key: Column) -> Column:
+    """The texts of a packed row, as an array."""
+    return F.transform(F.split(key, " "), lambda text: F.when(text != _PACKED_NULL, text))

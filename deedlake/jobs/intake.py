@@ -120,7 +120,7 @@ class IncrementalSilver:
 
     def _identify(self, new: Deliveries) -> DataFrame:
         """Ledger entries for new deliveries: a fingerprint of their lines, and whom they repeat."""
-        contents = new.lines().groupBy("file_id").agg(fingerprint("line_no", "line").alias("content"))
+        contents = new.lines().groupBy("file_id").agg(fingerprint(["line_no", "line"]).alias("content"))
         contents = new.file_ids().join(contents, "file_id", "left").fillna({"content": "no lines"})
         loaded = self._ledger().where(F.col("same_as").isNull()).drop("same_as")
         candidates = loaded.withColumn("is_new", F.lit(False)).unionByName(

@@ -66,7 +66,7 @@ def recover(spark: SparkSession, lake: Lake, as_of_year: int | None = None) -> D
     won_back = accepted(replayed, as_of_year or current_year(), "former_rule")
 
     recovery_log = f"{lake.silver}/_recovered/rows"
-    count, token = won_back.agg(F.count("*"), fingerprint(*SALE_COLUMNS)).first()
+    count, token = won_back.agg(F.count("*"), fingerprint(SALE_COLUMNS)).first()
     Storage(spark).make_folder(recovery_log)
     if count:
         add_to_silver(won_back.select(*SILVER_SCHEMA.names), lake, token)

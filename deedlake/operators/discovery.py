@@ -90,7 +90,7 @@ def _candidates(sample: pd.DataFrame, min_support: float) -> Iterator[Candidate]
         elif numbers.count() >= _NUMERIC_SHARE * len(values) and not _is_identifier(values):
             measures[name] = numbers.to_numpy(dtype=float)
             yield _range(name, numbers.dropna().to_numpy(dtype=float))
-    yield from _orders(measures)
+    yield from _orders(measures, min_support)
     yield from _sums(measures)
 
 
@@ -140,13 +140,14 @@ def _rounded(bound: float, middle: float, outwards: Callable[[float], int]) -> s
     return f"{outwards(bound / step) * step:.12g}"
 
 
-def _orders(measures: dict[str, np.ndarray]) -> Iterator[Candidate]:
-    """Orders that hold row by row far better than the columns' sizes alone would make them."""
+def _orders(measures: dict[str, np.ndarray], min_support: float) -> Iterator[Candidate]:
+    """Orders that hold row by row, by three standard errors better than between unrelated rows."""
     for (first, small), (second, large) in permutations(measures.items(), 2):
         is_set = large != 0
         breaches = np.count_nonzero(is_set & (small > large))
         breaches_by_chance = np.count_nonzero(is_set & (np.roll(small, len(small) // 2) > large))
-        if 2 * (breaches + 2) < breaches_by_chance:
+        is_no_accident = breaches_by_chance - breaches > 3 * math.sqrt(breaches_by_chance + breaches)
+        if is_no_accident and breaches <= 2 * (1 - min_support) * len(small):
             condition = "{0} <= {1}" if is_set.mean() > _RARELY_ZERO else "{1} = 0 OR {0} <= {1}"
             yield Candidate("order", (first, second), condition, on_numbers=True)
 

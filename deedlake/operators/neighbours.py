@@ -76,7 +76,7 @@ def nearest_neighbours(
     )
     search = _Search(offered, k, span, queries_per_task=2 * tile_rows)
     at_home = search.run(asking, tiling.with_boxes(_boxes(offered)) if n_sites else None)
-    return search.complete(at_home).select(*queries.columns, F.col("_found.site").alias("neighbours"))
+    return search.complete(at_home).select(*queries.columns, "neighbours")
 
 
 def _point(same: Sequence[str], time: Column) -> dict[str, Column]:
@@ -143,14 +143,20 @@ class _Search:
         return asking.groupBy("_share").cogroup(offered.groupBy("_share")).applyInArrow(search, schema)
 
     def complete(self, at_home: DataFrame) -> DataFrame:
-        """Merge the answers from a query's own tile with those from the other tiles it must visit."""
-        at_home = materialize(at_home.withColumn("_query", F.monotonically_increasing_id()), "home-answers")
+        """Add `neighbours`, merged from a query's own tile and from the other tiles it must visit."""
+        travels = F.size("_other_tiles") > 0
+        # Most answers are final already, and need not be stored with the distances that a merge would take.
+        stored = {
+            "neighbours": F.col("_found.site"),
+            "_found": F.when(travels, F.col("_found")),
+            "_query": F.monotonically_increasing_id(),
+        }
+        at_home = materialize(at_home.withColumns(stored), "home-answers")
         visits = self.run(at_home.select("_query", "_group", *_POINT, F.explode("_other_tiles").alias("_tile")))
         abroad = visits.groupBy("_query").agg(F.flatten(F.collect_list("_found")).alias("_abroad"))
         best = F.slice(F.sort_array(F.concat("_found", "_abroad")), 1, self.k)
-        travelled = F.size("_other_tiles") > 0
-        merged = at_home.where(travelled).join(abroad, "_query").withColumn("_found", best).drop("_abroad")
-        return at_home.where(~travelled).unionByName(merged)
+        merged = at_home.where(travels).join(abroad, "_query").withColumn("neighbours", best["site"])
+        return at_home.where(~travels).unionByName(merged.drop("_abroad"))
 
     def _in_shares(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Deal out the queries of a crowded tile to several tasks, each with a copy of the tile's sites."""

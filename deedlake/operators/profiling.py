@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType, DoubleType, FloatType, StringType, Str
 from deedlake.functions.logic import any_of, column
 from deedlake.functions.numbers import finite_or_null
 from deedlake.functions.parsing import as_double
-from deedlake.functions.text import all_match, is_missing, mask, matches, names_where, packed
+from deedlake.functions.text import all_match, is_missing, mask, matches, names_where, packed, unpacked
 from deedlake.operators.cleaning import text_columns
 from deedlake.operators.ordered import OrderedGroups, running_sum, top_per_group
 from deedlake.operators.phases import keep
@@ -131,16 +131,20 @@ def form_audit(texts: DataFrame, names: Sequence[str], form: str, *shown: str) -
     return keep(verdicts, any_of(~column(name) for name in names))
 
 
-def duplicate_rows(rows: DataFrame) -> DataFrame:
-    """The whole rows that occur more than once, nulls being equal, with `n_copies`."""
-    copies = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("n_copies"))
-    return copies.where(F.col("n_copies") > 1)
+def duplicate_rows(stripped: DataFrame) -> DataFrame:
+    """The rows that repeat in a table of texts without white space, nulls being equal, with `n_copies`.
+
+    Each row is shuffled as one packed text, a fraction of the size of its separate fields.
+    """
+    copies = stripped.groupBy(packed(map(column, stripped.columns)).alias("row")).count()
+    repeated = copies.where(F.col("count") > 1).withColumn("row", unpacked(F.col("row")))
+    fields = [F.col("row")[place].alias(name) for place, name in enumerate(stripped.columns)]
+    return repeated.select(*fields, F.col("count").alias("n_copies"))
 
 
 def count_duplicate_groups(stripped: DataFrame) -> DataFrame:
-    """The number `n` of distinct rows that repeat, in a table of texts without white space."""
-    keys = stripped.select(packed(map(column, stripped.columns)).alias("row"))
-    return duplicate_rows(keys).agg(F.count("*").alias("n"))
+    """The number `n` of distinct rows that repeat: groups, not surplus rows."""
+    return duplicate_rows(stripped).agg(F.count("*").alias("n"))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Exact medians and percentiles per group, for groups of any size.
 
-Spark's own `median` gathers a group's values in one task. Here that happens only after the groups have been
-measured; otherwise the values are counted, sliced and located by their running count.
+Spark's own `median` gathers a group's values in one task. Here that is done only for the groups that were
+measured to fit one. For a larger group, a sketch first brackets the quantile. Pulling all values outside the
+bracket to its ends leaves the quantile where it is, and so few distinct values that they are cheap to count
+and to walk through in order.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlake.operators.ordered import cumulative_counts
-from deedlake.operators.skew import groups_fit_a_task, join_groups
+from deedlake.operators.skew import LookupTable, group_key, oversized_groups
+
+# The sketch is off by at most one in `_ACCURACY` places, and the bracket allows for four times that.
+_ACCURACY = 10_000
+_MARGIN = 4 / _ACCURACY
 
 
 @dataclass(frozen=True)
@@ -22,6 +28,16 @@ class Quantile:
     percent: int
     averaged: bool = False
 
+    @property
+    def values(self) -> Column:
+        """The column as doubles."""
+        return F.col(self.column).cast("double")
+
+    def bracket(self) -> Column:
+        """An aggregate: two close values between which the quantile is sure to lie."""
+        share = self.percent / 100
+        return F.percentile_approx(self.values, [max(share - _MARGIN, 0.0), min(share + _MARGIN, 1.0)], _ACCURACY)
+
     def pick(self, count: Column, value_at: Callable[[Column], Column]) -> Column:
         """The quantile, given the number of values and a way to fetch the one at a place counted from 1."""
         hundredths = count.cast("long") * self.percent
@@ -32,6 +48,9 @@ class Quantile:
         return lower / 2 + upper / 2
 
 
+Quantiles = Mapping[str, Quantile]
+
+
 def median(column: str) -> Quantile:
     """The middle value; an even count takes the mean of the middle two."""
     return Quantile(column, 50, averaged=True)
@@ -42,29 +61,25 @@ def lower_median(column: str) -> Quantile:
     return Quantile(column, 50)
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], *aggregates: Column
-) -> DataFrame:
-    """One row per group: the keys, any ordinary `aggregates`, then each named quantile as a double."""
-    if groups_fit_a_task(rows, keys):
-        return _from_sorted_lists(rows, keys, quantiles, aggregates)
-    picked = _from_running_counts(rows, keys, quantiles)
-    if not aggregates:
-        return picked
-    return join_groups(rows.groupBy(*keys).agg(*aggregates), picked, keys)
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Quantiles, *aggregates: Column) -> DataFrame:
+    """One row per group: the keys, any ordinary `aggregates`, then each named quantile as a double.
 
-
-def _source_columns(quantiles: Mapping[str, Quantile]) -> list[str]:
-    return list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
+    `rows` is read several times, and should be cheap to read.
+    """
+    large = oversized_groups(rows, keys)
+    if large is None:
+        return _from_sorted_lists(rows, keys, quantiles, aggregates)
+    keyed = rows.withColumn("_group", group_key(keys))
+    of_large = _from_brackets(large.attach(keyed, "left_semi"), keys, quantiles, aggregates)
+    if not keys:
+        return of_large
+    return _from_sorted_lists(large.attach(keyed, "left_anti"), keys, quantiles, aggregates).unionByName(of_large)
 
 
 def _from_sorted_lists(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], aggregates: Sequence[Column]
+    rows: DataFrame, keys: Sequence[str], quantiles: Quantiles, aggregates: Sequence[Column]
 ) -> DataFrame:
-    lists = {
-        f"_sorted_{name}": F.sort_array(F.collect_list(F.col(name).cast("double")))
-        for name in _source_columns(quantiles)
-    }
+    lists = {f"_sorted_{each.column}": F.sort_array(F.collect_list(each.values)) for each in quantiles.values()}
     groups = rows.groupBy(*keys).agg(*aggregates, *[values.alias(name) for name, values in lists.items()])
 
     def pick(quantile: Quantile) -> Column:
@@ -74,19 +89,26 @@ def _from_sorted_lists(
     return groups.withColumns({name: pick(quantile) for name, quantile in quantiles.items()}).drop(*lists)
 
 
-def _from_running_counts(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
-    sources = _source_columns(quantiles)
-    stacked = F.posexplode(F.array(*[F.col(name).cast("double") for name in sources]))
-    # Nulls are counted apart from every source, so that a group without values still gets its row.
-    values = rows.select(*keys, stacked.alias("_source", "_value")).withColumn(
-        "_source", F.when(F.col("_value").isNotNull(), F.col("_source"))
+def _from_brackets(
+    rows: DataFrame, keys: Sequence[str], quantiles: Quantiles, aggregates: Sequence[Column]
+) -> DataFrame:
+    brackets = F.array(*[quantile.bracket() for quantile in quantiles.values()]).alias("_brackets")
+    groups = LookupTable.of(rows.groupBy("_group", *keys).agg(brackets, *aggregates), ["_group"])
+
+    def narrowed(number: int, quantile: Quantile) -> Column:
+        low, high = F.col("_brackets")[number][0], F.col("_brackets")[number][1]
+        return F.when(quantile.values < low, low).when(quantile.values > high, high).otherwise(quantile.values)
+
+    def pick(number: int, quantile: Quantile) -> Column:
+        value = F.when(F.col("_number") == number, F.col("_value"))
+        return quantile.pick(F.col("total"), lambda place: F.min(F.when(F.col("up_to") >= place, value)))
+
+    numbered = dict(zip(quantiles, enumerate(quantiles.values()), strict=True))
+    stacked = F.posexplode(F.array(*[narrowed(*each) for each in numbered.values()])).alias("_number", "_value")
+    values = groups.only("_brackets").attach(rows).select("_group", stacked).where(F.col("_value").isNotNull())
+    picked = (
+        cumulative_counts(values, ["_group", "_number"], "_value")
+        .groupBy("_group")
+        .agg(*[pick(*each).alias(name) for name, each in numbered.items()])
     )
-    counts = cumulative_counts(values, [*keys, "_source"], "_value")
-
-    def pick(quantile: Quantile) -> Column:
-        own = F.col("_source") == sources.index(quantile.column)
-        return quantile.pick(
-            F.col("total"), lambda place: F.min(F.when(own & (F.col("up_to") >= place), F.col("_value")))
-        )
-
-    return counts.groupBy(*keys).agg(*[pick(quantile).alias(name) for name, quantile in quantiles.items()])
+    return groups.table.join(picked, "_group", "left").drop("_group", "_brackets")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedlake.functions.logic import column
+from deedlake.functions.fingerprint import row_digest
 from deedlake.operators.ordered import top_per_group
 from deedlake.operators.skew import lookup
 
@@ -15,7 +15,7 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> Da
     derived from its content, and the first to be done are drawn. Identical rows are counted rather than
     numbered, and only digests are shuffled; a second scan fetches the few rows drawn.
     """
-    digested = rows.withColumn("_digest", _digest([name for name in rows.columns if name != stratum]))
+    digested = rows.withColumn("_digest", row_digest([name for name in rows.columns if name != stratum]))
     copies = digested.groupBy(stratum, "_digest").agg(F.count("*").alias("_copies"))
     sizes = copies.groupBy(stratum).agg(F.sum("_copies").alias("n_rows"))
     waits = copies.withColumn("_wait", F.explode(_shortest_waits(stratum, size, seed)))
@@ -25,12 +25,6 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> Da
     return fetched.withColumn("pick", F.explode("_picks")).drop("_digest", "_picks")
 
 
-def _digest(names: list[str]) -> Column:
-    """128 bits that tell distinct rows apart. Hashes skip nulls, so their places are hashed as well."""
-    content = [*map(column, names), *[column(name).isNull() for name in names]]
-    return F.struct(*[F.xxhash64(F.lit(half), *content).alias(half) for half in ("high", "low")])
-
-
 def _shortest_waits(stratum: str, size: int, seed: int) -> Column:
     """The `size` smallest of one exponential waiting time per copy, without drawing the others.
 

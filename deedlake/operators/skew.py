@@ -5,10 +5,10 @@ take another route beyond the limit. Both limits are session settings.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake.functions.logic import all_of, column, quoted
@@ -72,6 +72,10 @@ class LookupTable:
         stored = materialize_at(table, path)
         return cls(stored, keys, is_small=Storage(spark).size(path) <= max_broadcast_bytes(spark))
 
+    def only(self, *columns: str) -> "LookupTable":
+        """The same table with just these columns beside its keys."""
+        return replace(self, table=self.table.select(*self.keys, *columns))
+
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join as `left`, `inner`, `left_semi` or `left_anti`. Null keys match nothing.
 
@@ -91,6 +95,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return LookupTable.of(table, keys).attach(rows, how)
 
 
+def group_key(keys: Sequence[str]) -> Column:
+    """A row's group as one struct, which equals itself in a join even if it holds nulls or no key at all."""
+    return F.struct(*keys or [F.lit(True).alias("everything")])
+
+
+def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> LookupTable | None:
+    """The `group_key`, as `_group`, of each group that is too large for a task; None if all fit."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    too_large = sizes.where(F.col("_rows") > max_group_rows(rows.sparkSession))
+    groups = LookupTable.of(too_large.select(group_key(keys).alias("_group")), ["_group"])
+    return None if groups.table.isEmpty() else groups
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     hot = F.broadcast(_hot_keys(rows, keys))
 

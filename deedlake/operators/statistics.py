@@ -6,28 +6,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlake.functions.numbers import is_finite
-from deedlake.operators.ordered import OrderedGroups, cumulative_counts, group_sum, running_sum
+from deedlake.operators.ordered import OrderedGroups, group_sum, running_sum
 from deedlake.operators.skew import lookup
-from deedlake.session import concurrently
+from deedlake.sources.tables import local_table
 from deedlake.workspace import materialize
 
 
 def correlations(rows: DataFrame, target: str, attributes: Sequence[str]) -> DataFrame:
     """Per attribute, its Pearson and Spearman correlation with `target` over the `n` rows where it is finite.
 
-    Equal values share the mean of their ranks. Both correlations are null if either side is constant.
+    Equal values share the mean of their ranks. Both correlations are null if either side is constant. Only
+    the target's ranks are joined back to the rows; an attribute is ranked after summing per distinct value.
     """
-    pairs = _finite_cells(rows, attributes, F.col(target).alias("_target"))
-    value_ranks, target_ranks = concurrently(
-        rows.sparkSession, lambda: _mean_ranks(pairs, "_value"), lambda: _mean_ranks(pairs, "_target")
+    ranked = lookup(rows, _target_ranks(rows, target, attributes), [target], "inner")
+    target_rank = F.get("_ranks", F.col("_place"))
+    per_value = (
+        _finite_cells(ranked, attributes, target, "_ranks")
+        .groupBy("_place", "_value")
+        .agg(
+            F.count("*").alias("count"),
+            F.avg(target).alias("target_mean"),
+            F.var_pop(target).alias("target_variance"),
+            F.sum(target_rank).alias("rank_sum"),
+            F.sum(target_rank * target_rank).alias("rank_squares"),
+        )
+    )
+    count = F.col("count")
+    values = OrderedGroups.of(materialize(per_value, "attribute-values"), ["_place"], ["_value"]).calculate(
+        up_to=running_sum(count),
+        n=group_sum(count),
+        value_sum=group_sum(count * F.col("_value")),
+        target_sum=group_sum(count * F.col("target_mean")),
     )
-    ranked = lookup(lookup(pairs, value_ranks, ["_place", "_value"]), target_ranks, ["_place", "_target"])
-    figures = ranked.groupBy("_place").agg(
-        F.count("*").alias("n"),
-        _pearson("_value", "_target").alias("pearson"),
-        _pearson("_value_rank", "_target_rank").alias("spearman"),
+    rank = _centred_rank(count, F.col("up_to"), F.col("n"))
+    offset = F.col("_value") - F.col("value_sum") / F.col("n")
+    target_offset = F.col("target_mean") - F.col("target_sum") / F.col("n")
+    target_squares = count * (target_offset**2 + F.col("target_variance"))
+    pearson = _cosine(count * offset * target_offset, count * offset**2, target_squares)
+    # The centred ranks of a constant are exactly 0, so unlike its offsets they show that it is one.
+    spearman = _cosine(rank * F.col("rank_sum"), count * rank**2, F.col("rank_squares"))
+    figures = (
+        values.result()
+        .groupBy("_place", "n")
+        .agg(F.when(spearman.isNotNull(), pearson).alias("pearson"), spearman.alias("spearman"))
     )
-    names = rows.sparkSession.range(1).select(F.posexplode(F.lit(list(attributes))).alias("_place", "attribute"))
+    names = local_table(rows.sparkSession, enumerate(attributes), "_place int, attribute string")
     return names.join(figures, "_place", "left").fillna({"n": 0}).drop("_place")
 
 
@@ -36,7 +59,7 @@ def distribution_drift(rows: DataFrame, period: str, names: Sequence[str]) -> Da
 
     That is the largest difference between the two periods' shares of finite values up to any number.
     """
-    counts = _finite_cells(rows, names, F.col(period)).groupBy("_place", period, "_value").count()
+    counts = _finite_cells(rows, names, period).groupBy("_place", period, "_value").count()
     is_previous = F.col("_shift") == 1
     side_by_side = (
         counts.withColumn("_shift", F.explode(F.lit([0, 1])))
@@ -61,17 +84,26 @@ def distribution_drift(rows: DataFrame, period: str, names: Sequence[str]) -> Da
     )
 
 
-def _finite_cells(rows: DataFrame, names: Sequence[str], beside: Column) -> DataFrame:
+def _finite_cells(rows: DataFrame, names: Sequence[str], *beside: str) -> DataFrame:
     cells = F.posexplode(F.array(*[F.col(name).cast("double") for name in names])).alias("_place", "_value")
-    return rows.select(beside, cells).where(is_finite(F.col("_value")))
+    return rows.select(*beside, cells).where(is_finite(F.col("_value")))
+
+
+def _target_ranks(rows: DataFrame, target: str, attributes: Sequence[str]) -> DataFrame:
+    """Per distinct target, its `_ranks`: one among the rows on which each attribute is finite."""
+    counts = rows.groupBy(target).agg(*[F.count_if(is_finite(F.col(name))).alias(name) for name in attributes])
+    cumulated = OrderedGroups.of(materialize(counts, "target-values"), [], [target]).calculate(
+        **{f"{name}_up_to": running_sum(F.col(name)) for name in attributes},
+        **{f"{name}_total": group_sum(F.col(name)) for name in attributes},
+    )
+    ranks = [_centred_rank(F.col(name), F.col(f"{name}_up_to"), F.col(f"{name}_total")) for name in attributes]
+    return cumulated.result().select(target, F.array(*ranks).alias("_ranks"))
 
 
-def _mean_ranks(pairs: DataFrame, name: str) -> DataFrame:
-    rank = F.col("up_to") - (F.col("n") - 1) / 2
-    return cumulative_counts(pairs, ["_place"], name).select("_place", name, rank.alias(f"{name}_rank"))
+def _centred_rank(count: Column, up_to: Column, total: Column) -> Column:
+    """The mean rank of `count` equal values that end at place `up_to`, less the mean of all ranks."""
+    return up_to - (count + total) / 2
 
 
-def _pearson(first: str, second: str) -> Column:
-    """`corr` raises on a constant column under ANSI mode, and rounding can hide that a column is constant."""
-    both_vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
-    return F.when(both_vary, F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second)))
+def _cosine(products: Column, first_squares: Column, second_squares: Column) -> Column:
+    return F.try_divide(F.sum(products), F.sqrt(F.sum(first_squares)) * F.sqrt(F.sum(second_squares)))

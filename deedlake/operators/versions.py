@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedlake.functions.fingerprint import row_digest
 from deedlake.functions.logic import present
 from deedlake.functions.text import names_where
 from deedlake.operators.ordered import OrderedGroups, following, previous, running_sum, top_per_group
@@ -62,14 +63,14 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     """The complete keys whose rows were added, removed or changed between two versions of a table.
 
     Keys may repeat. `changed_columns` names the columns whose set of values differs, and is empty if the
-    rows differ only in number.
+    rows differ only in number. Rows are compared by digest, so only those of changed keys are shuffled whole.
     """
     both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
     both = both.where(present(*keys))
     counts = [F.count_if(~F.col("_is_new")).alias("n_old"), F.count_if("_is_new").alias("n_new")]
     status = F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed").otherwise("changed")
     differing = (
-        both.groupBy(*old.columns)
+        both.groupBy(*keys, row_digest(_others(old, keys)))
         .agg(*counts)
         .groupBy(*keys)
         .agg(

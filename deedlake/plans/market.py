@@ -76,7 +76,7 @@ def property_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_15_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean areas of each property's 15 nearest properties, beside the source's own figures."""
-    return geography.neighbourhood_areas(latest_property_state(spark, data_dir))
+    return geography.neighbourhood_areas(properties.latest_sales(typed_sales(spark, data_dir)))
 
 
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlake.analytics import models
-from deedlake.analytics.properties import latest_state
+from deedlake.analytics.properties import latest_sales
 from deedlake.plans.common import TRAINING_CUTOFF, silver_sales, typed_sales
 
 
@@ -29,4 +29,4 @@ def zipcode_from_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight segments of properties with similar price, size, grade and age."""
-    return models.market_segments(latest_state(typed_sales(spark, data_dir)))
+    return models.market_segments(latest_sales(typed_sales(spark, data_dir)))

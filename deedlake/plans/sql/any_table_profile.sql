@@ -3,7 +3,9 @@ WITH cells AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM documents) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'customer', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (if(c_acctbal = 0, 0, c_acctbal) AS c_acctbal) FROM customer))
+    FROM (
+        SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (if(c_acctbal = 0, 0, c_acctbal) AS c_acctbal) FROM customer)
+    )
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'events', *
@@ -14,9 +16,10 @@ WITH cells AS (
     FROM cells
     GROUP BY ALL
 )
-SELECT table_name, column_name, sum(n)::BIGINT AS n_rows,
+SELECT table_name, column_name, coalesce(sum(n), 0)::BIGINT AS n_rows,
     coalesce(sum(n) FILTER (stripped IS NULL), 0)::BIGINT AS n_null,
     coalesce(sum(n) FILTER (stripped = ''), 0)::BIGINT AS n_empty,
     count(stripped) AS n_distinct, count(stripped) FILTER (n > 1) AS n_repeated
-FROM counts
+FROM information_schema.columns LEFT JOIN counts USING (table_name, column_name)
+WHERE table_name IN ('documents', 'customer', 'events')
 GROUP BY ALL

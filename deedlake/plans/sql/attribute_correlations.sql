@@ -1,7 +1,9 @@
 WITH ranked AS (
     SELECT *,
-        rank() OVER (PARTITION BY attribute ORDER BY value) + count(*) OVER (PARTITION BY attribute, value) / 2 AS value_rank,
-        rank() OVER (PARTITION BY attribute ORDER BY price) + count(*) OVER (PARTITION BY attribute, price) / 2 AS price_rank
+        rank() OVER (PARTITION BY attribute ORDER BY value)
+            + count(*) OVER (PARTITION BY attribute, value) / 2 AS value_rank,
+        rank() OVER (PARTITION BY attribute ORDER BY price)
+            + count(*) OVER (PARTITION BY attribute, price) / 2 AS price_rank
     FROM (SELECT COLUMNS(* EXCLUDE (id, date, waterfront, zipcode))::DOUBLE FROM ${priced})
     UNPIVOT (value FOR attribute IN (COLUMNS(* EXCLUDE (price))))
     WHERE isfinite(value)

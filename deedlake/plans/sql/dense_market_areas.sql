@@ -9,7 +9,8 @@ WITH RECURSIVE cells AS (
 ), touching AS (
     SELECT own.cell_y AS y, own.cell_x AS x, other.cell_y AS next_y, other.cell_x AS next_x
     FROM dense AS own
-    JOIN dense AS other ON other.cell_y BETWEEN own.cell_y - 1 AND own.cell_y + 1 AND abs(other.cell_x - own.cell_x) <= 1
+    JOIN dense AS other
+        ON other.cell_y BETWEEN own.cell_y - 1 AND own.cell_y + 1 AND abs(other.cell_x - own.cell_x) <= 1
 ), reached AS (
     SELECT *, cell_y AS y, cell_x AS x FROM dense
     UNION

@@ -1,6 +1,7 @@
 WITH finite AS (
     SELECT zipcode, bedrooms, bathrooms,
-        CASE WHEN isfinite(COLUMNS(['sqft_living', 'condition', 'grade'])) THEN COLUMNS(['sqft_living', 'condition', 'grade']) END
+        CASE WHEN isfinite(COLUMNS(['sqft_living', 'condition', 'grade']))
+            THEN COLUMNS(['sqft_living', 'condition', 'grade']) END
     FROM ${sales}
 ), filled AS (
     SELECT id, date, zipcode,

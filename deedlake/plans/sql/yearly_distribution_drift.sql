@@ -1,6 +1,9 @@
 WITH cells AS (
     SELECT *
-    FROM (SELECT year(date) AS own_year, price, sqft_living, sqft_lot, grade, yr_built::DOUBLE AS yr_built FROM ${sales})
+    FROM (
+        SELECT year(date) AS own_year, price, sqft_living, sqft_lot, grade, yr_built::DOUBLE AS yr_built
+        FROM ${sales}
+    )
     UNPIVOT (value FOR column_name IN (price, sqft_living, sqft_lot, grade, yr_built))
     WHERE isfinite(value) AND own_year IS NOT NULL
 ), shares AS (

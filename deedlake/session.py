@@ -19,6 +19,9 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        # A small shuffle may feed a hundred partition folders, which one task would write one after the other.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Recording the call site of every column expression slows down the building of wide plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedlake.operators.skew import lookup
+from deedlake.operators.skew import group_key, lookup
 from deedlake.sources.partitioned import PartitionedDataset
 from deedlake.workspace import materialize
 
@@ -32,12 +32,11 @@ def compact(dataset: PartitionedDataset, target_bytes: int = DEFAULT_TARGET_BYTE
     if not n_partitions:
         return 0
 
-    # As a struct, a partition with a null value still equals itself in a join.
-    partition = F.struct(*dataset.partition_by)
+    partition = group_key(dataset.partition_by)
     origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     rows = _only_partitions(stored, to_do, dataset).withColumns({"_partition": partition, "_origin": origin})
     planned = lookup(rows, to_do.select(partition.alias("_partition"), "_files"), ["_partition"], "inner")
-    task = F.pmod(F.hash("_partition") + F.pmod("_origin", "_files"), F.lit(n_files)).cast("int")
+    task = F.pmod(F.hash("_partition").cast("bigint") + F.pmod("_origin", "_files"), F.lit(n_files)).cast("int")
     dataset.rewrite(
         to_do,
         planned.select(*dataset.schema.names, task.alias("_task")),

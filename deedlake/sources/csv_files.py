@@ -4,14 +4,14 @@ import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedlake.functions.csv_lines import field_positions, is_blank, split_fields
+from deedlake.functions.logic import present
 from deedlake.functions.text import matches
-from deedlake.operators.skew import lookup
-from deedlake.workspace import materialize
+from deedlake.operators.skew import LookupTable
 
 # RFC 4180 quoting, without the trimming that Spark's writer does by default, and times to the microsecond.
 _DIALECT = {
@@ -89,31 +89,36 @@ def read_by_own_header(
     second reads fields by position, in splits of any file, and puts them in place. Absent and empty fields
     are null, unknown and surplus ones are ignored, and of a repeated name the first counts.
     """
-    openings = materialize(_openings(read_text_lines(spark, paths)), "csv-openings")
-    headers = openings.groupBy("file").agg(F.min_by("line", "position").alias("header"))
-    layouts = headers.select("file", field_positions(split_fields(F.col("header")), columns).alias("_places"))
-    last_place = layouts.agg(F.max(F.array_max("_places"))).first()[0]
-    if last_place is None and not allow_empty:
+    layouts = LookupTable.of(_layouts(read_text_lines(spark, paths), columns), ["file"])
+    width, skipped = layouts.table.agg(F.max(F.array_max("_places")), F.sum(F.size("_skipped"))).first()
+    if width is None and not allow_empty:
         raise UnreadableSource(f"There is no CSV file with a header at {paths}")
 
-    fields = _fields_by_position(spark, paths, width=last_place or 1).unionByName(_control_lines(openings))
+    fields = _fields_by_position(spark, paths, width or 1)
+    if skipped:
+        fields = fields.unionByName(_skipped_records(layouts.table))
     bound = [F.get("_fields", F.col("_places")[index] - 1).alias(name) for index, name in enumerate(columns)]
-    return lookup(fields, layouts, ["file"], "inner").select(*bound, "file")
+    return layouts.only("_places").attach(fields).select(*bound, "file")
 
 
-def _is_skipped_by_spark(line: Column) -> Column:
-    """Spark's CSV reader skips not only blank lines, but also lines of tabs and other control characters."""
-    return (F.ascii(line) <= ord(" ")) & matches(line, r"[\x00- ]*")
+def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per file, the places of `columns` in its header, and the records that Spark's CSV reader will skip.
 
-
-def _openings(lines: DataFrame) -> DataFrame:
-    """Per file, the first line that Spark's reader sees, and the non-blank lines it skips with their count."""
+    That reader takes a line of tabs or other control characters for blank. Here it is a record of one field.
+    """
     line = F.col("line")
+    is_skipped = (F.ascii(line) <= ord(" ")) & matches(line, r"[\x00- ]*")
+    header = split_fields(F.col("first.line"))
     return (
-        lines.where(~is_blank(line))
-        .groupBy("file", F.when(_is_skipped_by_spark(line), line).alias("skipped_line"))
+        lines.where(~is_blank(line) & ((F.col("position.block") == 0) | is_skipped))
+        .groupBy("file", F.when(is_skipped, line).alias("skipped"))
         .agg(F.min(F.struct("position", "line")).alias("first"), F.count("*").alias("copies"))
-        .select("file", "skipped_line", "copies", "first.*")
+        .groupBy("file")
+        .agg(
+            F.min("first").alias("first"),
+            F.collect_list(F.when(present("skipped"), F.struct("skipped", "copies"))).alias("_skipped"),
+        )
+        .select("file", field_positions(header, columns).alias("_places"), "_skipped")
     )
 
 
@@ -125,8 +130,6 @@ def _fields_by_position(spark: SparkSession, paths: Paths, width: int) -> DataFr
     return records.select(F.col("_metadata.file_path").alias("file"), F.array(*names[:-1]).alias("_fields"))
 
 
-def _control_lines(openings: DataFrame) -> DataFrame:
-    """The one-field records that Spark's reader skips."""
-    skipped = openings.where(F.col("skipped_line").isNotNull())
-    repeated = F.array_repeat(F.array("skipped_line"), F.col("copies").cast("int"))
-    return skipped.select("file", F.explode(repeated).alias("_fields"))
+def _skipped_records(layouts: DataFrame) -> DataFrame:
+    repeated = F.array_repeat(F.array("skipped"), F.col("copies").cast("int"))
+    return layouts.select("file", F.inline("_skipped")).select("file", F.explode(repeated).alias("_fields"))

@@ -1,5 +1,6 @@
 """A dataset that grows by one folder per streaming batch."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,38 +10,54 @@ from deedlake.sources.parquet import replace_parquet
 from deedlake.sources.storage import Storage
 from deedlake.sources.tables import local_table
 
+SNAPSHOT_INTERVAL = "spark.deedlake.batchesPerSnapshot"
+
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A repeated batch replaces its own folder, and a batch is visible only once it is complete."""
+    """A repeated batch replaces its own folder, and a batch is visible only once it is complete.
+
+    Every so many batches, the log so far is stored again as one snapshot, reduced by `condense` to the rows
+    that still matter. Readers start from the last snapshot, so they open few folders however long the log is.
+    """
 
     spark: SparkSession
     path: str
     columns: str
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
-        replace_parquet(rows, self._folder(batch))
-        Storage(self.spark).mark(f"{self.path}/complete/{batch}")
-        return self._read([batch]).drop("batch")
+        if batch and batch % int(self.spark.conf.get(SNAPSHOT_INTERVAL, "30")) == 0:
+            self._snapshot(batch - 1)
+        self._store(rows.withColumn("batch", F.lit(batch).cast("bigint")), "batches", batch)
+        return self._read([f"batches/{batch}"]).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those before a given one, with their `batch`."""
-        return self._read(self._complete(before))
+        snapshots = self._complete("snapshots", before)[-1:]
+        later = [batch for batch in self._complete("batches", before) if batch > max(snapshots, default=-1)]
+        return self._read([f"snapshots/{last}" for last in snapshots] + [f"batches/{batch}" for batch in later])
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the last complete batch, or of the last before a given one."""
-        return self._read(self._complete(before)[-1:]).drop("batch")
+        return self._read([f"batches/{batch}" for batch in self._complete("batches", before)[-1:]]).drop("batch")
+
+    def _snapshot(self, last: int) -> None:
+        if last not in self._complete("snapshots"):
+            rows = self.read(before=last + 1)
+            self._store(self.condense(rows) if self.condense else rows, "snapshots", last)
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/rows/batch={batch}"
+    def _store(self, rows: DataFrame, kind: str, batch: int) -> None:
+        replace_parquet(rows, f"{self.path}/{kind}/{batch}")
+        Storage(self.spark).mark(f"{self.path}/complete_{kind}/{batch}")
 
-    def _complete(self, before: int | None) -> list[int]:
-        batches = sorted(map(int, Storage(self.spark).names(f"{self.path}/complete")))
+    def _complete(self, kind: str, before: int | None = None) -> list[int]:
+        batches = sorted(map(int, Storage(self.spark).names(f"{self.path}/complete_{kind}")))
         return [batch for batch in batches if before is None or batch < before]
 
-    def _read(self, batches: list[int]) -> DataFrame:
-        if not batches:
-            return local_table(self.spark, [], self.columns).withColumn("batch", F.lit(None).cast("bigint"))
-        reader = self.spark.read.schema(f"{self.columns}, batch bigint").option("basePath", f"{self.path}/rows")
-        return reader.parquet(*map(self._folder, batches))
+    def _read(self, folders: list[str]) -> DataFrame:
+        columns = f"{self.columns}, batch bigint"
+        if not folders:
+            return local_table(self.spark, [], columns)
+        return self.spark.read.schema(columns).parquet(*[f"{self.path}/{folder}" for folder in folders])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from deedlake.jobs.sales_store import SalesStore
+from deedlake.operators.skew import lookup
 from deedlake.sales.business_rules import apply_business_rules
 from deedlake.sales.changes import CHANGE_ORDER, deciding_changes, resulting_sales
 from deedlake.sales.features import current_year
@@ -55,14 +56,10 @@ class ServedSales(StreamingJob):
 
     def merge(self, changes: DataFrame, batch: int) -> None:
         """Apply the changes of a batch that are newer than anything applied to their sale before."""
-        order = F.struct(*CHANGE_ORDER)
-        earlier = self._applied.read(before=batch).select(*SALE_KEY, order.alias("applied"))
-        deciding = deciding_changes(changes)
-        superseded = [*[deciding[key] == earlier[key] for key in SALE_KEY], order <= F.col("applied")]
         _, newer = concurrently(
             self.spark,
             lambda: self.store.set_aside(changes),
-            lambda: self._applied.write(deciding.join(earlier, superseded, "left_anti"), batch),
+            lambda: self._applied.write(self._newer_than_applied(changes, batch), batch),
         )
         self.store.replace_sales(newer, apply_business_rules(resulting_sales(newer), self.as_of_year))
 
@@ -72,4 +69,12 @@ class ServedSales(StreamingJob):
 
     @property
     def _applied(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/applied", CHANGE_SCHEMA.toDDL())
+        return BatchLog(self.spark, f"{self.path}/applied", CHANGE_SCHEMA.toDDL(), condense=deciding_changes)
+
+    def _newer_than_applied(self, changes: DataFrame, batch: int) -> DataFrame:
+        """The log is narrowed to the batch's sales while it is scanned, so only that part of it is shuffled."""
+        order = F.struct(*CHANGE_ORDER)
+        earlier = lookup(self._applied.read(before=batch), changes.select(*SALE_KEY).distinct(), SALE_KEY, "left_semi")
+        last = earlier.groupBy(*SALE_KEY).agg(F.max(order).alias("applied"))
+        compared = deciding_changes(changes).join(last, SALE_KEY, "left")
+        return compared.where(F.isnull("applied") | (order > F.col("applied"))).select(*changes.columns)

@@ -1,12 +1,14 @@
 """Applying silver's rules to raw sales as they arrive."""
 
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from deedlake.functions.text import COMPACT_TIMESTAMP, matches
+from deedlake.operators.versions import latest_per_key
 from deedlake.sales.cleaning import accepted, judge, outcome, rejected, repaired_value
 from deedlake.sales.features import current_year
 from deedlake.sales.schema import QUARANTINE_SCHEMA, RAW_SCHEMA, SALE_COLUMNS, SILVER_SCHEMA
@@ -65,4 +67,6 @@ class RuleMonitor(StreamingJob):
 
     @property
     def _counts(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/counts", "sale_month string, outcome string, n_records bigint")
+        latest = partial(latest_per_key, keys=["sale_month", "outcome"], order=["batch"])
+        columns = "sale_month string, outcome string, n_records bigint"
+        return BatchLog(self.spark, f"{self.path}/counts", columns, condense=latest)

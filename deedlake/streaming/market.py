@@ -10,6 +10,7 @@ from deedlake.analytics.measures import has_price, has_price_per_sqft, price_per
 from deedlake.functions.dates import utc_day
 from deedlake.functions.logic import present
 from deedlake.operators.quantiles import exact_quantiles, lower_median
+from deedlake.operators.skew import lookup
 from deedlake.operators.versions import latest_per_key
 from deedlake.sales.changes import is_delete, names_a_sale
 from deedlake.sales.schema import CHANGE_SCHEMA, TYPED_SCHEMA
@@ -41,12 +42,16 @@ class SlidingMarket(StreamingJob):
 
     def result(self) -> DataFrame:
         """The latest figures of every period."""
-        return latest_per_key(self._updates.read(), ["zipcode", "period_start"], ["batch"]).drop("batch")
+        return _latest_figures(self._updates.read()).drop("batch")
 
     @property
     def _updates(self) -> BatchLog:
         columns = "zipcode string, period_start timestamp, n_sales bigint, mean_price double, max_price double"
-        return BatchLog(self.spark, f"{self.path}/figures", columns)
+        return BatchLog(self.spark, f"{self.path}/figures", columns, condense=_latest_figures)
+
+
+def _latest_figures(updates: DataFrame) -> DataFrame:
+    return latest_per_key(updates, ["zipcode", "period_start"], ["batch"])
 
 
 @dataclass(frozen=True)
@@ -91,7 +96,7 @@ class QuickResales(StreamingJob):
     max_days: int = 180
 
     def writers(self) -> list[DataStreamWriter]:
-        """One join per batch, of its new sale days with all those known."""
+        """One join per batch, of its new sale days with those known of the same properties."""
         sales = self._arrivals(TYPED_SCHEMA).where(names_a_sale())
         return [self._for_each_batch(sales.select("id", utc_day(F.col("date")).alias("day")), self.add)]
 
@@ -102,6 +107,7 @@ class QuickResales(StreamingJob):
         the work per sale is bounded however often the property is sold.
         """
         known = self._days.read(before=batch).drop("batch")
+        known = lookup(known, sale_days.select("id").distinct(), ["id"], "left_semi")
         new = self._days.write(sale_days.distinct().join(known, ["id", "day"], "left_anti"), batch)
         stretch = F.floor(F.unix_date("day") / self.max_days)
         partners = (

@@ -141,12 +141,13 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> None:
     ]
     dice.shuffle(lines)
     long_text = "word " * 40
+    texts = [None, "", " \n", "a b", "ab", "Ab", long_text, long_text + " ", long_text + "."]
     tables = {
         "raw_sales": arrow_table(raw, RAW_SCHEMA),
         "typed_sales": arrow_table(sales, TYPED_SCHEMA),
         "sale_changes": arrow_table(awkward_changes(dice, sales), CHANGE_SCHEMA),
         "source_lines": pa.Table.from_pylist(lines),
-        "documents": pa.table({"text": [None, "", " \n", "a b", "ab", "Ab", long_text, long_text + " ", long_text + "."]}),
+        "documents": pa.table({"text": texts}),
         "customer": pa.table({"c_acctbal": [0.0, -0.0, math.nan, math.nan, None, 1.5]}),
         "events": pa.table({"ts": ODD_TIMES, "value": [1.0] * len(ODD_TIMES)}),
     }

@@ -116,7 +116,8 @@ def test_discovery_finds_the_known_rules_and_counts_their_violations_exactly(spa
 
 
 def test_discovery_copes_with_odd_names_and_codes(spark):
-    rows = [(code, None, "NaN" if place == 7 else str(place)) for place, code in enumerate(["it's", "{0}", "a\\b"] * 50)]
+    codes = ["it's", "${0}", "a\\b"] * 50
+    rows = [(code, None, "NaN" if place == 7 else str(place)) for place, code in enumerate(codes)]
     table = local_table(spark, rows, "`a {code}` string, void string, `n.o` string")
     rules = {(rule.kind, rule.columns): rule for rule in discover_rules(table).collect()}
     assert table.where(rules["allowed_values", "a {code}"].rule).count() == 150

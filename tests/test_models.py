@@ -64,7 +64,12 @@ def test_a_quarter_that_no_resale_links_to_the_first_has_no_index(spark):
     sales = sales_frame(spark, *[sale(id=number, date=utc(day), price=price) for number, day, price in sold])
     assert_same_rows(
         properties.repeat_sales_index(sales),
-        [(date(2020, 1, 1), 1, 100.0), (date(2020, 4, 1), 1, 150.0), (date(2021, 1, 1), 1, None), (date(2021, 10, 1), 1, None)],
+        [
+            (date(2020, 1, 1), 1, 100.0),
+            (date(2020, 4, 1), 1, 150.0),
+            (date(2021, 1, 1), 1, None),
+            (date(2021, 10, 1), 1, None),
+        ],
     )
 
 
@@ -95,7 +100,7 @@ def test_predicted_grades_beat_the_median_grade(spark, medium_dir):
 
 
 def test_every_odd_row_gets_a_grade_seen_in_training(spark, awkward_dir):
-    sales = select(awkward_dir, "SELECT grade, (isfinite(grade) AND date < '2025-01-01') IS TRUE AS known FROM ${sales}")
+    sales = select(awkward_dir, "SELECT *, (isfinite(grade) AND date < '2025-01-01') IS TRUE AS known FROM ${sales}")
     predicted = frame(queries.grade_prediction(spark, awkward_dir)).predicted_grade
     assert len(predicted) == (~sales.known).sum()
     assert predicted.isin(sales.grade[sales.known]).all()

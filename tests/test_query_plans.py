@@ -38,7 +38,8 @@ def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, small_
 
 
 def test_renovation_prices_skip_the_folder_of_unrenovated_properties(spark, small_dir, explain):
-    assert re.search(r"PartitionFilters: \[.*foi_renovado", explain(QUERIES["renovation_copy_prices"](spark, small_dir)))
+    plan = explain(QUERIES["renovation_copy_prices"](spark, small_dir))
+    assert re.search(r"PartitionFilters: \[.*foi_renovado", plan)
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, small_dir, explain):

@@ -57,11 +57,26 @@ def test_quantiles_take_the_documented_places(spark):
     wanted = {"median": median("v"), "lower": lower_median("v"), "p95": Quantile("v", 95)}
     assert_same_rows(
         exact_quantiles(rows, ["key"], wanted, F.count("*")),
-        [("even", 4, 2.5, 2.0, 4.0), (None, 3, 5.0, 5.0, 9.0), ("void", 1, None, None, None), ("long", 21, 10.5, 10.0, 19.0)],
+        [
+            ("even", 4, 2.5, 2.0, 4.0),
+            (None, 3, 5.0, 5.0, 9.0),
+            ("void", 1, None, None, None),
+            ("long", 21, 10.5, 10.0, 19.0),
+        ],
     )
     assert_same_rows(exact_quantiles(rows, [], wanted), [(8.0, 8.0, 19.0)])
 
 
+@pytest.mark.usefixtures("low_limits")
+def test_quantiles_stay_exact_in_groups_that_the_sketch_has_to_compress(spark):
+    rows = spark.range(0, 300_001, numPartitions=7).select(
+        (F.col("id") % 2).alias("key"), F.when(F.col("id") % 3 == 0, 0.4).otherwise(F.rand(5)).alias("v")
+    )
+    found = exact_quantiles(rows, ["key"], {"median": median("v"), "p99": Quantile("v", 99)})
+    p99 = F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY v)")
+    assert_same_rows(found, rows.groupBy("key").agg(F.median("v"), p99))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.usefixtures("either_limits")
 def test_a_lookup_agrees_with_a_plain_join(spark, skewed, how):
