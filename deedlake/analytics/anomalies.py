@@ -13,6 +13,7 @@ from deedlake.analytics.measures import sale_year
 from deedlake.functions.logic import all_of, present
 from deedlake.functions.numbers import finite_or_null, is_finite
 from deedlake.operators.linear import Moments, inverse_covariance, weighted_sum
+from deedlake.operators.phases import keep
 from deedlake.operators.quantiles import exact_quantiles, lower_median
 from deedlake.operators.skew import LookupTable
 from deedlake.workspace import materialize
@@ -36,7 +37,7 @@ def anomaly_scores(sales: DataFrame) -> DataFrame:
     complete = deviations.where(all_of(is_finite(F.col(name)) for name in _DEVIATIONS))
     usual = Moments.of(complete, _DEVIATIONS)
     for _ in range(_REFITS):
-        usual = Moments.of(_scored(complete, usual).where(F.col("score") <= _INLIER_SCORE), _DEVIATIONS)
+        usual = Moments.of(keep(_scored(complete, usual), F.col("score") <= _INLIER_SCORE), _DEVIATIONS)
     n_missing = sum(F.isnull(name).cast("int") for name in _DEVIATIONS)
     return _scored(deviations, usual).select(*_SHOWN, "score", "main_cause", n_missing.alias("n_missing"))
 

@@ -14,6 +14,7 @@ from deedlake.functions.text import matches
 from deedlake.operators.clustering import standardised, with_clusters
 from deedlake.operators.linear import LinearModel
 from deedlake.operators.neighbours import nearest_neighbours
+from deedlake.operators.phases import end_phase
 from deedlake.operators.skew import LookupTable, lookup
 from deedlake.sales.schema import AGE, BASEMENT, RENOVATED
 from deedlake.sources.tables import local_table
@@ -142,8 +143,8 @@ def _with_estimate(
     training = training.withColumns(tamed)
     model = LinearModel.fit(training, list(terms), "_target")
     training = training.select("zipcode", "_cell", "_target", model.prediction().alias("estimate"))
-    asking = asking.withColumns({**terms, "_cell": cell}).withColumns({name: tamed[name] for name in terms})
-    asking = asking.withColumn("estimate", model.prediction())
+    asking = end_phase(asking.withColumns({**terms, "_cell": cell}))
+    asking = asking.withColumns({name: tamed[name] for name in terms}).withColumn("estimate", model.prediction())
 
     effect = F.sum(F.col("_target") - F.col("estimate")) / (F.count("*") + _PRIOR_SALES)
     corrected = F.col("estimate") + F.coalesce("_effect", F.lit(0.0))

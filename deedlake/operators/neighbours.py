@@ -37,6 +37,7 @@ _POINT = ["_group_hash", "_x", "_y", "_z", "_time", "_id"]
 # These bound the sample, and with it the tree of tiles that every task receives.
 _MAX_TILES = 2**15
 _SAMPLE_PER_TILE = 64
+_MIN_SAMPLE = 10_000
 # A tile must hold many times k sites, or most of its queries would have to look beyond it.
 _MIN_SITES_PER_NEIGHBOUR = 32
 
@@ -98,7 +99,7 @@ def _matrix(table: pa.Table, suffix: str = "") -> np.ndarray:
 def _sampled_tiling(sites: DataFrame, n_sites: int, n_tiles: int) -> Node:
     if n_tiles <= 1:
         return build_tree(np.zeros((1, len(_POINT)), dtype=np.int64), leaf_size=1)
-    share = min(1.0, n_tiles * _SAMPLE_PER_TILE / n_sites)
+    share = min(1.0, max(n_tiles * _SAMPLE_PER_TILE, _MIN_SAMPLE) / n_sites)
     sample = _matrix(sites.select(*_POINT).sample(share, seed=0).toArrow())
     return build_tree(sample, leaf_size=math.ceil(1.4 * len(sample) / n_tiles))
 

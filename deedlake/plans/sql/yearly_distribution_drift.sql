@@ -6,13 +6,15 @@ WITH cells AS (
     )
     UNPIVOT (value FOR column_name IN (price, sqft_living, sqft_lot, grade, yr_built))
     WHERE isfinite(value) AND own_year IS NOT NULL
-), shares AS (
-    SELECT column_name, sale_year,
-        count(*) FILTER (own_year = sale_year) OVER pair AS n,
-        count(*) FILTER (own_year < sale_year) OVER pair AS n_previous,
-        count(*) FILTER (own_year = sale_year) OVER (pair ORDER BY value) AS up_to,
-        count(*) FILTER (own_year < sale_year) OVER (pair ORDER BY value) AS previous_up_to
+), counts AS (
+    SELECT column_name, sale_year, value, count(*) FILTER (own_year = sale_year) AS own,
+        count(*) FILTER (own_year < sale_year) AS previous
     FROM (SELECT *, unnest([own_year, own_year + 1])::INTEGER AS sale_year FROM cells)
+    GROUP BY ALL
+), shares AS (
+    SELECT column_name, sale_year, sum(own) OVER pair::BIGINT AS n, sum(previous) OVER pair::BIGINT AS n_previous,
+        sum(own) OVER (pair ORDER BY value) AS up_to, sum(previous) OVER (pair ORDER BY value) AS previous_up_to
+    FROM counts
     WINDOW pair AS (PARTITION BY column_name, sale_year)
 )
 SELECT column_name, sale_year, n, n_previous, max(abs(up_to / n - previous_up_to / n_previous)) AS max_gap

@@ -138,7 +138,7 @@ def repair_leniently(raw: DataFrame) -> DataFrame:
         sale_columns_except("id", "date", "zipcode"),
         lambda value: text.decimal_comma_to_point(value, allow_minus=True),
     )
-    return convert(strip_whitespace(raw, SALE_COLUMNS), repairs | {"floors": text.number_characters})
+    return end_phase(convert(strip_whitespace(raw, SALE_COLUMNS), repairs | {"floors": text.number_characters}))
 
 
 def type_every_row(raw: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from deedlake.functions.csv_lines import field_positions, is_blank, split_fields
 from deedlake.functions.logic import present
 from deedlake.functions.text import matches
+from deedlake.operators.phases import end_phase
 from deedlake.operators.skew import LookupTable
 
 # RFC 4180 quoting, without the trimming that Spark's writer does by default, and times to the microsecond.
@@ -98,7 +99,7 @@ def read_by_own_header(
     if skipped:
         fields = fields.unionByName(_skipped_records(layouts.table))
     bound = [F.get("_fields", F.col("_places")[index] - 1).alias(name) for index, name in enumerate(columns)]
-    return layouts.only("_places").attach(fields).select(*bound, "file")
+    return end_phase(layouts.only("_places").attach(fields).select(*bound, "file"))
 
 
 def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

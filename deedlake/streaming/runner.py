@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from deedlake.session import default_settings
+from deedlake.session import default_settings, is_single_machine
 from deedlake.sources.storage import Storage
 
 MAX_BATCH_BYTES = "spark.deedlake.maxBatchBytes"
@@ -43,7 +43,11 @@ class StreamingJob(ABC):
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start from the saved progress, with a trigger such as `processingTime="1 minute"`."""
-        with default_settings(self.spark, _STATE_ON_DISK):
+        settings = dict(_STATE_ON_DISK)
+        if is_single_machine(self.spark):
+            # Every batch opens a state store per partition, and Spark's default of 200 is meant for a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with default_settings(self.spark, settings):
             return [writer.trigger(**trigger).start() for writer in self.writers()]
 
     def catch_up(self) -> None:

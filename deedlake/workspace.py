@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedlake.session import is_single_machine
 from deedlake.sources.storage import Storage
 
 _RUN_FOLDER = f"deedlake-{uuid.uuid4().hex}"
@@ -17,11 +18,10 @@ def shared_folder(spark: SparkSession) -> str:
     """
     if folder := _configured_folder(spark):
         return folder.rstrip("/")
-    context = spark.sparkContext
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="deedlake-"))
-    return context.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deedlake-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
