@@ -62,7 +62,7 @@ def _deviations(sales: DataFrame) -> DataFrame:
     medians = {f"_usual{name}": lower_median(name) for name in levels}
     areas = exact_quantiles(finite.where(present("zipcode")), ["zipcode"], medians, F.count("*").alias("_sales"))
     areas = LookupTable.of(areas.where(F.col("_sales") >= _MIN_AREA_SALES), ["zipcode"])
-    typical = exact_quantiles(areas.table, [], {name: lower_median(f"_usual{name}") for name in levels}).first()
+    typical = areas.table.agg(*[F.percentile_approx(f"_usual{name}", 0.5).alias(name) for name in levels]).first()
 
     offsets = {name: F.col(name) - F.coalesce(f"_usual{name}", F.lit(typical[name] or 0.0)) for name in levels}
     # On a log scale from about a kilometre, a wrong hemisphere does not drown out the other aspects.

@@ -10,7 +10,7 @@ from deedlake.functions.dates import utc_day, utc_month
 from deedlake.functions.logic import any_of, present
 from deedlake.functions.numbers import finite_or_null, is_finite, is_positive_finite
 from deedlake.operators.clipping import clip_log_outliers
-from deedlake.operators.quantiles import Quantile, exact_quantiles, lower_median
+from deedlake.operators.quantiles import Quantile, exact_quantiles, lower_median, overall_quantiles
 from deedlake.operators.skew import lookup
 from deedlake.operators.statistics import distribution_drift
 from deedlake.operators.validation import findings
@@ -66,7 +66,7 @@ def fill_missing_by_zipcode(sales: DataFrame, names: Sequence[str] = FILLED_COLU
     with_local, overall = concurrently(
         sales.sparkSession,
         lambda: lookup(sales, exact_quantiles(finite.where(present("zipcode")), ["zipcode"], medians), ["zipcode"]),
-        lambda: exact_quantiles(finite, [], medians).first(),
+        lambda: overall_quantiles(finite, medians),
     )
     fillers = {
         name: F.coalesce(f"usual_{name}", F.lit(overall[f"usual_{name}"])).cast(sales.schema[name].dataType)

@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     except UnreadableSource as error:
         sys.exit(f"deedlake: {error}")
     finally:
-        discard_scratch(spark)
+        discard_scratch()
         spark.stop()
 
 

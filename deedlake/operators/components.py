@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from deedlake.operators.skew import lookup, max_group_rows
 from deedlake.workspace import materialize
 
-# An edge is two numbers, so a task takes this many times more of them than it takes rows of a group.
-_EDGES_PER_ROW = 10
+# A task that sees fewer edges than this joins too little for the graph to shrink quickly.
+_MIN_EDGES_PER_TASK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     first, second = map(F.col, edges.columns)
     both_ways = F.array(F.struct(first.alias("a"), second.alias("b")), F.struct(second.alias("a"), first.alias("b")))
     arcs = materialize(edges.where(first != second).select(F.inline(both_ways)).distinct(), "edges")
-    tasks = math.ceil(arcs.count() / (_EDGES_PER_ROW * max_group_rows(edges.sparkSession)))
+    tasks = math.ceil(arcs.count() / max(max_group_rows(edges.sparkSession), _MIN_EDGES_PER_TASK))
     if tasks <= 1:
         return _joined_within_tasks(arcs.coalesce(1))
 

@@ -1,33 +1,37 @@
 """Proposing validation rules for a table of texts, knowing nothing about its columns.
 
-A random sample of bounded size suggests the rules. Each is then tested on every row of the table, and only
-those that nearly always hold are proposed, with their exact number of violations.
+A first pass profiles every column with sketches, and the profiles suggest rules. A second pass tests each rule
+on every row. Only those that nearly always hold are proposed, with their exact number of violations.
 """
 
 import math
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, permutations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from deedlake.functions.logic import column, quoted, sql_text
+from deedlake.functions.numbers import finite_or_null
+from deedlake.functions.text import mask
 from deedlake.operators.phases import end_phase
 
-_SAMPLE_ROWS = 10_000
 _MAX_FORMS = 4
 _MAX_CODES = 15
-# A form or code must be on this share of the rows to count as intended rather than as dirt.
-_INTENDED_SHARE = 0.005
-_NUMERIC_SHARE = 0.9
-# In a column with fewer values other than 0 than this, 0 is taken to mean "none".
-_RARELY_ZERO = 0.95
+# A form or a code must be on this share of the rows to count as intended rather than as dirt.
+_FORM_SHARE = 0.01
+_CODE_SHARE = 0.003
+# A column needs this share of numbers to be a measure. From this share of zeros on, 0 means "none" in it.
+_NUMBER_SHARE = 0.9
+_NONE_SHARE = 0.05
+_PERCENTILES = [percent / 100 for percent in range(1, 100)]
 
 _REPORT = "kind: string, columns: string, rule: string, n_checked: bigint, n_violations: bigint"
+_RULES_PER_PHASE = 40
 
 
 @dataclass(frozen=True)
@@ -46,116 +50,145 @@ class Candidate:
         return self.condition.format(*operands, texts=", ".join(map(sql_text, self.texts)))
 
 
-def discover_rules(texts: DataFrame, min_support: float = 0.97, seed: int = 0) -> DataFrame:
+@dataclass(frozen=True)
+class Measure:
+    """A numeric column: the percentiles of its values other than 0, and its share of zeros."""
+
+    name: str
+    percentiles: np.ndarray
+    zero_share: float
+
+    @property
+    def mean(self) -> float:
+        """About the mean, without the extremes."""
+        return float(self.percentiles.mean() * (1 - self.zero_share))
+
+    def unless_none(self, placeholder: str) -> str:
+        """What to put before a condition so that it spares a 0 that means "none"."""
+        return f"{placeholder} = 0 OR " if self.zero_share >= _NONE_SHARE else ""
+
+
+def discover_rules(texts: DataFrame, min_support: float = 0.97) -> DataFrame:
     """The rules that hold on at least `min_support` of the rows they apply to.
 
     Kinds are `required`, `format`, `allowed_values`, `range`, `order` and `sum`. `rule` is a SQL condition
     over the table, ready for `where` or for a dictionary of rules.
     """
-    sample = texts.sample(min(1.0, _SAMPLE_ROWS / max(texts.count(), 1)), seed).toArrow().to_pandas()
-    candidates = list(_candidates(sample, min_support))
+    candidates = list(_candidates(_profiles(texts), min_support))
+    report = _test(texts, candidates).withColumn("support", 1 - F.try_divide("n_violations", "n_checked"))
+    return report.where(F.col("support") >= min_support)
+
+
+def _profiles(texts: DataFrame) -> list[Row]:
+    """One row of bounded size for each column that has values, in table order."""
+    value, number = F.col("value"), F.col("number")
+    cells = texts.select(F.posexplode(F.array(*map(column, texts.columns))).alias("place", "value"))
+    cells = end_phase(cells.where(value != "").withColumns({"number": value.try_cast("double"), "shape": mask(value)}))
+
+    def commonest(values: str, count: int) -> Column:
+        return F.map_from_entries(F.call_function("approx_top_k", values, F.lit(count), F.lit(4096)))
+
+    profiles = cells.withColumn("number", finite_or_null(number)).groupBy("place").agg(
+        F.count("*").alias("n_values"),
+        commonest("value", _MAX_CODES).alias("codes"),
+        commonest("shape", 100).alias("shapes"),
+        F.count(number).alias("n_numbers"),
+        F.count_if(number == 0).alias("n_zeros"),
+        F.count_if(value.startswith("0") & F.col("shape").startswith("99")).alias("n_zero_padded"),
+        F.percentile_approx(F.nullifzero(number), _PERCENTILES, 1000).alias("percentiles"),
+    )
+    named = profiles.withColumn("name", F.get(F.lit(texts.columns), F.col("place")))
+    return sorted(named.collect(), key=lambda profile: profile.place)
 
-    numbers = {f"_number_{name}": column(name).try_cast("double") for name in texts.columns}
+
+def _test(texts: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
+    tested = texts.withColumns({f"_number_{name}": column(name).try_cast("double") for name in texts.columns})
     outcomes = [
-        F.expr(rule.sql(lambda name: quoted(f"_number_{name}"))).alias(f"rule_{place}")
+        (f"_rule_{place}", F.expr(rule.sql(lambda name: quoted(f"_number_{name}"))))
         for place, rule in enumerate(candidates)
     ]
-    tested = end_phase(end_phase(texts.withColumns(numbers)).select(*outcomes))
+    for start in range(0, len(outcomes), _RULES_PER_PHASE):
+        tested = end_phase(tested).withColumns(dict(outcomes[start : start + _RULES_PER_PHASE]))
     reports = [
         f"struct({sql_text(rule.kind)}, {sql_text(','.join(rule.columns))}, {sql_text(rule.sql())}, "
-        f"count(rule_{place}), count_if(NOT rule_{place}))"
+        f"count(_rule_{place}), count_if(NOT _rule_{place}))"
         for place, rule in enumerate(candidates)
     ]
     counted = F.expr(f"array({', '.join(reports)})").cast(f"array<struct<{_REPORT}>>")
-    return (
-        tested.agg(counted.alias("reports"))
-        .select(F.inline("reports"))
-        .withColumn("support", 1 - F.try_divide("n_violations", "n_checked"))
-        .where(F.col("support") >= min_support)
-    )
+    return tested.agg(counted.alias("reports")).select(F.inline("reports"))
 
 
-def _candidates(sample: pd.DataFrame, min_support: float) -> Iterator[Candidate]:
-    measures = {}
-    for name in sample:
-        values = sample[name].dropna().loc[lambda texts: texts != ""]
-        if values.empty:
-            continue
+def _candidates(profiles: Sequence[Row], min_support: float) -> Iterator[Candidate]:
+    measures = []
+    for profile in profiles:
+        name, total = profile.name, profile.n_values
         yield Candidate("required", (name,), "coalesce({0}, '') <> ''")
-        if forms := _intended(_forms(values), _MAX_FORMS, min_support):
+        if forms := _intended(_forms(profile.shapes, total), total, _FORM_SHARE, min_support):
             yield Candidate("format", (name,), "nullif({0}, '') RLIKE {texts}", [rf"\A(?:{'|'.join(forms)})\z"])
-        numbers = pd.to_numeric(sample[name], errors="coerce").replace([np.inf, -np.inf], np.nan)
-        if codes := _intended(values, _MAX_CODES, min_support, rarest=_INTENDED_SHARE / 5):
+        # Numbers written with leading zeros are labels, for which ranges and sums mean nothing.
+        is_measure = profile.n_numbers >= _NUMBER_SHARE * total and profile.n_zero_padded < _FORM_SHARE * total
+        if codes := _intended(profile.codes, total, _CODE_SHARE, min_support):
             yield Candidate("allowed_values", (name,), "nullif({0}, '') IN ({texts})", codes)
-        elif numbers.count() >= _NUMERIC_SHARE * len(values) and not _is_identifier(values):
-            measures[name] = numbers.to_numpy(dtype=float)
-            yield _range(name, numbers.dropna().to_numpy(dtype=float))
+        elif is_measure and profile.percentiles:
+            measures.append(Measure(name, np.array(profile.percentiles), profile.n_zeros / profile.n_numbers))
+    yield from map(_range, measures)
     yield from _orders(measures, min_support)
     yield from _sums(measures)
 
 
-def _intended(values: pd.Series, limit: int, min_support: float, rarest: float = _INTENDED_SHARE) -> list[str]:
-    """The few common values, if together they cover nearly everything."""
-    shares = values.value_counts(normalize=True).loc[lambda share: share >= rarest]
-    return sorted(shares.index) if len(shares) <= limit and shares.sum() >= min_support else []
-
+def _intended(counts: Mapping[str, int], total: int, rarest: float, min_support: float) -> list[str]:
+    """The common items, if together they cover nearly everything."""
+    common = {item: count for item, count in counts.items() if count >= rarest * total}
+    return sorted(common) if sum(common.values()) >= min_support * total else []
 
-def _forms(values: pd.Series) -> pd.Series:
-    """Each value's form as a pattern: with exact run lengths if one such form dominates, else with any."""
 
-    def exact_form(shape: str) -> str:
-        runs = re.findall(r"9+|A+|.", shape, flags=re.DOTALL)
-        classes = {"9": "[0-9]", "A": "[A-Za-z]"}
-        return "".join(f"{classes[run[0]]}{{{len(run)}}}" if run[0] in classes else re.escape(run) for run in runs)
+def _forms(shapes: Mapping[str, int], total: int) -> dict[str, int]:
+    """The commonest patterns: with exact run lengths if a single shape dominates, else with any lengths."""
+    has_fixed_width = max(shapes.values(), default=0) >= 0.98 * total
+    classes = {"9": "[0-9]", "A": "[A-Za-z]"}
 
-    shapes = values.str.replace("[0-9]", "9", regex=True).str.replace("[A-Za-z]", "A", regex=True)
-    forms = {shape: exact_form(shape) for shape in shapes.unique()}
-    if shapes.value_counts(normalize=True).iloc[0] < 0.98:
-        forms = {shape: re.sub(r"(?<=\])\{\d+\}", "+", form) for shape, form in forms.items()}
-    return shapes.map(forms)
+    def pattern(run: re.Match) -> str:
+        length = f"{{{len(run[0])}}}" if has_fixed_width else "+"
+        return classes[run[0][0]] + length if run[0][0] in classes else re.escape(run[0])
 
+    forms: Counter[str] = Counter()
+    for shape, count in shapes.items():
+        forms[re.sub(r"(?s)9+|A+|.", pattern, shape)] += count
+    return dict(forms.most_common(_MAX_FORMS))
 
-def _is_identifier(values: pd.Series) -> bool:
-    """Numbers written with leading zeros are labels, for which ranges and sums mean nothing."""
-    return values.str.match("0[0-9]").mean() > 0.01
 
-
-def _range(name: str, values: np.ndarray) -> Candidate:
+def _range(measure: Measure) -> Candidate:
     """Bounds with some room around the bulk of the values."""
-    others = values[values != 0]
-    zero_means_none = 0 < len(others) < _RARELY_ZERO * len(values)
-    low, middle, high = np.quantile(others if zero_means_none else values, [0.01, 0.5, 0.99])
+    low, middle, high = np.quantile(measure.percentiles, [0, 0.5, 1])
     if low > 0:
         low, high = low * math.sqrt(low / middle), high * math.sqrt(high / middle)
     else:
         low, high = low - (middle - low) / 2, high + (high - middle) / 2
-    bounds = f"{{0}} BETWEEN {_rounded(low, middle, math.floor)} AND {_rounded(high, middle, math.ceil)}"
-    return Candidate("range", (name,), f"{{0}} = 0 OR {bounds}" if zero_means_none else bounds, on_numbers=True)
+    bounds = f"{{0}} BETWEEN {_shortened(low, middle, math.floor)} AND {_shortened(high, middle, math.ceil)}"
+    return Candidate("range", (measure.name,), measure.unless_none("{0}") + bounds, on_numbers=True)
 
 
-def _rounded(bound: float, middle: float, outwards: Callable[[float], int]) -> str:
+def _shortened(bound: float, middle: float, outwards: Callable[[float], int]) -> str:
     """A bound with no more digits than its distance from the middle warrants."""
     size = min(abs(bound - middle), abs(bound))
     step = 10.0 ** (math.floor(math.log10(size)) - 1) if size else 1.0
     return f"{outwards(bound / step) * step:.12g}"
 
 
-def _orders(measures: dict[str, np.ndarray], min_support: float) -> Iterator[Candidate]:
-    """Orders that hold row by row, by three standard errors better than between unrelated rows."""
-    for (first, small), (second, large) in permutations(measures.items(), 2):
-        is_set = large != 0
-        breaches = np.count_nonzero(is_set & (small > large))
-        breaches_by_chance = np.count_nonzero(is_set & (np.roll(small, len(small) // 2) > large))
-        is_no_accident = breaches_by_chance - breaches > 3 * math.sqrt(breaches_by_chance + breaches)
-        if is_no_accident and breaches <= 2 * (1 - min_support) * len(small):
-            condition = "{0} <= {1}" if is_set.mean() > _RARELY_ZERO else "{1} = 0 OR {0} <= {1}"
-            yield Candidate("order", (first, second), condition, on_numbers=True)
-
-
-def _sums(measures: dict[str, np.ndarray]) -> Iterator[Candidate]:
-    """Two columns that mostly add up to a third."""
-    for (first, one), (second, other) in combinations(measures.items(), 2):
-        for name, total in measures.items():
-            if name not in (first, second) and np.isclose(one + other, total).mean() > 0.5:
-                condition = "abs({0} + {1} - {2}) <= 1e-5 * abs({2})"
-                yield Candidate("sum", (first, second, name), condition, on_numbers=True)
+def _orders(measures: Sequence[Measure], min_support: float) -> Iterator[Candidate]:
+    """Columns whose percentiles are all in order, but which overlap too much for their rows to be so by chance."""
+    for small, large in permutations(measures, 2):
+        breaches_by_chance = np.greater.outer(small.percentiles, large.percentiles).mean()
+        if (small.percentiles <= large.percentiles).mean() >= min_support and breaches_by_chance > 1 - min_support:
+            condition = large.unless_none("{1}") + "{0} <= {1}"
+            yield Candidate("order", (small.name, large.name), condition, on_numbers=True)
+
+
+def _sums(measures: Sequence[Measure]) -> Iterator[Candidate]:
+    """Two columns whose means add up to that of a third, with both of them mattering."""
+    for parts in combinations(measures, 2):
+        first, second = (part.mean for part in parts)
+        for total in measures:
+            if abs(first + second - total.mean) < min(abs(first) / 4, abs(second) / 4, abs(total.mean) / 50):
+                names = (*[part.name for part in parts], total.name)
+                yield Candidate("sum", names, "abs({0} + {1} - {2}) <= 1e-5 * abs({2})", on_numbers=True)

@@ -84,10 +84,13 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Measure the groups, and slice them if one is too large. `order` must be unique within a group."""
+        """Measure the groups, and slice them if one is too large or, for want of keys, the whole table.
+
+        `order` must be unique within a group.
+        """
         spark = rows.sparkSession
         sizes = group_sizes(rows, keys)
-        if sizes.largest <= max_group_rows(spark):
+        if keys and sizes.largest <= max_group_rows(spark):
             return cls(rows.withColumn(SLICE, F.lit(0)), keys, order, is_sliced=False)
         count = min(max(shuffle_partitions(spark), math.ceil(sizes.total / _ROWS_PER_SLICE)), _MAX_SLICES)
         ranges = rows.repartitionByRange(count, *keys, *order).withColumn(SLICE, F.spark_partition_id())

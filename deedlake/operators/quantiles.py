@@ -66,14 +66,18 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Quantiles,
 
     `rows` is read several times, and should be cheap to read.
     """
+    keyed = rows.withColumn("_group", group_key(keys))
     large = oversized_groups(rows, keys)
     if large is None:
         return _from_sorted_lists(rows, keys, quantiles, aggregates)
-    keyed = rows.withColumn("_group", group_key(keys))
-    of_large = _from_brackets(large.attach(keyed, "left_semi"), keys, quantiles, aggregates)
-    if not keys:
-        return of_large
-    return _from_sorted_lists(large.attach(keyed, "left_anti"), keys, quantiles, aggregates).unionByName(of_large)
+    of_small = _from_sorted_lists(large.attach(keyed, "left_anti"), keys, quantiles, aggregates)
+    return of_small.unionByName(_from_brackets(large.attach(keyed, "left_semi"), keys, quantiles, aggregates))
+
+
+def overall_quantiles(rows: DataFrame, quantiles: Quantiles) -> dict[str, float | None]:
+    """Each named quantile over the whole table; None where there are no values."""
+    found = _from_brackets(rows.withColumn("_group", F.lit("all")), [], quantiles, []).first()
+    return found.asDict() if found else dict.fromkeys(quantiles)
 
 
 def _from_sorted_lists(

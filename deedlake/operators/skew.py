@@ -96,8 +96,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def group_key(keys: Sequence[str]) -> Column:
-    """A row's group as one struct, which equals itself in a join even if it holds nulls or no key at all."""
-    return F.struct(*keys or [F.lit(True).alias("everything")])
+    """A row's group as one struct, which equals itself in a join even if it holds nulls."""
+    return F.struct(*keys)
 
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> LookupTable | None:

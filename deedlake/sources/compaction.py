@@ -18,15 +18,27 @@ def file_inventory(dataset: PartitionedDataset) -> DataFrame:
 def compact(dataset: PartitionedDataset, target_bytes: int = DEFAULT_TARGET_BYTES) -> int:
     """Rewrite the badly sized partitions into files of about `target_bytes`, and return how many there were.
 
-    Each new file is written by a task of its own, so a hot partition is spread over many. Partitions that
-    are already in shape are not read. A stopped compaction can be run again.
+    A partition is badly sized if its files average less than half the target, or one exceeds twice the target.
+    The others are not read. Each new file is written by a task of its own, so a hot partition is spread over
+    many. A stopped compaction can be run again.
     """
     if target_bytes <= 0:
         raise ValueError("The target file size must be positive.")
+    n_partitions = _rewrite_badly_sized(dataset, target_bytes)
+    if n_partitions:
+        # Tiny files are mostly overhead, so a partition may turn out much smaller than it was planned for.
+        _rewrite_badly_sized(dataset, target_bytes)
+    return n_partitions
+
+
+def _rewrite_badly_sized(dataset: PartitionedDataset, target_bytes: int) -> int:
     stored = dataset.read_for_rewrite()
-    wanted = F.ceil(F.col("n_bytes") / target_bytes)
-    badly_sized = (F.col("n_files") > wanted) | (F.col("largest_file") > 2 * target_bytes)
-    to_do = _inventory(stored, dataset).where(badly_sized).select(*dataset.partition_by, wanted.alias("_files"))
+    too_many = F.col("n_files") > F.greatest(2 * F.col("n_bytes") / target_bytes, F.lit(1))
+    to_do = (
+        _inventory(stored, dataset)
+        .where(too_many | (F.col("largest_file") > 2 * target_bytes))
+        .select(*dataset.partition_by, F.ceil(F.col("n_bytes") / target_bytes).alias("_files"))
+    )
     to_do = materialize(to_do, "compaction")
     n_partitions, n_files = to_do.agg(F.count("*"), F.sum("_files")).first()
     if not n_partitions:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from deedlake.functions.logic import quoted, sql_text
 from deedlake.session import concurrently
 from deedlake.sources.parquet import gathered, read_parquet, replace_parquet, replace_parquet_partitions
-from deedlake.sources.storage import Storage
+from deedlake.sources.storage import Storage, WorkFolder
 
 Layout = Callable[[DataFrame], DataFrame]
 
@@ -71,16 +71,15 @@ class PartitionedDataset:
 
         `layout` decides which task writes which rows, and may use columns beyond the dataset's own.
         """
-        storage = Storage(self.spark)
-        entry = f"{self._journal}/{uuid.uuid4().hex}"
+        entry = WorkFolder(self.spark, self._journal, "rewrite")
         concurrently(
             self.spark,
-            lambda: rows.write.parquet(f"{entry}/rows"),
-            lambda: partitions.select(*self.partition_by).write.parquet(f"{entry}/partitions"),
+            lambda: rows.write.parquet(f"{entry.path}/rows"),
+            lambda: partitions.select(*self.partition_by).write.parquet(f"{entry.path}/partitions"),
         )
-        storage.mark(f"{entry}/ready")
-        self._apply(entry, layout or self._gathered)
-        storage.discard(entry)
+        Storage(self.spark).mark(f"{entry.path}/ready")
+        self._apply(entry.path, layout or self._gathered)
+        entry.discard()
 
     @property
     def _journal(self) -> str:

@@ -1,5 +1,7 @@
 """The few file system calls that jobs need besides Spark's own reads and writes."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -11,57 +13,71 @@ class Storage:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop file system of a path, and the path as it takes it."""
         location = self._path(path)
         return location.getFileSystem(self._settings), location
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is missing."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
     def count_partitions(self, dataset: str, levels: int) -> int:
         """The number of innermost `column=value` folders of a dataset, empty ones included."""
-        system, pattern = self._locate(dataset + "/*=*" * levels)
+        system, pattern = self.locate(dataset + "/*=*" * levels)
         return len(system.globStatus(pattern)) if levels else 0
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, and independent of the working folder."""
+        system, location = self.locate(path)
+        return system.makeQualified(location).toString()
+
     def depth(self, path: str) -> int:
         """The number of folders from the file system's root down to the path."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.makeQualified(location).depth()
 
     def size(self, path: str) -> int:
         """The bytes stored at or below the path."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.getContentSummary(location).getLength()
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, if they are missing."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         system.mkdirs(location)
 
     def mark(self, path: str) -> None:
         """Create an empty marker file."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         system.createNewFile(location)
 
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to a path that is still free."""
-        system, destination = self._locate(target)
+        system, destination = self.locate(target)
         if system.exists(destination):
             raise FileExistsError(target)
         system.mkdirs(destination.getParent())
         if not system.rename(self._path(source), destination):
             raise OSError(f"Cannot move {source} to {target}")
 
-    def discard(self, own_folder: str) -> None:
-        """Remove a uniquely named working folder that the caller created in this run."""
-        system, location = self._locate(own_folder)
-        system.delete(location, True)
+
+class WorkFolder:
+    """A new folder with a unique name. Such folders are the only ones that the library ever deletes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._system, self._location = Storage(spark).locate(self.path)
+        self._system.mkdirs(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder and all that was put into it."""
+        self._system.delete(self._location, True)

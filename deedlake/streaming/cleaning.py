@@ -17,8 +17,6 @@ from deedlake.sources.parquet import read_parquet
 from deedlake.streaming.batch_log import BatchLog
 from deedlake.streaming.runner import StreamingJob
 
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 @dataclass(frozen=True)
 class SilverStream(StreamingJob):
@@ -49,7 +47,7 @@ class RuleMonitor(StreamingJob):
 
     def writers(self) -> list[DataStreamWriter]:
         """Each file has its own header, so the stream carries only paths, and a batch reads its files."""
-        return [self._for_each_batch(self._arrivals(_FILE_LISTING, "binaryFile").select("path"), self.add)]
+        return [self._for_each_batch(self._arriving_paths(), self.add)]
 
     def add(self, files: DataFrame, batch: int) -> None:
         """Store the counts after a batch of files: those after the batch before, plus the files' own."""

@@ -13,6 +13,9 @@ from deedlake.sources.storage import Storage
 
 MAX_BATCH_BYTES = "spark.deedlake.maxBatchBytes"
 
+_MAX_BATCH_PATHS = 1_000
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,10 +63,17 @@ class StreamingJob(ABC):
             for query in queries:
                 query.stop()
 
-    def _arrivals(self, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
+    def _arrivals(self, schema: StructType) -> DataFrame:
+        """The rows of the Parquet files that arrive."""
         batch_bytes = self.spark.conf.get(MAX_BATCH_BYTES, str(4 * 2**30))
-        reader = self.spark.readStream.format(file_format).schema(schema)
-        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).load(self.landing)
+        reader = self.spark.readStream.schema(schema)
+        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(self.landing)
+
+    def _arriving_paths(self) -> DataFrame:
+        """The `path` of each file that arrives, whose content is not read."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=_MAX_BATCH_PATHS)
+        return reader.load(self.landing).select("path")
 
     def _append_to(self, output: str, rows: DataFrame) -> DataStreamWriter:
         """Spark's file sink logs the files of each batch, so readers see every row exactly once."""

@@ -1,14 +1,16 @@
 """Intermediate tables, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlake.session import is_single_machine
-from deedlake.sources.storage import Storage
+from deedlake.sources.storage import WorkFolder
 
-_RUN_FOLDER = f"deedlake-{uuid.uuid4().hex}"
+_run_folders: dict[str, WorkFolder] = {}
+_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,17 +18,22 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave it unset, and then gets a temporary folder.
     """
-    if folder := _configured_folder(spark):
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deedlake-"))
-    return spark.sparkContext.getCheckpointDir()
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="deedlake-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in this run's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    with _lock:
+        parent = shared_folder(spark)
+        if parent not in _run_folders:
+            _run_folders[parent] = WorkFolder(spark, parent, "deedlake")
+        return f"{_run_folders[parent].path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -40,11 +47,9 @@ def materialize_at(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def discard_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this run made, if any. Results that were not saved become unreadable."""
-    if folder := _configured_folder(spark):
-        Storage(spark).discard(f"{folder}/{_RUN_FOLDER}")
-
-
-def _configured_folder(spark: SparkSession) -> str | None:
-    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+def discard_scratch() -> None:
+    """Remove the scratch folders that this run made. Results that were not saved become unreadable."""
+    with _lock:
+        while _run_folders:
+            _, folder = _run_folders.popitem()
+            folder.discard()

@@ -34,7 +34,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         },
     )
     yield session
-    discard_scratch(session)
+    discard_scratch()
 
 
 @pytest.fixture

@@ -1,6 +1,8 @@
 """The layers as stored: replacing, restarting, setting aside and recovering."""
 
 import logging
+import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,7 +14,7 @@ from deedlake.sales.schema import GOLD_TABLE_SCHEMA
 from deedlake.sources.csv_files import UnreadableSource
 from deedlake.sources.partitioned import PartitionedDataset
 from deedlake.sources.storage import Storage
-from tests.builders import csv_lines, raw_frame, raw_sale, write_lines
+from tests.builders import csv_lines, data_files, raw_frame, raw_sale, write_lines
 from tests.comparing import assert_same_rows, rows_of
 from tests.stopping import Stop, stop_at_call
 
@@ -84,6 +86,13 @@ def test_gold_sets_aside_what_it_would_cut_and_keeps_the_table_definition(spark,
     assert [row[:2] for row in described] == [(f.name, f.dataType.simpleString()) for f in GOLD_TABLE_SCHEMA]
 
 
+def test_the_serving_table_of_a_relative_lake_lies_in_that_lake(spark, lake):
+    relative = replace(lake, gold_root=os.path.relpath(lake.gold_root, Storage(spark).absolute(".").split(":")[1]))
+    silver.store_silver(raw_frame(spark, raw_sale()), relative)
+    gold.publish_gold(spark, relative, scratch_table(spark, relative))
+    assert data_files(lake.gold_tables)
+
+
 def test_the_serving_table_binds_columns_by_name(spark, lake):
     table = scratch_table(spark, lake)
     rows = silver.store_silver(raw_frame(spark, raw_sale()), lake, 2026)

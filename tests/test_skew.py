@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deedlake.operators.ordered import SLICE, OrderedGroups, following, group_sum, previous, running_sum
-from deedlake.operators.quantiles import Quantile, exact_quantiles, lower_median, median
+from deedlake.operators.quantiles import Quantile, exact_quantiles, lower_median, median, overall_quantiles
 from deedlake.operators.rolling import values_at_places
 from deedlake.operators.skew import lookup
 from deedlake.session import default_settings
@@ -64,7 +64,8 @@ def test_quantiles_take_the_documented_places(spark):
             ("long", 21, 10.5, 10.0, 19.0),
         ],
     )
-    assert_same_rows(exact_quantiles(rows, [], wanted), [(8.0, 8.0, 19.0)])
+    assert overall_quantiles(rows, wanted) == {"median": 8.0, "lower": 8.0, "p95": 19.0}
+    assert overall_quantiles(rows.where("v > 100"), wanted) == dict.fromkeys(wanted)
 
 
 @pytest.mark.usefixtures("low_limits")
