@@ -22,6 +22,8 @@ from deedlake.workspace import materialize
 
 # A place's own effect is weighed against this many imagined sales that show none.
 _PRIOR_SALES = 5
+# An attribute counts as no more than this many interquartile ranges from its median.
+_MAX_SPREADS = 10
 _CELLS_PER_DEGREE = 64
 _MAX_GRADES = 64
 _VOTERS = 9
@@ -137,9 +139,7 @@ def _with_estimate(
     training = training.withColumns({**terms, "_target": target, "_cell": cell})
     training = materialize(training.select(*terms, "_target", "zipcode", "_cell"), "training")
 
-    names = [*terms, "_target"]
-    ranges = dict(zip(names, training.approxQuantile(names, [0.002, 0.5, 0.998], 0.001), strict=True))
-    tamed = {name: _tamed(F.col(name), *(ranges[name] or (0.0, 0.0, 0.0))) for name in names}
+    tamed = _tamed(training, [*terms, "_target"])
     training = training.withColumns(tamed)
     model = LinearModel.fit(training, list(terms), "_target")
     training = training.select("zipcode", "_cell", "_target", model.prediction().alias("estimate"))
@@ -155,8 +155,16 @@ def _with_estimate(
     return asking.drop(*terms, "_cell")
 
 
-def _tamed(value: Column, low: float, middle: float, high: float) -> Column:
-    return F.least(F.greatest(F.coalesce(value, F.lit(middle)), F.lit(low)), F.lit(high))
+def _tamed(training: DataFrame, names: list[str]) -> dict[str, Column]:
+    """Each column with its training median for a null, and kept within its usual range in training."""
+    tamed = {}
+    quantiles = training.approxQuantile(names, [0.002, 0.25, 0.5, 0.75, 0.998], 0.001)
+    for name, found in zip(names, quantiles, strict=True):
+        lowest, lower, middle, upper, highest = found or [0.0] * 5
+        reach = _MAX_SPREADS * max(upper - lower, 1.0)
+        low, high = max(lowest, middle - reach), min(highest, middle + reach)
+        tamed[name] = F.least(F.greatest(F.coalesce(name, F.lit(middle)), F.lit(low)), F.lit(high))
+    return tamed
 
 
 def _weighted_vote(ballots: Column) -> Column:

@@ -1,5 +1,7 @@
 """Sigma clipping per group: removing far-out values again and again until none is left."""
 
+import sys
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +19,9 @@ def clip_log_outliers(rows: DataFrame, key: str, value: str, deviations: float)
     Returns the rows before and after, the `passes` that removed something, and the `low` and `high` ends of
     what is left. A group that fits a task makes all its passes there; larger ones take a Spark job per pass.
     """
-    counts = materialize(rows.groupBy(key, F.col(value).alias("value")).count(), "clipping")
+    # A quotient may have overflowed or underflowed, and still needs a finite logarithm to be clipped by.
+    in_range = F.least(F.greatest(value, F.lit(sys.float_info.min)), F.lit(sys.float_info.max))
+    counts = materialize(rows.groupBy(key, in_range.alias("value")).count(), "clipping")
     sizes = counts.groupBy(key).agg(F.count("*").alias("distinct"), F.sum("count").alias("n_rows"))
     large = sizes.where(F.col("distinct") > max_group_rows(rows.sparkSession)).drop("distinct")
     if large.isEmpty():

@@ -7,11 +7,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedlake.operators.linear import magnitudes
+
 Centres = list[list[float]]
 
 
 def standardised(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Scale finite columns to mean 0 and standard deviation 1. A constant column becomes 0."""
+    rows = rows.withColumns({name: F.col(name) / unit for name, unit in magnitudes(rows, names).items()})
     figures = [F.struct(F.min(name) < F.max(name), F.avg(name), F.stddev_pop(name)) for name in names]
     scaled = {
         name: (F.col(name) - mean) / deviation if varies and deviation else F.lit(0.0)

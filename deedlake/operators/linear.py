@@ -18,7 +18,6 @@ _DEPENDENT = 1e-10
 class Moments:
     """The count, means and covariance matrix of some columns."""
 
-    names: Sequence[str]
     count: int
     means: np.ndarray
     covariance: np.ndarray
@@ -35,9 +34,16 @@ class Moments:
         averages = np.array(totals) / max(count, 1)
         means, products = averages[: len(names)], np.zeros((len(names), len(names)))
         products[upper] = products.T[upper] = averages[len(names) :]
-        covariance = products - np.outer(means, means)
-        varies = np.diag(covariance) > _CONSTANT * np.diag(products)
-        return cls(names, count, means, covariance * np.outer(varies, varies))
+        with np.errstate(over="ignore", invalid="ignore"):
+            covariance = products - np.outer(means, means)
+            varies = np.diag(covariance) > _CONSTANT * np.diag(products)
+            return cls(count, means, covariance * np.outer(varies, varies))
+
+
+def magnitudes(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
+    """Each column's largest absolute value, or 1 if there is none: a unit in which no square overflows."""
+    largest = rows.agg(*[F.max(F.abs(name)) for name in names]).first()
+    return {name: value or 1.0 for name, value in zip(names, largest, strict=True)}
 
 
 def inverse_covariance(covariance: np.ndarray) -> np.ndarray:
@@ -64,10 +70,16 @@ class LinearModel:
     @classmethod
     def fit(cls, rows: DataFrame, terms: Sequence[str], target: str) -> "LinearModel":
         """Fit `target` on `terms`. Where several fits are equally good, one of them is chosen."""
-        moments = Moments.of(rows, [*terms, target])
+        names = [*terms, target]
+        moments, units = Moments.of(rows, names), dict.fromkeys(names, 1.0)
+        if not np.isfinite(moments.covariance).all():
+            # Some value is too large to be squared. That is rare, and worth two more passes when it happens.
+            units = magnitudes(rows, names)
+            moments = Moments.of(rows.withColumns({name: F.col(name) / units[name] for name in names}), names)
         slopes = inverse_covariance(moments.covariance[:-1, :-1]) @ moments.covariance[:-1, -1]
-        intercept = moments.means[-1] - slopes @ moments.means[:-1]
-        return cls(float(intercept), dict(zip(terms, slopes.tolist(), strict=True)), moments.count)
+        intercept = float(moments.means[-1] - slopes @ moments.means[:-1]) * units[target]
+        coefficients = {term: float(slopes[place]) * units[target] / units[term] for place, term in enumerate(terms)}
+        return cls(intercept, coefficients, moments.count)
 
     def prediction(self) -> Column:
         """The fitted value, over columns named like the terms."""

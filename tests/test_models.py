@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deedlake.analytics import anomalies, models, properties
 from deedlake.operators.clustering import with_clusters
+from deedlake.operators.linear import LinearModel
 from deedlake.plans import market
 from deedlake.plans import models as queries
 from deedlake.plans.common import TRAINING_CUTOFF, typed_sales
@@ -47,6 +48,17 @@ def test_the_price_regression_is_a_least_squares_fit(spark, data_dir):
     np.testing.assert_allclose(terms @ fitted.coefficient, scaled @ best, atol=1e-7)
 
 
+def test_values_too_large_to_square_stop_no_model(spark):
+    rows = local_table(spark, [(1e300, 1.0, 6.0), (0.0, 1.0, 5.0), (0.0, 2.0, 7.0)], "x double, y double, z double")
+    model = LinearModel.fit(rows, ["x", "y"], "z")
+    assert [model.intercept, model.coefficients["x"] * 1e300, model.coefficients["y"]] == pytest.approx([3, 1, 2])
+
+    past = [sale(id=number, grade=1e300 if number < 2 else 7.0, price=1000.0 + number) for number in range(20)]
+    sales = sales_frame(spark, *past, sale(id=99, date=utc("2025-02-01"), condition=-1e300))
+    assert 1000 <= models.predict_prices(sales, TRAINING_CUTOFF).first().predicted_price <= 1020
+    assert set(frame(models.market_segments(sales)).segment) == set(range(8))
+
+
 def test_the_resale_index_is_a_least_squares_fit(spark, data_dir):
     index = frame(market.repeat_sales_index(spark, data_dir)).sort_values("quarter_start")
     pairs = select(data_dir, statement("repeat_sale_pairs"))
