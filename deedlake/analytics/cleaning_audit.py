@@ -46,14 +46,15 @@ def id_repair_collisions(raw: DataFrame) -> DataFrame:
     """The ids that are spelled in several ways, which the repair turns into one property."""
     spellings = raw.groupBy(without_whitespace(F.col("id")).alias("spelling")).count()
     return (
-        spellings.groupBy(as_bigint(digits_only(F.col("spelling"))).alias("id"))
+        keep(spellings.withColumn("id", as_bigint(digits_only(F.col("spelling")))), present("id"))
+        .groupBy("id")
         .agg(
             F.count("*").alias("n_spellings"),
             F.sum("count").alias("n_rows"),
             F.min("spelling").alias("first_spelling"),
             F.max("spelling").alias("last_spelling"),
         )
-        .where(F.when(present("id"), F.col("n_spellings")) > 1)
+        .where(F.col("n_spellings") > 1)
     )
 
 

@@ -1,14 +1,23 @@
 """Price summaries along silver's derived columns. Silver admits NaN and infinite prices; these skip them."""
 
-from pyspark.sql import DataFrame, Window
+from collections import defaultdict
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlake.analytics.measures import sale_year
+from deedlake.functions.logic import sql_text
 from deedlake.functions.numbers import finite_or_null, is_finite
 from deedlake.operators.quantiles import exact_quantiles, median
+from deedlake.sales.features import LARGEST_LOT_CLASS, LOT_CLASS_BOUNDS
 from deedlake.sales.schema import AGE, BASEMENT, LOT_CLASS, RENOVATED
 
-CUBE_DIMENSIONS = (LOT_CLASS, RENOVATED, BASEMENT, "waterfront")
+# The columns of the cube, each with its values as text.
+CUBE_DIMENSIONS = {
+    LOT_CLASS: (*LOT_CLASS_BOUNDS, LARGEST_LOT_CLASS),
+    **dict.fromkeys([RENOVATED, BASEMENT, "waterfront"], ("false", "true")),
+}
 
 
 def prices_by_age(silver: DataFrame) -> DataFrame:
@@ -52,21 +61,27 @@ def prices_by_lot_class(silver: DataFrame) -> DataFrame:
 def feature_cube(silver: DataFrame) -> DataFrame:
     """Sales, distinct properties and prices for every combination of four features, with all subtotals.
 
-    A plain cube would shuffle every id 16 times. Instead, one shuffle by id finds the set of finest cells in
-    which each property was sold. Properties with the same set count towards the same subtotals, so only the
-    few distinct sets are expanded.
+    A plain cube would shuffle every id 16 times. Here each id is shuffled once, with a bit for each of the 24
+    finest cells in which it was sold. A subtotal then counts the ids that have a bit in common with it.
     """
-    sales = silver.where(is_finite(F.col("price")))
-    sums = [F.sum(name).alias(name) for name in ("n_sales", "price", "sqft_living")]
-    per_property = sales.withColumn("n_sales", F.lit(1)).groupBy("id", *CUBE_DIMENSIONS).agg(*sums)
-    cells = F.sort_array(F.collect_list(F.struct(*CUBE_DIMENSIONS)).over(Window.partitionBy("id")))
+    cells = list(product(*CUBE_DIMENSIONS.values()))
+    label = F.concat_ws(" ", *CUBE_DIMENSIONS)
+    bits = F.create_map(*[F.lit(item) for place, cell in enumerate(cells) for item in (" ".join(cell), 1 << place)])
+    sales = silver.where(is_finite(F.col("price"))).withColumns({"cell": bits[label], "n_sales": F.lit(1)})
+
+    # One pass gives both a row per property, for the distinct counts, and a row per cell, for the sums.
+    is_property, summed = F.grouping("cell") == 1, ["n_sales", "price", "sqft_living"]
+    parts = sales.withColumn("cells", F.col("cell")).groupingSets([["id"], ["cell"]], "id", "cell").agg(
+        F.bit_or("cells").alias("cells"),
+        is_property.cast("int").alias("n_properties"),
+        *[F.when(~is_property, F.sum(name)).alias(name) for name in summed],
+    )
+    totals = [F.sum(name).alias(name) for name in ["n_properties", *summed]]
     return (
-        per_property.withColumn("cells", cells)
-        .groupBy("cells", *CUBE_DIMENSIONS)
-        .agg(F.count("*").alias("n_properties"), *sums)
-        .transform(_with_subtotals)
-        .groupBy("cells", *CUBE_DIMENSIONS)
-        .agg(F.max("n_properties").alias("n_properties"), *sums)
+        parts.groupBy("cells")
+        .agg(*totals)
+        .select("*", F.inline(_subtotals(cells)).alias(*CUBE_DIMENSIONS, "covered"))
+        .where(F.col("cells").bitwiseAND(F.col("covered")) != 0)
         .groupBy(*CUBE_DIMENSIONS)
         .agg(
             F.sum("n_sales").alias("n_sales"),
@@ -77,7 +92,11 @@ def feature_cube(silver: DataFrame) -> DataFrame:
     )
 
 
-def _with_subtotals(cells: DataFrame) -> DataFrame:
-    for name in CUBE_DIMENSIONS:
-        cells = cells.withColumn(name, F.explode(F.array(F.col(name).cast("string"), F.lit("all"))))
-    return cells
+def _subtotals(cells: list[tuple[str, ...]]) -> Column:
+    """An array of all groups of the cube: their labels, and the bits of the cells that they cover."""
+    covered: dict[tuple[str, ...], int] = defaultdict(int)
+    for place, cell in enumerate(cells):
+        for group in product(*[(value, "all") for value in cell]):
+            covered[group] |= 1 << place
+    groups = [f"struct({', '.join(map(sql_text, group))}, {bits})" for group, bits in covered.items()]
+    return F.expr(f"array({', '.join(groups)})")

@@ -7,6 +7,7 @@ from deedlake.jobs import bronze, gold, quarantine, refresh, silver
 from deedlake.plans import common
 from deedlake.plans.common import AS_OF_YEAR
 from deedlake.session import concurrently
+from deedlake.workspace import materialize
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +57,18 @@ def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver copy that has one folder per property age."""
-    return _stored_copy(spark, data_dir, silver.BY_AGE)
+    return _stored_copy(silver.BY_AGE, common.silver_sales(spark, data_dir))
 
 
 def partition_by_renovation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver copy that has folders by renovation flag, then renovation year."""
-    return _stored_copy(spark, data_dir, silver.BY_RENOVATION)
+    # This copy reads its rows twice, once for each side.
+    return _stored_copy(silver.BY_RENOVATION, materialize(common.silver_sales(spark, data_dir), "silver"))
 
 
 def partition_by_lot_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the silver copy that has one folder per lot class."""
-    return _stored_copy(spark, data_dir, silver.BY_LOT_CLASS)
+    return _stored_copy(silver.BY_LOT_CLASS, common.silver_sales(spark, data_dir))
 
 
 def age_copy_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def lot_class_copy_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_reports.prices_by_lot_class(partition_by_lot_class(spark, data_dir))
 
 
-def _stored_copy(spark: SparkSession, data_dir: str, copy: silver.SilverCopy) -> DataFrame:
-    lake = common.scratch_lake(spark)
-    copy.write(common.silver_sales(spark, data_dir), lake)
-    return copy.read(spark, lake)
+def _stored_copy(copy: silver.SilverCopy, rows: DataFrame) -> DataFrame:
+    lake = common.scratch_lake(rows.sparkSession)
+    copy.write(rows, lake)
+    return copy.read(rows.sparkSession, lake)
