@@ -14,6 +14,7 @@ from deedlake.sales.features import current_year
 from deedlake.sales.schema import AGE, LOT_CLASS, RENOVATED, SILVER_SCHEMA
 from deedlake.session import concurrently
 from deedlake.sources.parquet import append_once, gathered, read_parquet, replace_parquet
+from deedlake.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
@@ -79,8 +80,13 @@ def refresh_copies(spark: SparkSession, lake: Lake) -> None:
 
 def add_to_silver(rows: DataFrame, lake: Lake, token: str) -> None:
     """Append silver rows to all four outputs, once per token."""
+    # A copy that is rebuilt from the main dataset gets these rows but not the token, so the main one decides.
+    storage, done = Storage(rows.sparkSession), f"{lake.silver}/_added/{token}"
+    if storage.exists(done):
+        return
     targets = [(lake.silver, ()), *[(lake.silver_copy(copy.name), copy.partition_by) for copy in COPIES]]
     concurrently(rows.sparkSession, *[partial(append_once, rows, path, token, by) for path, by in targets])
+    storage.mark(done)
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:

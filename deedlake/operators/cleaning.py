@@ -1,6 +1,7 @@
 """Whole-row cleaning steps for tables of text. None of them shuffles."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,15 @@ def strip_whitespace(rows: DataFrame, names: Sequence[str] | None = None) -> Dat
 
     Few rows hold any, so one test of the whole row spares most of them a replacement per field.
     """
-    texts = {name: column(name) for name in (text_columns(rows) if names is None else names)}
-    tidy = F.col("_tidy")
+    is_tidy, stripped = _stripping(tuple(text_columns(rows) if names is None else names))
+    return end_phase(rows.withColumn("_tidy", is_tidy).withColumns(stripped).drop("_tidy"))
+
+
+@cache
+def _stripping(names: tuple[str, ...]) -> tuple[Column, dict[str, Column]]:
+    tidy, texts = F.col("_tidy"), {name: column(name) for name in names}
     stripped = {name: F.when(tidy, text).otherwise(without_whitespace(text)) for name, text in texts.items()}
-    tested = rows.withColumn("_tidy", matches(F.concat_ws("", *texts.values()), r"\S*+"))
-    return end_phase(tested.withColumns(stripped).drop("_tidy"))
+    return matches(F.concat_ws("", *texts.values()), r"\S*+"), stripped
 
 
 def drop_incomplete(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

@@ -1,10 +1,10 @@
 """From raw text to silver rows: repair, type, judge.
 
 Everything here is a projection, so it runs in one pass without a shuffle, on batches and streams alike.
+The expressions take thousands of calls into the JVM to build and belong to no session, so they are cached.
 """
 
-from collections.abc import Mapping
-from operator import methodcaller
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,16 +43,6 @@ SILVER_PARSERS = PARSERS | {"floors": parsing.as_count}
 
 _COUNT_COLUMNS = ["bathrooms", "bedrooms", "floors"]
 
-# Where one of silver's rules checks the written form anyway, a bare cast saves a second pattern match.
-_JUDGED_PARSERS = (
-    SILVER_PARSERS
-    | {
-        name: methodcaller("try_cast", SILVER_SCHEMA[name].dataType.simpleString())
-        for name in sale_columns_except("date", "price", "waterfront")
-    }
-    | dict.fromkeys(_COUNT_COLUMNS, lambda count: F.floor(count.try_cast("double")).try_cast("int"))
-)
-
 
 def raw_value(name: str) -> Column:
     """A field of a judged row as it was delivered."""
@@ -69,8 +59,9 @@ def outcome() -> Column:
     return F.coalesce(F.col("rule"), F.lit(ACCEPTED))
 
 
+@cache
 def silver_rules() -> Rules:
-    """The conditions for entering silver, over the columns that `interpret` gives."""
+    """The conditions for entering silver, over a row's typed values and its raw and repaired text."""
     business = business_rules()
     return {
         "incomplete": all_of(raw_value(name).isNotNull() for name in SALE_COLUMNS),
@@ -93,20 +84,31 @@ def rule_names() -> list[str]:
     return list(silver_rules())
 
 
-def interpret(raw: DataFrame, parsers: Mapping[str, ColumnFunction]) -> DataFrame:
-    """Parse every sale column, keeping its raw and its repaired text beside it.
+def judge(raw: DataFrame) -> DataFrame:
+    """Type raw rows and add `rule`, the first rule each one fails, null if it is accepted.
 
-    No row is dropped, and columns other than the sale's pass through.
+    No row is dropped. Each field's raw and repaired text stay beside it, and other columns pass through.
     """
-    kept = raw.withColumns({f"raw_{name}": F.col(name) for name in SALE_COLUMNS})
+    return end_phase(_repaired(raw).withColumns(_silver_values()).withColumn("rule", _failed_rule()))
+
+
+def _repaired(raw: DataFrame) -> DataFrame:
+    kept = raw.selectExpr("*", *[f"{name} AS raw_{name}" for name in SALE_COLUMNS])
     repaired = convert(strip_whitespace(kept, SALE_COLUMNS), REPAIRS)
-    renamed = repaired.withColumnsRenamed({name: f"repaired_{name}" for name in SALE_COLUMNS})
-    return renamed.withColumns({name: parse(repaired_value(name)) for name, parse in parsers.items()})
+    return repaired.withColumnsRenamed({name: f"repaired_{name}" for name in SALE_COLUMNS})
 
 
-def judge(raw: DataFrame) -> DataFrame:
-    """Interpret raw rows and add `rule`, the first rule each one fails, null if it is accepted."""
-    return end_phase(interpret(raw, _JUDGED_PARSERS).withColumn("rule", first_failure(silver_rules())))
+@cache
+def _silver_values() -> dict[str, Column]:
+    """Where one of silver's rules checks the written form anyway, a bare cast saves a second pattern match."""
+    values = {name: repaired_value(name).try_cast(SILVER_SCHEMA[name].dataType.simpleString()) for name in SALE_COLUMNS}
+    values |= {name: F.floor(repaired_value(name).try_cast("double")).try_cast("int") for name in _COUNT_COLUMNS}
+    return values | {name: PARSERS[name](repaired_value(name)) for name in ("date", "price", "waterfront")}
+
+
+@cache
+def _failed_rule() -> Column:
+    return first_failure(silver_rules())
 
 
 def accepted(judged: DataFrame, as_of_year: int, *extra_columns: str) -> DataFrame:
@@ -128,7 +130,8 @@ def clean(raw: DataFrame, as_of_year: int, *extra_columns: str) -> DataFrame:
 
 def passing_rule(raw: DataFrame, rule: str) -> DataFrame:
     """The rows that meet one of silver's rules, whatever the others say, as repaired text."""
-    passed = keep(interpret(raw, SILVER_PARSERS), silver_rules()[rule])
+    values = {name: parse(repaired_value(name)) for name, parse in SILVER_PARSERS.items()}
+    passed = keep(_repaired(raw).withColumns(values), silver_rules()[rule])
     return passed.select(*[repaired_value(name).alias(name) for name in SALE_COLUMNS])
 
 

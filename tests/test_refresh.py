@@ -112,6 +112,9 @@ def test_recovered_rows_enter_silver_once_however_often_the_replay_runs(spark, l
     for _ in range(2):
         recovered = quarantine.recover(spark, lake, 2026)
         assert_same_rows(recovered.select("id", "former_rule"), [(2, "longitude")] * 2 + [(3, "numeric_text")])
+    silver.refresh_copies(spark, lake)
+    quarantine.refresh_quarantine(raw, lake)
+    quarantine.recover(spark, lake, 2026)
 
     for output in (silver.read_silver(spark, lake), *[copy.read(spark, lake) for copy in silver.COPIES]):
         assert ids(output) == [1, 2, 2, 3]
