@@ -17,7 +17,7 @@ from deedlake.sales.features import current_year
 from deedlake.sales.schema import SALE_COLUMNS, SILVER_SCHEMA
 from deedlake.session import concurrently
 from deedlake.sources.deliveries import Deliveries
-from deedlake.sources.parquet import read_parquet, replace_parquet, replace_parquet_partitions
+from deedlake.sources.parquet import append_parquet, read_parquet, replace_parquet, replace_parquet_partitions
 from deedlake.sources.storage import Storage
 from deedlake.workspace import materialize
 
@@ -116,7 +116,7 @@ class IncrementalSilver:
         return self.spark.read.schema("file_id bigint, content string, same_as bigint").parquet(self._ledger_path)
 
     def _record(self, entries: DataFrame) -> None:
-        entries.write.mode("append").parquet(self._ledger_path)
+        append_parquet(entries, self._ledger_path)
 
     def _identify(self, new: Deliveries) -> DataFrame:
         """Ledger entries for new deliveries: a fingerprint of their lines, and whom they repeat."""

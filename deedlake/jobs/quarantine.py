@@ -60,7 +60,8 @@ def recover(spark: SparkSession, lake: Lake, as_of_year: int | None = None) -> D
     named after its content, so a replay, also one after a stop, adds nothing twice.
     """
     dataset = quarantine(spark, lake)
-    as_stored = dataset.read_for_rewrite().select(*SALE_COLUMNS, F.struct("*").alias("stored"))
+    dataset.finish_rewrites()
+    as_stored = dataset.read().select(*SALE_COLUMNS, F.struct("*").alias("stored"))
     replayed = judge(repair_leniently(as_stored)).select(*SALE_COLUMNS, "rule", "stored")
     replayed = materialize(replayed, "replay").withColumn("former_rule", F.col("stored.rule"))
     won_back = accepted(replayed, as_of_year or current_year(), "former_rule")

@@ -72,9 +72,9 @@ class SalesStore:
         """Swap all rows of the `named` sales for their `successors`, and return the months rewritten."""
         months = with_sale_month(named).select("sale_month").distinct().collect()
         touched = local_table(self.spark, months, "sale_month string")
+        self.dataset.finish_rewrites()
         if months:
-            is_touched = F.col("sale_month").isin([row.sale_month for row in months])
-            kept = _without(self.dataset.read_for_rewrite().where(is_touched), named)
+            kept = _without(self.dataset.read_partitions(row.sale_month for row in months), named)
             self.dataset.rewrite(touched, kept.unionByName(with_sale_month(successors)))
         return touched
 

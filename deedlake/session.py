@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,8 +19,6 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """
     defaults = {
         "spark.sql.session.timeZone": "UTC",
-        # A small shuffle may feed a hundred partition folders, which one task would write one after the other.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Recording the call site of every column expression slows down the building of wide plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -50,6 +48,12 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """While a dataset is opened, list its folders with a task per core. Spark's default is a task per folder."""
+    tasks = max(spark.sparkContext.defaultParallelism, 8)
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle.
 

@@ -24,6 +24,7 @@ def compact(dataset: PartitionedDataset, target_bytes: int = DEFAULT_TARGET_BYTE
     """
     if target_bytes <= 0:
         raise ValueError("The target file size must be positive.")
+    dataset.finish_rewrites()
     n_partitions = _rewrite_badly_sized(dataset, target_bytes)
     if n_partitions:
         # Tiny files are mostly overhead, so a partition may turn out much smaller than it was planned for.
@@ -32,7 +33,7 @@ def compact(dataset: PartitionedDataset, target_bytes: int = DEFAULT_TARGET_BYTE
 
 
 def _rewrite_badly_sized(dataset: PartitionedDataset, target_bytes: int) -> int:
-    stored = dataset.read_for_rewrite()
+    stored = dataset.read()
     too_many = F.col("n_files") > F.greatest(2 * F.col("n_bytes") / target_bytes, F.lit(1))
     to_do = (
         _inventory(stored, dataset)

@@ -1,6 +1,5 @@
 """CSV files, read and written so that no field value changes on the way."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -13,6 +12,7 @@ from deedlake.functions.logic import present
 from deedlake.functions.text import matches
 from deedlake.operators.phases import end_phase
 from deedlake.operators.skew import LookupTable
+from deedlake.session import batched_listing
 
 # RFC 4180 quoting, without the trimming that Spark's writer does by default, and times to the microsecond.
 _DIALECT = {
@@ -32,11 +32,6 @@ class UnreadableSource(RuntimeError):
     """The source is missing or holds no CSV file."""
 
 
-def literal_path(path: str) -> str:
-    """Escape a listed file's path, so that a reader does not take brackets or stars in it for a glob."""
-    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
-
-
 def replace_csv(rows: DataFrame, path: str, *, header: bool) -> None:
     """Replace a folder of CSV files. CSV cannot tell empty text from null, so both read back as null."""
     rows.write.mode("overwrite").options(**_DIALECT).csv(path, header=header, lineSep="\n")
@@ -70,7 +65,8 @@ def _reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
 def read_text_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """The `line`s of all files at or below the paths, with their `file` and a `position` that orders them."""
     try:
-        lines = spark.read.text(paths, recursiveFileLookup=True)
+        with batched_listing(spark):
+            lines = spark.read.text(paths, recursiveFileLookup=True)
     except AnalysisException as error:
         raise UnreadableSource(f"Cannot read CSV files at {paths}: {error}") from error
     position = F.struct(
@@ -127,7 +123,8 @@ def _fields_by_position(spark: SparkSession, paths: Paths, width: int) -> DataFr
     # With one declared column left unread, the parser pads and cuts records without treating them as errors.
     names = [f"field_{place}" for place in range(width + 1)]
     reader = spark.read.schema(", ".join(f"{name} string" for name in names)).options(**_DIALECT)
-    records = reader.csv(paths, header=True, recursiveFileLookup=True)
+    with batched_listing(spark):
+        records = reader.csv(paths, header=True, recursiveFileLookup=True)
     return records.select(F.col("_metadata.file_path").alias("file"), F.array(*names[:-1]).alias("_fields"))
 
 

@@ -16,8 +16,8 @@ from deedlake.functions.csv_lines import is_blank, split_fields
 from deedlake.operators.ordered import OrderedGroups, running_sum
 from deedlake.operators.skew import groups_fit_a_task, lookup, max_group_rows
 from deedlake.session import shuffle_partitions
-from deedlake.sources.csv_files import UnreadableSource, literal_path, read_by_own_header, read_text_lines
-from deedlake.sources.storage import Storage
+from deedlake.sources.csv_files import UnreadableSource, read_by_own_header, read_text_lines
+from deedlake.sources.storage import Storage, literal_path
 from deedlake.sources.tables import local_table
 from deedlake.workspace import materialize
 

@@ -1,19 +1,28 @@
 """Parquet datasets that are replaced whole, or appended to exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deedlake.functions.numbers import is_true
-from deedlake.sources.storage import Storage
+from deedlake.session import batched_listing, default_settings
+from deedlake.sources.storage import Storage, literal_path
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a dataset. A schema restores the type and position of partition columns, and saves a job."""
-    if schema is None:
-        return spark.read.parquet(path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    with batched_listing(spark):
+        if schema is None:
+            return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def read_parquet_folders(spark: SparkSession, path: str, schema: StructType, folders: Collection[str]) -> DataFrame:
+    """Read those of a dataset's top-level partition folders that exist, without listing the files of the others."""
+    stored = [literal_path(f"{path}/{name}") for name in Storage(spark).names(path) if name in folders]
+    with batched_listing(spark):
+        return spark.read.schema(schema).option("basePath", path).parquet(*stored).select(*schema.names)
 
 
 def gathered(rows: DataFrame, partition_by: Sequence[str], common: Column | None = None) -> DataFrame:
@@ -31,14 +40,17 @@ def gathered(rows: DataFrame, partition_by: Sequence[str], common: Column | None
 
 def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a dataset, leaving none of its former partitions whatever the session's overwrite mode."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="static")
 
 
 def replace_parquet_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions in which `rows` fall, and leave the others alone."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")
+
+
+def append_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a dataset as new files."""
+    _write(rows, path, partition_by, "append")
 
 
 def append_unseen(rows: DataFrame, path: str, key: str) -> None:
@@ -46,7 +58,7 @@ def append_unseen(rows: DataFrame, path: str, key: str) -> None:
     unseen = rows.dropDuplicates([key])
     if Storage(rows.sparkSession).exists(path):
         unseen = unseen.join(read_parquet(rows.sparkSession, path, rows.schema), key, "left_anti")
-    unseen.write.mode("append").parquet(path)
+    append_parquet(unseen, path)
 
 
 def append_once(rows: DataFrame, path: str, token: str, partition_by: Sequence[str] = ()) -> None:
@@ -63,6 +75,13 @@ def append_once(rows: DataFrame, path: str, token: str, partition_by: Sequence[s
     _move_data_files(storage, staged, path, levels=len(partition_by))
 
 
+def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options: str) -> None:
+    # Even a small shuffle may feed a hundred folders, which a single task would write one after the other.
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"} if partition_by else {}
+    with default_settings(rows.sparkSession, small_tasks):
+        rows.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
+
+
 def _move_data_files(storage: Storage, source: str, target: str, levels: int) -> None:
     for name in storage.names(source):
         if levels and "=" in name:

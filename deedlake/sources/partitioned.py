@@ -1,7 +1,7 @@
 """A partitioned Parquet dataset whose partitions can be rewritten from their own rows."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -11,7 +11,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from deedlake.functions.logic import quoted, sql_text
 from deedlake.session import concurrently
-from deedlake.sources.parquet import gathered, read_parquet, replace_parquet, replace_parquet_partitions
+from deedlake.sources.parquet import (
+    append_parquet,
+    gathered,
+    read_parquet,
+    read_parquet_folders,
+    replace_parquet,
+    replace_parquet_partitions,
+)
 from deedlake.sources.storage import Storage, WorkFolder
 
 Layout = Callable[[DataFrame], DataFrame]
@@ -48,23 +55,27 @@ class PartitionedDataset:
         """The stored rows."""
         return read_parquet(self.spark, self.path, self.schema)
 
-    def read_for_rewrite(self) -> DataFrame:
-        """The stored rows, after completing any rewrite that an earlier run left half done."""
+    def read_partitions(self, values: Iterable[str]) -> DataFrame:
+        """The rows with these values, as spelled in folder names, in the first partition column."""
+        folders = {f"{self.partition_by[0]}={value}" for value in values}
+        return read_parquet_folders(self.spark, self.path, self.schema, folders)
+
+    def finish_rewrites(self) -> None:
+        """Complete any rewrite that an earlier run left half done. Call it before reading rows to rewrite."""
         storage = Storage(self.spark)
         for name in storage.names(self._journal):
             entry = f"{self._journal}/{name}"
             if storage.exists(f"{entry}/ready") and not storage.exists(f"{entry}/applied"):
                 self._apply(entry, self._gathered)
-        return self.read()
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole dataset."""
         replace_parquet(self._gathered(rows.select(*self.schema.names)), self.path, self.partition_by)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows as new files."""
-        writer = self._gathered(rows.select(*self.schema.names)).write.mode("append")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        """Add rows as new files, after any half-done rewrite, whose replay would wipe them out."""
+        self.finish_rewrites()
+        append_parquet(self._gathered(rows.select(*self.schema.names)), self.path, self.partition_by)
 
     def rewrite(self, partitions: DataFrame, rows: DataFrame, layout: Layout | None = None) -> None:
         """Make `rows` the content of the listed partitions. The files of other partitions are not touched.

@@ -12,8 +12,9 @@ from deedlake.operators.versions import latest_per_key
 from deedlake.sales.cleaning import accepted, judge, outcome, rejected, repaired_value
 from deedlake.sales.features import current_year
 from deedlake.sales.schema import QUARANTINE_SCHEMA, RAW_SCHEMA, SALE_COLUMNS, SILVER_SCHEMA
-from deedlake.sources.csv_files import literal_path, read_by_own_header
+from deedlake.sources.csv_files import read_by_own_header
 from deedlake.sources.parquet import read_parquet
+from deedlake.sources.storage import literal_path
 from deedlake.streaming.batch_log import BatchLog
 from deedlake.streaming.runner import StreamingJob
 

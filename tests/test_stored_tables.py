@@ -11,6 +11,7 @@ from deedlake.jobs.sales_store import SalesStore
 from deedlake.sources import partitioned
 from deedlake.sources.compaction import compact, file_inventory
 from deedlake.sources.partitioned import PartitionedDataset
+from deedlake.sources.tables import local_table
 from tests.builders import change, changes_frame, data_files, sale, sales_frame, utc
 from tests.comparing import assert_same_rows, rows_of
 from tests.stopping import stop_at_call
@@ -53,6 +54,11 @@ def test_a_merge_rewrites_only_the_touched_months(spark, store):
     assert_same_rows(store.read_set_aside(), changes_frame(spark, CHANGES[-1]))
 
 
+def test_a_merge_may_name_only_new_months(spark, store):
+    store.merge(changes_frame(spark, CHANGES[3]))
+    assert_same_rows(store.read(), sales_frame(spark, *SALES, sale(date=APRIL)))
+
+
 def test_an_emptied_month_goes_whatever_the_overwrite_mode(spark, store):
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -106,6 +112,15 @@ def test_a_stopped_compaction_can_be_run_again(fragmented):
     assert set(files_per_partition(fragmented).values()) == {1}
 
 
+def test_rows_appended_after_a_stopped_compaction_survive_its_completion(spark, fragmented):
+    rows, late = rows_of(fragmented.read()), (-1, "late", "007")
+    with stop_at_call(partitioned, "replace_parquet_partitions"):
+        compact(fragmented)
+    fragmented.append(local_table(spark, [late], fragmented.schema.toDDL()))
+    compact(fragmented)
+    assert_same_rows(fragmented.read(), [*rows, late])
+
+
 def test_totals_follow_batches_in_any_order_without_rounding_drift(spark, tmp_path):
     totals = MarketTotals(spark, str(tmp_path / "totals"))
     totals.start(sales_frame(spark, sale(id=1, price=0.1), sale(id=2, price=1e300), *[sale(id=3, price=5.0)] * 2))
