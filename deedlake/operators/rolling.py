@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlake.operators.ordered import SLICE, OrderedGroups
+from deedlake.session import shuffle_partitions
 from deedlake.workspace import materialize
 
 
@@ -50,9 +51,10 @@ def _middle_places(sliced: OrderedGroups, days: int) -> DataFrame:
     daily = sliced.rows.groupBy(*keys, SLICE, "_day").agg(F.sum("count").alias("count"))
     if sliced.is_sliced:
         # A slice also matters on the days on which only other slices of its group have rows.
-        spans = daily.groupBy(*keys).agg(F.sequence(F.min(SLICE), F.max(SLICE)).alias("_slices"))
+        spans = daily.groupBy(*keys).agg(F.min(SLICE).alias("_first"), F.max(SLICE).alias("_last"))
         grid = daily.select(*keys, "_day").distinct().join(spans, keys)
-        grid = grid.select(*keys, F.explode("_slices").alias(SLICE), "_day")
+        grid = grid.repartition(shuffle_partitions(grid.sparkSession), *keys, "_day")
+        grid = grid.select(*keys, F.explode(F.sequence("_first", "_last")).alias(SLICE), "_day")
         daily = grid.join(daily, [*keys, SLICE, "_day"], "left").fillna({"count": 0})
 
     period = Window.partitionBy(*keys, SLICE).orderBy("_day").rangeBetween(1 - days, 0)

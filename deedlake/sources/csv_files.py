@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from deedlake.functions.csv_lines import field_positions, is_blank, split_fields
-from deedlake.functions.logic import present
+from deedlake.functions.logic import column, present
 from deedlake.functions.text import matches
 from deedlake.operators.phases import end_phase
 from deedlake.operators.skew import LookupTable
@@ -91,7 +91,7 @@ def read_by_own_header(
     if width is None and not allow_empty:
         raise UnreadableSource(f"There is no CSV file with a header at {paths}")
 
-    fields = _fields_by_position(spark, paths, width or 1)
+    fields = _fields_by_position(spark, paths, columns, width or 1)
     if skipped:
         fields = fields.unionByName(_skipped_records(layouts.table))
     bound = [F.get("_fields", F.col("_places")[index] - 1).alias(name) for index, name in enumerate(columns)]
@@ -119,13 +119,18 @@ def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _fields_by_position(spark: SparkSession, paths: Paths, width: int) -> DataFrame:
-    # With one declared column left unread, the parser pads and cuts records without treating them as errors.
-    names = [f"field_{place}" for place in range(width + 1)]
-    reader = spark.read.schema(", ".join(f"{name} string" for name in names)).options(**_DIALECT)
+def _fields_by_position(spark: SparkSession, paths: Paths, columns: Sequence[str], width: int) -> DataFrame:
+    """Each record's first `width` fields, as an array.
+
+    The names only keep Spark from warning about files in the expected order. With one declared column left
+    unread, its parser pads and cuts records without going through an exception for each.
+    """
+    names = [*columns, *[f"_field_{place}" for place in range(width)]][: width + 1]
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names])).options(**_DIALECT)
     with batched_listing(spark):
         records = reader.csv(paths, header=True, recursiveFileLookup=True)
-    return records.select(F.col("_metadata.file_path").alias("file"), F.array(*names[:-1]).alias("_fields"))
+    fields = F.array(*map(column, names[:-1]))
+    return records.select(F.col("_metadata.file_path").alias("file"), fields.alias("_fields"))
 
 
 def _skipped_records(layouts: DataFrame) -> DataFrame:
