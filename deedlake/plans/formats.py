@@ -5,24 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from deedlake.jobs import gold, silver
 from deedlake.plans import common
 from deedlake.sales.schema import GOLD_TABLE_SCHEMA, TYPED_SCHEMA
-from deedlake.sources.csv_files import read_as_text, read_inferred, replace_csv
+from deedlake.sources.csv_files import replace_csv
 from deedlake.sources.parquet import read_parquet
 from deedlake.sources.serving import conformed
-from deedlake.workspace import scratch_path
-
-
-def csv_scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw sales, stored as CSV with a header and read as text."""
-    path = scratch_path(spark, "csv")
-    replace_csv(common.raw_sales(spark, data_dir), path, header=True)
-    return read_as_text(spark, path, line_breaks=True)
-
-
-def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed sales, stored as CSV with a header and read with inferred types."""
-    path = scratch_path(spark, "csv")
-    replace_csv(common.typed_sales(spark, data_dir), path, header=True)
-    return read_inferred(spark, path, line_breaks=True)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
