@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlake.analytics import delivery_audit
 from deedlake.analytics.raw_profile import bronze_profile
-from deedlake.jobs import bronze, gold, intake, quarantine, refresh, silver
+from deedlake.jobs import bronze, gold, history, intake, quarantine, refresh, silver
 from deedlake.jobs.lake import Lake
 from deedlake.jobs.market_totals import MarketTotals
 from deedlake.jobs.sales_store import SalesStore
@@ -151,6 +151,11 @@ def _totals(spark: SparkSession, options: Namespace) -> DataFrame:
     return totals.read()
 
 
+def _history(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the table of every sale's versions from the whole change log."""
+    history.refresh_history(read_parquet(spark, options.changes, CHANGE_SCHEMA), _lake(options))
+
+
 def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge the small files of the partitioned dataset at --path."""
     dataset = PartitionedDataset.discover(spark, options.path)
@@ -255,6 +260,7 @@ def build_parser() -> ArgumentParser:
     add("load", _load, source, path, year, report)
     add("merge", _merge, path, changes, start, report)
     add("totals", _totals, path, changes, start, report)
+    add("history", _history, lake, changes)
     add("compact", _compact, path, report).add_argument(
         "--target-bytes", type=int, default=DEFAULT_TARGET_BYTES, help="the size of file to aim for"
     )

@@ -72,7 +72,7 @@ class LookupTable:
         stored = materialize_at(table, path)
         return cls(stored, keys, is_small=Storage(spark).size(path) <= max_broadcast_bytes(spark))
 
-    def only(self, *columns: str) -> "LookupTable":
+    def only(self, *columns: Column | str) -> "LookupTable":
         """The same table with just these columns beside its keys."""
         return replace(self, table=self.table.select(*self.keys, *columns))
 

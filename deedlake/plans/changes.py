@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake.analytics.plausibility import report_lag
+from deedlake.jobs.history import refresh_history
 from deedlake.jobs.market_totals import MarketTotals
 from deedlake.jobs.sales_store import SalesStore, merged
 from deedlake.operators.versions import differences
 from deedlake.plans.common import sale_changes, scratch_lake, typed_sales
-from deedlake.sales.changes import version_history
 from deedlake.sales.schema import SALE_KEY
-from deedlake.sources.parquet import read_parquet, replace_parquet
 from deedlake.workspace import materialize, scratch_path
 
 
@@ -32,9 +31,7 @@ def touched_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every recorded version of each sale with the period in which it was valid."""
-    history, lake = version_history(sale_changes(spark, data_dir)), scratch_lake(spark)
-    replace_parquet(history, lake.history)
-    return read_parquet(spark, lake.history, history.schema)
+    return refresh_history(sale_changes(spark, data_dir), scratch_lake(spark))
 
 
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:

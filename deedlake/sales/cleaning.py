@@ -65,11 +65,11 @@ def silver_rules() -> Rules:
     business = business_rules()
     return {
         "incomplete": all_of(raw_value(name).isNotNull() for name in SALE_COLUMNS),
-        "numeric_text": text.all_match([*map(repaired_value, PLAIN_NUMBER_COLUMNS)], text.POINT_NUMBER),
+        "numeric_text": F.col("has_plain_numbers"),
         "price": business["price"],
         "date_shape": text.matches(repaired_value("date"), text.COMPACT_TIMESTAMP),
         "waterfront": present("waterfront"),
-        "view": parsing.as_bigint(repaired_value("view")) >= 0,
+        "view": F.coalesce("view", parsing.as_bigint(repaired_value("view"))) >= 0,
         "longitude": text.matches(repaired_value("long"), text.signed(text.POINT_NUMBER)),
         "id": present("id"),
         "areas": business["areas"],
@@ -87,7 +87,8 @@ def rule_names() -> list[str]:
 def judge(raw: DataFrame) -> DataFrame:
     """Type raw rows and add `rule`, the first rule each one fails, null if it is accepted.
 
-    No row is dropped. Each field's raw and repaired text stay beside it, and other columns pass through.
+    No row is dropped, but only accepted rows are sure to be typed in full. Each field's raw and repaired text
+    stay beside it, and other columns pass through.
     """
     return end_phase(_repaired(raw).withColumns(_silver_values()).withColumn("rule", _failed_rule()))
 
@@ -95,15 +96,26 @@ def judge(raw: DataFrame) -> DataFrame:
 def _repaired(raw: DataFrame) -> DataFrame:
     kept = raw.selectExpr("*", *[f"{name} AS raw_{name}" for name in SALE_COLUMNS])
     repaired = convert(strip_whitespace(kept, SALE_COLUMNS), REPAIRS)
-    return repaired.withColumnsRenamed({name: f"repaired_{name}" for name in SALE_COLUMNS})
+    renamed = repaired.withColumnsRenamed({name: f"repaired_{name}" for name in SALE_COLUMNS})
+    plain_numbers = text.all_match([*map(repaired_value, PLAIN_NUMBER_COLUMNS)], text.POINT_NUMBER)
+    return renamed.withColumn("has_plain_numbers", plain_numbers)
 
 
 @cache
 def _silver_values() -> dict[str, Column]:
-    """Where one of silver's rules checks the written form anyway, a bare cast saves a second pattern match."""
-    values = {name: repaired_value(name).try_cast(SILVER_SCHEMA[name].dataType.simpleString()) for name in SALE_COLUMNS}
-    values |= {name: F.floor(repaired_value(name).try_cast("double")).try_cast("int") for name in _COUNT_COLUMNS}
-    return values | {name: PARSERS[name](repaired_value(name)) for name in ("date", "price", "waterfront")}
+    """One match vouches for all plain numbers, in place of one each.
+
+    A row that fails it is not cast at all, because every failing cast throws and catches an exception.
+    """
+
+    def plain_number(name: str) -> Column:
+        value = F.when(F.col("has_plain_numbers"), repaired_value(name))
+        if name in _COUNT_COLUMNS:
+            value = F.floor(value.try_cast("double"))
+        return value.try_cast(SILVER_SCHEMA[name].dataType.simpleString())
+
+    plain = set(PLAIN_NUMBER_COLUMNS) - {"zipcode"}
+    return {name: plain_number(name) if name in plain else PARSERS[name](repaired_value(name)) for name in SALE_COLUMNS}
 
 
 @cache

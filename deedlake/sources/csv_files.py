@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -78,13 +78,14 @@ def read_text_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_by_own_header(
-    spark: SparkSession, paths: Paths, columns: Sequence[str], *, allow_empty: bool = False
+    spark: SparkSession, paths: Paths, columns: Sequence[str], *per_file: Column, allow_empty: bool = False
 ) -> DataFrame:
-    """Read files whose headers differ, binding `columns` by name within each, and add the `file` path.
+    """Read files whose headers differ, binding `columns` by name within each.
 
     Spark's reader applies one file's header to all. Here a first pass finds every file's header; the
     second reads fields by position, in splits of any file, and puts them in place. Absent and empty fields
-    are null, unknown and surplus ones are ignored, and of a repeated name the first counts.
+    are null, unknown and surplus ones are ignored, and of a repeated name the first counts. `per_file` are
+    further columns, computed once per file from its path in the column `file`.
     """
     layouts = LookupTable.of(_layouts(read_text_lines(spark, paths), columns), ["file"])
     width, skipped = layouts.table.agg(F.max(F.array_max("_places")), F.sum(F.size("_skipped"))).first()
@@ -95,7 +96,8 @@ def read_by_own_header(
     if skipped:
         fields = fields.unionByName(_skipped_records(layouts.table))
     bound = [F.get("_fields", F.col("_places")[index] - 1).alias(name) for index, name in enumerate(columns)]
-    return end_phase(layouts.only("_places").attach(fields).select(*bound, "file"))
+    about_file = layouts.only("_places", *per_file)
+    return end_phase(about_file.attach(fields).select(*bound, *about_file.table.drop("file", "_places").columns))
 
 
 def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

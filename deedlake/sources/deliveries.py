@@ -59,8 +59,8 @@ class Deliveries:
 
     def records(self, columns: Sequence[str]) -> DataFrame:
         """All records as text, bound by each file's own header, with their `file_id`."""
-        records = read_by_own_header(self.spark, self._paths, columns, allow_empty=True)
-        return records.select(*columns, self._file_id_of("file").alias("file_id"))
+        file_id = self._file_id_of("file").alias("file_id")
+        return read_by_own_header(self.spark, self._paths, columns, file_id, allow_empty=True)
 
     def lines(self) -> DataFrame:
         """All lines, blank ones too, in the form of the archive. Large files are read in splits."""

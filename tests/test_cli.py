@@ -48,12 +48,14 @@ def test_deliveries_are_inspected_gated_and_loaded(run):
     assert run("load --source @/landing --path @/loaded") == [(1, "loaded", None, 3)]
 
 
-def test_changes_are_merged_totalled_and_streamed(spark, run, tmp_path):
+def test_changes_are_merged_totalled_and_streamed(spark, run, tmp_path, lake):
     sales_frame(spark, sale(id=1), sale(id=2)).write.parquet(str(tmp_path / "sales"))
     changes_frame(spark, change(1, "2026-01-01", price=1.0)).write.parquet(str(tmp_path / "changes"))
     assert run("merge --path @/store --start-from @/sales --changes @/changes") == [("2020-06",)]
     assert run("compact --path @/store/sales")[0][:2] == ("2020-06", 1)
     assert run("totals --path @/totals --start-from @/sales --changes @/changes")[0][1:] == ("00123", 2, 400_001.0)
+    run("history --lake @/lake --changes @/changes")
+    assert rows_of(spark.read.parquet(lake.history).select("change_id", "version", "valid_to")) == [(1, 1, None)]
     assert run("stream price-alerts --source @/changes --path @/alerts --start-from @/sales")[0][-1] == "low"
 
 

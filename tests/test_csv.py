@@ -30,7 +30,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     write_lines(tmp_path / "deeper folder/two.csv", ["", "  ", '"c",b,a,b', '6,"",7,8'])
     (tmp_path / "three.csv.gz").write_bytes(gzip.compress(b"A,b\n9,10"))
     assert_same_rows(
-        read_by_own_header(spark, str(tmp_path), ["a", "b"]).drop("file"),
+        read_by_own_header(spark, str(tmp_path), ["a", "b"]),
         [("1", ' x,"y" '), ("a", "b"), ("2", None), ("3", "4"), ("7", None), (None, "10")],
     )
 

@@ -6,7 +6,7 @@ from deedlake.jobs.sales_store import SalesStore
 from deedlake.sales.cleaning import judge, rejected
 from deedlake.sources.tables import read_table
 from deedlake.streaming.batch_log import BatchLog
-from deedlake.streaming.changes import ServedSales
+from deedlake.streaming.changes import ChangeLog, ServedSales
 from deedlake.streaming.cleaning import RuleMonitor, SilverStream
 from deedlake.streaming.market import QuickResales, SlidingMarket
 from deedlake.streaming.replay import replay
@@ -31,6 +31,20 @@ def test_the_silver_stream_quarantines_what_the_batch_rejects(spark, awkward_dir
     assert accepted.count() + job.quarantined().count() == raw.count()
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, folders):
+    job, first, second = ChangeLog(spark, *folders), change(1, "2026-03-01"), change(2, "2026-01-01")
+    arrive(job, changes_frame(spark, first))
+    [query] = job.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        arrive(job, changes_frame(spark, first, second))
+        query.processAllAvailable()
+        assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    finally:
+        query.stop()
+    assert_same_rows(job.result(), changes_frame(spark, first, second))
+
+
 def test_an_older_change_neither_overwrites_nor_revives_a_sale(spark, folders):
     job = ServedSales(spark, *folders)
     job.seed(sales_frame(spark, sale(id=1), sale(id=2), sale(id=3), sale(id=4, price=0.0)))
