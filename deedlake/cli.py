@@ -138,7 +138,7 @@ def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge changes into the sales table at --path, and list the months rewritten."""
     store = SalesStore(spark, options.path)
     if options.start_from:
-        store.replace(read_parquet(spark, options.start_from, TYPED_SCHEMA))
+        store.seed(read_parquet(spark, options.start_from, TYPED_SCHEMA))
     return store.merge(read_parquet(spark, options.changes, CHANGE_SCHEMA))
 
 
@@ -146,7 +146,7 @@ def _totals(spark: SparkSession, options: Namespace) -> DataFrame:
     """Book whole months of changes into the market totals at --path."""
     totals = MarketTotals(spark, options.path)
     if options.start_from:
-        totals.start(read_parquet(spark, options.start_from, TYPED_SCHEMA))
+        totals.seed(read_parquet(spark, options.start_from, TYPED_SCHEMA))
     totals.apply(read_parquet(spark, options.changes, CHANGE_SCHEMA))
     return totals.read()
 
@@ -223,7 +223,7 @@ def build_parser() -> ArgumentParser:
     report.add_argument("--output", help="a new folder in which to save the whole report as Parquet")
     report.add_argument("--rows", type=int, default=200, help="how many rows to show without --output")
     path.add_argument("--path", required=True, help="the dataset that the job maintains")
-    start.add_argument("--start-from", help="typed sales in Parquet to start from; for the first run only")
+    start.add_argument("--start-from", help="typed sales in Parquet, which the first run starts from")
     changes.add_argument("--changes", required=True, help="the changes, in Parquet")
 
     parser = ArgumentParser(prog="deedlake", description="A bronze, silver and gold lake for property sales.")

@@ -12,7 +12,7 @@ from deedlake.operators.skew import lookup
 from deedlake.sales.changes import deciding_changes, is_delete
 from deedlake.sales.schema import SALE_KEY
 from deedlake.session import concurrently
-from deedlake.sources.parquet import gathered, replace_parquet_partitions
+from deedlake.sources.parquet import gathered, replace_parquet, replace_parquet_partitions
 from deedlake.sources.storage import Storage
 
 # Taking a double out of a sum leaves rounding errors behind, and one absurd price would wipe out the rest.
@@ -37,17 +37,21 @@ class MarketTotals:
     spark: SparkSession
     path: str
 
-    def start(self, sales: DataFrame) -> None:
-        """Open the books, at a path not yet in use, with the sales as they are before the first batch."""
+    def seed(self, sales: DataFrame) -> None:
+        """Open the books with the sales as they are before the first batch, unless they are open already."""
         entries = sales.where(_counts()).select(*SALE_KEY, _entry().alias("entry"))
         totals = _summed(entries.select("entry.*"), *_ACCOUNT)
-        concurrently(
-            self.spark,
-            lambda: entries.write.parquet(f"{self.path}/opening_ledger"),
-            lambda: totals.write.parquet(f"{self.path}/opening_totals"),
-        )
-        for folder in ("ledger", "totals"):
-            Storage(self.spark).make_folder(f"{self.path}/{folder}")
+
+        def open_books() -> None:
+            concurrently(
+                self.spark,
+                lambda: replace_parquet(entries, f"{self.path}/opening_ledger"),
+                lambda: replace_parquet(totals, f"{self.path}/opening_totals"),
+            )
+            for folder in ("ledger", "totals"):
+                Storage(self.spark).make_folder(f"{self.path}/{folder}")
+
+        Storage(self.spark).once(f"{self.path}/seeded", open_books)
 
     def apply(self, changes: DataFrame) -> None:
         """Book one or more whole batches, and store the totals after each.
@@ -58,9 +62,11 @@ class MarketTotals:
         storage = Storage(self.spark)
         changes = changes.withColumn("batch", utc_month_label(F.col("recorded_at")))
         arrived = {row.batch for row in changes.select("batch").distinct().collect()}
+        booked = storage.names(f"{self.path}/booked")
+        # A run that stopped may have left a batch in the ledger without its totals.
+        arrived |= set(storage.partition_values(f"{self.path}/ledger")).difference(booked)
         if not arrived:
             return
-        booked = storage.names(f"{self.path}/booked")
         earlier = [batch for batch in booked if batch < min(arrived)]
         due = sorted(arrived.union(booked).difference(earlier))
 

@@ -39,13 +39,9 @@ def refresh(
         "gold": lambda: publish_gold(spark, lake, table, on_written),
     }
     run_id = run_id or uuid.uuid4().hex
-    storage = Storage(spark)
-    finished = storage.names(lake.progress(run_id))
     for layer, run in layers.items():
-        if layer not in finished:
-            log.info("Run %s: starting %s", run_id, layer)
-            run()
-            storage.mark(f"{lake.progress(run_id)}/{layer}")
+        Storage(spark).once(f"{lake.progress(run_id)}/{layer}", run)
+        log.info("Run %s: %s is done", run_id, layer)
 
 
 def reconcile(spark: SparkSession, lake: Lake, table: ServingTable) -> DataFrame:

@@ -13,6 +13,7 @@ from deedlake.sales.schema import CHANGE_SCHEMA, SALE_KEY, TYPED_SCHEMA
 from deedlake.session import concurrently
 from deedlake.sources.parquet import append_unseen, read_parquet
 from deedlake.sources.partitioned import PartitionedDataset
+from deedlake.sources.storage import Storage
 from deedlake.sources.tables import local_table
 from deedlake.workspace import materialize
 
@@ -48,9 +49,9 @@ class SalesStore:
         schema = StructType([*self.schema.fields, StructField("sale_month", StringType())])
         return PartitionedDataset(self.spark, f"{self.path}/sales", schema, ["sale_month"])
 
-    def replace(self, sales: DataFrame) -> None:
-        """Start the table over with these rows."""
-        self.dataset.replace(with_sale_month(sales))
+    def seed(self, sales: DataFrame) -> None:
+        """Fill the table with the sales as they are before any change, unless that has been done."""
+        Storage(self.spark).once(f"{self.path}/seeded", lambda: self.dataset.replace(with_sale_month(sales)))
 
     def read(self) -> DataFrame:
         """The stored sales."""

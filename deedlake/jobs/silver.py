@@ -80,13 +80,11 @@ def refresh_copies(spark: SparkSession, lake: Lake) -> None:
 
 def add_to_silver(rows: DataFrame, lake: Lake, token: str) -> None:
     """Append silver rows to all four outputs, once per token."""
-    # A copy that is rebuilt from the main dataset gets these rows but not the token, so the main one decides.
-    storage, done = Storage(rows.sparkSession), f"{lake.silver}/_added/{token}"
-    if storage.exists(done):
-        return
+    spark = rows.sparkSession
     targets = [(lake.silver, ()), *[(lake.silver_copy(copy.name), copy.partition_by) for copy in COPIES]]
-    concurrently(rows.sparkSession, *[partial(append_once, rows, path, token, by) for path, by in targets])
-    storage.mark(done)
+    appends = [partial(append_once, rows, path, token, partition_by) for path, partition_by in targets]
+    # A copy that is rebuilt from the main dataset gets these rows but not the token, so the main one decides.
+    Storage(spark).once(f"{lake.silver}/_added/{token}", partial(concurrently, spark, *appends))
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -43,7 +43,7 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each postal area's sale count and turnover after each monthly batch of changes."""
     totals = MarketTotals(spark, scratch_path(spark, "market-totals"))
-    totals.start(typed_sales(spark, data_dir))
+    totals.seed(typed_sales(spark, data_dir))
     totals.apply(sale_changes(spark, data_dir))
     return totals.read()
 
@@ -55,5 +55,5 @@ def late_report_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_sales(spark: SparkSession, data_dir: str) -> SalesStore:
     store = SalesStore(spark, scratch_path(spark, "sales-store"))
-    store.replace(typed_sales(spark, data_dir))
+    store.seed(typed_sales(spark, data_dir))
     return store

@@ -17,6 +17,8 @@ from deedlake.session import batched_listing
 # RFC 4180 quoting, without the trimming that Spark's writer does by default, and times to the microsecond.
 _DIALECT = {
     "escape": '"',
+    # Left unset, this makes the parser swallow NUL characters next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -25,6 +27,9 @@ _DIALECT = {
     "negativeInf": "-Infinity",
 }
 
+# Spark's reader fails the whole job on a line with more fields than it was told to expect.
+_USUAL_MAX_FIELDS = 20_480
+
 Paths = str | list[str]
 
 
@@ -88,40 +93,51 @@ def read_by_own_header(
     further columns, computed once per file from its path in the column `file`.
     """
     layouts = LookupTable.of(_layouts(read_text_lines(spark, paths), columns), ["file"])
-    width, skipped = layouts.table.agg(F.max(F.array_max("_places")), F.sum(F.size("_skipped"))).first()
+    overview = layouts.table.agg(F.max(F.array_max("_places")), F.max("_longest"), F.sum(F.size("_skipped")))
+    width, longest_line, skipped = overview.first()
     if width is None and not allow_empty:
         raise UnreadableSource(f"There is no CSV file with a header at {paths}")
 
-    fields = _fields_by_position(spark, paths, columns, width or 1)
+    fields = _fields_by_position(spark, paths, columns, width or 1, longest_line or 0)
     if skipped:
         fields = fields.unionByName(_skipped_records(layouts.table))
     bound = [F.get("_fields", F.col("_places")[index] - 1).alias(name) for index, name in enumerate(columns)]
     about_file = layouts.only("_places", *per_file)
-    return end_phase(about_file.attach(fields).select(*bound, *about_file.table.drop("file", "_places").columns))
+    # A file that arrives between the two passes has no layout yet, and is left for the next read.
+    records = about_file.attach(fields, "inner")
+    return end_phase(records.select(*bound, *about_file.table.drop("file", "_places").columns))
 
 
 def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per file, the places of `columns` in its header, and the records that Spark's CSV reader will skip.
+    """Per file, the places of `columns` in its header, its longest line, and the records that Spark will skip.
 
-    That reader takes a line of tabs or other control characters for blank. Here it is a record of one field.
+    Spark's reader takes a line of tabs or other control characters for blank. Here it is a record of one field.
     """
     line = F.col("line")
     is_skipped = (F.ascii(line) <= ord(" ")) & matches(line, r"[\x00- ]*")
+    matters = (F.col("position.block") == 0) | is_skipped | (F.octet_length(line) >= _USUAL_MAX_FIELDS)
     header = split_fields(F.col("first.line"))
     return (
-        lines.where(~is_blank(line) & ((F.col("position.block") == 0) | is_skipped))
+        lines.where(~is_blank(line) & matters)
         .groupBy("file", F.when(is_skipped, line).alias("skipped"))
-        .agg(F.min(F.struct("position", "line")).alias("first"), F.count("*").alias("copies"))
+        .agg(
+            F.min(F.struct("position", "line")).alias("first"),
+            F.max(F.octet_length(line)).alias("_longest"),
+            F.count("*").alias("copies"),
+        )
         .groupBy("file")
         .agg(
             F.min("first").alias("first"),
+            F.max("_longest").alias("_longest"),
             F.collect_list(F.when(present("skipped"), F.struct("skipped", "copies"))).alias("_skipped"),
         )
-        .select("file", field_positions(header, columns).alias("_places"), "_skipped")
+        .select("file", field_positions(header, columns).alias("_places"), "_longest", "_skipped")
     )
 
 
-def _fields_by_position(spark: SparkSession, paths: Paths, columns: Sequence[str], width: int) -> DataFrame:
+def _fields_by_position(
+    spark: SparkSession, paths: Paths, columns: Sequence[str], width: int, longest_line: int
+) -> DataFrame:
     """Each record's first `width` fields, as an array.
 
     The names only keep Spark from warning about files in the expected order. With one declared column left
@@ -129,8 +145,9 @@ def _fields_by_position(spark: SparkSession, paths: Paths, columns: Sequence[str
     """
     names = [*columns, *[f"_field_{place}" for place in range(width)]][: width + 1]
     reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names])).options(**_DIALECT)
+    max_fields = max(longest_line + 1, _USUAL_MAX_FIELDS)
     with batched_listing(spark):
-        records = reader.csv(paths, header=True, recursiveFileLookup=True)
+        records = reader.csv(paths, header=True, recursiveFileLookup=True, maxColumns=max_fields)
     fields = F.array(*map(column, names[:-1]))
     return records.select(F.col("_metadata.file_path").alias("file"), fields.alias("_fields"))
 

@@ -69,9 +69,7 @@ def append_once(rows: DataFrame, path: str, token: str, partition_by: Sequence[s
     """
     storage = Storage(rows.sparkSession)
     staged, ready = f"{path}/_appends/{token}/files", f"{path}/_appends/{token}/ready"
-    if not storage.exists(ready):
-        replace_parquet(gathered(rows, partition_by), staged, partition_by)
-        storage.mark(ready)
+    storage.once(ready, lambda: replace_parquet(gathered(rows, partition_by), staged, partition_by))
     _move_data_files(storage, staged, path, levels=len(partition_by))
 
 

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -36,6 +37,10 @@ class Storage:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
+    def partition_values(self, dataset: str) -> list[str]:
+        """The values in the names of a dataset's top-level `column=value` folders."""
+        return [name.partition("=")[2] for name in self.names(dataset) if "=" in name]
+
     def count_partitions(self, dataset: str, levels: int) -> int:
         """The number of innermost `column=value` folders of a dataset, empty ones included."""
         system, pattern = self.locate(dataset + "/*=*" * levels)
@@ -66,6 +71,12 @@ class Storage:
         system, location = self.locate(path)
         system.createNewFile(location)
 
+    def once(self, marker: str, step: Callable[[], object]) -> None:
+        """Run a step that is safe to repeat, unless its marker shows that it has been completed before."""
+        if not self.exists(marker):
+            step()
+            self.mark(marker)
+
     def move(self, source: str, target: str) -> None:
         """Move a file or folder to a path that is still free."""
         system, destination = self.locate(target)

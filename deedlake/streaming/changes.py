@@ -47,8 +47,8 @@ class ServedSales(StreamingJob):
         return SalesStore(self.spark, f"{self.path}/served", SERVED_SCHEMA)
 
     def seed(self, sales: DataFrame) -> None:
-        """Fill the table from typed sales, before the first change."""
-        self.store.replace(apply_business_rules(sales, self.as_of_year))
+        """Fill the table from typed sales, unless that has been done."""
+        self.store.seed(apply_business_rules(sales, self.as_of_year))
 
     def writers(self) -> list[DataStreamWriter]:
         """One merge per batch."""

@@ -61,7 +61,7 @@ class PriceAlerts(StreamingJob):
     factor: float = 3.0
 
     def seed(self, sales: DataFrame) -> None:
-        """Store each postal area's median price per square foot as its baseline, before the first change."""
+        """Store each postal area's median price per square foot as the baseline for the changes to come."""
         used = sales.where(present("zipcode") & has_price_per_sqft()).withColumn("rate", price_per_sqft())
         baselines = exact_quantiles(used, ["zipcode"], {"baseline": lower_median("rate")})
         replace_parquet(baselines, f"{self.path}/baselines")

@@ -2,11 +2,13 @@
 
 import gzip
 import math
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from deedlake.jobs import bronze
 from deedlake.sales.schema import SALE_COLUMNS, TYPED_SCHEMA
 from deedlake.session import default_settings
 from deedlake.sources.csv_files import (
@@ -22,6 +24,7 @@ from deedlake.sources.tables import local_table, read_table
 from tests.builders import csv_lines, raw_sale, sale, sales_frame, write_lines
 from tests.comparing import assert_same_rows
 
+TROUBLESOME = '", \t\\#\x00é'
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700"}
 
 
@@ -35,6 +38,24 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     )
 
 
+def short_texts(alphabet):
+    """Every text of one to four characters."""
+    return ["".join(letters) for length in range(1, 5) for letters in product(alphabet, repeat=length)]
+
+
+@pytest.mark.parametrize("quote_all", [False, True])
+def test_landing_changes_no_mix_of_troublesome_characters(spark, lake, tmp_path, quote_all):
+    rows = [raw_sale(id=text, zipcode=text, sqft_lot15=text) for text in short_texts(TROUBLESOME)]
+    bronze.land(spark, write_lines(tmp_path / "sales.csv", csv_lines(rows, quote_all=quote_all)), lake)
+    assert_same_rows(bronze.read_bronze(spark, lake), [row.values() for row in rows])
+
+
+def test_an_export_changes_no_mix_of_troublesome_characters(spark, tmp_path):
+    sales = sales_frame(spark, *[sale(zipcode=text) for text in short_texts(TROUBLESOME + "\r\n")])
+    replace_csv(sales, str(tmp_path / "export"), header=False)
+    assert_same_rows(read_export(spark, str(tmp_path / "export"), TYPED_SCHEMA), sales)
+
+
 def test_a_large_file_is_read_in_splits(spark, tmp_path):
     rows = [raw_sale(id=str(number)) for number in range(60)]
     lines = csv_lines(rows, header=SALE_COLUMNS[::-1])

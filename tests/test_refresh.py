@@ -58,6 +58,17 @@ def test_an_unreadable_source_leaves_the_last_bronze_and_stops_the_run(spark, la
     assert not Path(lake.silver_root).exists()
 
 
+def test_a_garbled_line_costs_only_itself(spark, lake, tmp_path):
+    # Made-up damage: quotes left open or astray, bytes that are no UTF-8, and a flood of commas.
+    garbled = [b'1,"never closed', b'2,"a"b"c,d', b'"', b"3,\xff\xfe,\x00", b"4" + b"," * 30_000]
+    header, *sound = (line.encode() for line in csv_lines(DAY_ONE))
+    (tmp_path / "garbled.csv").write_bytes(b"\n".join([header, sound[0], *garbled, sound[1]]))
+    bronze.land(spark, str(tmp_path / "garbled.csv"), lake)
+    landed = bronze.read_bronze(spark, lake)
+    assert landed.count() == len(garbled) + len(sound)
+    assert ids(silver.store_silver(landed, lake)) == [1, 2]
+
+
 def test_a_source_without_records_empties_every_output(spark, lake, tmp_path):
     table = scratch_table(spark, lake)
     silver.refresh_silver(raw_frame(spark, *DAY_ONE), lake)

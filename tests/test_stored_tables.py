@@ -31,7 +31,7 @@ MERGED = [SALES[0], sale(date=FEBRUARY, price=1.0), SALES[3], sale(date=APRIL),
 @pytest.fixture
 def store(spark, tmp_path):
     store = SalesStore(spark, str(tmp_path / "store"))
-    store.replace(sales_frame(spark, *SALES))
+    store.seed(sales_frame(spark, *SALES))
     return store
 
 
@@ -54,6 +54,12 @@ def test_a_merge_rewrites_only_the_touched_months(spark, store):
     assert_same_rows(store.read_set_aside(), changes_frame(spark, CHANGES[-1]))
 
 
+def test_seeding_again_does_not_undo_a_merge(spark, store):
+    store.merge(changes_frame(spark, *CHANGES))
+    store.seed(sales_frame(spark, *SALES))
+    assert_same_rows(store.read(), sales_frame(spark, *MERGED))
+
+
 def test_a_merge_may_name_only_new_months(spark, store):
     store.merge(changes_frame(spark, CHANGES[3]))
     assert_same_rows(store.read(), sales_frame(spark, *SALES, sale(date=APRIL)))
@@ -121,13 +127,15 @@ def test_rows_appended_after_a_stopped_compaction_survive_its_completion(spark,
     assert_same_rows(fragmented.read(), [*rows, late])
 
 
-def test_totals_follow_batches_in_any_order_without_rounding_drift(spark, tmp_path):
+def test_totals_follow_stopped_late_and_repeated_batches_without_rounding_drift(spark, tmp_path):
     totals = MarketTotals(spark, str(tmp_path / "totals"))
-    totals.start(sales_frame(spark, sale(id=1, price=0.1), sale(id=2, price=1e300), *[sale(id=3, price=5.0)] * 2))
+    totals.seed(sales_frame(spark, sale(id=1, price=0.1), sale(id=2, price=1e300), *[sale(id=3, price=5.0)] * 2))
     january = change(1, "2026-01-31T23:59:59", "delete", id=2)
     february = change(2, "2026-02-01", id=3, price=7.0, zipcode="moved")
     april = change(3, "2026-04-01", id=3, price=-1.0, zipcode="moved")
-    for batch in (january, april, february, february):
+    with stop_at_call(MarketTotals, "_movements"):
+        totals.apply(changes_frame(spark, january))
+    for batch in (april, february, february):
         totals.apply(changes_frame(spark, batch))
     assert_same_rows(
         totals.read(),
