@@ -40,6 +40,8 @@ _SAMPLE_PER_TILE = 64
 _MIN_SAMPLE = 10_000
 # A tile must hold many times k sites, or most of its queries would have to look beyond it.
 _MIN_SITES_PER_NEIGHBOUR = 32
+# A task holds k answers for each of its queries in memory.
+_COMFORTABLE_TILE_ROWS = 250_000
 
 
 def nearest_neighbours(
@@ -57,17 +59,31 @@ def nearest_neighbours(
     it must also be strictly earlier, by at most that duration. No two sites may share both id and time.
     Distances are rounded to millimetres; ties go to the later site, then to the smaller id.
     """
-    spark = queries.sparkSession
-    time = F.unix_micros(lookback[0]) if lookback else F.lit(0).cast("bigint")
-    span = lookback[1] // timedelta(microseconds=1) - 1 if lookback else 0
-    asking = queries.withColumns(_point(same, time - 1 if lookback else time))
-    offered = sites.withColumns(_point(same, time)).select("_group", *_POINT, F.struct(*values).alias("_site"))
+    site_time = query_time = F.lit(0).cast("bigint")
+    asking, offered, span = queries, sites, 0
+    if lookback:
+        site_time, duration = F.unix_micros(lookback[0]), lookback[1] // timedelta(microseconds=1)
+        query_time, span = site_time - 1, duration - 1
+        # A site can only serve its own period and the next. With the period as part of the group, queries on an
+        # isolated date, such as a placeholder, do not search the whole map in vain.
+        period = site_time - F.pmod(site_time, F.lit(duration))
+        asking = asking.withColumn("_period", period)
+        offered = offered.withColumn("_period", F.explode(F.array(period, period + duration)))
+        same = [*same, "_period"]
+    asking = asking.withColumns(_point(same, query_time))
+    offered = offered.withColumns(_point(same, site_time)).select("_group", *_POINT, F.struct(*values).alias("_site"))
+    return _join_points(asking, offered, k, span).select(*queries.columns, "neighbours")
+
+
+def _join_points(asking: DataFrame, offered: DataFrame, k: int, span: int) -> DataFrame:
+    spark = asking.sparkSession
     # Of the sites at one place and time, no query can prefer any but those with the k + 1 smallest ids.
     offered = top_per_group(offered, ["_group", "_x", "_y", "_z", "_time"], [F.col("_id")], k + 1)
     offered = materialize(offered.drop("rank"), "sites")
 
     n_sites = offered.count()
-    tile_rows = min(max_group_rows(spark), math.ceil(n_sites / spark.sparkContext.defaultParallelism))
+    per_core = math.ceil(n_sites / spark.sparkContext.defaultParallelism)
+    tile_rows = min(max_group_rows(spark), _COMFORTABLE_TILE_ROWS, per_core)
     tile_rows = max(tile_rows, _MIN_SITES_PER_NEIGHBOUR * k, math.ceil(n_sites / _MAX_TILES))
     tiling = _sampled_tiling(offered, n_sites, math.ceil(n_sites / tile_rows))
     asking, offered = concurrently(
@@ -77,7 +93,7 @@ def nearest_neighbours(
     )
     search = _Search(offered, k, span, queries_per_task=2 * tile_rows)
     at_home = search.run(asking, tiling.with_boxes(_boxes(offered)) if n_sites else None)
-    return search.complete(at_home).select(*queries.columns, "neighbours")
+    return search.complete(at_home)
 
 
 def _point(same: Sequence[str], time: Column) -> dict[str, Column]:

@@ -21,8 +21,13 @@ MAX_BROADCAST_BYTES = "spark.deedlake.maxBroadcastBytes"
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
+    """The most rows of one group that a single task is given.
+
+    By default it grows with the width of the session's shuffles: on the data that calls for thousands of
+    partitions, a group of a million rows is ordinary rather than hot.
+    """
+    default = min(max(250 * shuffle_partitions(spark), 100_000), 2_000_000)
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(default)))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

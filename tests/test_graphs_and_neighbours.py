@@ -69,7 +69,8 @@ def test_nearest_neighbours_anywhere_on_the_globe(spark, count):
 
 
 def test_nearest_earlier_neighbours_of_the_same_kind(spark):
-    points = scattered_points(1200)
+    points = scattered_points(1400)
+    points[1200:] = [(*point[:5], utc("2099-12-31")) for point in points[1200:]]
     hot_id = [(2000 + hour, 7, 36.0001, -120.0, "a", utc("2020-01-10") + timedelta(hours=hour)) for hour in range(400)]
     table, week = local_table(spark, points + hot_id, POINT_COLUMNS), timedelta(days=7)
     found = nearest_neighbours(table, table, 3, ["number"], same=["kind"], lookback=("date", week))
