@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from deedlake.functions.logic import column, quoted, sql_text
 from deedlake.functions.numbers import finite_or_null
+from deedlake.functions.parsing import as_double
 from deedlake.functions.text import mask
 from deedlake.operators.phases import end_phase
+from deedlake.operators.profiling import cells
 
 _MAX_FORMS = 4
 _MAX_CODES = 15
@@ -82,13 +84,13 @@ def discover_rules(texts: DataFrame, min_support: float = 0.97) -> DataFrame:
 def _profiles(texts: DataFrame) -> list[Row]:
     """One row of bounded size for each column that has values, in table order."""
     value, number = F.col("value"), F.col("number")
-    cells = texts.select(F.posexplode(F.array(*map(column, texts.columns))).alias("place", "value"))
-    cells = end_phase(cells.where(value != "").withColumns({"number": value.try_cast("double"), "shape": mask(value)}))
+    fields = cells(texts).where(value != "")
+    fields = end_phase(fields.withColumns({"number": as_double(value), "shape": mask(value)}))
 
     def commonest(values: str, count: int) -> Column:
         return F.map_from_entries(F.call_function("approx_top_k", values, F.lit(count), F.lit(4096)))
 
-    profiles = cells.withColumn("number", finite_or_null(number)).groupBy("place").agg(
+    profiles = fields.withColumn("number", finite_or_null(number)).groupBy("place").agg(
         F.count("*").alias("n_values"),
         commonest("value", _MAX_CODES).alias("codes"),
         commonest("shape", 100).alias("shapes"),

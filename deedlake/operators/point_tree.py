@@ -116,6 +116,8 @@ def nearest_sites(queries: np.ndarray, sites: np.ndarray, k: int, span: int) ->
     best = np.full((len(queries), k), UNLIMITED_MM << _TIE_BITS)
     if not len(sites) or not len(queries):
         return np.zeros_like(best), best >> _TIE_BITS
+    if len(sites) > 1 << _TIE_BITS:
+        raise ValueError(f"{len(sites)} sites are too many for one tile.")
     tie_order = np.lexsort((sites[:, ID], -sites[:, TIME]))
     sites = sites[tie_order]
     tree, everyone = build_tree(sites, leaf_size=128), np.arange(len(queries))

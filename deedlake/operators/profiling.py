@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, FloatType, StringType, StructField, TimestampType
 
 from deedlake.functions.logic import any_of, column
-from deedlake.functions.numbers import finite_or_null
+from deedlake.functions.numbers import is_finite
 from deedlake.functions.parsing import as_double
 from deedlake.functions.text import all_match, is_missing, mask, matches, names_where, packed, unpacked
 from deedlake.operators.cleaning import text_columns
 from deedlake.operators.ordered import OrderedGroups, running_sum, top_per_group
-from deedlake.operators.phases import keep
+from deedlake.operators.phases import end_phase, keep
 from deedlake.sources.tables import local_table
 from deedlake.workspace import materialize
 
@@ -46,6 +46,11 @@ def per_column(rows: DataFrame, measure: Callable[[Column], Mapping[str, Column]
     return rows.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
+def cells(texts: DataFrame) -> DataFrame:
+    """A row per field: the `place` of its column, from 0, and its `value`."""
+    return texts.select(F.posexplode(F.array(*map(column, texts.columns))).alias("place", "value"))
+
+
 def missing_counts(texts: DataFrame) -> DataFrame:
     """Per text column, the numbers of nulls and of empty values."""
     return per_column(texts, lambda text: {"n_null": F.count_if(text.isNull()), "n_empty": F.count_if(text == "")})
@@ -70,24 +75,25 @@ def missing_patterns(texts: DataFrame) -> DataFrame:
 
 def numeric_summary(texts: DataFrame) -> DataFrame:
     """Per text column, the count, mean, sample deviation and range of its finite numbers."""
-    numbers = texts.select(*[as_double(column(name)).alias(name) for name in texts.columns])
-    finite = numbers.select(*[finite_or_null(column(name)).alias(name) for name in texts.columns])
-    return per_column(
-        finite,
-        lambda value: {
-            "n": F.count(value),
-            "mean": F.avg(value),
-            "stddev": F.stddev_samp(value),
-            "min": F.min(value),
-            "max": F.max(value),
-        },
+    numbers = end_phase(cells(texts).withColumn("value", as_double(F.col("value"))))
+    figures = (
+        numbers.where(is_finite(F.col("value")))
+        .groupBy("place")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("stddev"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+        )
     )
+    names = local_table(texts.sparkSession, enumerate(texts.columns), "place int, column_name string")
+    return names.join(figures, "place", "left").fillna({"n": 0}).drop("place")
 
 
 def value_counts(texts: DataFrame) -> DataFrame:
     """A row per text column and distinct `value`, null included, with its number of rows `n`."""
-    cells = texts.select(F.posexplode(F.array(*map(column, texts.columns))).alias("place", "value"))
-    counts = cells.groupBy("place", "value").agg(F.count("*").alias("n"))
+    counts = cells(texts).groupBy("place", "value").agg(F.count("*").alias("n"))
     return counts.select(F.get(F.lit(texts.columns), F.col("place")).alias("column_name"), "value", "n")
 
 
