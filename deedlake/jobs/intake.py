@@ -17,7 +17,13 @@ from deedlake.sales.features import current_year
 from deedlake.sales.schema import SALE_COLUMNS, SILVER_SCHEMA
 from deedlake.session import concurrently
 from deedlake.sources.deliveries import Deliveries
-from deedlake.sources.parquet import append_parquet, read_parquet, replace_parquet, replace_parquet_partitions
+from deedlake.sources.parquet import (
+    append_parquet,
+    consolidated,
+    read_parquet,
+    replace_parquet,
+    replace_parquet_partitions,
+)
 from deedlake.sources.storage import Storage
 from deedlake.workspace import materialize
 
@@ -31,7 +37,7 @@ _SILVER_WITH_FILE_ID = StructType([*SILVER_SCHEMA.fields, StructField("file_id",
 def quarantine_malformed_lines(lines: DataFrame, lake: Lake) -> DataFrame:
     """Replace the stored list of lines that do not match their file's header, and return it."""
     malformed = malformed_records(lines)
-    replace_parquet(malformed, lake.malformed_lines)
+    replace_parquet(consolidated(malformed), lake.malformed_lines)
     return read_parquet(lines.sparkSession, lake.malformed_lines, malformed.schema)
 
 

@@ -13,7 +13,7 @@ from deedlake.sales.cleaning import accepted, judge, raw_value, repair_leniently
 from deedlake.sales.features import current_year
 from deedlake.sales.schema import QUARANTINE_SCHEMA, SALE_COLUMNS, SILVER_SCHEMA
 from deedlake.session import concurrently
-from deedlake.sources.parquet import append_once, read_parquet
+from deedlake.sources.parquet import append_once, consolidated, read_parquet
 from deedlake.sources.partitioned import PartitionedDataset
 from deedlake.sources.storage import Storage
 from deedlake.workspace import materialize
@@ -65,6 +65,7 @@ def recover(spark: SparkSession, lake: Lake, as_of_year: int | None = None) -> D
     replayed = judge(repair_leniently(as_stored)).select(*SALE_COLUMNS, "rule", "stored")
     replayed = materialize(replayed, "replay").withColumn("former_rule", F.col("stored.rule"))
     won_back = accepted(replayed, as_of_year or current_year(), "former_rule")
+    won_back = materialize(consolidated(won_back), "recovered")
 
     recovery_log = f"{lake.silver}/_recovered/rows"
     count, token = won_back.agg(F.count("*"), fingerprint(SALE_COLUMNS)).first()

@@ -38,6 +38,11 @@ def gathered(rows: DataFrame, partition_by: Sequence[str], common: Column | None
     return rows.where(common).unionByName(gathered(rows.where(~is_true(common)), partition_by))
 
 
+def consolidated(rare_rows: DataFrame) -> DataFrame:
+    """Bring the few rows that a filter leaves together, so that every task does not write a tiny file."""
+    return rare_rows.hint("rebalance")
+
+
 def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a dataset, leaving none of its former partitions whatever the session's overwrite mode."""
     _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="static")
