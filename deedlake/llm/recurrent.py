@@ -96,16 +96,18 @@ class ForwardPass:
 
 @dataclass
 class Adam:
-    """The Adam optimiser of Kingma and Ba, with its usual decay rates."""
+    """The Adam optimiser of Kingma and Ba, with its usual rates, and an L2 `penalty` on the weights."""
 
+    penalty: float
     steps: int = 0
     moments: dict[str, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
 
     def step(self, weights: Weights, gradients: Weights, rate: float) -> None:
         """Move the weights, in place."""
         self.steps += 1
-        for name, gradient in gradients.items():
+        for name, values in weights.items():
+            gradient = gradients[name] + self.penalty * values
             mean, square = self.moments.get(name, (0, 0))
             mean, square = self.moments[name] = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
             spread = np.sqrt(square / (1 - 0.999**self.steps)) + 1e-8
-            weights[name] -= rate * mean / (1 - 0.9**self.steps) / spread
+            values -= rate * mean / (1 - 0.9**self.steps) / spread

@@ -23,7 +23,10 @@ WINDOW_WORDS, STRIDE_WORDS = 32, 24
 _EMBEDDING_SIZE, _EMBEDDING_SLOTS = 4, 2**15
 _EVIDENCE_GAIN = 4
 _TEXTS_PER_STEP, _TOXIC_PER_STEP = 96, 32
-_LEARNING_RATE, _EMBEDDING_RATE, _EMBEDDING_DECAY = 0.03, 1.0, 0.01
+_LEARNING_RATE, _WEIGHT_DECAY = 0.03, 0.001
+_EMBEDDING_RATE, _EMBEDDING_DECAY = 1.0, 0.01
+# The share of training windows that are shown without whole-word inputs, so that characters alone can decide.
+_WORD_DROPOUT = 0.2
 _SLICE_BYTES, _WINDOWS_AT_ONCE = 2**22, 512
 _SKETCH_SIZE, _SKETCH_WORDS = 4, 5
 
@@ -106,7 +109,7 @@ def fit(texts: pa.Array, labels: np.ndarray, hidden: int, steps: int, seed: int)
     suspicion = sum(evidence) + 1e-3 * random.random(len(tokens.words), np.float32)
     suspects = np.array([part.argmax() for part in np.split(suspicion, tokens.bounds[1:-1])])
 
-    optimiser = Adam()
+    optimiser = Adam(_WEIGHT_DECAY)
     for step in range(steps):
         batch = np.append(random.choice(toxic, _TOXIC_PER_STEP), random.choice(clean, _TEXTS_PER_STEP - _TOXIC_PER_STEP))
         owners, counts = np.tile(batch, 2), tokens.counts[batch]
@@ -121,8 +124,10 @@ def fit(texts: pa.Array, labels: np.ndarray, hidden: int, steps: int, seed: int)
             columns += [embed(table, *units[-1]), _EVIDENCE_GAIN * values[places[filled]]]
         inputs = np.zeros((*places.shape, weights["input"].shape[-1]), np.float32)
         inputs[filled] = np.column_stack(columns)
+        shown = np.ones_like(inputs[0])
+        shown[np.tile(random.random(len(batch)) < _WORD_DROPOUT, 2), : _EMBEDDING_SIZE + 1] = 0
 
-        network = ForwardPass(weights, inputs, for_training=True)
+        network = ForwardPass(weights, inputs * shown, for_training=True)
         is_worse = (network.logits.reshape(2, -1).argmax(axis=0) == np.arange(2)[:, None]).ravel()
         errors = is_worse * (sigmoid(network.logits) - labels[owners]) / _TEXTS_PER_STEP
         by_weight, by_input = network.gradients(errors.astype(np.float32))
@@ -130,7 +135,7 @@ def fit(texts: pa.Array, labels: np.ndarray, hidden: int, steps: int, seed: int)
         remaining = 1 - step / steps
         optimiser.step(weights, by_weight, _LEARNING_RATE * remaining)
         embeddings *= 1 - _EMBEDDING_DECAY * remaining
-        for table, unit, gradient in zip(embeddings, units, np.hsplit(by_input[filled], 2), strict=True):
+        for table, unit, gradient in zip(embeddings, units, np.hsplit((by_input * shown)[filled], 2), strict=True):
             descend(table, *unit, _EMBEDDING_RATE * remaining * gradient[:, :-1])
     return ToxicityModel(weights, embeddings, tables)
 
