@@ -4,16 +4,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from deedlake.functions.dates import utc_month_label
 from deedlake.functions.logic import present
 from deedlake.functions.numbers import is_positive_finite
 from deedlake.operators.skew import lookup
-from deedlake.sales.changes import deciding_changes, is_delete
+from deedlake.sales.changes import CHANGE_ORDER, deciding_changes, is_delete
 from deedlake.sales.schema import SALE_KEY
 from deedlake.session import concurrently
 from deedlake.sources.parquet import gathered, replace_parquet, replace_parquet_partitions
+from deedlake.sources.partitioned import PartitionedDataset
 from deedlake.sources.storage import Storage
+from deedlake.sources.tables import local_table
 
 # Taking a double out of a sum leaves rounding errors behind, and one absurd price would wipe out the rest.
 # A price is therefore booked as a decimal `amount` of the unit 2 ** (32 * `magnitude`), summed per
@@ -24,6 +27,7 @@ _AMOUNT = "decimal(38, 12)"
 
 _ACCOUNT = ["zipcode", "magnitude"]
 _ENTRY = f"zipcode string, magnitude int, n_sales bigint, amount {_AMOUNT}"
+_SALE = f"id bigint, date timestamp, entry struct<{_ENTRY}>"
 
 
 @dataclass(frozen=True)
@@ -54,33 +58,40 @@ class MarketTotals:
         Storage(self.spark).once(f"{self.path}/seeded", open_books)
 
     def apply(self, changes: DataFrame) -> None:
-        """Book one or more whole batches, and store the totals after each.
+        """Book any changes into their batches, and store the totals after each.
 
-        A batch replaces its own earlier booking, so applying it twice counts once. If it is older than
-        batches already booked, their totals are brought up to date too.
+        They are merged with what a batch already holds, so a batch may arrive in parts, in any order and more than
+        once. If it is older than batches already booked, their totals are brought up to date too.
         """
         storage = Storage(self.spark)
         changes = changes.withColumn("batch", utc_month_label(F.col("recorded_at")))
         arrived = {row.batch for row in changes.select("batch").distinct().collect()}
-        booked = storage.names(f"{self.path}/booked")
-        # A run that stopped may have left a batch in the ledger without its totals.
-        arrived |= set(storage.partition_values(f"{self.path}/ledger")).difference(booked)
-        if not arrived:
+        # A batch is due from the moment it is announced until a run has stored all totals, also across a stop.
+        run = len(storage.names(f"{self.path}/finished"))
+        for batch in arrived:
+            storage.mark(f"{self.path}/announced/{run}/{batch}")
+        if not (announced := storage.names(f"{self.path}/announced/{run}")):
             return
-        earlier = [batch for batch in booked if batch < min(arrived)]
-        due = sorted(arrived.union(booked).difference(earlier))
+        booked = storage.names(f"{self.path}/booked")
+        earlier = [batch for batch in booked if batch < announced[0]]
+        due = sorted({*announced, *booked}.difference(earlier))
 
         entry = F.when(~is_delete() & _counts(), _entry()).alias("entry")
-        entries = deciding_changes(changes, "batch").select(*SALE_KEY, entry, "batch")
-        replace_parquet_partitions(entries, f"{self.path}/ledger", ["batch"])
+        self._ledger.finish_rewrites()
+        entries = changes.select(*SALE_KEY, entry, *CHANGE_ORDER, "batch")
+        entries = deciding_changes(self._ledger.read_partitions(arrived).unionByName(entries), "batch")
+        self._ledger.rewrite(local_table(self.spark, zip(arrived), "batch string"), entries)
 
         brought_forward = self._totals_after(earlier[-1] if earlier else None).withColumn("batch", F.lit(due[0]))
         movements = _summed(brought_forward.unionByName(self._movements(since=due[0])), "batch", *_ACCOUNT)
         lasting = F.explode(F.filter(F.lit(due), lambda later: later >= F.col("batch")))
         totals = _summed(movements.withColumn("batch", lasting), "batch", *_ACCOUNT)
+        # A blank row for each batch replaces its former totals even if no sale is left in them.
+        totals = totals.unionByName(local_table(self.spark, zip(due), "batch string"), allowMissingColumns=True)
         replace_parquet_partitions(gathered(totals, ["batch"]), f"{self.path}/totals", ["batch"])
         for batch in due:
             storage.mark(f"{self.path}/booked/{batch}")
+        storage.mark(f"{self.path}/finished/{run}")
 
     def read(self) -> DataFrame:
         """The count and turnover of every postal area that has sales, after each batch."""
@@ -92,6 +103,12 @@ class MarketTotals:
             .agg(F.sum("n_sales").alias("n_sales"), F.sum(turnover).alias("total_price"))
         )
 
+    @property
+    def _ledger(self) -> PartitionedDataset:
+        """Per batch and sale, its deciding change there and what that makes the sale contribute."""
+        schema = StructType.fromDDL(f"{_SALE}, recorded_at timestamp, change_id bigint, batch string")
+        return PartitionedDataset(self.spark, f"{self.path}/ledger", schema, ["batch"])
+
     def _read(self, folder: str, columns: str) -> DataFrame:
         return self.spark.read.schema(columns).parquet(f"{self.path}/{folder}")
 
@@ -102,16 +119,15 @@ class MarketTotals:
 
     def _movements(self, since: str) -> DataFrame:
         """The entries booked from batch `since` on, and the reversals of the entries that they supersede."""
-        sale = f"id bigint, date timestamp, entry struct<{_ENTRY}>"
         # A sale has at most one ledger row per batch, so this window is small even for a hot sale.
         in_order = Window.partitionBy(*SALE_KEY).orderBy("batch")
         changed = (
-            self._read("ledger", f"{sale}, batch string")
+            self._ledger.read()
             .withColumns({"superseded": F.lag("entry").over(in_order), "nth": F.row_number().over(in_order)})
             .where(F.col("batch") >= since)
         )
         first_changed = changed.where(F.col("nth") == 1).select(*SALE_KEY, "batch")
-        from_opening = lookup(self._read("opening_ledger", sale), first_changed, SALE_KEY, "inner")
+        from_opening = lookup(self._read("opening_ledger", _SALE), first_changed, SALE_KEY, "inner")
         return (
             changed.select("batch", F.inline(F.array(F.col("entry"), _reversed(F.col("superseded")))))
             .unionByName(from_opening.select("batch", F.inline(F.array(_reversed(F.col("entry"))))))

@@ -1,5 +1,6 @@
 """A stored sales table that takes corrections without being reloaded."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from deedlake.operators.skew import lookup
 from deedlake.sales.changes import deciding_changes, names_a_sale, resulting_sales
 from deedlake.sales.schema import CHANGE_SCHEMA, SALE_KEY, TYPED_SCHEMA
 from deedlake.session import concurrently
-from deedlake.sources.parquet import append_unseen, read_parquet
 from deedlake.sources.partitioned import PartitionedDataset
 from deedlake.sources.storage import Storage
 from deedlake.sources.tables import local_table
@@ -36,7 +36,8 @@ class SalesStore:
     """Sales with one folder per sale month.
 
     The date is part of a sale's key, so no change moves a sale to another folder, and a merge reads and
-    writes only the months that its changes name.
+    writes only the months that its changes name. Each sale's deciding change so far is kept too, by the same
+    months and deletes included. That is how a change is recognised that arrives after a newer one.
     """
 
     spark: SparkSession
@@ -46,8 +47,20 @@ class SalesStore:
     @property
     def dataset(self) -> PartitionedDataset:
         """The stored rows with their `sale_month`."""
-        schema = StructType([*self.schema.fields, StructField("sale_month", StringType())])
-        return PartitionedDataset(self.spark, f"{self.path}/sales", schema, ["sale_month"])
+        return self._by_month("sales", self.schema)
+
+    @property
+    def decided(self) -> PartitionedDataset:
+        """The deciding change of every sale that has had one, with its `sale_month`."""
+        return self._by_month("decided", CHANGE_SCHEMA)
+
+    @property
+    def _unusable(self) -> PartitionedDataset:
+        return self._by_month("set_aside", CHANGE_SCHEMA, "recorded_month")
+
+    def _by_month(self, folder: str, schema: StructType, month: str = "sale_month") -> PartitionedDataset:
+        with_month = StructType([*schema.fields, StructField(month, StringType())])
+        return PartitionedDataset(self.spark, f"{self.path}/{folder}", with_month, [month])
 
     def seed(self, sales: DataFrame) -> None:
         """Fill the table with the sales as they are before any change, unless that has been done."""
@@ -57,39 +70,47 @@ class SalesStore:
         """The stored sales."""
         return self.dataset.read().drop("sale_month")
 
-    def merge(self, changes: DataFrame) -> DataFrame:
+    def merge(self, changes: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda sales: sales) -> DataFrame:
         """Apply each sale's deciding change, and return the months that were rewritten.
 
-        The order and repetition of the changes do not matter, and neither does merging them again.
+        The order and repetition of the changes do not matter, within one call or across calls. `prepare` turns
+        the changed sales into the table's rows, and may leave some out.
         """
-        _, deciding = concurrently(
-            self.spark,
-            lambda: self.set_aside(changes),
-            lambda: materialize(deciding_changes(changes), "deciding"),
+        named = with_sale_month(changes.where(names_a_sale()).select(*CHANGE_SCHEMA.names))
+        _, months = concurrently(
+            self.spark, lambda: self.set_aside(changes), named.select("sale_month").distinct().collect
         )
-        return self.replace_sales(deciding, resulting_sales(deciding))
-
-    def replace_sales(self, named: DataFrame, successors: DataFrame) -> DataFrame:
-        """Swap all rows of the `named` sales for their `successors`, and return the months rewritten."""
-        months = with_sale_month(named).select("sale_month").distinct().collect()
-        touched = local_table(self.spark, months, "sale_month string")
-        self.dataset.finish_rewrites()
+        touched, labels = local_table(self.spark, months, "sale_month string"), [row.sale_month for row in months]
+        concurrently(self.spark, self.decided.finish_rewrites, self.dataset.finish_rewrites)
         if months:
-            kept = _without(self.dataset.read_partitions(row.sale_month for row in months), named)
-            self.dataset.rewrite(touched, kept.unionByName(with_sale_month(successors)))
+            so_far = self.decided.read_partitions(labels).unionByName(named)
+            deciding = materialize(deciding_changes(so_far), "deciding")
+            # The decisions come first, so that the table is never ahead of them, and any merge of a month applies all.
+            self.decided.rewrite(touched, deciding)
+            self.replace_sales(labels, deciding, prepare(resulting_sales(deciding)))
         return touched
 
+    def replace_sales(self, months: Sequence[str], named: DataFrame, successors: DataFrame) -> None:
+        """Swap all rows of the `named` sales, which lie in these months, for their `successors`."""
+        kept = _without(self.dataset.read_partitions(months), named)
+        touched = local_table(self.spark, zip(months), "sale_month string")
+        self.dataset.rewrite(touched, kept.unionByName(with_sale_month(successors)))
+
     def month_sizes(self, name: str) -> DataFrame:
         """The number of stored rows per month, in the column `name`."""
         return self.dataset.read().groupBy("sale_month").agg(F.count("*").alias(name))
 
     def set_aside(self, changes: DataFrame) -> None:
-        """Keep the changes that lack an id or a date, each once."""
-        append_unseen(changes.where(~names_a_sale()), f"{self.path}/set_aside", "change_id")
+        """Keep the changes that lack an id or a date, each once. A copy has the month of its original."""
+        unusable = changes.where(~names_a_sale()).withColumn("recorded_month", utc_month_label(F.col("recorded_at")))
+        if months := [row.recorded_month for row in unusable.select("recorded_month").distinct().collect()]:
+            seen = self._unusable.read_partitions(months).select("change_id")
+            self._unusable.append(unusable.dropDuplicates(["change_id"]).join(seen, "change_id", "left_anti"))
 
     def read_set_aside(self) -> DataFrame:
         """The changes that could not be applied."""
-        return read_parquet(self.spark, f"{self.path}/set_aside", CHANGE_SCHEMA)
+        months = Storage(self.spark).partition_values(self._unusable.path)
+        return self._unusable.read_partitions(months).drop("recorded_month")
 
 
 def _without(sales: DataFrame, named: DataFrame) -> DataFrame:

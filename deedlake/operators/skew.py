@@ -77,6 +77,11 @@ class LookupTable:
         stored = materialize_at(table, path)
         return cls(stored, keys, is_small=Storage(spark).size(path) <= max_broadcast_bytes(spark))
 
+    @classmethod
+    def stored_at(cls, spark: SparkSession, path: str, keys: Sequence[str]) -> "LookupTable":
+        """Measure a Parquet table that is stored already."""
+        return cls(spark.read.parquet(path), keys, is_small=Storage(spark).size(path) <= max_broadcast_bytes(spark))
+
     def only(self, *columns: Column | str) -> "LookupTable":
         """The same table with just these columns beside its keys."""
         return replace(self, table=self.table.select(*self.keys, *columns))

@@ -1,5 +1,7 @@
 """Applying the change log to stored sales, instead of reloading them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from deedlake.workspace import materialize, scratch_path
 def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales, merge new sales, corrections and withdrawals into them, and return the table."""
     store = _stored_sales(spark, data_dir)
-    store.merge(sale_changes(spark, data_dir))
+    for changes in _instalments(spark, data_dir):
+        store.merge(changes)
     return store.read()
 
 
@@ -24,7 +27,8 @@ def touched_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the changes, and report each month's stored rows before and after, and whether it was rewritten."""
     store = _stored_sales(spark, data_dir)
     before = materialize(store.month_sizes("n_before"), "month-sizes")
-    rewritten = store.merge(sale_changes(spark, data_dir)).withColumn("rewritten", F.lit(True))
+    rewritten = reduce(DataFrame.union, map(store.merge, _instalments(spark, data_dir)))
+    rewritten = rewritten.distinct().withColumn("rewritten", F.lit(True))
     months = before.join(store.month_sizes("n_after"), "sale_month", "full").join(rewritten, "sale_month", "full")
     return months.fillna({"n_before": 0, "n_after": 0, "rewritten": False})
 
@@ -44,7 +48,8 @@ def incremental_market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each postal area's sale count and turnover after each monthly batch of changes."""
     totals = MarketTotals(spark, scratch_path(spark, "market-totals"))
     totals.seed(typed_sales(spark, data_dir))
-    totals.apply(sale_changes(spark, data_dir))
+    for changes in _instalments(spark, data_dir):
+        totals.apply(changes)
     return totals.read()
 
 
@@ -57,3 +62,9 @@ def _stored_sales(spark: SparkSession, data_dir: str) -> SalesStore:
     store = SalesStore(spark, scratch_path(spark, "sales-store"))
     store.seed(typed_sales(spark, data_dir))
     return store
+
+
+def _instalments(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The whole change log as two deliveries, dealt out regardless of time, so that many changes arrive late."""
+    changes, comes_first = sale_changes(spark, data_dir), F.hash("change_id") < 0
+    return [changes.where(comes_first), changes.where(~comes_first)]

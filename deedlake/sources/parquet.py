@@ -1,6 +1,7 @@
 """Parquet datasets that are replaced whole, or appended to exactly once."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,6 +9,10 @@ from pyspark.sql.types import StructType
 from deedlake.functions.numbers import is_true
 from deedlake.session import batched_listing, default_settings
 from deedlake.sources.storage import Storage, literal_path
+from deedlake.sources.tables import local_table
+
+# On an object store a move is a copy, which the store makes while the caller only waits.
+_PARALLEL_MOVES = 32
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -21,6 +26,8 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 def read_parquet_folders(spark: SparkSession, path: str, schema: StructType, folders: Collection[str]) -> DataFrame:
     """Read those of a dataset's top-level partition folders that exist, without listing the files of the others."""
     stored = [literal_path(f"{path}/{name}") for name in Storage(spark).names(path) if name in folders]
+    if not stored:
+        return local_table(spark, [], schema.toDDL())
     with batched_listing(spark):
         return spark.read.schema(schema).option("basePath", path).parquet(*stored).select(*schema.names)
 
@@ -58,14 +65,6 @@ def append_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     _write(rows, path, partition_by, "append")
 
 
-def append_unseen(rows: DataFrame, path: str, key: str) -> None:
-    """Append one row for each value of `key` that the dataset lacks, which makes the call repeatable."""
-    unseen = rows.dropDuplicates([key])
-    if Storage(rows.sparkSession).exists(path):
-        unseen = unseen.join(read_parquet(rows.sparkSession, path, rows.schema), key, "left_anti")
-    append_parquet(unseen, path)
-
-
 def append_once(rows: DataFrame, path: str, token: str, partition_by: Sequence[str] = ()) -> None:
     """Append rows to a dataset, unless an append with the same token has been made to it.
 
@@ -75,7 +74,9 @@ def append_once(rows: DataFrame, path: str, token: str, partition_by: Sequence[s
     storage = Storage(rows.sparkSession)
     staged, ready = f"{path}/_appends/{token}/files", f"{path}/_appends/{token}/ready"
     storage.once(ready, lambda: replace_parquet(gathered(rows, partition_by), staged, partition_by))
-    _move_data_files(storage, staged, path, levels=len(partition_by))
+    files = list(_data_files(storage, staged, levels=len(partition_by)))
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(lambda name: storage.move(f"{staged}/{name}", f"{path}/{name}"), files))
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, **options: str) -> None:
@@ -85,9 +86,9 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str, *
         rows.write.mode(mode).options(**options).partitionBy(*partition_by).parquet(path)
 
 
-def _move_data_files(storage: Storage, source: str, target: str, levels: int) -> None:
-    for name in storage.names(source):
+def _data_files(storage: Storage, folder: str, levels: int) -> Iterator[str]:
+    for name in storage.names(folder):
         if levels and "=" in name:
-            _move_data_files(storage, f"{source}/{name}", f"{target}/{name}", levels - 1)
+            yield from (f"{name}/{inner}" for inner in _data_files(storage, f"{folder}/{name}", levels - 1))
         elif name.endswith(".parquet"):
-            storage.move(f"{source}/{name}", f"{target}/{name}")
+            yield name

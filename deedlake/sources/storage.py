@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -17,6 +18,7 @@ class Storage:
     """Hadoop's file system API, with the session's credentials, for paths given as text."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -35,7 +37,10 @@ class Storage:
         system, location = self.locate(folder)
         if not system.exists(location):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+        # One text for the whole folder saves several calls into the JVM per entry.
+        entries = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(entries).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def partition_values(self, dataset: str) -> list[str]:
         """The values in the names of a dataset's top-level `column=value` folders."""
@@ -71,6 +76,19 @@ class Storage:
         system, location = self.locate(path)
         system.createNewFile(location)
 
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        system, location = self.locate(path)
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file, which appears only once it is whole."""
+        system, draft = self.locate(f"{path}.draft")
+        with closing(system.create(draft)) as stream:
+            stream.write(text.encode())
+        self.move(f"{path}.draft", path)
+
     def once(self, marker: str, step: Callable[[], object]) -> None:
         """Run a step that is safe to repeat, unless its marker shows that it has been completed before."""
         if not self.exists(marker):

@@ -1,6 +1,5 @@
 """Named input tables, and small tables built from Python values."""
 
-import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -8,26 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deedlake.sources.storage import Storage
-
-# Spark cuts a file into splits no smaller than this, which holds over 100,000 compressed sales.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_WORTH_A_TASK_BYTES = 400 * 2**10
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder `<data_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for costly per-row work, dealing it out first if it is too small to split over all cores."""
-    rows = read_table(spark, data_dir, name)
-    size = Storage(spark).size(f"{data_dir}/{name}.parquet")
-    tasks = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * math.ceil(size / _SMALLEST_SPLIT_BYTES) else rows
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """Turn a few Python rows into a table with the given DDL columns, without starting Python workers."""
     schema = StructType.fromDDL(columns)

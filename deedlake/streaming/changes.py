@@ -1,21 +1,16 @@
 """Following the source's change feed, which repeats some changes and delivers others out of order."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from deedlake.jobs.sales_store import SalesStore
-from deedlake.operators.skew import lookup
 from deedlake.sales.business_rules import apply_business_rules
-from deedlake.sales.changes import CHANGE_ORDER, deciding_changes, resulting_sales
-from deedlake.sales.features import current_year
-from deedlake.sales.schema import CHANGE_SCHEMA, SALE_KEY, SERVED_SCHEMA
-from deedlake.session import concurrently
+from deedlake.sales.schema import CHANGE_SCHEMA, SERVED_SCHEMA
 from deedlake.sources.parquet import read_parquet
-from deedlake.streaming.batch_log import BatchLog
-from deedlake.streaming.runner import StreamingJob
+from deedlake.streaming.runner import JobWithAges, StreamingJob
 
 
 @dataclass(frozen=True)
@@ -32,15 +27,12 @@ class ChangeLog(StreamingJob):
 
 
 @dataclass(frozen=True)
-class ServedSales(StreamingJob):
+class ServedSales(JobWithAges):
     """Merges changes into a table of the sales that meet the business rules.
 
-    The changes that were applied are logged, deletes and rule breakers included. That is how a change that
-    arrives after a newer one is recognised, even when its sale is no longer in the table.
+    A batch reads and writes only the sale months that it names, and merging it again changes nothing.
     """
 
-    as_of_year: int = field(default_factory=current_year)
-
     @property
     def store(self) -> SalesStore:
         """The served table."""
@@ -48,33 +40,13 @@ class ServedSales(StreamingJob):
 
     def seed(self, sales: DataFrame) -> None:
         """Fill the table from typed sales, unless that has been done."""
-        self.store.seed(apply_business_rules(sales, self.as_of_year))
+        self.store.seed(apply_business_rules(sales, self.year))
 
     def writers(self) -> list[DataStreamWriter]:
         """One merge per batch."""
-        return [self._for_each_batch(self._arrivals(CHANGE_SCHEMA), self.merge)]
-
-    def merge(self, changes: DataFrame, batch: int) -> None:
-        """Apply the changes of a batch that are newer than anything applied to their sale before."""
-        _, newer = concurrently(
-            self.spark,
-            lambda: self.store.set_aside(changes),
-            lambda: self._applied.write(self._newer_than_applied(changes, batch), batch),
-        )
-        self.store.replace_sales(newer, apply_business_rules(resulting_sales(newer), self.as_of_year))
+        served = partial(apply_business_rules, as_of_year=self.year)
+        return [self._for_each_batch(self._arrivals(CHANGE_SCHEMA), lambda batch, _: self.store.merge(batch, served))]
 
     def result(self) -> DataFrame:
         """The served sales."""
         return self.store.read()
-
-    @property
-    def _applied(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/applied", CHANGE_SCHEMA.toDDL(), condense=deciding_changes)
-
-    def _newer_than_applied(self, changes: DataFrame, batch: int) -> DataFrame:
-        """The log is narrowed to the batch's sales while it is scanned, so only that part of it is shuffled."""
-        order = F.struct(*CHANGE_ORDER)
-        earlier = lookup(self._applied.read(before=batch), changes.select(*SALE_KEY).distinct(), SALE_KEY, "left_semi")
-        last = earlier.groupBy(*SALE_KEY).agg(F.max(order).alias("applied"))
-        compared = deciding_changes(changes).join(last, SALE_KEY, "left")
-        return compared.where(F.isnull("applied") | (order > F.col("applied"))).select(*changes.columns)

@@ -3,13 +3,16 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from deedlake.sales.features import current_year
 from deedlake.session import default_settings, is_single_machine
 from deedlake.sources.storage import Storage
+from deedlake.workspace import passing_scratch
 
 MAX_BATCH_BYTES = "spark.deedlake.maxBatchBytes"
 
@@ -84,4 +87,26 @@ class StreamingJob(ABC):
 
     def _for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
         """Spark repeats the last batch after a stop, so `handle` must give the same result when repeated."""
-        return rows.writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.path}/progress/batches")
+
+        def tidily(batch_rows: DataFrame, batch: int) -> None:
+            with passing_scratch(self.spark):
+                handle(batch_rows, batch)
+
+        return rows.writeStream.foreachBatch(tidily).option("checkpointLocation", f"{self.path}/progress/batches")
+
+
+@dataclass(frozen=True)
+class JobWithAges(StreamingJob):
+    """A job whose rows hold a property's age. The year to which ages count is fixed by its first run."""
+
+    as_of_year: int | None = None
+
+    @cached_property
+    def year(self) -> int:
+        """The stored year; at first `as_of_year`, or else the current one. Asking for another is an error."""
+        storage, folder = Storage(self.spark), f"{self.path}/as_of_year"
+        [year] = map(int, storage.names(folder) or [self.as_of_year or current_year()])
+        if self.as_of_year not in (None, year):
+            raise ValueError(f"The ages in {self.path} count to {year}, not to {self.as_of_year}.")
+        storage.mark(f"{folder}/{year}")
+        return year

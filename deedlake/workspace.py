@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ from deedlake.sources.storage import WorkFolder
 
 _run_folders: dict[str, WorkFolder] = {}
 _lock = threading.Lock()
+_block_folder: ContextVar[WorkFolder] = ContextVar("block_folder")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +37,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         parent = shared_folder(spark)
         if parent not in _run_folders:
             _run_folders[parent] = WorkFolder(spark, parent, "deedlake")
-        return f"{_run_folders[parent].path}/{label}-{uuid.uuid4().hex[:12]}"
+        return f"{_block_folder.get(_run_folders[parent]).path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made within a block when it ends, which a process that keeps running must do."""
+    folder = WorkFolder(spark, scratch_path(spark, "block").rpartition("/")[0], "block")
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        folder.discard()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

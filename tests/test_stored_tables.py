@@ -54,6 +54,12 @@ def test_a_merge_rewrites_only_the_touched_months(spark, store):
     assert_same_rows(store.read_set_aside(), changes_frame(spark, CHANGES[-1]))
 
 
+def test_a_late_change_in_a_later_merge_neither_overwrites_nor_revives_a_sale(spark, store):
+    store.merge(changes_frame(spark, CHANGES[0], CHANGES[2]))
+    store.merge(changes_frame(spark, CHANGES[1], change(9, "2025-12-31", date=MARCH), CHANGES[3]))
+    assert_same_rows(store.read(), sales_frame(spark, *MERGED))
+
+
 def test_seeding_again_does_not_undo_a_merge(spark, store):
     store.merge(changes_frame(spark, *CHANGES))
     store.seed(sales_frame(spark, *SALES))
@@ -75,7 +81,8 @@ def test_an_emptied_month_goes_whatever_the_overwrite_mode(spark, store):
 
 
 def test_a_merge_that_stops_while_replacing_a_month_loses_nothing(spark, store):
-    with stop_at_call(partitioned, "replace_parquet_partitions"):
+    # The first replacement is that of the decisions, the second that of the sales.
+    with stop_at_call(partitioned, "replace_parquet_partitions", call=2):
         store.merge(changes_frame(spark, *CHANGES))
     lose_files(f"{store.dataset.path}/sale_month=2020-02")
     store.merge(changes_frame(spark, *CHANGES))
@@ -146,3 +153,17 @@ def test_totals_follow_stopped_late_and_repeated_batches_without_rounding_drift(
             (date(2026, 4, 1), "00123", 1, 0.1),
         ],
     )
+
+
+def test_a_month_may_be_booked_in_parts_in_any_order(spark, tmp_path):
+    totals = MarketTotals(spark, str(tmp_path / "totals"))
+    totals.seed(sales_frame(spark, sale(id=1, price=100.0), sale(id=2, price=10.0)))
+    totals.apply(changes_frame(spark, change(1, "2026-01-20", "delete", id=1)))
+    late = [change(2, "2026-01-05", id=2, price=20.0), change(3, "2026-01-10", id=1, price=7.0)]
+    with stop_at_call(MarketTotals, "_movements"):
+        totals.apply(changes_frame(spark, *late))
+    totals.apply(changes_frame(spark))
+    assert_same_rows(totals.read(), [(date(2026, 1, 1), "00123", 1, 20.0)])
+
+    totals.apply(changes_frame(spark, change(4, "2026-01-06", "delete", id=2), *late))
+    assert totals.read().isEmpty()
