@@ -1,79 +1,118 @@
 """Keeping the rows that silver rejects, and winning some of them back."""
 
 import logging
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from deedlake.functions.fingerprint import fingerprint
 from deedlake.functions.logic import present
 from deedlake.jobs.lake import Lake
-from deedlake.jobs.silver import add_to_silver
+from deedlake.jobs.silver import add_to_silver, quarantine
 from deedlake.sales.cleaning import accepted, judge, raw_value, repair_leniently
 from deedlake.sales.features import current_year
 from deedlake.sales.schema import QUARANTINE_SCHEMA, SALE_COLUMNS, SILVER_SCHEMA
 from deedlake.session import concurrently
-from deedlake.sources.parquet import append_once, consolidated, read_parquet
-from deedlake.sources.partitioned import PartitionedDataset
+from deedlake.sources.parquet import consolidated, read_parquet, replace_parquet
 from deedlake.sources.storage import Storage
+from deedlake.sources.tables import local_table
 from deedlake.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_RECOVERED_SCHEMA = StructType([*SILVER_SCHEMA.fields, StructField("stored", QUARANTINE_SCHEMA)])
+
 
 class RowsUnaccountedFor(RuntimeError):
     """Accepted and quarantined rows do not add up to the input."""
 
 
-def quarantine(spark: SparkSession, lake: Lake) -> PartitionedDataset:
-    """The stored quarantine, with one folder per rule."""
-    return PartitionedDataset(spark, lake.quarantine, QUARANTINE_SCHEMA, ["rule"])
-
-
 def refresh_quarantine(raw: DataFrame, lake: Lake) -> DataFrame:
-    """Replace the quarantine by the rejected rows of `raw`, check that none went missing, and return it."""
+    """Replace the quarantine by the rejected rows of `raw`, check that none went missing, and return it.
+
+    Rows that have been recovered are in silver, and are left out copy for copy.
+    """
     spark = raw.sparkSession
-    dataset = quarantine(spark, lake)
+    dataset, recoveries = quarantine(spark, lake), _Recoveries(spark, lake)
+    recoveries.finish()
     # An accepted row is stored as a single null: that takes no room, and lets it be counted without a second
     # pass of the rules.
     delivered = F.struct(*[raw_value(name).alias(name) for name in SALE_COLUMNS], "rule")
     verdicts = judge(raw).select(F.when(present("rule"), delivered).alias("reject"))
     verdicts = materialize(verdicts, "verdicts")
+    rejects, n_recovered = verdicts.where(present("reject")).select("reject.*"), 0
+    if recoveries.numbers():
+        unrecovered = materialize(rejects.exceptAll(recoveries.rows().select("stored.*")), "unrecovered")
+        rejects, n_recovered = unrecovered, rejects.count() - unrecovered.count()
     _, n_read, n_accepted = concurrently(
-        spark,
-        lambda: dataset.replace(verdicts.where(present("reject")).select("reject.*")),
-        raw.count,
-        verdicts.where(F.isnull("reject.rule")).count,
+        spark, partial(dataset.replace, rejects), raw.count, verdicts.where(F.isnull("reject.rule")).count
     )
     stored = dataset.read()
     n_rejected = stored.count()
-    if n_accepted + n_rejected != n_read:
-        raise RowsUnaccountedFor(f"{n_read} rows read, {n_accepted} accepted and {n_rejected} quarantined")
-    log.info("Of %d rows, %d are accepted and %d quarantined", n_read, n_accepted, n_rejected)
+    tally = f"Of {n_read} rows, {n_accepted} are accepted, {n_recovered} recovered and {n_rejected} quarantined"
+    if n_accepted + n_recovered + n_rejected != n_read:
+        raise RowsUnaccountedFor(tally)
+    log.info(tally)
     return stored
 
 
 def recover(spark: SparkSession, lake: Lake, as_of_year: int | None = None) -> DataFrame:
     """Move the quarantined rows that pass after wider repairs into silver and its copies.
 
-    Returns all rows recovered since silver was last refreshed, each with its `former_rule`. The append is
-    named after its content, so a replay, also one after a stop, adds nothing twice.
+    Returns all rows recovered since silver was last refreshed, each with its `former_rule`. A move that was
+    stopped is finished first, so a replay finds none of its rows in the quarantine and adds nothing twice.
     """
-    dataset = quarantine(spark, lake)
-    dataset.finish_rewrites()
-    as_stored = dataset.read().select(*SALE_COLUMNS, F.struct("*").alias("stored"))
-    replayed = judge(repair_leniently(as_stored)).select(*SALE_COLUMNS, "rule", "stored")
-    replayed = materialize(replayed, "replay").withColumn("former_rule", F.col("stored.rule"))
-    won_back = accepted(replayed, as_of_year or current_year(), "former_rule")
-    won_back = materialize(consolidated(won_back), "recovered")
-
-    recovery_log = f"{lake.silver}/_recovered/rows"
-    count, token = won_back.agg(F.count("*"), fingerprint(SALE_COLUMNS)).first()
-    Storage(spark).make_folder(recovery_log)
-    if count:
-        add_to_silver(won_back.select(*SILVER_SCHEMA.names), lake, token)
-        append_once(won_back, recovery_log, token)
-        still_rejected = replayed.where(F.col("rule").isNotNull()).select("stored.*")
-        dataset.rewrite(replayed.select("stored.rule").distinct(), still_rejected)
+    recoveries = _Recoveries(spark, lake)
+    recoveries.finish()
+    as_stored = quarantine(spark, lake).read().select(*SALE_COLUMNS, F.struct("*").alias("stored"))
+    replayed = materialize(judge(repair_leniently(as_stored)).select(*SALE_COLUMNS, "rule", "stored"), "replay")
+    won_back = accepted(replayed, as_of_year or current_year(), "stored")
+    if count := won_back.count():
+        recoveries.move(won_back, replayed.where(present("rule")).select("stored.*"))
     log.info("Recovered %d rows from the quarantine", count)
-    return read_parquet(spark, recovery_log, won_back.schema)
+    return recoveries.rows().select(*SILVER_SCHEMA.names, F.col("stored.rule").alias("former_rule"))
+
+
+@dataclass(frozen=True)
+class _Recoveries:
+    """The numbered moves from the quarantine into silver. Each is written down in full before it is carried out.
+
+    They are kept inside silver's main dataset, so a refresh forgets them together with the rows that they added.
+    """
+
+    spark: SparkSession
+    lake: Lake
+
+    def numbers(self) -> range:
+        return range(len(Storage(self.spark).names(self._path("ready"))))
+
+    def rows(self, *numbers: int) -> DataFrame:
+        """The silver rows of the given moves, or of all, each with the row that was `stored` in the quarantine."""
+        if folders := [self._path(f"rows/{number}") for number in numbers or self.numbers()]:
+            return self.spark.read.schema(_RECOVERED_SCHEMA).parquet(*folders)
+        return local_table(self.spark, [], _RECOVERED_SCHEMA.toDDL())
+
+    def move(self, won_back: DataFrame, still_rejected: DataFrame) -> None:
+        number = len(self.numbers())
+        concurrently(
+            self.spark,
+            partial(replace_parquet, consolidated(won_back), self._path(f"rows/{number}")),
+            partial(replace_parquet, still_rejected, self._path("still_rejected")),
+        )
+        Storage(self.spark).mark(self._path(f"ready/{number}"))
+        self.finish()
+
+    def finish(self) -> None:
+        """Carry out the last move, unless that has been done. No earlier one can be open."""
+        for number in self.numbers()[-1:]:
+            Storage(self.spark).once(self._path(f"done/{number}"), partial(self._carry_out, number))
+
+    def _carry_out(self, number: int) -> None:
+        add_to_silver(self.rows(number).drop("stored"), self.lake, f"recovery-{number}")
+        still_rejected = read_parquet(self.spark, self._path("still_rejected"), QUARANTINE_SCHEMA)
+        quarantine(self.spark, self.lake).replace(still_rejected)
+
+    def _path(self, name: str) -> str:
+        return f"{self.lake.silver}/_recovered/{name}"

@@ -1,4 +1,4 @@
-"""The silver layer: accepted sales in one main dataset, and three copies partitioned for exploration."""
+"""The silver layer: accepted sales in a main dataset and three partitioned copies, the rest in a quarantine."""
 
 import logging
 from collections.abc import Callable
@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake.jobs.lake import Lake
-from deedlake.sales.cleaning import clean
+from deedlake.sales.cleaning import both_sides, clean, verdicts
 from deedlake.sales.features import current_year
-from deedlake.sales.schema import AGE, LOT_CLASS, RENOVATED, SILVER_SCHEMA
+from deedlake.sales.schema import AGE, LOT_CLASS, QUARANTINE_SCHEMA, RENOVATED, SILVER_SCHEMA
 from deedlake.session import concurrently
 from deedlake.sources.parquet import append_once, gathered, read_parquet, replace_parquet
+from deedlake.sources.partitioned import PartitionedDataset
 from deedlake.sources.storage import Storage
+from deedlake.workspace import materialize, passing_scratch
 
 log = logging.getLogger(__name__)
 
@@ -55,15 +57,24 @@ COPIES = (BY_AGE, BY_RENOVATION, BY_LOT_CLASS)
 def refresh_silver(
     raw: DataFrame, lake: Lake, as_of_year: int | None = None, on_written: OnWritten = log_written
 ) -> DataFrame:
-    """Replace all four silver outputs from raw sales, and return the main dataset as stored.
+    """Replace the four silver outputs and the quarantine from raw sales, and return the main dataset as stored.
 
-    The rules run once: the copies are made from the stored main dataset.
+    The rules run once, and every raw row ends up in either the main dataset or the quarantine. Rows that had been
+    recovered are back in the quarantine. The copies are made from the stored main dataset.
     """
-    silver = store_silver(raw, lake, as_of_year)
-    on_written("silver")
-    refresh_copies(raw.sparkSession, lake)
-    on_written("silver copies")
-    return silver
+    spark = raw.sparkSession
+    with passing_scratch(spark):
+        passed, failed = both_sides(materialize(verdicts(raw), "verdicts"), as_of_year or current_year())
+        replace_parquet(passed, lake.silver)
+        on_written("silver")
+        concurrently(spark, partial(quarantine(spark, lake).replace, failed), partial(refresh_copies, spark, lake))
+    on_written("silver copies and quarantine")
+    return read_silver(spark, lake)
+
+
+def quarantine(spark: SparkSession, lake: Lake) -> PartitionedDataset:
+    """The stored quarantine, with one folder per rule."""
+    return PartitionedDataset(spark, lake.quarantine, QUARANTINE_SCHEMA, ["rule"])
 
 
 def store_silver(raw: DataFrame, lake: Lake, as_of_year: int | None = None) -> DataFrame:

@@ -135,6 +135,23 @@ def rejected(judged: DataFrame) -> DataFrame:
     return failed.select(*[raw_value(name).alias(name) for name in SALE_COLUMNS], "rule")
 
 
+def verdicts(raw: DataFrame) -> DataFrame:
+    """Each raw row in the least form from which both outputs follow, so that the rules need to run only once.
+
+    An accepted row has its typed values. A rejected one has only its `rule` and its fields as `delivered`.
+    """
+    failed = present("rule")
+    delivered = F.when(failed, F.array(*map(raw_value, SALE_COLUMNS))).alias("delivered")
+    return judge(raw).select(*[F.when(~failed, F.col(name)).alias(name) for name in SALE_COLUMNS], "rule", delivered)
+
+
+def both_sides(stored_verdicts: DataFrame, as_of_year: int) -> tuple[DataFrame, DataFrame]:
+    """The silver rows and the quarantine's rows among stored `verdicts`."""
+    passed, failed = stored_verdicts.where(F.isnull("rule")), stored_verdicts.where(present("rule"))
+    fields = [F.col("delivered")[place].alias(name) for place, name in enumerate(SALE_COLUMNS)]
+    return with_features(passed, as_of_year).select(*SILVER_SCHEMA.names), failed.select(*fields, "rule")
+
+
 def clean(raw: DataFrame, as_of_year: int, *extra_columns: str) -> DataFrame:
     """Turn raw sales into silver rows."""
     return accepted(judge(raw), as_of_year, *extra_columns)
