@@ -17,8 +17,8 @@ SNAPSHOT_INTERVAL = "spark.deedlake.batchesPerSnapshot"
 class BatchLog:
     """A repeated batch replaces its own folder, and a batch is visible only once it is complete.
 
-    Every so many batches, the log so far is stored again as one snapshot, reduced by `condense` to the rows
-    that still matter. Readers start from the last snapshot, so they open few folders however long the log is.
+    With `condense`, the rows that still matter are stored every so many batches as a snapshot, from which readers
+    start. Snapshots take turns in two folders, so each replaces the last but one and they do not pile up.
     """
 
     spark: SparkSession
@@ -28,29 +28,27 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
-        if batch and batch % int(self.spark.conf.get(SNAPSHOT_INTERVAL, "30")) == 0:
+        if self.condense and batch and batch % int(self.spark.conf.get(SNAPSHOT_INTERVAL, "30")) == 0:
             self._snapshot(batch - 1)
-        self._store(rows.withColumn("batch", F.lit(batch).cast("bigint")), "batches", batch)
+        replace_parquet(rows.withColumn("batch", F.lit(batch).cast("bigint")), f"{self.path}/batches/{batch}")
+        Storage(self.spark).mark(f"{self.path}/complete_batches/{batch}")
         return self._read([f"batches/{batch}"]).drop("batch")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those before a given one, with their `batch`."""
-        snapshots = self._complete("snapshots", before)[-1:]
-        later = [batch for batch in self._complete("batches", before) if batch > max(snapshots, default=-1)]
-        return self._read([f"snapshots/{last}" for last in snapshots] + [f"batches/{batch}" for batch in later])
+    def read(self) -> DataFrame:
+        """The rows of all complete batches, with their `batch`."""
+        snapshots = self._complete("snapshots")
+        start = [f"snapshots/{len(snapshots) % 2}"] if snapshots else []
+        later = [batch for batch in self._complete("batches") if batch > max(snapshots, default=-1)]
+        return self._read(start + [f"batches/{batch}" for batch in later])
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the last complete batch, or of the last before a given one."""
         return self._read([f"batches/{batch}" for batch in self._complete("batches", before)[-1:]]).drop("batch")
 
     def _snapshot(self, last: int) -> None:
-        if last not in self._complete("snapshots"):
-            rows = self.read(before=last + 1)
-            self._store(self.condense(rows) if self.condense else rows, "snapshots", last)
-
-    def _store(self, rows: DataFrame, kind: str, batch: int) -> None:
-        replace_parquet(rows, f"{self.path}/{kind}/{batch}")
-        Storage(self.spark).mark(f"{self.path}/complete_{kind}/{batch}")
+        if last not in (snapshots := self._complete("snapshots")):
+            replace_parquet(self.condense(self.read()), f"{self.path}/snapshots/{(len(snapshots) + 1) % 2}")
+            Storage(self.spark).mark(f"{self.path}/complete_snapshots/{last}")
 
     def _complete(self, kind: str, before: int | None = None) -> list[int]:
         batches = sorted(map(int, Storage(self.spark).names(f"{self.path}/complete_{kind}")))

@@ -1,6 +1,6 @@
 """Applying silver's rules to raw sales as they arrive."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,29 +9,34 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from deedlake.functions.text import COMPACT_TIMESTAMP, matches
 from deedlake.operators.versions import latest_per_key
-from deedlake.sales.cleaning import accepted, judge, outcome, rejected, repaired_value
-from deedlake.sales.features import current_year
+from deedlake.sales.cleaning import both_sides, judge, outcome, repaired_value, verdicts
 from deedlake.sales.schema import QUARANTINE_SCHEMA, RAW_SCHEMA, SALE_COLUMNS, SILVER_SCHEMA
+from deedlake.session import concurrently
 from deedlake.sources.csv_files import read_by_own_header
-from deedlake.sources.parquet import read_parquet
-from deedlake.sources.storage import literal_path
+from deedlake.sources.parquet import append_once, consolidated, read_parquet
+from deedlake.sources.storage import Storage, literal_path
 from deedlake.streaming.batch_log import BatchLog
-from deedlake.streaming.runner import StreamingJob
+from deedlake.streaming.runner import JobWithAges, StreamingJob
+from deedlake.workspace import materialize
 
 
 @dataclass(frozen=True)
-class SilverStream(StreamingJob):
+class SilverStream(JobWithAges):
     """Appends accepted rows to a silver dataset, and the others with their failed rule to a quarantine."""
 
-    as_of_year: int = field(default_factory=current_year)
-
     def writers(self) -> list[DataStreamWriter]:
-        """One stateless stream per output, each with its own progress."""
-        judged = judge(self._arrivals(RAW_SCHEMA))
-        return [
-            self._append_to("silver", accepted(judged, self.as_of_year)),
-            self._append_to("quarantine", rejected(judged)),
-        ]
+        """One stateless stream that feeds both outputs."""
+        for output in ("silver", "quarantine"):
+            Storage(self.spark).make_folder(f"{self.path}/{output}")
+        return [self._for_each_batch(self._arrivals(RAW_SCHEMA), partial(self._add, as_of_year=self.year))]
+
+    def _add(self, raw: DataFrame, batch: int, as_of_year: int) -> None:
+        passed, failed = both_sides(materialize(verdicts(raw), "verdicts"), as_of_year)
+        concurrently(
+            self.spark,
+            lambda: append_once(passed, f"{self.path}/silver", str(batch)),
+            lambda: append_once(consolidated(failed), f"{self.path}/quarantine", str(batch)),
+        )
 
     def result(self) -> DataFrame:
         """The accepted rows."""

@@ -5,18 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from deedlake.analytics.measures import has_price, has_price_per_sqft, price_per_sqft
 from deedlake.functions.dates import utc_day
 from deedlake.functions.logic import present
 from deedlake.operators.quantiles import exact_quantiles, lower_median
-from deedlake.operators.skew import lookup
+from deedlake.operators.skew import LookupTable, lookup
 from deedlake.operators.versions import latest_per_key
 from deedlake.sales.changes import is_delete, names_a_sale
 from deedlake.sales.schema import CHANGE_SCHEMA, TYPED_SCHEMA
-from deedlake.sources.parquet import replace_parquet
+from deedlake.sources.parquet import consolidated, replace_parquet
+from deedlake.sources.partitioned import PartitionedDataset
 from deedlake.streaming.batch_log import BatchLog
 from deedlake.streaming.runner import StreamingJob
+from deedlake.workspace import materialize
 
 # Windows are counted from 1970-01-01, a Thursday.
 _UNTIL_MONDAY = "4 days"
@@ -67,26 +70,34 @@ class PriceAlerts(StreamingJob):
         replace_parquet(baselines, f"{self.path}/baselines")
 
     def writers(self) -> list[DataStreamWriter]:
-        """Copies are dropped after the test, so the state holds only the ids of the few alerts."""
-        baselines = self.spark.read.schema("zipcode string, baseline double").parquet(f"{self.path}/baselines")
+        """The stream drops copies, with nothing but ids in its state, and each batch is then looked up."""
         changes = self._arrivals(CHANGE_SCHEMA).where(~is_delete() & present("zipcode") & has_price_per_sqft())
-        ratio = F.try_divide(price_per_sqft(), F.col("baseline"))
+        rates = changes.select("change_id", "id", "zipcode", price_per_sqft().alias("rate"))
+        return [self._for_each_batch(rates.dropDuplicates(["change_id"]), self._add)]
+
+    def alerts_for(self, rates: DataFrame) -> DataFrame:
+        """The alerts among changes with their `rate`. Baselines too large to broadcast meet a hot area in parts."""
+        baselines = LookupTable.stored_at(self.spark, f"{self.path}/baselines", ["zipcode"])
+        ratio = F.try_divide("rate", "baseline")
         alert = (
             F.when(F.col("baseline").isNull(), "no_baseline")
             .when(ratio > self.factor, "high")
             .when(ratio < 1 / self.factor, "low")
         )
-        alerts = (
-            changes.join(baselines, "zipcode", "left")
-            .select("change_id", "id", "zipcode", "baseline", ratio.alias("ratio"), alert.alias("alert"))
-            .where(present("alert"))
-        )
-        return [self._append_to("alerts", alerts.dropDuplicates(["change_id"]))]
+        judged = baselines.attach(rates).withColumns({"ratio": ratio, "alert": alert})
+        return judged.where(present("alert")).drop("rate")
 
     def result(self) -> DataFrame:
         """The alerts."""
+        return self._alerts.read().drop("batch")
+
+    def _add(self, rates: DataFrame, batch: int) -> None:
+        self._alerts.write(consolidated(self.alerts_for(materialize(rates, "rates"))), batch)
+
+    @property
+    def _alerts(self) -> BatchLog:
         columns = "change_id bigint, id bigint, zipcode string, baseline double, ratio double, alert string"
-        return self.spark.read.schema(columns).parquet(f"{self.path}/alerts")
+        return BatchLog(self.spark, f"{self.path}/alerts", columns)
 
 
 @dataclass(frozen=True)
@@ -106,14 +117,17 @@ class QuickResales(StreamingJob):
         A property has one row per day, and meets only its rows in the adjacent stretches of `max_days`, so
         the work per sale is bounded however often the property is sold.
         """
-        known = self._days.read(before=batch).drop("batch")
-        known = lookup(known, sale_days.select("id").distinct(), ["id"], "left_semi")
-        new = self._days.write(sale_days.distinct().join(known, ["id", "day"], "left_anti"), batch)
         stretch = F.floor(F.unix_date("day") / self.max_days)
+        sale_days = materialize(sale_days.distinct().withColumn("stretch", stretch), "sale-days")
+        known = lookup(self.known_near(sale_days, batch), sale_days.select("id").distinct(), ["id"], "left_semi")
+        # A batch that was repeated after a stop has appended its days twice.
+        known = materialize(known.drop("batch").distinct(), "known-days")
+        new = materialize(sale_days.join(known, ["id", "day"], "left_anti"), "new-days")
+        self._days.append(new.withColumn("batch", F.lit(batch).cast("bigint")))
         partners = (
             known.withColumn("was_known", F.lit(True))
             .unionByName(new.withColumn("was_known", F.lit(False)))
-            .select("id", stretch.alias("stretch"), F.col("day").alias("other_day"), "was_known")
+            .select("id", "stretch", F.col("day").alias("other_day"), "was_known")
         )
         apart = F.abs(F.datediff("day", "other_day"))
         pairs = (
@@ -129,13 +143,20 @@ class QuickResales(StreamingJob):
         )
         self._pairs.write(pairs, batch)
 
+    def known_near(self, sale_days: DataFrame, batch: int) -> DataFrame:
+        """The sale days from before a batch, read only from its own stretches and those next to them."""
+        stretches = [row.stretch for row in sale_days.select("stretch").distinct().collect()]
+        near = {str(stretch + step) for stretch in stretches for step in (-1, 0, 1)}
+        return self._days.read_partitions(near).where(F.col("batch") < batch)
+
     def result(self) -> DataFrame:
         """The pairs."""
         return self._pairs.read().drop("batch")
 
     @property
-    def _days(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/sale_days", "id bigint, day date")
+    def _days(self) -> PartitionedDataset:
+        schema = StructType.fromDDL("id bigint, day date, batch bigint, stretch bigint")
+        return PartitionedDataset(self.spark, f"{self.path}/sale_days", schema, ["stretch"])
 
     @property
     def _pairs(self) -> BatchLog:

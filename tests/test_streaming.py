@@ -1,16 +1,23 @@
 """Streaming jobs under late arrivals, and under stops in the middle of a batch."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
+from pyspark.sql import functions as F
 
 from deedlake.jobs.sales_store import SalesStore
 from deedlake.sales.cleaning import judge, rejected
+from deedlake.session import default_settings
+from deedlake.sources.storage import Storage
 from deedlake.sources.tables import read_table
-from deedlake.streaming.batch_log import BatchLog
+from deedlake.streaming.batch_log import SNAPSHOT_INTERVAL, BatchLog
 from deedlake.streaming.changes import ChangeLog, ServedSales
 from deedlake.streaming.cleaning import RuleMonitor, SilverStream
-from deedlake.streaming.market import QuickResales, SlidingMarket
+from deedlake.streaming.market import PriceAlerts, QuickResales, SlidingMarket
 from deedlake.streaming.replay import replay
-from tests.builders import change, changes_frame, csv_lines, raw_sale, sale, sales_frame, utc, write_lines
+from deedlake.workspace import scratch_path
+from tests.builders import change, changes_frame, csv_lines, raw_frame, raw_sale, sale, sales_frame, utc, write_lines
 from tests.comparing import assert_same_rows, rows_of
 from tests.stopping import stop_at_call
 
@@ -96,7 +103,7 @@ def test_resales_pair_up_in_either_order_of_arrival(spark, folders):
     job.catch_up()
     days = ["2020-01-02", "2020-01-03T23:00", "2020-07-01T12:00", "2020-12-28", "2020-12-29"]
     arrive(job, sales_frame(spark, *[sale(date=utc(day)) for day in days]))
-    with stop_at_call(BatchLog, "write", call=2):
+    with stop_at_call(BatchLog, "write"):
         job.catch_up()
     job.catch_up()
     assert sorted((str(first), apart) for _, first, _, apart in rows_of(job.result())) == [
@@ -105,3 +112,55 @@ def test_resales_pair_up_in_either_order_of_arrival(spark, folders):
         ("2020-07-01", 180),
         ("2020-12-28", 1),
     ]
+
+
+@pytest.mark.parametrize("kind", [ServedSales, QuickResales])
+def test_a_batch_reads_no_history_but_that_of_its_own_time_and_leaves_no_scratch(spark, folders, kind):
+    job, scratch = kind(spark, *folders), Path(urlparse(scratch_path(spark, "probe")).path).parent
+    arrive(job, changes_frame(spark, change(1, "2026-01-01", date=utc("2016-01-01"))))
+    job.catch_up()
+    # With these files made unreadable on purpose, any look at them would fail the next batch.
+    history = {path: path.read_bytes() for path in Path(job.path).rglob("*.parquet")}
+    for path in history:
+        path.write_bytes(b"damaged")
+    before = set(scratch.iterdir())
+    arrive(job, changes_frame(spark, *[change(day, "2026-01-01", date=utc(f"2024-01-0{day}")) for day in (2, 3)]))
+    job.catch_up()
+
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert job.result().count() == {ServedSales: 3, QuickResales: 1}[kind]
+    assert history and set(scratch.iterdir()) == before
+
+
+def test_snapshots_do_not_pile_up(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id bigint", condense=lambda rows: rows.where("id % 2 = 0"))
+    with default_settings(spark, {SNAPSHOT_INTERVAL: "1"}):
+        for batch in (0, 1, 2, 3, 3, 4, 5):
+            log.write(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert_same_rows(log.read().select("id"), [(0,), (2,), (4,), (5,)])
+    assert len(list((tmp_path / "snapshots").iterdir())) == 2
+
+
+@pytest.mark.usefixtures("low_limits")
+def test_the_changes_of_a_hot_area_meet_its_baseline_in_several_tasks(spark, folders):
+    job = PriceAlerts(spark, *folders)
+    job.seed(sales_frame(spark, sale()))
+    rates = spark.range(400).selectExpr("id AS change_id", "id", "'00123' AS zipcode", "1e6 AS rate")
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = [row[1] for row in job.alerts_for(rates).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 400 and max(sizes) < 150
+
+
+def test_ages_count_to_the_same_year_after_a_stop_and_a_restart(spark, folders):
+    first = SilverStream(spark, *folders, as_of_year=2000)
+    arrive(first, raw_frame(spark, raw_sale(), raw_sale(price="0")))
+    with stop_at_call(Storage, "move", call=2):
+        first.catch_up()
+    restarted = SilverStream(spark, *folders)
+    arrive(restarted, raw_frame(spark, raw_sale()))
+    restarted.catch_up()
+    assert_same_rows(restarted.result().select("idade_imovel"), [(10,), (10,)])
+    assert restarted.quarantined().count() == 1
+    with pytest.raises(ValueError, match="count to 2000"):
+        SilverStream(spark, *folders, as_of_year=2001).catch_up()
