@@ -14,16 +14,16 @@ from deedlake.functions.logic import all_of, present
 from deedlake.functions.numbers import finite_or_null, is_finite
 from deedlake.operators.linear import Moments, inverse_covariance, weighted_sum
 from deedlake.operators.phases import keep
-from deedlake.operators.quantiles import exact_quantiles, lower_median
-from deedlake.operators.skew import LookupTable
+from deedlake.operators.quantiles import Quantile, exact_quantiles, lower_median
+from deedlake.operators.skew import lookup
 from deedlake.workspace import materialize
 
 _SHOWN = ["id", "date", "zipcode", "price"]
 _ASPECTS = ["price", "size", "lot", "age", "location", "time"]
 _DEVIATIONS = [f"_{aspect}" for aspect in _ASPECTS]
 
-# A postal area with fewer sales says too little, and its sales are held against the typical area instead.
-_MIN_AREA_SALES = 10
+# No area is taken to be narrower than about a kilometre.
+_MIN_AREA_DEGREES = 0.01
 # The usual spread is measured again this often without the sales beyond `_INLIER_SCORE`, which inflate it.
 _REFITS = 2
 _INLIER_SCORE = 5.0
@@ -54,20 +54,46 @@ def _deviations(sales: DataFrame) -> DataFrame:
         "_lot": _log_or_nan("sqft_lot"),
         "_age": sale_year() - F.col("yr_built").cast("double"),
         "_time": sale_year().cast("double"),
-        "_lat": F.col("lat"),
-        "_long": F.col("long"),
     }
-    measured = sales.withColumns(levels).select(*_SHOWN, *levels)
-    finite = measured.withColumns({name: finite_or_null(F.col(name)) for name in levels})
-    medians = {f"_usual{name}": lower_median(name) for name in levels}
-    areas = exact_quantiles(finite.where(present("zipcode")), ["zipcode"], medians, F.count("*").alias("_sales"))
-    areas = LookupTable.of(areas.where(F.col("_sales") >= _MIN_AREA_SALES), ["zipcode"])
-    typical = areas.table.agg(*[F.percentile_approx(f"_usual{name}", 0.5).alias(name) for name in levels]).first()
-
-    offsets = {name: F.col(name) - F.coalesce(f"_usual{name}", F.lit(typical[name] or 0.0)) for name in levels}
-    # On a log scale from about a kilometre, a wrong hemisphere does not drown out the other aspects.
-    distance = F.log1p(F.hypot("_lat", "_long") * 100)
-    return areas.attach(measured).withColumns(offsets).withColumn("_location", distance).select(*_SHOWN, *_DEVIATIONS)
+    position = {"_lat": F.col("lat"), "_long": F.col("long")}
+    measured = sales.withColumns(levels | position).select(*_SHOWN, *levels, *position)
+    finite = measured.withColumns({name: finite_or_null(F.col(name)) for name in levels | position})
+    quantiles = {f"_usual{name}": lower_median(name) for name in levels | position}
+    quantiles |= {f"_{percent}{name}": Quantile(name, percent) for name in position for percent in (20, 81)}
+    areas = exact_quantiles(finite.where(present("zipcode")), ["zipcode"], quantiles, F.count("*").alias("_sales"))
+    placed = lookup(measured, areas, ["zipcode"]).withColumn("_others", F.coalesce(F.col("_sales") - 1, F.lit(0)))
+
+    away = F.hypot(*(F.col(name) - F.col(f"_usual{name}") for name in position))
+    width = F.hypot(*(F.col(f"_81{name}") - F.col(f"_20{name}") for name in position)) + _MIN_AREA_DEGREES
+    # On a log scale, a wrong hemisphere does not drown out the other aspects. A sale alone has no place to be off.
+    location = F.when(F.col("_others") > 0, F.log1p(4 * away / width))
+    deviations = _against_area(placed, list(levels)) | {"_location": location}
+    return placed.withColumns(deviations).select(*_SHOWN, *_DEVIATIONS)
+
+
+def _against_area(placed: DataFrame, names: list[str]) -> dict[str, Column]:
+    """Each level less its area's centre, on the scale of the spread within a large area.
+
+    The centre moves from the typical area's median to the area's own as its other sales grow in number. What
+    stays unknown about the centre widens the range that counts as usual, so small areas raise no more alarms.
+    """
+
+    def medians(values: list[Column]) -> list[float]:
+        known = (F.when(F.col("_others") > 0, finite_or_null(value)) for value in values)
+        return [median or 0.0 for median in placed.agg(*(F.percentile_approx(each, 0.5) for each in known)).first()]
+
+    levels, usual = [F.col(name) for name in names], [F.col(f"_usual{name}") for name in names]
+    found = medians(usual + [F.abs(level - own) for level, own in zip(levels, usual, strict=True)])
+    typical, within = found[: len(names)], found[len(names) :]
+    between = medians([F.abs(own - middle) for own, middle in zip(usual, typical, strict=True)])
+    deviations = {}
+    for name, own, middle, inner, outer in zip(names, usual, typical, within, between, strict=True):
+        # Areas are taken to differ at least as much as the sales within one, and at most a hundred times as much.
+        ratio = (outer / max(inner, outer / 100)) ** 2 if outer > inner else 1.0
+        doubt = 1 / (1 + F.col("_others") * ratio)
+        centre = doubt * middle + (1 - doubt) * F.coalesce(own, F.lit(middle))
+        deviations[name] = (F.col(name) - centre) / F.sqrt(1 + doubt * ratio)
+    return deviations
 
 
 def _scored(deviations: DataFrame, usual: Moments) -> DataFrame:

@@ -14,6 +14,7 @@ from deedlake.functions.text import matches
 from deedlake.operators.clustering import standardised, with_clusters
 from deedlake.operators.linear import LinearModel
 from deedlake.operators.neighbours import nearest_neighbours
+from deedlake.operators.ordered import with_nearest
 from deedlake.operators.phases import end_phase
 from deedlake.operators.skew import LookupTable, lookup
 from deedlake.sales.schema import AGE, BASEMENT, RENOVATED
@@ -25,7 +26,6 @@ _PRIOR_SALES = 5
 # An attribute counts as no more than this many interquartile ranges from its median.
 _MAX_SPREADS = 10
 _CELLS_PER_DEGREE = 64
-_MAX_GRADES = 64
 _VOTERS = 9
 
 
@@ -57,17 +57,14 @@ def predict_prices(sales: DataFrame, cutoff: datetime) -> DataFrame:
 def predict_grades(sales: DataFrame, cutoff: datetime) -> DataFrame:
     """Predict the grade of every sale except the graded ones before `cutoff`, from which it is learned.
 
-    The estimate is moved to the nearest of the commonest training grades.
+    The estimate is moved to the nearest of all training grades.
     """
     is_training = is_true(is_finite(F.col("grade")) & (F.col("date") < F.lit(cutoff)))
     training = sales.where(is_training)
     attributes = {name: term for name, term in _attributes().items() if name != "grade"}
     graded = _with_estimate(training, sales.where(~is_training), F.col("grade"), attributes | {"price": F.log("price")})
-
-    commonest = training.groupBy("grade").count().orderBy(F.desc("count"), "grade").limit(_MAX_GRADES)
-    grades = F.lit([row.grade for row in commonest.collect()]).cast("array<double>")
-    by_nearness = F.transform(grades, lambda grade: F.struct(F.abs(grade - F.col("estimate")), grade.alias("grade")))
-    return graded.select("id", "date", "grade", F.array_min(by_nearness)["grade"].alias("predicted_grade"))
+    graded = graded.select("id", "date", "grade", "estimate")
+    return with_nearest(graded, "estimate", training.select("grade"), "predicted_grade").drop("estimate")
 
 
 def predict_zipcodes(sales: DataFrame, cutoff: datetime) -> DataFrame:

@@ -93,15 +93,16 @@ def _fit_levels(
     direction = residual / touching
     error = residual @ direction
     good_enough = 1e-26 * (gain @ (gain / n_pairs))
-    for _ in range(10 * len(touching)):
+    # Exact arithmetic would need one step per quarter.
+    for _ in range(100 * len(touching) + 1):
         if error <= good_enough:
-            break
+            return levels
         effect = net_inflow(n_pairs * (direction[ends] - direction[starts]))
         step = error / (direction @ effect)
         levels, residual = levels + step * direction, residual - step * effect
         previous_error, error = error, residual @ (residual / touching)
         direction = residual / touching + error / previous_error * direction
-    return levels
+    raise ArithmeticError("The fit of the price index does not converge.")
 
 
 def property_identity(sales: DataFrame) -> DataFrame:

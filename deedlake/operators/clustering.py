@@ -11,6 +11,10 @@ from deedlake.operators.linear import magnitudes
 
 Centres = list[list[float]]
 
+# Centres count as settled once none moves further than this. Every iteration lowers the scatter, so they will.
+_SETTLED_WITHIN = 0.02
+_UNLIMITED = 2**31 - 1
+
 
 def standardised(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Scale finite columns to mean 0 and standard deviation 1. A constant column becomes 0."""
@@ -31,7 +35,7 @@ def with_clusters(rows: DataFrame, names: Sequence[str], k: int, seed: int) -> D
     if rows.isEmpty():
         return rows.withColumn("cluster", F.lit(0))
     points = rows.select(array_to_vector(F.array(*names)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.02).fit(points)
+    model = KMeans(k=k, seed=seed, maxIter=_UNLIMITED, tol=_SETTLED_WITHIN).fit(points)
     centres = _all_in_use(rows, names, [centre.tolist() for centre in model.clusterCenters()], k)
     return rows.withColumn("cluster", _nearest(names, centres)["cluster"])
 

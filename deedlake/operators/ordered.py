@@ -12,14 +12,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deedlake.operators.skew import group_sizes, groups_fit_a_task, join_groups, lookup, max_group_rows
+from deedlake.operators.skew import group_key, group_sizes, groups_fit_a_task, lookup, max_group_rows
 from deedlake.session import shuffle_partitions
 from deedlake.workspace import materialize
 
 SLICE = "_slice"
 
 _ROWS_PER_SLICE = 2_000_000
-_MAX_SLICES = 50_000
 
 
 @dataclass(frozen=True)
@@ -42,6 +41,16 @@ def running_sum(value: Column) -> Calculation:
     )
 
 
+def running_max(value: Column) -> Calculation:
+    """The greatest non-null `value` up to and including the row."""
+    return Calculation(
+        within_slice=lambda rows: F.max(value).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
+        summary=lambda _: F.max(value),
+        across_slices=lambda tops, slices: F.max(tops).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
+        combine=F.greatest,
+    )
+
+
 def group_sum(value: Column) -> Calculation:
     """The sum of `value` over the whole group."""
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -92,7 +101,7 @@ class OrderedGroups:
         sizes = group_sizes(rows, keys)
         if keys and sizes.largest <= max_group_rows(spark):
             return cls(rows.withColumn(SLICE, F.lit(0)), keys, order, is_sliced=False)
-        count = min(max(shuffle_partitions(spark), math.ceil(sizes.total / _ROWS_PER_SLICE)), _MAX_SLICES)
+        count = max(shuffle_partitions(spark), math.ceil(sizes.total / _ROWS_PER_SLICE))
         ranges = rows.repartitionByRange(count, *keys, *order).withColumn(SLICE, F.spark_partition_id())
         # Range bounds come from a random sample, so the slices are stored before anything refers to them.
         return cls(materialize(ranges, "slices"), keys, order, is_sliced=True)
@@ -112,8 +121,10 @@ class OrderedGroups:
                 name: calculation.combine(F.col(name), F.col(f"_carried_{name}"))
                 for name, calculation in calculations.items()
             }
-            rows = join_groups(rows, F.broadcast(self._corrections(carried)), [*self.keys, SLICE], "left")
-            rows = rows.withColumns(corrected).drop(*carried)
+            part = group_key([*self.keys, SLICE])
+            corrections = self._corrections(carried).select(part.alias("_part"), *carried)
+            rows = lookup(rows.withColumn("_part", part), corrections, ["_part"])
+            rows = rows.withColumns(corrected).drop("_part", *carried)
         return replace(self, rows=rows)
 
     def result(self) -> DataFrame:
@@ -121,7 +132,7 @@ class OrderedGroups:
         return self.rows.drop(SLICE)
 
     def _corrections(self, calculations: dict[str, Calculation]) -> DataFrame:
-        """A row per slice of each cut group. Only two groups of a slice can be cut, which bounds the size."""
+        """A row per slice of each cut group. Only two groups of a slice can be cut."""
         position = F.struct(*self.order)
         summaries = self.rows.groupBy(*self.keys, SLICE).agg(
             *[calculation.summary(position).alias(name) for name, calculation in calculations.items()]
@@ -159,6 +170,23 @@ def with_cumulative_shares(rows: DataFrame, value: str, groupings: Mapping[str,
     return result
 
 
+def with_nearest(rows: DataFrame, value: str, choices: DataFrame, name: str) -> DataFrame:
+    """Add as `name` the number nearest to `value` among `choices`, one column of any length; of two, the lower.
+
+    Each choice takes over halfway from the one below it. These borders are sorted in among the rows, and every
+    row takes the last choice that came before it.
+    """
+    choice = F.col(name)
+    steps = OrderedGroups.of(materialize(choices.toDF(name).distinct(), "choices"), [], [name])
+    border = F.coalesce(F.col("_below") / 2 + choice / 2, F.lit(-math.inf))
+    borders = steps.calculate(_below=previous(choice)).result().select(border.alias(value), name)
+    mixed = rows.unionByName(borders, allowMissingColumns=True).withColumn("_is_border", choice.isNotNull())
+    mixed = mixed.withColumn("_serial", F.monotonically_increasing_id())
+    in_order = OrderedGroups.of(materialize(mixed, "borders"), [], [value, "_is_border", "_serial"])
+    chosen = in_order.calculate(**{name: running_max(choice)}).result()
+    return chosen.where(~F.col("_is_border")).drop("_is_border", "_serial")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in `rank`.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from deedlake.analytics import anomalies, models, properties
 from deedlake.operators.clustering import with_clusters
 from deedlake.operators.linear import LinearModel
+from deedlake.operators.ordered import with_nearest
 from deedlake.plans import market
 from deedlake.plans import models as queries
 from deedlake.plans.common import TRAINING_CUTOFF, typed_sales
@@ -198,3 +199,31 @@ def test_every_odd_sale_gets_a_finite_score(spark, awkward_dir):
     scores = frame(anomalies.anomaly_scores(sales)).score
     assert len(scores) == sales.count()
     assert np.isfinite(scores).all()
+
+
+def test_small_and_unknown_areas_raise_no_more_false_alarms_than_large_ones(spark, medium_dir):
+    sales = typed_sales(spark, medium_dir)
+    lot = F.pmod(F.hash("id", "date"), F.lit(20))
+    tiny_area = F.concat("zipcode", F.lit("/"), F.pmod(F.hash("id"), F.lit(8)).cast("string"))
+    sales = sales.withColumn("zipcode", F.when(lot == 0, tiny_area).when(lot > 1, F.col("zipcode")))
+    by_kind = anomalies.anomaly_scores(sales).groupBy(F.col("zipcode").contains("/"))
+    alarms = dict(by_kind.agg(F.avg((F.col("score") > 6).cast("int"))).collect())
+    assert max(alarms[True], alarms[None]) <= 1.5 * alarms[False] < 0.08
+
+
+def test_any_of_many_grades_can_be_predicted(spark):
+    grades = np.linspace(1, 13, 240).tolist()
+    sales = [
+        sale(id=number, date=utc(day), grade=grade, sqft_living=500 * math.exp(grade / 5))
+        for number, grade in enumerate(grades)
+        for day in ("2020-01-01", "2025-06-01")
+    ]
+    predicted = frame(models.predict_grades(sales_frame(spark, *sales), TRAINING_CUTOFF))
+    assert set(predicted.predicted_grade) <= set(grades)
+    assert (predicted.predicted_grade - predicted.grade).abs().max() < 0.06
+
+
+def test_a_value_takes_the_nearest_choice_and_of_two_the_lower(spark):
+    values = local_table(spark, zip([-9.0, 1.4, 1.5, 1.6, 1.6, 6.0, 6.5, 99.0]), "value double")
+    snapped = with_nearest(values, "value", local_table(spark, zip([10.0, 1.0, 2.0, 2.0]), "step double"), "choice")
+    assert [row.choice for row in sorted(snapped.collect())] == [1, 1, 1, 2, 2, 2, 10, 10]
