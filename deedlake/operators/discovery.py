@@ -7,7 +7,7 @@ on every row. Only those that nearly always hold are proposed, with their exact
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, permutations
 
@@ -21,44 +21,66 @@ from deedlake.functions.parsing import as_double
 from deedlake.functions.text import mask
 from deedlake.operators.phases import end_phase
 from deedlake.operators.profiling import cells
+from deedlake.sources.tables import local_table
 
-_MAX_FORMS = 4
-_MAX_CODES = 15
-# A form or a code must be on this share of the rows to count as intended rather than as dirt.
-_FORM_SHARE = 0.01
-_CODE_SHARE = 0.003
 # A column needs this share of numbers to be a measure. From this share of zeros on, 0 means "none" in it.
 _NUMBER_SHARE = 0.9
 _NONE_SHARE = 0.05
 _PERCENTILES = [percent / 100 for percent in range(1, 100)]
+_PLAIN = re.compile(r"-?[0-9]{1,15}(?:\.[0-9]+)?")
+# A text that begins with a year, a month and a day.
+_DATE = r"^([12][0-9]{3})[-/]?(?:0[1-9]|1[0-2])[-/]?(?:0[1-9]|[12][0-9]|3[01])(?![0-9])"
 
-_REPORT = "kind: string, columns: string, rule: string, n_checked: bigint, n_violations: bigint"
 _RULES_PER_PHASE = 40
 
 
+@dataclass(frozen=True)
+class Shares:
+    """The shares of the rows on which a rule must hold, and on which a form or a code counts as intended."""
+
+    support: float
+    form: float
+    code: float
+
+
 @dataclass(frozen=True)
 class Candidate:
-    """A possible rule. In `condition`, `{0}` and so on stand for its columns, and `{texts}` for its literals."""
+    """A possible rule. In `condition`, `{0}` and so on stand for its columns, and `{texts}` for its literals.
+
+    A rule on numbers has in `numbers` the SQL that reads each of its columns.
+    """
 
     kind: str
     columns: tuple[str, ...]
     condition: str
     texts: Sequence[str] = ()
-    on_numbers: bool = False
+    numbers: Sequence[str] = ()
 
-    def sql(self, as_number: Callable[[str], str] = lambda name: f"try_cast({quoted(name)} AS DOUBLE)") -> str:
+    @classmethod
+    def on_measures(cls, kind: str, measures: Sequence["Measure"], condition: str) -> "Candidate":
+        """A rule on the numbers in some columns."""
+        return cls(kind, tuple(each.name for each in measures), condition, numbers=[each.sql for each in measures])
+
+    def sql(self, computed: Callable[[str], str] = str) -> str:
         """The rule as a Spark SQL condition, which is null where it does not apply."""
-        operands = map(as_number if self.on_numbers else quoted, self.columns)
+        operands = map(computed, self.numbers) if self.numbers else map(quoted, self.columns)
         return self.condition.format(*operands, texts=", ".join(map(sql_text, self.texts)))
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A numeric column: the percentiles of its values other than 0, and its share of zeros."""
+    """A numeric column, or the year of a date column: the percentiles of its values but 0, and its share of zeros."""
 
     name: str
     percentiles: np.ndarray
     zero_share: float
+    is_date: bool
+
+    @property
+    def sql(self) -> str:
+        """The column's number, null where it has none."""
+        text = f"regexp_extract({quoted(self.name)}, {sql_text(_DATE)})" if self.is_date else quoted(self.name)
+        return f"try_cast({text} AS DOUBLE)"
 
     @property
     def mean(self) -> float:
@@ -70,30 +92,40 @@ class Measure:
         return f"{placeholder} = 0 OR " if self.zero_share >= _NONE_SHARE else ""
 
 
-def discover_rules(texts: DataFrame, min_support: float = 0.97) -> DataFrame:
+def discover_rules(
+    texts: DataFrame, min_support: float = 0.97, form_share: float = 0.01, code_share: float = 0.003
+) -> DataFrame:
     """The rules that hold on at least `min_support` of the rows they apply to.
 
     Kinds are `required`, `format`, `allowed_values`, `range`, `order` and `sum`. `rule` is a SQL condition
-    over the table, ready for `where` or for a dictionary of rules.
+    over the table, ready for `where` or for a dictionary of rules. A form of writing counts as intended rather than
+    as dirt if `form_share` of a column's values have it, and a value as a code if `code_share` of them do.
     """
-    candidates = list(_candidates(_profiles(texts), min_support))
+    shares = Shares(min_support, form_share, code_share)
+    candidates = list(_candidates(_profiles(texts, shares), shares))
     report = _test(texts, candidates).withColumn("support", 1 - F.try_divide("n_violations", "n_checked"))
     return report.where(F.col("support") >= min_support)
 
 
-def _profiles(texts: DataFrame) -> list[Row]:
+def _profiles(texts: DataFrame, shares: Shares) -> list[Row]:
     """One row of bounded size for each column that has values, in table order."""
     value, number = F.col("value"), F.col("number")
     fields = cells(texts).where(value != "")
-    fields = end_phase(fields.withColumns({"number": as_double(value), "shape": mask(value)}))
+    year = F.nullif(F.regexp_extract(value, _DATE, 1), F.lit("")).cast("double")
+    fields = end_phase(fields.withColumns({"number": as_double(value), "year": year, "shape": mask(value)}))
 
-    def commonest(values: str, count: int) -> Column:
-        return F.map_from_entries(F.call_function("approx_top_k", values, F.lit(count), F.lit(4096)))
+    def commonest(values: str, rarest: float) -> Column:
+        """A sketch with room for every value that has the share `rarest`, and counts good to a tenth of that."""
+        count = math.ceil(1 / rarest)
+        return F.map_from_entries(F.call_function("approx_top_k", values, F.lit(count), F.lit(32 * count)))
 
     profiles = fields.withColumn("number", finite_or_null(number)).groupBy("place").agg(
         F.count("*").alias("n_values"),
-        commonest("value", _MAX_CODES).alias("codes"),
-        commonest("shape", 100).alias("shapes"),
+        commonest("value", shares.code).alias("codes"),
+        # A form gathers the shapes of many lengths, each of which is rarer than the form.
+        commonest("shape", shares.form / 10).alias("shapes"),
+        F.count("year").alias("n_dates"),
+        F.percentile_approx("year", _PERCENTILES, 1000).alias("years"),
         F.count(number).alias("n_numbers"),
         F.count_if(number == 0).alias("n_zeros"),
         F.count_if(value.startswith("0") & F.col("shape").startswith("99")).alias("n_zero_padded"),
@@ -104,48 +136,78 @@ def _profiles(texts: DataFrame) -> list[Row]:
 
 
 def _test(texts: DataFrame, candidates: Sequence[Candidate]) -> DataFrame:
-    tested = texts.withColumns({f"_number_{name}": column(name).try_cast("double") for name in texts.columns})
-    outcomes = [
-        (f"_rule_{place}", F.expr(rule.sql(lambda name: quoted(f"_number_{name}"))))
-        for place, rule in enumerate(candidates)
-    ]
-    for start in range(0, len(outcomes), _RULES_PER_PHASE):
-        tested = end_phase(tested).withColumns(dict(outcomes[start : start + _RULES_PER_PHASE]))
-    reports = [
-        f"struct({sql_text(rule.kind)}, {sql_text(','.join(rule.columns))}, {sql_text(rule.sql())}, "
-        f"count(_rule_{place}), count_if(NOT _rule_{place}))"
-        for place, rule in enumerate(candidates)
-    ]
-    counted = F.expr(f"array({', '.join(reports)})").cast(f"array<struct<{_REPORT}>>")
-    return tested.agg(counted.alias("reports")).select(F.inline("reports"))
-
-
-def _candidates(profiles: Sequence[Row], min_support: float) -> Iterator[Candidate]:
+    readings = dict.fromkeys(sql for rule in candidates for sql in rule.numbers)
+    numbers = {sql: f"_number_{place}" for place, sql in enumerate(readings)}
+    tested = texts.withColumns({name: F.expr(sql) for sql, name in numbers.items()})
+    outcomes = count_outcomes(tested, [rule.sql(numbers.get) for rule in candidates])
+    rules = [(place, rule.kind, ",".join(rule.columns), rule.sql()) for place, rule in enumerate(candidates)]
+    listed = local_table(texts.sparkSession, rules, "place int, kind string, columns string, rule string")
+    counted = listed.join(outcomes.select(F.posexplode("outcomes").alias("place", "outcome")), "place")
+    return counted.select("kind", "columns", "rule", "outcome.*")
+
+
+def count_outcomes(rows: DataFrame, conditions: Sequence[str], *keys: str) -> DataFrame:
+    """Per group, `outcomes`: for each SQL condition, its rows `n_checked` (not null) and `n_violations` (false)."""
+    results = [(f"_rule_{place}", F.expr(condition)) for place, condition in enumerate(conditions)]
+    for start in range(0, len(results), _RULES_PER_PHASE):
+        rows = end_phase(rows).withColumns(dict(results[start : start + _RULES_PER_PHASE]))
+    counts = F.expr(f"array({', '.join(f'struct(count({name}), count_if(NOT {name}))' for name, _ in results)})")
+    outcomes = counts.cast("array<struct<n_checked: bigint, n_violations: bigint>>")
+    return rows.groupBy(*keys).agg(outcomes.alias("outcomes"))
+
+
+def _candidates(profiles: Sequence[Row], shares: Shares) -> Iterator[Candidate]:
     measures = []
     for profile in profiles:
         name, total = profile.name, profile.n_values
         yield Candidate("required", (name,), "coalesce({0}, '') <> ''")
-        if forms := _intended(_forms(profile.shapes, total), total, _FORM_SHARE, min_support):
+        if forms := _intended(_forms(profile.shapes, total), total, shares.form, shares.support):
             yield Candidate("format", (name,), "nullif({0}, '') RLIKE {texts}", [rf"\A(?:{'|'.join(forms)})\z"])
-        # Numbers written with leading zeros are labels, for which ranges and sums mean nothing.
-        is_measure = profile.n_numbers >= _NUMBER_SHARE * total and profile.n_zero_padded < _FORM_SHARE * total
-        if codes := _intended(profile.codes, total, _CODE_SHARE, min_support):
+        codes, measure = _intended(profile.codes, total, shares.code, shares.support), _measure(profile, shares)
+        scale = _scale(codes, profile.codes) if measure and not measure.is_date else []
+        # A list of the common steps of a scale would reject its rare ones, and a list of dates all later ones.
+        if codes and len(scale) <= len(codes) and not (measure and measure.is_date):
             yield Candidate("allowed_values", (name,), "nullif({0}, '') IN ({texts})", codes)
-        elif is_measure and profile.percentiles:
-            measures.append(Measure(name, np.array(profile.percentiles), profile.n_zeros / profile.n_numbers))
-    yield from map(_range, measures)
-    yield from _orders(measures, min_support)
+        if scale:
+            yield Candidate.on_measures("range", [measure], f"{{0}} BETWEEN {scale[0]:.12g} AND {scale[-1]:.12g}")
+        elif measure and not codes and not measure.is_date:
+            yield _range(measure)
+        if measure:
+            measures.append(measure)
+    yield from _orders(measures, shares.support)
     yield from _sums(measures)
 
 
+def _measure(profile: Row, shares: Shares) -> Measure | None:
+    total = profile.n_values
+    if profile.n_dates >= _NUMBER_SHARE * total:
+        return Measure(profile.name, np.array(profile.years), 0.0, is_date=True)
+    # Numbers written with leading zeros are labels, for which ranges and sums mean nothing.
+    is_label = profile.n_zero_padded >= shares.form * total
+    if profile.percentiles and profile.n_numbers >= _NUMBER_SHARE * total and not is_label:
+        return Measure(profile.name, np.array(profile.percentiles), profile.n_zeros / profile.n_numbers, is_date=False)
+    return None
+
+
+def _scale(codes: Iterable[str], seen: Iterable[str]) -> list[float]:
+    """The steps of an ordered scale: three or more numeric codes, and the rarer numbers that carry on from them."""
+    common, numbers = (sorted({float(text) for text in texts if _PLAIN.fullmatch(text)}) for texts in (codes, seen))
+    if len(common) < 3:
+        return []
+    breaks = np.flatnonzero(np.diff(numbers) > 2 * np.diff(common).max()) + 1
+    runs = [run for run in np.split(numbers, breaks) if run[-1] >= common[0] and run[0] <= common[-1]]
+    # Zero and negative numbers are the usual stand-ins for "unknown", and do not carry on a positive scale.
+    return [step for step in np.concatenate(runs).tolist() if step > 0 or step >= common[0] or common[0] < 0]
+
+
 def _intended(counts: Mapping[str, int], total: int, rarest: float, min_support: float) -> list[str]:
-    """The common items, if together they cover nearly everything."""
-    common = {item: count for item, count in counts.items() if count >= rarest * total}
+    """The common items, if together they cover nearly everything. What occurs only once is never common."""
+    common = {item: count for item, count in counts.items() if count >= max(rarest * total, 2)}
     return sorted(common) if sum(common.values()) >= min_support * total else []
 
 
 def _forms(shapes: Mapping[str, int], total: int) -> dict[str, int]:
-    """The commonest patterns: with exact run lengths if a single shape dominates, else with any lengths."""
+    """The rows of each pattern: with exact run lengths if a single shape dominates, else with any lengths."""
     has_fixed_width = max(shapes.values(), default=0) >= 0.98 * total
     classes = {"9": "[0-9]", "A": "[A-Za-z]"}
 
@@ -156,7 +218,7 @@ def _forms(shapes: Mapping[str, int], total: int) -> dict[str, int]:
     forms: Counter[str] = Counter()
     for shape, count in shapes.items():
         forms[re.sub(r"(?s)9+|A+|.", pattern, shape)] += count
-    return dict(forms.most_common(_MAX_FORMS))
+    return forms
 
 
 def _range(measure: Measure) -> Candidate:
@@ -167,7 +229,7 @@ def _range(measure: Measure) -> Candidate:
     else:
         low, high = low - (middle - low) / 2, high + (high - middle) / 2
     bounds = f"{{0}} BETWEEN {_shortened(low, middle, math.floor)} AND {_shortened(high, middle, math.ceil)}"
-    return Candidate("range", (measure.name,), measure.unless_none("{0}") + bounds, on_numbers=True)
+    return Candidate.on_measures("range", [measure], measure.unless_none("{0}") + bounds)
 
 
 def _shortened(bound: float, middle: float, outwards: Callable[[float], int]) -> str:
@@ -178,12 +240,15 @@ def _shortened(bound: float, middle: float, outwards: Callable[[float], int]) ->
 
 
 def _orders(measures: Sequence[Measure], min_support: float) -> Iterator[Candidate]:
-    """Columns whose percentiles are all in order, but which overlap too much for their rows to be so by chance."""
+    """Columns whose percentiles are all in order, if they are related.
+
+    They are if they overlap too much for their rows to be in order by chance, or if one is a date and both are years.
+    """
     for small, large in permutations(measures, 2):
-        breaches_by_chance = np.greater.outer(small.percentiles, large.percentiles).mean()
-        if (small.percentiles <= large.percentiles).mean() >= min_support and breaches_by_chance > 1 - min_support:
-            condition = large.unless_none("{1}") + "{0} <= {1}"
-            yield Candidate("order", (small.name, large.name), condition, on_numbers=True)
+        overlap = np.greater.outer(small.percentiles, large.percentiles).mean() > 1 - min_support
+        are_years = (small.is_date or large.is_date) and 1000 <= small.percentiles[0] <= large.percentiles[-1] < 3000
+        if (small.percentiles <= large.percentiles).mean() >= min_support and (overlap or are_years):
+            yield Candidate.on_measures("order", [small, large], large.unless_none("{1}") + "{0} <= {1}")
 
 
 def _sums(measures: Sequence[Measure]) -> Iterator[Candidate]:
@@ -192,5 +257,4 @@ def _sums(measures: Sequence[Measure]) -> Iterator[Candidate]:
         first, second = (part.mean for part in parts)
         for total in measures:
             if abs(first + second - total.mean) < min(abs(first) / 4, abs(second) / 4, abs(total.mean) / 50):
-                names = (*[part.name for part in parts], total.name)
-                yield Candidate("sum", names, "abs({0} + {1} - {2}) <= 1e-5 * abs({2})", on_numbers=True)
+                yield Candidate.on_measures("sum", [*parts, total], "abs({0} + {1} - {2}) <= 1e-5 * abs({2})")

@@ -107,6 +107,7 @@ def test_discovery_finds_the_known_rules_and_counts_their_violations_exactly(spa
         ("allowed_values", "waterfront"),
         ("range", "yr_built"),
         ("order", "yr_built,yr_renovated"),
+        ("order", "yr_built,date"),
         ("sum", "sqft_above,sqft_basement,sqft_living"),
     }
     recount = [F.count_if(~F.expr(rule.rule)) for rule in rules]
@@ -125,3 +126,13 @@ def test_discovery_copes_with_odd_names_and_codes(spark):
     out_of_range = table.where(f"NOT ({rules['range', 'n.o'].rule})").select("`n.o`")
     assert_same_rows(out_of_range, [("0",), ("NaN",)])
     assert rules["range", "n.o"].n_violations == 2
+
+
+def test_discovery_keeps_all_common_codes_and_the_rare_steps_of_a_scale(spark):
+    grades = [*[5, 6, 7, 8, 9, 10] * 332, 2, 3, 4, 11, 12, 0, 99, 99]
+    rows = [(f"c{place % 20}", str(grade)) for place, grade in enumerate(grades)]
+    table = local_table(spark, rows, "code string, grade string")
+    rules = {(rule.kind, rule.columns): rule for rule in discover_rules(table).collect()}
+    assert rules["allowed_values", "code"].n_violations == 0
+    assert ("allowed_values", "grade") not in rules
+    assert rules["range", "grade"].rule.endswith("BETWEEN 2 AND 12")
