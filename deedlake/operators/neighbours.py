@@ -3,12 +3,17 @@
 A sample of the sites cuts the map into tiles of about equal numbers of sites, however they cluster. Every
 query is first answered within its own tile. Those whose search circle reaches the sites of other tiles are
 then sent there as well, and their answers are merged.
+
+Every task receives the tree of tiles, so their number is limited. Sites that would need more are first cut into
+regions in the same way, and each region is tiled on its own: a task's share never grows with the data.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +37,10 @@ from deedlake.operators.skew import max_group_rows
 from deedlake.session import concurrently
 from deedlake.workspace import materialize
 
+MAX_TILES = "spark.deedlake.maxTiles"
+
 _POINT = ["_group_hash", "_x", "_y", "_z", "_time", "_id"]
 
-# These bound the sample, and with it the tree of tiles that every task receives.
-_MAX_TILES = 2**15
 _SAMPLE_PER_TILE = 64
 _MIN_SAMPLE = 10_000
 # A tile must hold many times k sites, or most of its queries would have to look beyond it.
@@ -72,28 +77,30 @@ def nearest_neighbours(
         same = [*same, "_period"]
     asking = asking.withColumns(_point(same, query_time))
     offered = offered.withColumns(_point(same, site_time)).select("_group", *_POINT, F.struct(*values).alias("_site"))
-    return _join_points(asking, offered, k, span).select(*queries.columns, "neighbours")
-
-
-def _join_points(asking: DataFrame, offered: DataFrame, k: int, span: int) -> DataFrame:
-    spark = asking.sparkSession
     # Of the sites at one place and time, no query can prefer any but those with the k + 1 smallest ids.
     offered = top_per_group(offered, ["_group", "_x", "_y", "_z", "_time"], [F.col("_id")], k + 1)
-    offered = materialize(offered.drop("rank"), "sites")
+    answered = _join_points(asking, materialize(offered.drop("rank"), "sites"), k, span, only_sites=True)
+    return answered.select(*queries.columns, F.col("_answer").alias("neighbours"))
+
 
-    n_sites = offered.count()
-    per_core = math.ceil(n_sites / spark.sparkContext.defaultParallelism)
-    tile_rows = min(max_group_rows(spark), _COMFORTABLE_TILE_ROWS, per_core)
-    tile_rows = max(tile_rows, _MIN_SITES_PER_NEIGHBOUR * k, math.ceil(n_sites / _MAX_TILES))
-    tiling = _sampled_tiling(offered, n_sites, math.ceil(n_sites / tile_rows))
+def _join_points(asking: DataFrame, offered: DataFrame, k: int, span: int, only_sites: bool) -> DataFrame:
+    """Add each query's `_answer`: its best sites, alone or with the distances by which answers are merged."""
+    spark = asking.sparkSession
+    n_sites, max_tiles = offered.count(), max(int(spark.conf.get(MAX_TILES, str(2**15))), 2)
+    per_core = math.ceil(n_sites / min(spark.sparkContext.defaultParallelism, max_tiles))
+    tile_rows = max(min(max_group_rows(spark), _COMFORTABLE_TILE_ROWS, per_core), _MIN_SITES_PER_NEIGHBOUR * k)
+    n_tiles = math.ceil(n_sites / tile_rows)
+    # Regions are planned half full, so that the uneven cuts of a sample do not call for yet another level.
+    n_regions = min(math.ceil(2 * n_tiles / max_tiles), max_tiles) if n_tiles > max_tiles else 0
+    tiling = _sampled_tiling(offered, n_sites, n_regions or n_tiles)
     asking, offered = concurrently(
         spark,
         lambda: materialize(_with_tile(asking, tiling), "tiled-queries"),
         lambda: materialize(_with_tile(offered, tiling), "tiled-sites"),
     )
-    search = _Search(offered, k, span, queries_per_task=2 * tile_rows)
+    search = _RegionSearch(offered, k, span) if n_regions else _TileSearch(offered, k, span, 2 * tile_rows)
     at_home = search.run(asking, tiling.with_boxes(_boxes(offered)) if n_sites else None)
-    return search.complete(at_home)
+    return search.complete(at_home, only_sites)
 
 
 def _point(same: Sequence[str], time: Column) -> dict[str, Column]:
@@ -138,33 +145,25 @@ def _boxes(sites: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]:
 
 
 @dataclass(frozen=True)
-class _Search:
+class _Search(ABC):
     sites: DataFrame
     k: int
     span: int
-    queries_per_task: int
 
+    @abstractmethod
     def run(self, queries: DataFrame, tiling: Node | None = None) -> DataFrame:
         """Add each query's best sites in its `_tile` and, given the tiling, the other tiles it must visit."""
-        k, span = self.k, self.span
-        asking, offered = self._in_shares(queries)
-        site = self.sites.schema["_site"].dataType.simpleString()
-        found = f"array<struct<distance: bigint, age: bigint, id: bigint, site: {site}>>"
-        schema = StructType.fromDDL(f"{asking.schema.toDDL()}, _found {found}, _other_tiles array<int>")
-        # Times reach the task labelled with the session's zone, and must leave it labelled as UTC.
-        arrow_schema = to_arrow_schema(schema)
 
-        def search(some_queries: pa.Table, tile_sites: pa.Table) -> pa.Table:
-            return _search_tile(some_queries, tile_sites, k, span, tiling).cast(arrow_schema)
+    def complete(self, at_home: DataFrame, only_sites: bool) -> DataFrame:
+        """Add `_answer`, merged from a query's own tile and from the other tiles it must visit."""
 
-        return asking.groupBy("_share").cogroup(offered.groupBy("_share")).applyInArrow(search, schema)
+        def answer(found: Column) -> Column:
+            return found["site"] if only_sites else found
 
-    def complete(self, at_home: DataFrame) -> DataFrame:
-        """Add `neighbours`, merged from a query's own tile and from the other tiles it must visit."""
         travels = F.size("_other_tiles") > 0
         # Most answers are final already, and need not be stored with the distances that a merge would take.
         stored = {
-            "neighbours": F.col("_found.site"),
+            "_answer": answer(F.col("_found")),
             "_found": F.when(travels, F.col("_found")),
             "_query": F.monotonically_increasing_id(),
         }
@@ -172,9 +171,55 @@ class _Search:
         visits = self.run(at_home.select("_query", "_group", *_POINT, F.explode("_other_tiles").alias("_tile")))
         abroad = visits.groupBy("_query").agg(F.flatten(F.collect_list("_found")).alias("_abroad"))
         best = F.slice(F.sort_array(F.concat("_found", "_abroad")), 1, self.k)
-        merged = at_home.where(travels).join(abroad, "_query").withColumn("neighbours", best["site"])
+        merged = at_home.where(travels).join(abroad, "_query").withColumn("_answer", answer(best))
         return at_home.where(~travels).unionByName(merged.drop("_abroad"))
 
+
+@dataclass(frozen=True)
+class _RegionSearch(_Search):
+    """Each tile is a region, which is searched by a whole join of its own."""
+
+    def run(self, queries: DataFrame, tiling: Node | None = None) -> DataFrame:
+        k, span = self.k, self.span
+
+        def within(region: int) -> DataFrame:
+            inside = F.col("_tile") == region
+            asking = queries.where(inside).select("_group", *_POINT, F.struct("*").alias("_outer"))
+            answered = _join_points(asking, self.sites.where(inside).drop("_tile"), k, span, only_sites=False)
+            return answered.select("_outer.*", F.col("_answer").alias("_found"))
+
+        @F.arrow_udf("array<int>")
+        def other_regions(*columns: pa.Array) -> pa.Array:
+            homes, distances, times, *coordinates = map(np.asarray, columns)
+            return _other_tiles(tiling, np.column_stack(coordinates), homes, span, distances, times)
+
+        regions = [row[0] for row in queries.select("_tile").distinct().collect()] or [0]
+        last = F.get("_found", k - 1)
+        limits = [F.coalesce(last["distance"], F.lit(UNLIMITED_MM)), F.coalesce(-last["age"], F.lit(0))]
+        found = reduce(DataFrame.unionByName, map(within, regions))
+        return found.withColumn("_other_tiles", other_regions("_tile", *limits, *_POINT))
+
+
+@dataclass(frozen=True)
+class _TileSearch(_Search):
+    """Each tile is searched in the memory of a task."""
+
+    queries_per_task: int
+
+    def run(self, queries: DataFrame, tiling: Node | None = None) -> DataFrame:
+        k, span = self.k, self.span
+        asking, offered = self._in_shares(queries)
+        site = self.sites.schema["_site"].dataType.simpleString()
+        found = f"array<struct<distance: bigint, age: bigint, id: bigint, site: {site}>>"
+        schema = StructType.fromDDL(f"{asking.schema.toDDL()}, _found {found}, _other_tiles array<int>")
+        # Times reach the task labelled with the session's zone, and must leave it labelled as UTC.
+        arrow_schema = to_arrow_schema(schema)
+
+        def search(some_queries: pa.Table, tile_sites: pa.Table) -> pa.Table:
+            return _search_tile(some_queries, tile_sites, k, span, tiling).cast(arrow_schema)
+
+        return asking.groupBy("_share").cogroup(offered.groupBy("_share")).applyInArrow(search, schema)
+
     def _in_shares(self, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Deal out the queries of a crowded tile to several tasks, each with a copy of the tile's sites."""
         shares = F.ceil(F.count("*") / self.queries_per_task).cast("int").alias("_shares")
@@ -206,18 +251,22 @@ def _search_tile(queries: pa.Table, sites: pa.Table, k: int, span: int, tiling:
         "site": sites["_site"].combine_chunks().take(chosen),
     }
     found = _lists(filled.sum(axis=1), pa.record_batch(fields).to_struct_array())
+    last_times = site_points[rows[:, -1], TIME] if len(sites) else rows[:, -1]
+    others = _other_tiles(tiling, _matrix(queries), queries["_tile"].to_numpy(), span, distances[:, -1], last_times)
+    return queries.append_column("_found", found).append_column("_other_tiles", others)
+
 
+def _other_tiles(
+    tiling: Node | None, points: np.ndarray, homes: np.ndarray, span: int, distances: np.ndarray, times: np.ndarray
+) -> pa.ListArray:
+    """Per query, the tiles besides its home that could hold a site to beat the one at this distance and time."""
     visits = [np.empty((2, 0), dtype=np.int64)]
     if tiling is not None:
-        last_distances, last_times = distances[:, -1], site_points[rows[:, -1], TIME]
-        reached = tiling.promising(
-            _matrix(queries), np.arange(len(queries)), span, lambda some: (last_distances[some], last_times[some])
-        )
-        home = queries["_tile"][0].as_py()
-        visits += [np.stack([some, np.full_like(some, tile.number)]) for tile, some in reached if tile.number != home]
-    visitors, tiles = np.hstack(visits)
-    others = _lists(np.bincount(visitors, minlength=len(queries)), pa.array(tiles[np.argsort(visitors)], pa.int32()))
-    return queries.append_column("_found", found).append_column("_other_tiles", others)
+        reached = tiling.promising(points, np.arange(len(points)), span, lambda some: (distances[some], times[some]))
+        visits += [np.stack([some, np.full_like(some, tile.number)]) for tile, some in reached]
+    visits = np.hstack(visits)
+    visitors, tiles = visits[:, homes[visits[0]] != visits[1]]
+    return _lists(np.bincount(visitors, minlength=len(points)), pa.array(tiles[np.argsort(visitors)], pa.int32()))
 
 
 def _with_exact_groups(queries: pa.Table, sites: pa.Table) -> list[np.ndarray]:

@@ -7,8 +7,11 @@ from itertools import pairwise
 
 import pytest
 
+from deedlake.operators import neighbours
 from deedlake.operators.components import connected_components
 from deedlake.operators.neighbours import nearest_neighbours
+from deedlake.operators.skew import MAX_GROUP_ROWS
+from deedlake.session import default_settings
 from deedlake.sources.tables import local_table
 from tests.builders import utc
 from tests.comparing import assert_same_rows
@@ -78,3 +81,18 @@ def test_nearest_earlier_neighbours_of_the_same_kind(spark):
         found.selectExpr("number", "neighbours.number AS found"),
         brute_force(points + hot_id, 3, lambda one, other: one[4] == other[4] and one[5] - week <= other[5] < one[5]),
     )
+
+
+def test_sites_beyond_the_limit_on_tiles_are_cut_into_regions_of_small_tiles(spark, monkeypatch):
+    points = [(*point[:5], utc("2020-01-01")) for point in scattered_points(650)]
+    table, search_tiles, sizes = local_table(spark, points, POINT_COLUMNS), neighbours._TileSearch.run, []
+
+    def measured(search, *arguments):
+        sizes.extend(row[1] for row in search.sites.groupBy("_tile").count().collect())
+        return search_tiles(search, *arguments)
+
+    monkeypatch.setattr(neighbours._TileSearch, "run", measured)
+    with default_settings(spark, {neighbours.MAX_TILES: "2", MAX_GROUP_ROWS: "128"}):
+        found = nearest_neighbours(table, table, 4, ["number"]).selectExpr("number", "neighbours.number AS found")
+    assert_same_rows(found, brute_force(points, 4, lambda one, other: True))
+    assert max(sizes) <= 128
