@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A line whose quotes only enclose fields that would not have needed them.
+_IDLY_QUOTED = r'\A(?:"[^",]*+"|[^",]*+)(?:,(?:"[^",]*+"|[^",]*+))*+\z'
 
 
 def is_blank(line: Column) -> Column:
@@ -16,7 +18,16 @@ def is_blank(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """A line's fields as an array. Inside double quotes a comma is text and a doubled quote is one quote."""
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), F.transform(written, _unquoted)).otherwise(F.split(line, ","))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_IDLY_QUOTED), F.split(F.replace(line, F.lit('"')), ","))
+        .otherwise(F.transform(written, _unquoted))
+    )
+
+
+def without_line_end(line: Column, is_crlf: Column) -> Column:
+    """A line that was cut at a line feed, less the carriage return before it if its file ends lines with both."""
+    return F.when(is_crlf & line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def field_positions(header: Column, names: Sequence[str]) -> Column:

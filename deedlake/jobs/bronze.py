@@ -18,4 +18,4 @@ def land(spark: SparkSession, source: str, lake: Lake) -> None:
 
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     """The stored records as 21 text columns, bound by name."""
-    return read_as_text(spark, lake.bronze).select(*SALE_COLUMNS)
+    return read_as_text(spark, lake.bronze, line_end="\n").select(*SALE_COLUMNS)

@@ -16,7 +16,7 @@ from deedlake.sales.cleaning import accepted, clean, judge
 from deedlake.sales.features import current_year
 from deedlake.sales.schema import SALE_COLUMNS, SILVER_SCHEMA
 from deedlake.session import concurrently
-from deedlake.sources.deliveries import Deliveries
+from deedlake.sources.deliveries import Deliveries, records_of
 from deedlake.sources.parquet import (
     append_parquet,
     consolidated,
@@ -85,7 +85,7 @@ class IncrementalSilver:
     path: str
 
     def load_new(self, landing: str, as_of_year: int | None = None) -> int:
-        """Handle the deliveries that the ledger lacks, and return their number. Others are not read.
+        """Handle the deliveries that the ledger lacks, and return their number. Each is read once, and no other.
 
         A delivery with the same lines as an earlier one is a resend, and is recorded but not loaded. Rows
         are stored before the ledger, each delivery replacing its own folder, so a run that stops in between
@@ -96,12 +96,13 @@ class IncrementalSilver:
         new = present.only(present.file_ids().join(self._ledger(), "file_id", "left_anti"))
         if not new.entries:
             return 0
-        entries = materialize(self._identify(new), "deliveries")
-        originals = new.only(entries.where(F.col("same_as").isNull()))
-        rows = clean(originals.records(SALE_COLUMNS), as_of_year or current_year(), "file_id")
-        replace_parquet_partitions(rows, self.path, ["file_id"])
+        lines = new.lines()
+        entries = materialize(self._identify(new, lines), "deliveries")
+        originals = entries.where(F.col("same_as").isNull()).select("file_id")
+        records = records_of(lookup(lines, originals, ["file_id"], "left_semi"), SALE_COLUMNS)
+        replace_parquet_partitions(clean(records, as_of_year or current_year(), "file_id"), self.path, ["file_id"])
         self._record(entries)
-        log.info("Loaded %d of %d new deliveries", len(originals.entries), len(new.entries))
+        log.info("Loaded %d of %d new deliveries", originals.count(), len(new.entries))
         return len(new.entries)
 
     def read(self) -> DataFrame:
@@ -124,9 +125,9 @@ class IncrementalSilver:
     def _record(self, entries: DataFrame) -> None:
         append_parquet(entries, self._ledger_path)
 
-    def _identify(self, new: Deliveries) -> DataFrame:
+    def _identify(self, new: Deliveries, lines: DataFrame) -> DataFrame:
         """Ledger entries for new deliveries: a fingerprint of their lines, and whom they repeat."""
-        contents = new.lines().groupBy("file_id").agg(fingerprint(["line_no", "line"]).alias("content"))
+        contents = lines.groupBy("file_id").agg(fingerprint(["line_no", "line"]).alias("content"))
         contents = new.file_ids().join(contents, "file_id", "left").fillna({"content": "no lines"})
         loaded = self._ledger().where(F.col("same_as").isNull()).drop("same_as")
         candidates = loaded.withColumn("is_new", F.lit(False)).unionByName(

@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from deedlake.functions.csv_lines import field_positions, is_blank, split_fields
-from deedlake.functions.logic import column, present
+from deedlake.functions.csv_lines import field_positions, is_blank, split_fields, without_line_end
+from deedlake.functions.logic import present
 from deedlake.functions.text import matches
 from deedlake.operators.phases import end_phase
 from deedlake.operators.skew import LookupTable
 from deedlake.session import batched_listing
+from deedlake.workspace import materialize
 
 # RFC 4180 quoting, without the trimming that Spark's writer does by default, and times to the microsecond.
 _DIALECT = {
@@ -27,8 +28,8 @@ _DIALECT = {
     "negativeInf": "-Infinity",
 }
 
-# Spark's reader fails the whole job on a line with more fields than it was told to expect.
-_USUAL_MAX_FIELDS = 20_480
+# No line holds a line feed, so with these marks Spark's CSV reader hands over each line as one untouched field.
+_WHOLE_LINES = {"lineSep": "\n", "sep": "\n\n", "quote": "\n", "escape": "\n"}
 
 Paths = str | list[str]
 
@@ -42,14 +43,19 @@ def replace_csv(rows: DataFrame, path: str, *, header: bool) -> None:
     rows.write.mode("overwrite").options(**_DIALECT).csv(path, header=header, lineSep="\n")
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_export(spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True) -> DataFrame:
     """Read headerless files from `replace_csv` with a declared schema. A damaged record fails the read."""
-    return _reader(spark, line_breaks=True).csv(path, schema, mode="FAILFAST")
+    return _reader(spark, line_breaks).csv(path, schema, mode="FAILFAST", lineSep="\n")
 
 
-def read_as_text(spark: SparkSession, paths: Paths, *, line_breaks: bool = False) -> DataFrame:
-    """Read files that share one header, every field as text. A file with another header fails the read."""
-    return _reader(spark, line_breaks).csv(paths, header=True, enforceSchema=False)
+def read_as_text(
+    spark: SparkSession, paths: Paths, *, line_breaks: bool = False, line_end: str | None = None
+) -> DataFrame:
+    """Read files that share one header, every field as text. A file with another header fails the read.
+
+    Without `line_end`, a carriage return ends a line too.
+    """
+    return _reader(spark, line_breaks).csv(paths, header=True, enforceSchema=False, lineSep=line_end)
 
 
 def read_inferred(spark: SparkSession, paths: Paths, *, line_breaks: bool = False) -> DataFrame:
@@ -68,10 +74,13 @@ def _reader(spark: SparkSession, line_breaks: bool) -> DataFrameReader:
 
 
 def read_text_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The `line`s of all files at or below the paths, with their `file` and a `position` that orders them."""
+    """The `line`s of all files at or below the paths, with their `file` and a `position` that orders them.
+
+    Only a line feed ends a line, so the lines of a CRLF file still have their carriage return.
+    """
     try:
         with batched_listing(spark):
-            lines = spark.read.text(paths, recursiveFileLookup=True)
+            lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     except AnalysisException as error:
         raise UnreadableSource(f"Cannot read CSV files at {paths}: {error}") from error
     position = F.struct(
@@ -87,71 +96,68 @@ def read_by_own_header(
 ) -> DataFrame:
     """Read files whose headers differ, binding `columns` by name within each.
 
-    Spark's reader applies one file's header to all. Here a first pass finds every file's header; the
-    second reads fields by position, in splits of any file, and puts them in place. Absent and empty fields
-    are null, unknown and surplus ones are ignored, and of a repeated name the first counts. `per_file` are
-    further columns, computed once per file from its path in the column `file`.
+    Spark's reader applies one file's header to all. Here a light first pass finds every file's header; the
+    second takes lines apart, in splits of any file, and puts the fields in place. Absent and empty fields
+    are null, unknown and surplus ones are ignored, and of a repeated name the first counts. A carriage return
+    is text, except at the line ends of a file whose first line ends with one. `per_file` are further columns,
+    computed once per file from its path in the column `file`.
     """
-    layouts = LookupTable.of(_layouts(read_text_lines(spark, paths), columns), ["file"])
-    overview = layouts.table.agg(F.max(F.array_max("_places")), F.max("_longest"), F.sum(F.size("_skipped")))
-    width, longest_line, skipped = overview.first()
-    if width is None and not allow_empty:
+    notable = materialize(_notable_lines(read_text_lines(spark, paths)), "notable-lines")
+    layouts = LookupTable.of(_layouts(notable, columns), ["file"])
+    if not allow_empty and layouts.table.isEmpty():
         raise UnreadableSource(f"There is no CSV file with a header at {paths}")
 
-    fields = _fields_by_position(spark, paths, columns, width or 1, longest_line or 0)
-    if skipped:
-        fields = fields.unionByName(_skipped_records(layouts.table))
-    bound = [F.get("_fields", F.col("_places")[index] - 1).alias(name) for index, name in enumerate(columns)]
-    about_file = layouts.only("_places", *per_file)
+    lines = _lines_below_headers(spark, paths).unionByName(_passed_over_lines(notable))
+    about_file = layouts.only("_places", "_is_crlf", *per_file)
     # A file that arrives between the two passes has no layout yet, and is left for the next read.
-    records = about_file.attach(fields, "inner")
-    return end_phase(records.select(*bound, *about_file.table.drop("file", "_places").columns))
+    lines = about_file.attach(lines, "inner").withColumn("line", without_line_end(F.col("line"), F.col("_is_crlf")))
+    return bind_fields(lines.drop("file", "_is_crlf"), columns)
 
 
-def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per file, the places of `columns` in its header, its longest line, and the records that Spark will skip.
+def bind_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn each `line` that is not blank into `columns`, found at its `_places`. Other columns follow them."""
+    split = end_phase(lines.where(~is_blank(F.col("line"))).withColumn("line", split_fields(F.col("line"))))
+    fields = [
+        F.nullif(F.get("line", F.col("_places")[index] - 1), F.lit("")).alias(name)
+        for index, name in enumerate(columns)
+    ]
+    return end_phase(split.select(*fields, *lines.drop("line", "_places").columns))
 
-    Spark's reader takes a line of tabs or other control characters for blank. Here it is a record of one field.
+
+def _notable_lines(lines: DataFrame) -> DataFrame:
+    """Per file, its `first` line with visible text, and each distinct line that Spark's reader has `passed_over`.
+
+    That reader takes a line of tabs or other control characters for blank. Here it is a record of one field.
     """
     line = F.col("line")
-    is_skipped = (F.ascii(line) <= ord(" ")) & matches(line, r"[\x00- ]*")
-    matters = (F.col("position.block") == 0) | is_skipped | (F.octet_length(line) >= _USUAL_MAX_FIELDS)
-    header = split_fields(F.col("first.line"))
+    is_passed_over = (F.ascii(line) <= ord(" ")) & matches(line, r"[\x00- ]*")
     return (
-        lines.where(~is_blank(line) & matters)
-        .groupBy("file", F.when(is_skipped, line).alias("skipped"))
-        .agg(
-            F.min(F.struct("position", "line")).alias("first"),
-            F.max(F.octet_length(line)).alias("_longest"),
-            F.count("*").alias("copies"),
-        )
-        .groupBy("file")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("_longest").alias("_longest"),
-            F.collect_list(F.when(present("skipped"), F.struct("skipped", "copies"))).alias("_skipped"),
-        )
-        .select("file", field_positions(header, columns).alias("_places"), "_longest", "_skipped")
+        lines.where(~is_blank(line) & ((F.col("position.block") == 0) | is_passed_over))
+        .groupBy("file", F.when(is_passed_over, line).alias("passed_over"))
+        .agg(F.min(F.struct("position", "line")).alias("first"), F.count("*").alias("copies"))
     )
 
 
-def _fields_by_position(
-    spark: SparkSession, paths: Paths, columns: Sequence[str], width: int, longest_line: int
-) -> DataFrame:
-    """Each record's first `width` fields, as an array.
+def _layouts(notable: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per file with a header, the `_places` of `columns` in it, and whether its lines end in CRLF."""
+    first, is_crlf = F.col("first.line"), F.col("first.line").endswith("\r")
+    header = without_line_end(first, is_crlf)
+    firsts = notable.where(~is_blank(header)).groupBy("file").agg(F.min("first").alias("first"))
+    places = field_positions(split_fields(header), columns)
+    return firsts.select("file", places.alias("_places"), is_crlf.alias("_is_crlf"))
 
-    The names only keep Spark from warning about files in the expected order. With one declared column left
-    unread, its parser pads and cuts records without going through an exception for each.
-    """
-    names = [*columns, *[f"_field_{place}" for place in range(width)]][: width + 1]
-    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names])).options(**_DIALECT)
-    max_fields = max(longest_line + 1, _USUAL_MAX_FIELDS)
+
+def _lines_below_headers(spark: SparkSession, paths: Paths) -> DataFrame:
+    reader = spark.read.schema("line string").options(**_WHOLE_LINES)
     with batched_listing(spark):
-        records = reader.csv(paths, header=True, recursiveFileLookup=True, maxColumns=max_fields)
-    fields = F.array(*map(column, names[:-1]))
-    return records.select(F.col("_metadata.file_path").alias("file"), fields.alias("_fields"))
+        lines = reader.csv(paths, header=True, recursiveFileLookup=True)
+    return lines.select(F.col("_metadata.file_path").alias("file"), "line")
 
 
-def _skipped_records(layouts: DataFrame) -> DataFrame:
-    repeated = F.array_repeat(F.array("skipped"), F.col("copies").cast("int"))
-    return layouts.select("file", F.inline("_skipped")).select("file", F.explode(repeated).alias("_fields"))
+def _passed_over_lines(notable: DataFrame) -> DataFrame:
+    """Every copy of these lines, multiplied in two steps so that neither builds a long array."""
+    copies, start = F.col("copies"), F.col("start")
+    step = F.ceil(F.sqrt(copies))
+    runs = notable.where(present("passed_over")).withColumn("start", F.explode(F.sequence(F.lit(0), copies - 1, step)))
+    each = runs.withColumn("copy", F.explode(F.sequence(start, F.least(start + step, copies) - 1)))
+    return each.select("file", F.col("passed_over").alias("line"))

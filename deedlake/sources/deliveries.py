@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedlake.functions.csv_lines import is_blank, split_fields
+from deedlake.functions.csv_lines import field_positions, is_blank, split_fields, without_line_end
 from deedlake.operators.ordered import OrderedGroups, running_sum
 from deedlake.operators.skew import groups_fit_a_task, lookup, max_group_rows
 from deedlake.session import shuffle_partitions
-from deedlake.sources.csv_files import UnreadableSource, read_by_own_header, read_text_lines
+from deedlake.sources.csv_files import UnreadableSource, bind_fields, read_by_own_header, read_text_lines
 from deedlake.sources.storage import Storage, literal_path
 from deedlake.sources.tables import local_table
 from deedlake.workspace import materialize
@@ -63,16 +63,37 @@ class Deliveries:
         return read_by_own_header(self.spark, self._paths, columns, file_id, allow_empty=True)
 
     def lines(self) -> DataFrame:
-        """All lines, blank ones too, in the form of the archive. Large files are read in splits."""
+        """All lines, blank ones too, in the form of the archive. Large files are read in splits.
+
+        The header with which a later part repeats that of the first is not a line of the delivery.
+        """
         lines = read_text_lines(self.spark, self._paths).select("file", "position.*", "line")
         # Serial numbers depend on how splits are packed into tasks, so they are stored before they are used.
         lines = materialize(lines, "lines")
-        blocks = lines.groupBy("file", "block").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
-        blocks = blocks.withColumn("file_id", self._file_id_of("file"))
-        earlier = F.sum("n").over(Window.partitionBy("file_id").orderBy("file", "block")) - F.col("n")
-        shifts = blocks.select("file", "block", "file_id", (earlier + 1 - F.col("first")).alias("shift"))
-        numbered = lookup(lines, shifts, ["file", "block"], "inner")
-        return numbered.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+        has_text = ~is_blank(without_line_end(F.col("line"), F.lit(True)))
+        blocks = lines.groupBy("file", "block").agg(
+            F.min("serial").alias("first"),
+            F.count("*").alias("n"),
+            F.min(F.when(has_text, F.struct("serial", "line"))).alias("opening"),
+        )
+        in_order = Window.partitionBy("file_id").orderBy("file", "block")
+        header = F.first("opening.line", ignorenulls=True)
+        earlier_header = header.over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens_file = (F.col("block") == 0) & (F.col("opening.serial") == F.col("first"))
+        repeated = F.when(opens_file & (F.col("opening.line") == earlier_header), 1).otherwise(0)
+        blocks = blocks.withColumn("file_id", self._file_id_of("file")).withColumn("repeated", repeated)
+
+        first, n = F.col("first") + F.col("repeated"), F.col("n") - F.col("repeated")
+        shifts = blocks.select(
+            *("file", "block", "file_id"),
+            first.alias("from_serial"),
+            (F.sum(n).over(in_order) - n + 1 - first).alias("shift"),
+            header.over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("header"),
+        )
+        shifts = shifts.withColumn("is_crlf", F.col("header").endswith("\r")).drop("header")
+        numbered = lookup(lines, shifts, ["file", "block"], "inner").where(F.col("serial") >= F.col("from_serial"))
+        line = without_line_end(F.col("line"), F.col("is_crlf")).alias("line")
+        return numbered.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), line)
 
     @property
     def _paths(self) -> list[str]:
@@ -99,6 +120,13 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def records_of(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of archived lines as text, bound by each file's own header, with their `file_id`."""
+    layouts = headers(lines).select("file_id", "header_no", field_positions(F.col("names"), columns).alias("_places"))
+    below = lookup(lines, layouts, ["file_id"], "inner").where(F.col("line_no") > F.col("header_no"))
+    return bind_fields(below.select("file_id", "line", "_places"), columns)
+
+
 def unpack(lines: DataFrame, landing: str) -> None:
     """Restore archived deliveries as files in a new landing folder, one `file_id=N` folder for each.
 
