@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from deedlake.jobs import bronze
+from deedlake.jobs import bronze, gold
+from deedlake.sales.features import with_features
 from deedlake.sales.schema import SALE_COLUMNS, TYPED_SCHEMA
 from deedlake.session import default_settings
 from deedlake.sources.csv_files import (
@@ -19,12 +20,12 @@ from deedlake.sources.csv_files import (
     read_inferred,
     replace_csv,
 )
-from deedlake.sources.deliveries import Deliveries, unpack
+from deedlake.sources.deliveries import Deliveries, records_of, unpack
 from deedlake.sources.tables import local_table, read_table
 from tests.builders import csv_lines, raw_sale, sale, sales_frame, write_lines
 from tests.comparing import assert_same_rows
 
-TROUBLESOME = '", \t\\#\x00é'
+TROUBLESOME = '", \t\r\\#\x00é'
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700"}
 
 
@@ -38,20 +39,29 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     )
 
 
+def test_only_a_line_feed_ends_a_record(spark, tmp_path):
+    write_lines(tmp_path / "1.csv", ["a,b", "x\ry,z\r", *["\t"] * 5, "\r"])
+    write_lines(tmp_path / "2.csv", ["", "a,b", " ", "p\rq,r\r", "\t"], "\r\n")
+    deliveries = Deliveries.find(spark, str(tmp_path))
+    records = [("x\ry", "z\r", 1), *[("\t", None, 1)] * 5, ("\r", None, 1), ("p\rq", "r\r", 2), ("\t", None, 2)]
+    assert_same_rows(deliveries.records(["a", "b"]), records)
+    assert_same_rows(records_of(deliveries.lines(), ["a", "b"]), records)
+
+
 def short_texts(alphabet):
     """Every text of one to four characters."""
     return ["".join(letters) for length in range(1, 5) for letters in product(alphabet, repeat=length)]
 
 
-@pytest.mark.parametrize("quote_all", [False, True])
-def test_landing_changes_no_mix_of_troublesome_characters(spark, lake, tmp_path, quote_all):
+@pytest.mark.parametrize(("quote_all", "line_end"), [(False, "\n"), (True, "\n"), (False, "\r\n")])
+def test_landing_changes_no_mix_of_troublesome_characters(spark, lake, tmp_path, quote_all, line_end):
     rows = [raw_sale(id=text, zipcode=text, sqft_lot15=text) for text in short_texts(TROUBLESOME)]
-    bronze.land(spark, write_lines(tmp_path / "sales.csv", csv_lines(rows, quote_all=quote_all)), lake)
+    bronze.land(spark, write_lines(tmp_path / "sales.csv", csv_lines(rows, quote_all=quote_all), line_end), lake)
     assert_same_rows(bronze.read_bronze(spark, lake), [row.values() for row in rows])
 
 
 def test_an_export_changes_no_mix_of_troublesome_characters(spark, tmp_path):
-    sales = sales_frame(spark, *[sale(zipcode=text) for text in short_texts(TROUBLESOME + "\r\n")])
+    sales = sales_frame(spark, *[sale(zipcode=text) for text in short_texts(TROUBLESOME + "\n")])
     replace_csv(sales, str(tmp_path / "export"), header=False)
     assert_same_rows(read_export(spark, str(tmp_path / "export"), TYPED_SCHEMA), sales)
 
@@ -90,6 +100,17 @@ def test_a_large_archived_delivery_is_restored_in_parts(spark, tmp_path):
     assert len(list(Path(tmp_path).rglob("*.txt"))) == 3
     records = Deliveries.find(spark, str(tmp_path / "landing")).records(["a"])
     assert_same_rows(records, [(str(number), 1) for number in range(1, 21)])
+    restored = Deliveries.find(spark, str(tmp_path / "landing")).lines()
+    assert_same_rows(restored, [(1, number, line) for number, (_, _, line) in enumerate(lines, start=1)])
+
+
+def test_gold_csv_is_read_in_splits(spark, lake):
+    rows = with_features(sales_frame(spark, *[sale(id=number) for number in range(60)]), 2026)
+    replace_csv(rows.coalesce(1), lake.gold_csv, header=False)
+    with default_settings(spark, TINY_SPLITS):
+        published = gold.read_gold_csv(spark, lake)
+        assert published.select(F.spark_partition_id()).distinct().count() > 5
+        assert_same_rows(published, rows)
 
 
 def test_inference_loses_what_reading_text_keeps(spark, tmp_path):
