@@ -24,12 +24,8 @@ def bronze_profile(raw: DataFrame) -> DataFrame:
     duplicates = profiling.count_duplicate_groups(stripped).withColumns(
         {"measure": F.lit("duplicate_groups"), "column_name": F.lit(_WHOLE), "item": F.lit(_WHOLE)}
     )
-    items = stripped.select(
-        text.number_format(F.col("price")).alias("price"),
-        text.mask(F.col("date")).alias("date"),
-        "waterfront",
-        "view",
-        "floors",
+    items = strip_whitespace(raw.select("price", "date", "waterfront", "view", "floors")).withColumns(
+        {"price": text.number_format(F.col("price")), "date": text.mask(F.col("date"))}
     )
     name = F.col("column_name")
     measure = F.when(name == "price", "number_format").when(name == "date", "mask").otherwise("value")

@@ -4,16 +4,19 @@ import argparse
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlake.analytics import delivery_audit
 from deedlake.analytics.raw_profile import bronze_profile
+from deedlake.analytics.review import review
 from deedlake.jobs import bronze, gold, history, intake, quarantine, refresh, silver
 from deedlake.jobs.lake import Lake
 from deedlake.jobs.market_totals import MarketTotals
+from deedlake.jobs.rule_set import DEFAULT_MAX_VIOLATION_RATE, RuleSet
 from deedlake.jobs.sales_store import SalesStore
+from deedlake.jobs.star_schema import StarSchema
 from deedlake.plans.catalog import all_queries
 from deedlake.sales.features import current_year
 from deedlake.sales.schema import CHANGE_SCHEMA, SALE_COLUMNS, TYPED_SCHEMA
@@ -28,9 +31,12 @@ from deedlake.sources.serving import ServingTable
 from deedlake.streaming.changes import ChangeLog, ServedSales
 from deedlake.streaming.cleaning import RuleMonitor, SilverStream
 from deedlake.streaming.market import PriceAlerts, QuickResales, SlidingMarket
+from deedlake.streaming.runner import JobWithAges
 from deedlake.workspace import discard_scratch
 
-Command = Callable[[SparkSession, Namespace], DataFrame | None]
+log = logging.getLogger(__name__)
+
+Command = Callable[[SparkSession, Namespace], DataFrame | Mapping[str, DataFrame] | None]
 
 _STREAMING_JOBS = {
     "silver": SilverStream,
@@ -59,14 +65,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
-    """Run a parsed command. A report is saved at `--output`, or else its first rows are shown."""
-    report = options.command(spark, options)
-    if report is None:
-        return
-    if options.output:
-        report.write.parquet(options.output)
-    else:
-        report.show(options.rows, truncate=60)
+    """Run a parsed command. A report is saved at `--output`, or else its first rows are shown.
+
+    Of several reports, each goes under its own name.
+    """
+    result = options.command(spark, options)
+    reports = {"": result} if isinstance(result, DataFrame) else result or {}
+    for name, report in reports.items():
+        if options.output:
+            report.write.parquet(f"{options.output}/{name}")
+        else:
+            print(name)
+            report.show(options.rows, truncate=60)
 
 
 def _bronze(spark: SparkSession, options: Namespace) -> None:
@@ -75,7 +85,7 @@ def _bronze(spark: SparkSession, options: Namespace) -> None:
 
 
 def _silver(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild silver and its partitioned copies from the stored bronze."""
+    """Rebuild silver, its partitioned copies and the quarantine from the stored bronze."""
     silver.refresh_silver(_stored_bronze(spark, options), _lake(options), options.as_of_year)
 
 
@@ -84,6 +94,17 @@ def _gold(spark: SparkSession, options: Namespace) -> None:
     gold.publish_gold(spark, _lake(options), _table(spark, options))
 
 
+def _star(spark: SparkSession, options: Namespace) -> None:
+    """Publish the stored silver as a fact table with day, place and home dimensions."""
+    StarSchema(spark, _lake(options)).load()
+
+
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a SQL statement on the table published in the lake, or without one describe its columns."""
+    table = gold.open_table(spark, _lake(options), options.sql_schema, options.table)
+    return spark.sql(options.statement) if options.statement else gold.describe_table(table).orderBy("position")
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Run bronze, silver and gold in order."""
     table = _table(spark, options)
@@ -102,6 +123,11 @@ def _profile(spark: SparkSession, options: Namespace) -> DataFrame:
     return bronze_profile(_stored_bronze(spark, options)).orderBy("measure", "column_name", "item")
 
 
+def _review(spark: SparkSession, options: Namespace) -> Mapping[str, DataFrame]:
+    """Summarise and audit the stored bronze in full, changing no layer."""
+    return review(_stored_bronze(spark, options))
+
+
 def _quarantine(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the bronze rows that silver rejects, and count them by rule."""
     return quarantine.refresh_quarantine(_stored_bronze(spark, options), _lake(options)).groupBy("rule").count()
@@ -119,6 +145,16 @@ def _inspect(spark: SparkSession, options: Namespace) -> DataFrame:
     return delivery_audit.header_drift(lines, SALE_COLUMNS)
 
 
+def _learn_rules(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store at --path the rules that the stored bronze nearly always meets."""
+    return RuleSet(spark, options.path).learn(_stored_bronze(spark, options))
+
+
+def _check_rules(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Report which of the rules at --path each numbered delivery keeps or breaks."""
+    return RuleSet(spark, options.path).check(Deliveries.find(spark, options.source), options.max_violation_rate)
+
+
 def _gate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild silver from the numbered deliveries that are sound as a whole."""
     deliveries = Deliveries.find(spark, options.source)
@@ -143,7 +179,7 @@ def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _totals(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Book whole months of changes into the market totals at --path."""
+    """Book changes into the market totals at --path."""
     totals = MarketTotals(spark, options.path)
     if options.start_from:
         totals.seed(read_parquet(spark, options.start_from, TYPED_SCHEMA))
@@ -165,7 +201,9 @@ def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a streaming job over the files arriving in --source, keeping its outputs at --path."""
-    job = _STREAMING_JOBS[options.job](spark, options.source, options.path)
+    kind = _STREAMING_JOBS[options.job]
+    year = {"as_of_year": options.as_of_year} if issubclass(kind, JobWithAges) else {}
+    job = kind(spark, options.source, options.path, **year)
     if options.start_from:
         job.seed(read_parquet(spark, options.start_from, TYPED_SCHEMA))
     if options.every:
@@ -197,6 +235,8 @@ def _stored_bronze(spark: SparkSession, options: Namespace) -> DataFrame:
 def _table(spark: SparkSession, options: Namespace) -> ServingTable:
     if database := Database.from_settings(spark):
         return gold.database_table(spark, database, options.sql_schema, options.table)
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("Spark's catalog will not outlive this command. Reach the table later with `deedlake sql`.")
     return gold.catalog_table(spark, _lake(options), options.sql_schema, options.table)
 
 
@@ -243,14 +283,24 @@ def build_parser() -> ArgumentParser:
     add("bronze", _bronze, source, lake)
     add("silver", _silver, lake, year)
     add("gold", _gold, lake, table)
+    add("star", _star, lake)
+    add("sql", _sql, lake, table, report).add_argument("statement", nargs="?", help="a query in Spark SQL")
     add("refresh", _refresh, source, lake, year, table).add_argument(
         "--run-id", help="a name for this run; repeat it to restart at the first unfinished layer"
     )
     add("reconcile", _reconcile, lake, table, report)
     add("profile", _profile, lake, report)
+    add("review", _review, lake, report)
     add("quarantine", _quarantine, lake, report)
     add("recover", _recover, lake, year, report)
     add("inspect", _inspect, source, lake, report)
+    add("learn-rules", _learn_rules, lake, path, report)
+    add("check-rules", _check_rules, source, path, report).add_argument(
+        "--max-violation-rate",
+        type=float,
+        default=DEFAULT_MAX_VIOLATION_RATE,
+        help="the share of violations beyond which a rule counts as broken",
+    )
     add("gate", _gate, source, lake, year, report).add_argument(
         "--max-reject-rate",
         type=float,
@@ -267,6 +317,7 @@ def build_parser() -> ArgumentParser:
 
     stream = add("stream", _stream, source, path, start, report)
     stream.add_argument("job", choices=_STREAMING_JOBS)
+    stream.add_argument("--as-of-year", type=int, help="the year to which ages count; the first run fixes it")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of stopping")
 
     queries = all_queries()

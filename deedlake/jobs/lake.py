@@ -70,6 +70,11 @@ class Lake:
         """The home of the serving table when Spark's catalog holds it."""
         return f"{self.gold_root}/tables"
 
+    @property
+    def gold_star(self) -> str:
+        """The fact and dimension tables for BI tools."""
+        return f"{self.gold_root}/star"
+
     def progress(self, run_id: str) -> str:
         """The markers of the layers that a refresh has finished."""
         return f"{self.bronze_root}/runs/{run_id}"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlake.analytics import delivery_audit
 from deedlake.jobs.intake import IncrementalSilver, gate_deliveries, quarantine_malformed_lines
+from deedlake.jobs.rule_set import RuleSet
 from deedlake.plans import common
 from deedlake.plans.common import AS_OF_YEAR, source_lines
 from deedlake.sales.schema import SALE_COLUMNS
@@ -33,6 +34,13 @@ def file_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate_deliveries(deliveries, common.scratch_lake(spark), AS_OF_YEAR)
 
 
+def discovered_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rules discovered on the raw sales, and report which of them each delivery keeps or breaks."""
+    rules = RuleSet(spark, scratch_path(spark, "rules"))
+    rules.learn(common.raw_sales(spark, data_dir))
+    return rules.check(Deliveries.find(spark, common.landing_folder(spark, data_dir)))
+
+
 def incremental_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries into silver over two runs, skipping resends, and report what became of each."""
     landing, target = scratch_path(spark, "landing"), IncrementalSilver(spark, scratch_path(spark, "silver"))

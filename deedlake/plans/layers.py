@@ -1,12 +1,16 @@
 """The lake's layers, each built from the input tables and returned as stored."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedlake.analytics import silver_reports
+from deedlake.analytics.review import review_report
 from deedlake.jobs import bronze, gold, quarantine, refresh, silver
+from deedlake.jobs.star_schema import StarSchema
 from deedlake.plans import common
 from deedlake.plans.common import AS_OF_YEAR
-from deedlake.session import concurrently
 from deedlake.workspace import materialize
 
 
@@ -17,6 +21,11 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read_bronze(spark, lake)
 
 
+def bronze_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the delivered CSV files, and review the stored bronze: its profile, text, types and business rules."""
+    return review_report(bronze_ingest(spark, data_dir))
+
+
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, type and enrich the raw sales, and store them as silver with its three partitioned copies."""
     return silver.refresh_silver(common.raw_sales(spark, data_dir), common.scratch_lake(spark), AS_OF_YEAR)
@@ -31,6 +40,33 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish stored silver as facts with day, place and home dimensions, and return them joined again."""
+    lake = common.scratch_lake(spark)
+    silver.store_silver(common.raw_sales(spark, data_dir), lake, AS_OF_YEAR)
+    star = StarSchema(spark, lake)
+    star.load()
+    return star.read()
+
+
+def gold_table_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a later consumer finds in the serving table, after a first publication and after a full refresh."""
+    lake = common.scratch_lake(spark)
+    sql_schema = common.scratch_table(spark, lake).sql_schema
+
+    def consume(load_no: int) -> DataFrame:
+        with closing(gold.open_table(spark, lake, sql_schema)) as found:
+            return materialize(gold.describe_table(found).select(F.lit(load_no).alias("load_no"), "*"), "columns")
+
+    silver.store_silver(common.raw_sales(spark, data_dir), lake, AS_OF_YEAR)
+    with closing(gold.catalog_table(spark, lake, sql_schema)) as table:
+        gold.publish_gold(spark, lake, table)
+    first = consume(1)
+    with closing(gold.catalog_table(spark, lake, sql_schema)) as table:
+        refresh.refresh(spark, common.landing_folder(spark, data_dir), lake, table, AS_OF_YEAR)
+    return first.unionByName(consume(2))
+
+
 def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full refresh from the delivered CSV files to gold, and return the serving table."""
     lake = common.scratch_lake(spark)
@@ -46,12 +82,8 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the quarantine with wider repairs, and return the sales that this adds to silver."""
-    raw, lake = common.raw_sales(spark, data_dir), common.scratch_lake(spark)
-    concurrently(
-        spark,
-        lambda: silver.refresh_silver(raw, lake, AS_OF_YEAR),
-        lambda: quarantine.refresh_quarantine(raw, lake),
-    )
+    lake = common.scratch_lake(spark)
+    silver.refresh_silver(common.raw_sales(spark, data_dir), lake, AS_OF_YEAR)
     return quarantine.recover(spark, lake, AS_OF_YEAR)
 
 

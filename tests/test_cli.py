@@ -31,7 +31,7 @@ def delivery(tmp_path):
     write_lines(tmp_path / "landing/sales_1.csv", csv_lines(rows))
 
 
-def test_the_layers_run_one_by_one(run):
+def test_the_layers_run_one_by_one(run, caplog):
     table = f"--sql-schema gold_{uuid.uuid4().hex} --gold-root @/elsewhere"
     run("bronze --source @/landing/*.csv --lake @/lake")
     assert ("duplicate_groups", "*", "*", 0) in run("profile --lake @/lake")
@@ -39,9 +39,42 @@ def test_the_layers_run_one_by_one(run):
     assert run("quarantine --lake @/lake") == [("numeric_text", 1)]
     assert run("recover --lake @/lake --as-of-year 2030") == [("numeric_text", 1)]
     run(f"gold --lake @/lake {table}")
+    assert "will not outlive this command" in caplog.text
     assert {row[1:] for row in run(f"reconcile --lake @/lake {table}")} == {(4, 4, 0), (4, 4, 1)}
 
 
+def test_the_stored_bronze_is_reviewed_by_one_command(spark, run, tmp_path):
+    rows = [raw_sale(price="-1", floors="1.5"), raw_sale(id="x2", price=" 3,5", yr_built="2021", grade="high")]
+    write_lines(tmp_path / "dirty.csv", csv_lines(rows))
+    run("bronze --source @/dirty.csv --lake @/lake")
+    cli.run(spark, cli.build_parser().parse_args(["review", f"--lake={tmp_path}/lake", f"--output={tmp_path}/out"]))
+    reports = {folder.name: spark.read.parquet(str(folder)) for folder in (tmp_path / "out").iterdir()}
+
+    assert (reports["schema"].count(), reports["preview"].count()) == (21, 2)
+    assert set(rows_of(reports["report"])) >= {
+        ("value", "floors", "1.5", 1, None),
+        ("summary", "price", "mean", 1, -1.0),
+        ("invalid_text", "id", "x2", 1, None),
+        ("numeric_text", "grade", "*", 1, None),
+        ("cast_failure", "price", "*", 1, None),
+        ("audit", "*", "no_basement", 1, None),
+        ("audit", "*", "nonpositive_price", 1, None),
+        ("audit", "*", "built_after_sale", 0, None),
+        ("audit", "*", "kept", 0, None),
+    }
+    assert rows_of(reports["numeric_text"].select("id", "grade")) == [("x2", False)]
+    assert rows_of(reports["cast_failures"].select("failed_columns")) == [("id,price,grade",)]
+    assert rows_of(reports["fractional_floors"]) == [(1, 1.5, 0.0, True)]
+    assert sorted(rows_of(reports["rule_violations"].select("rule"))) == [("built_after_sale",), ("nonpositive_price",)]
+
+
+def test_the_published_table_is_queried_without_its_catalog_entry(spark, run):
+    run(f"refresh --source @/landing --lake @/lake --sql-schema gold_{uuid.uuid4().hex}")
+    fresh = f"gold_{uuid.uuid4().hex}"
+    assert ("zipcode", 17, "varchar(20)", 3, 1) in run(f"sql --lake @/lake --sql-schema {fresh}")
+    assert rows_of(spark.sql(f"SELECT sum(id) FROM {fresh}.property_sales")) == [(3,)]
+
+
 def test_deliveries_are_inspected_gated_and_loaded(run):
     assert run("inspect --source @/landing --lake @/lake") == [(1, "", "", False, 4)]
     assert run("gate --source @/landing --lake @/lake --max-reject-rate 0.1") == [(1, 4, 1, 0.25, False, 0)]

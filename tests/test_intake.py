@@ -1,9 +1,10 @@
 """Loading silver delivery by delivery."""
 
 from deedlake.jobs.intake import IncrementalSilver, gate_deliveries
+from deedlake.jobs.rule_set import RuleSet
 from deedlake.jobs.silver import read_silver
 from deedlake.sources.deliveries import Deliveries
-from tests.builders import csv_lines, data_files, raw_sale, write_lines
+from tests.builders import csv_lines, data_files, raw_frame, raw_sale, write_lines
 from tests.comparing import assert_same_rows
 from tests.stopping import stop_at_call
 
@@ -45,3 +46,19 @@ def test_a_load_survives_a_stop_and_touches_no_file_twice(spark, tmp_path):
 
     assert_same_rows(target.report(), [(1, "loaded", None, 3), (2, "resend", 1, 0), (3, "loaded", None, 1)])
     assert first_files < data_files(target.path)
+
+
+def test_stored_rules_are_held_against_each_delivery(spark, tmp_path):
+    past = raw_frame(spark, *[raw_sale(), raw_sale(waterfront="1")] * 9)
+    learnt = RuleSet(spark, str(tmp_path / "rules")).learn(past)
+    usual = [raw_sale(waterfront=" 1")] * 19 + [raw_sale(waterfront="yes"), raw_sale(waterfront="")]
+    files = [csv_lines(usual), csv_lines(usual[1:], header=["waterfront", "id"]), csv_lines(usual, header=["id"]), []]
+    for number, lines in enumerate(files):
+        write_lines(tmp_path / f"landing/{number}.csv", lines)
+
+    report = RuleSet(spark, str(tmp_path / "rules")).check(Deliveries.find(spark, str(tmp_path / "landing"))).collect()
+    assert len(report) == len(files) * learnt.count()
+    assert_same_rows(
+        [(row[0], *row[4:]) for row in report if row[1:3] == ("allowed_values", "waterfront")],
+        [(0, 21, 20, 1, "held"), (1, 20, 19, 1, "broken"), (2, 21, 0, 0, "unchecked"), (3, 0, 0, 0, "unchecked")],
+    )

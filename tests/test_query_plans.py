@@ -1,6 +1,7 @@
 """Properties of the physical plans on which speed at scale depends."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -21,8 +22,10 @@ def explain(capsys):
     return explained
 
 
-def test_cleaning_is_one_scan_without_a_shuffle_or_python(spark, small_dir, explain):
-    plan = explain(silver_sales(spark, small_dir).where("price > 100 AND year(date) > 2000"))
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_cleaning_is_one_scan_without_a_shuffle_or_python(spark, small_dir, explain, scale):
+    silver = silver_sales(spark, str(Path(small_dir).with_name(scale)))
+    plan = explain(silver.where("price > 100 AND year(date) > 2000"))
     assert not re.search("Exchange|Python", plan)
     assert plan.count("ReadSchema") == 1
     assert plan.count("yyyyMMdd") == 1, "the date is parsed more than once"
@@ -56,3 +59,8 @@ def test_top_values_count_the_table_once(spark, small_dir, explain):
     top = QUERIES["top_values_per_column"](spark, small_dir)
     top.collect()
     assert "ReusedExchange" in explain(top)
+
+
+def test_the_profile_counts_its_codes_from_their_own_columns(spark, small_dir, explain):
+    scans = re.findall(r"ReadSchema: (.*)", explain(QUERIES["bronze_profile"](spark, small_dir)))
+    assert sorted(scan.count(":string") for scan in scans) == [5, 21, 21]

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from deedlake.jobs import bronze, gold, quarantine, refresh, silver
+from deedlake.jobs.star_schema import BrokenReference, StarSchema
 from deedlake.plans.common import scratch_table
 from deedlake.sales.features import current_year
 from deedlake.sales.schema import GOLD_TABLE_SCHEMA
@@ -111,7 +112,7 @@ def test_the_serving_table_binds_columns_by_name(spark, lake):
     assert_same_rows(table.read().select("bathrooms", "bedrooms", "floors"), [(1, 3, 2.0)])
 
 
-@pytest.mark.parametrize(("owner", "step", "call"), [(Storage, "move", 3), (PartitionedDataset, "rewrite", 1)])
+@pytest.mark.parametrize(("owner", "step", "call"), [(Storage, "move", 3), (PartitionedDataset, "replace", 1)])
 def test_recovered_rows_enter_silver_once_however_often_the_replay_runs(spark, lake, owner, step, call):
     repairable, hopeless = raw_sale(id="2", long="-122,25"), raw_sale(id="4", long="122W")
     raw = raw_frame(spark, raw_sale(), repairable, repairable, raw_sale(id="3", floors="1,5 fl"), hopeless)
@@ -129,4 +130,43 @@ def test_recovered_rows_enter_silver_once_however_often_the_replay_runs(spark, l
 
     for output in (silver.read_silver(spark, lake), *[copy.read(spark, lake) for copy in silver.COPIES]):
         assert ids(output) == [1, 2, 2, 3]
-    assert_same_rows(quarantine.quarantine(spark, lake).read(), [(*hopeless.values(), "longitude")])
+    assert_same_rows(silver.quarantine(spark, lake).read(), [(*hopeless.values(), "longitude")])
+
+
+def test_every_raw_row_is_in_silver_or_the_quarantine_after_any_command(spark, lake):
+    repairable = raw_sale(id="2", long="-122,25")
+    raw = raw_frame(spark, raw_sale(), repairable, raw_sale(id="4", long="122W"))
+    grown = raw.unionByName(raw_frame(spark, repairable, raw_sale(id="3", floors="1,5 fl")))
+    steps = [
+        (lambda: silver.refresh_silver(raw, lake), [1], ["2", "4"]),
+        (lambda: quarantine.recover(spark, lake), [1, 2], ["4"]),
+        (lambda: quarantine.refresh_quarantine(grown, lake), [1, 2], ["2", "3", "4"]),
+        (lambda: quarantine.recover(spark, lake), [1, 2, 2, 3], ["4"]),
+        (lambda: silver.refresh_silver(grown, lake), [1], ["2", "2", "3", "4"]),
+        (lambda: quarantine.recover(spark, lake), [1, 2, 2, 3], ["4"]),
+    ]
+    for step, in_silver, in_quarantine in steps:
+        step()
+        assert ids(silver.read_silver(spark, lake)) == in_silver
+        assert ids(silver.quarantine(spark, lake).read()) == in_quarantine
+
+
+def test_dimension_keys_are_neither_changed_nor_used_again_by_a_later_load(spark, lake):
+    star = StarSchema(spark, lake)
+
+    def keys_after(*rows):
+        stored = silver.store_silver(raw_frame(spark, *rows), lake, 2026)
+        star.load()
+        facts = rows_of(star.read())
+        assert_same_rows([fact[:-3] for fact in facts], stored)
+        return sorted((fact[0], *fact[-3:]) for fact in facts)
+
+    first = keys_after(raw_sale(id="5", long="0.0"), raw_sale(id="6", long="-0.0"), raw_sale(id="7", zipcode="123"))
+    assert first == [(5, 20200615, 1, 1), (6, 20200615, 1, 2), (7, 20200615, 2, 3)]
+    later = keys_after(*[raw_sale(id="1")] * 2, raw_sale(id="6", long="0", date="20211231T235959"))
+    assert later == [(1, 20200615, 3, 4)] * 2 + [(6, 20211231, 1, 2)]
+    assert_same_rows(star.table("day").drop("day"), [(20200615, 2020, 2, 6), (20211231, 2021, 4, 12)])
+
+    star.table("place").write.mode("append").parquet(f"{lake.gold_star}/place")
+    with pytest.raises(BrokenReference):
+        star.load()
