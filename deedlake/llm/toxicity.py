@@ -22,7 +22,7 @@ WINDOW_WORDS, STRIDE_WORDS = 32, 24
 
 _EMBEDDING_SIZE, _EMBEDDING_SLOTS = 4, 2**15
 _EVIDENCE_GAIN = 4
-_TEXTS_PER_STEP, _TOXIC_PER_STEP = 96, 32
+_TOXIC_PER_STEP, _CLEAN_PER_STEP = 32, 64
 _LEARNING_RATE, _WEIGHT_DECAY = 0.03, 0.001
 _EMBEDDING_RATE, _EMBEDDING_DECAY = 1.0, 0.01
 # The share of training windows that are shown without whole-word inputs, so that characters alone can decide.
@@ -111,7 +111,7 @@ def fit(texts: pa.Array, labels: np.ndarray, hidden: int, steps: int, seed: int)
 
     optimiser = Adam(_WEIGHT_DECAY)
     for step in range(steps):
-        batch = np.append(random.choice(toxic, _TOXIC_PER_STEP), random.choice(clean, _TEXTS_PER_STEP - _TOXIC_PER_STEP))
+        batch = np.append(random.choice(toxic, _TOXIC_PER_STEP), random.choice(clean, _CLEAN_PER_STEP))
         owners, counts = np.tile(batch, 2), tokens.counts[batch]
         starts = np.append(suspects[batch], random.integers(counts)) - random.integers(WINDOW_WORDS, size=len(owners))
         places = _window_places(tokens, owners, starts.clip(0, np.maximum(np.tile(counts, 2) - WINDOW_WORDS, 0)))
@@ -129,7 +129,7 @@ def fit(texts: pa.Array, labels: np.ndarray, hidden: int, steps: int, seed: int)
 
         network = ForwardPass(weights, inputs * shown, for_training=True)
         is_worse = (network.logits.reshape(2, -1).argmax(axis=0) == np.arange(2)[:, None]).ravel()
-        errors = is_worse * (sigmoid(network.logits) - labels[owners]) / _TEXTS_PER_STEP
+        errors = is_worse * (sigmoid(network.logits) - labels[owners]) / len(batch)
         by_weight, by_input = network.gradients(errors.astype(np.float32))
 
         remaining = 1 - step / steps

@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterable
 from pathlib import Path
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id, vector and label, laid out like `documents`."""
-    return with_clashing_columns(local_table(spark, rows, "vec_id bigint, embedding array<float>, label int").coalesce(3))
+    vectors = local_table(spark, rows, "vec_id bigint, embedding array<float>, label int")
+    return with_clashing_columns(vectors.coalesce(3))
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
@@ -50,6 +52,14 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def plain_simhash(text: str | None) -> int:
+    """The unsigned SimHash of 3-word shingles, voted bit by bit."""
+    words = (text or "").encode().lower().split()
+    shingles = [b" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes))
+
+
 def smallest_reachable(nodes: Iterable, links: Iterable[tuple]) -> dict:
     """For each node, the smallest one that the links connect it with."""
     smallest, links, changed = {node: node for node in nodes}, list(links), True

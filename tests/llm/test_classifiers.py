@@ -18,7 +18,7 @@ from tests.llm.corpora import documents, invented_words, prose
 
 # Made-up stand-ins for insults.
 INSULTS = ("grubwit", "snarfhead", "blorpish")
-ODD_ROWS = [(None, "no id"), (9001, None), (9002, ""), (9003, "?!"), (9004, "twice"), (9004, "twice"), (9005, "é" * 10**6)]
+ODD_ROWS = [(None, "no id"), (9001, None), (9002, ""), (9003, "?!"), *[(9004, "twice")] * 2, (9005, "é" * 10**6)]
 
 
 def labels_of(spark, rows, name):
@@ -56,16 +56,19 @@ def test_odd_rows_each_get_a_toxicity_score(spark, model):
 
 def test_without_both_labels_toxicity_is_the_smoothed_share_of_a_bounded_sample(spark):
     chance = random.Random(12)
-    corpus = documents(spark, [(number, prose(chance, 200)[:300].encode("ascii", "replace").decode()) for number in range(20)])
+    texts = [prose(chance, 200)[:300].encode("ascii", "replace").decode() for _ in range(20)]
+    corpus = documents(spark, enumerate(texts))
     clean = labels_of(spark, [(number, 0) for number in range(20)], "toxic")
-    for labels, bounds, share in [(clean.limit(0), {}, 1 / 2), (clean, {"max_texts": 8}, 1 / 10), (clean, {"max_bytes": 1000}, 1 / 5)]:
+    cases = [(clean.limit(0), {}, 1 / 2), (clean, {"max_texts": 8}, 1 / 10), (clean, {"max_bytes": 1000}, 1 / 5)]
+    for labels, bounds, share in cases:
         scores = train_toxicity(corpus, labels, **bounds).score_texts(pa.array(["any text", ""]))
         assert scores.to_pylist() == pytest.approx([share] * 2)
 
 
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
-    weights = {name: values + chance.normal(0, 0.1, values.shape) for name, values in initial_weights(3, 2, chance).items()}
+    weights = initial_weights(3, 2, chance)
+    weights = {name: values + chance.normal(0, 0.1, values.shape) for name, values in weights.items()}
     inputs, by_logit = chance.standard_normal((5, 4, 3)), chance.standard_normal(4)
     by_weight, by_input = ForwardPass(weights, inputs, for_training=True).gradients(by_logit)
     before = ForwardPass(weights, inputs).logits @ by_logit

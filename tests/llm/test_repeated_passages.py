@@ -37,7 +37,9 @@ def outcome(cut) -> Counter:
 def planted_corpus() -> list[tuple]:
     chance = random.Random(1)
     passages = [prose(chance, length) for length in (30, 49, 50, 51, 140)]
-    texts = [f"{prose(chance, shift)} {passage}\n{prose(chance, shift % 7)}" for shift in range(33) for passage in passages]
+    texts = [
+        f"{prose(chance, shift)} {passage}\n{prose(chance, shift % 7)}" for shift in range(33) for passage in passages
+    ]
     original = invented_words(chance, 300)
     for _ in range(25):
         edited = original.copy()

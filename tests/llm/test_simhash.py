@@ -5,25 +5,18 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
-import xxhash
 
 from deedlake.llm.simhash import close_pairs, drop_near_copies, near_copy_groups, variant_masks
 from deedlake.sources.tables import local_table
-from tests.llm.corpora import documents, invented_words, prose, smallest_reachable
+from tests.llm.corpora import documents, invented_words, plain_simhash, prose, smallest_reachable
 
 UNSIGNED = 2**64 - 1
 
 
-def plain_simhash(text: str | None) -> int:
-    words = (text or "").encode().lower().split()
-    shingles = [b" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, 1))] if words else []
-    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in hashes) > len(hashes))
-
-
 def test_groups_match_a_comparison_of_all_pairs(spark):
     chance = random.Random(3)
-    texts = [None, "", " \t", "One", "one", "Two  WORDS", "two\nwords", "É b c", "é b c", "a b c d", prose(chance, 9000)]
+    texts = [None, "", " \t", "One", "one", "Two  WORDS", "two\nwords", "É b c", "é b c", "a b c d"]
+    texts.append(prose(chance, 9000))
     for length in (150, 400):
         words = invented_words(chance, length)
         for _ in range(30):
@@ -55,8 +48,8 @@ def test_crowded_buckets_are_cut_again_without_losing_a_pair(spark, distance):
 def test_some_variant_reports_every_difference_within_the_distance(distance, level):
     chance, variants = random.Random(0), variant_masks(distance, level)
     for _ in range(500):
-        difference = sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, distance)))
-        assert any(difference & equal == 0 and difference & unequal == unequal & UNSIGNED for equal, unequal in variants)
+        flipped = sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, distance)))
+        assert any(flipped & equal == 0 and flipped & unequal == unequal & UNSIGNED for equal, unequal in variants)
 
 
 def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
