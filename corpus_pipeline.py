@@ -8,10 +8,13 @@ Odd rows follow the rules of the operator that a stage calls. A null text is an
 through whatever their names or values, and no rows give no rows.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake.functions.logic import quoted
+from deedlake.llm.corpus import whole_text
 from deedlake.llm.queries import TOXIC_FROM, packing_manifest, toxicity_model
 from deedlake.llm.secrets import find_secrets, redact_secrets
 from deedlake.llm.simhash import drop_near_copies
@@ -32,14 +35,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the 50-word windows that an earlier document has, and drop a document that loses all its words."""
-    cut = remove_repeated_substrings(docs.select("doc_id", "text", _other_columns(docs)), window_words=50)
-    left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    return _recounted(left.select("others.*", "text").select(*map(quoted, docs.columns)))
+
+    def cut(rows: DataFrame) -> DataFrame:
+        # In a struct, the other columns cannot be replaced by those that the operator adds.
+        others = F.struct(*map(quoted, rows.drop("text").columns)).alias("others")
+        shortened = remove_repeated_substrings(rows.select("doc_id", "text", others), window_words=50)
+        left = shortened.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+        return left.select("others.*", "text").select(*map(quoted, rows.columns))
+
+    return _edited(docs, cut)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a mark that says whether they looked live. A source is an owner; every row stays."""
-    return _recounted(redact_secrets(docs, find_secrets(docs, owner="source")))
+    return _edited(docs, lambda rows: redact_secrets(rows, find_secrets(rows, owner="source")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,12 +73,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _other_columns(docs: DataFrame) -> Column:
-    """All but the text in one struct, where an operator's own columns cannot replace them."""
-    return F.struct(*map(quoted, docs.drop("text").columns)).alias("others")
-
-
-def _recounted(docs: DataFrame) -> DataFrame:
+def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Edit the texts, and move `n_chars` by as many characters as each text gains or loses."""
     if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+        return edit(docs)
+    n_chars, length = F.col("n_chars"), F.length(whole_text())
+    return edit(docs.withColumn("n_chars", n_chars - length)).withColumn("n_chars", n_chars + length)
