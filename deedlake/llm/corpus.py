@@ -19,8 +19,8 @@ def identity() -> list[Column]:
 
 
 def whole_text() -> Column:
-    """The `text` column, with null read as the empty text."""
-    return F.coalesce(F.col("text"), F.lit(""))
+    """The `text` column, with null read as the empty text, and bytes that are no UTF-8 as replacement marks."""
+    return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:

@@ -31,8 +31,9 @@ def stage_bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
     """Like `stage`, but bucketed, so that a later join on `key` reads these rows in place."""
     spark, table = rows.sparkSession, f"deedlake_{uuid.uuid4().hex}"
     writer = rows.write.format("parquet").option("path", scratch_path(spark, label))
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     with _small_footprint(spark):
-        writer.bucketBy(shuffle_partitions(spark), key).saveAsTable(table)
+        writer.bucketBy(min(shuffle_partitions(spark), most_buckets), key).saveAsTable(table)
     stored = spark.table(table)
     # The resolved DataFrame knows its buckets, and the files of an external table outlast its catalog entry.
     spark.sql(f"DROP TABLE {table}")

@@ -52,7 +52,7 @@ DIFFERENCE_COVERS = {
 def remove_repeated_substrings(documents: DataFrame, window_words: int = 50) -> DataFrame:
     """Remove each word in a run of `window_words` words that a document with a smaller `doc_id` has too.
 
-    Words are separated by ASCII white space and compared unchanged, by 128 bits of hash per sequence. Windows are
+    Words are separated by ASCII white space and compared unchanged, by two 64-bit hashes per match. Windows are
     judged on the input, and a repeat within one document stays. Returns every row and column, with `text` cut and
     with `n_words`, `n_removed` and `removed_spans`, which replace columns of those names.
 

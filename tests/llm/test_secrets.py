@@ -83,5 +83,11 @@ def test_stand_ins_do_not_look_live(value):
     assert not looks_live(value)
 
 
+def test_bytes_that_are_no_utf8_do_not_stop_the_scan(spark):
+    # The text is corrupted on purpose.
+    corpus = owned(spark, [(1, None, "a")]).withColumn("text", F.lit(b"\xff " + HEX.encode()).cast("string"))
+    assert [(each.start, each.end) for each in find_secrets(corpus).first().secrets] == [(2, 28)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_secrets(owned(spark, [])).collect() == []
