@@ -135,7 +135,11 @@ EXAMPLES = {
         [("00123", 5.0), ("c", 9.0)],
     ),
     "plausibility_audit": (
-        raw(raw_sale(sqft_above="1998"), raw_sale(id="2", price="NaN", yr_renovated="2021"), raw_sale(id="3", lat="38")),
+        raw(
+            raw_sale(sqft_above="1998"),
+            raw_sale(id="2", price="NaN", yr_renovated="2021"),
+            raw_sale(id="3", lat="38"),
+        ),
         "id, finding",
         [(1, "area_sum"), (2, "price_not_finite"), (2, "renovated_after_sale"), (3, "far_from_zipcode")],
     ),
