@@ -81,6 +81,14 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def dictionary_of(parts: Iterable[pa.Array]) -> pa.DictionaryArray:
+    """The values of one or more arrays end to end, as indices into their distinct values."""
+    encoded = pa.chunked_array(list(parts)).dictionary_encode().combine_chunks()
+    # Arrow's allocator would otherwise sit on the hash table's memory while NumPy asks the system for more.
+    pa.default_memory_pool().release_unused()
+    return encoded
+
+
 def slices_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut consecutive items into slices of at most `budget` in all. A larger item is a slice of its own."""
     offsets, start = offsets_of(sizes), 0

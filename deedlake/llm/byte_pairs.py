@@ -8,7 +8,7 @@
 3. The ids go back to their blocks, which are stored in buckets and do not move, and are laid out by position.
 
 Decoding joins the ids with the table of each token's bytes. That table has the size of the vocabulary, so it is
-sent to the tasks and the ids need no shuffle.
+sent to the tasks and joined by position in the JVM, and the ids need no shuffle.
 """
 
 import base64
@@ -17,7 +17,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 from deedlake.llm.arrays import (
     binary_array,
     bytes_of,
+    dictionary_of,
     list_array,
     list_lengths,
     offsets_of,
@@ -43,6 +43,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _ITEMS_AT_ONCE = 2**18
 _STRINGS_AT_ONCE = 2**14
 _IDS = pa.list_(pa.int32())
+_NO_TOKEN = "??"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -71,52 +72,58 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int], block_bytes: int =
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add or replace `decoded`, the bytes of `ids`. It is null if `ids` is, or holds a null or an unknown id."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    token_bytes = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-
-    def joined(ids: pa.Array) -> pa.Array:
-        flat = ids.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(token_bytes))), flat, None)
-        return pc.binary_join(list_array(list_lengths(ids), token_bytes.take(known)), b"")
-
-    @F.arrow_udf("binary")
-    def bytes_of_ids(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([joined(ids[rows]) for rows in slices_within(list_lengths(ids), _ITEMS_AT_ONCE)])
-
-    return encoded.withColumn("decoded", F.when(F.col("ids").isNotNull(), bytes_of_ids("ids")))
+    in_hex = {rank: token.hex() for token, rank in ranks.items()}
+    # Spark folds this into one constant array, indexed by id. Anything that is not hex makes the result null.
+    table = F.split(F.lit(" ".join(in_hex.get(rank, _NO_TOKEN) for rank in range(max(in_hex) + 1))), " ")
+    tokens = F.transform("ids", lambda token_id: F.get(table, token_id))
+    return encoded.withColumn("decoded", F.unhex(F.array_join(tokens, "", _NO_TOKEN)))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for number, batch in enumerate(text_batches(batches, block_bytes)):
-        words, slots, counts = _split(batch["text"])
-        # With common words first and one plane per byte, the layout compresses to about a byte and a half a word.
-        by_frequency = np.argsort(-np.bincount(slots, minlength=len(words)), kind="stable")
-        planes = np.argsort(by_frequency).astype("<u4")[slots].view(np.uint8).reshape(-1, 4).T
+        words, counts, layout = _split(batch["text"])
+        pa.default_memory_pool().release_unused()
         yield pa.record_batch(
             {
                 "block": [TaskContext.get().partitionId() << 32 | number],
-                "words": list_array([len(words)], words.take(by_frequency)),
+                "words": list_array([len(words)], words),
                 "doc_ids": list_array([len(batch)], batch["doc_id"]),
                 "n_words": list_array([len(batch)], counts),
-                "layout": [pa.compress(planes.tobytes(), "zstd", asbytes=True)],
+                "layout": [layout],
             }
         )
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words of the texts, which of them stands at each position, and each text's number of words."""
-    parts = [_phrases(texts[rows]) for rows in text_slices(texts)]
-    phrases = pa.chunked_array([phrases for phrases, _ in parts]).dictionary_encode().combine_chunks()
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, bytes]:
+    """The distinct words of the texts, each text's number of words, and the layout: the word at each position.
+
+    With common words first and one plane per byte, the layout compresses to about a byte and a half a word.
+    """
+    parts, n_phrases = zip(*(_phrases(texts[rows]) for rows in text_slices(texts)), strict=True)
+    phrases = dictionary_of(parts)
+    del parts
+    words, slots_by_phrase = _words_by_frequency(phrases)
+    planes, counts, done = [], [], 0
+    for bounds in map(offsets_of, n_phrases):
+        slots = slots_by_phrase.take(phrases.indices[done : done + bounds[-1]])
+        planes.append(slots.flatten().to_numpy().view(np.uint8).reshape(-1, 4).T.copy())
+        counts.append(np.diff(slots.offsets.to_numpy()[bounds]))
+        done += bounds[-1]
+    return words, np.concatenate(counts, dtype=np.int64), pa.compress(np.hstack(planes).ravel(), "zstd", asbytes=True)
+
+
+def _words_by_frequency(phrases: pa.DictionaryArray) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words, commonest first, and those of each distinct phrase as places in that list."""
     find_words, distinct = regex.compile(SPLIT_PATTERN).findall, phrases.dictionary
     found = [
         pa.array(map(find_words, distinct[start : start + _STRINGS_AT_ONCE].to_pylist()), pa.list_(pa.string()))
         for start in range(0, len(distinct) + 1, _STRINGS_AT_ONCE)
     ]
-    found = pa.concat_arrays(found)
-    words = found.flatten().dictionary_encode()
-    slots = list_array(list_lengths(found), words.indices).take(phrases.indices)
-    text_bounds = offsets_of(np.concatenate([counts for _, counts in parts]))
-    return words.dictionary, slots.flatten().to_numpy(), np.diff(slots.offsets.to_numpy()[text_bounds].astype(np.int64))
+    words, lengths = dictionary_of(some.flatten() for some in found), np.concatenate([*map(list_lengths, found)])
+    uses = np.zeros(len(distinct), np.int64)
+    np.add.at(uses, phrases.indices.to_numpy(), 1)
+    order = np.argsort(-np.bincount(words.indices.to_numpy(), np.repeat(uses, lengths)), kind="stable")
+    return words.dictionary.take(order), list_array(lengths, np.argsort(order).astype("<u4")[words.indices.to_numpy()])
 
 
 def _phrases(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -148,6 +155,7 @@ def _encode_sorted_words(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes
 
 
 def _reassemble(block: pa.Table, words: pa.Table) -> pa.Table:
+    pa.default_memory_pool().release_unused()
     data, offsets = bytes_of(words.sort_by("slot")["ids"].combine_chunks())
     ids_by_slot = list_array(np.diff(offsets) // 4, data.view(np.int32))
     counts = block["n_words"][0].values.to_numpy()
