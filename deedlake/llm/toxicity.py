@@ -23,10 +23,10 @@ WINDOW_WORDS, STRIDE_WORDS = 32, 24
 _EMBEDDING_SIZE, _EMBEDDING_SLOTS = 4, 2**15
 _EVIDENCE_GAIN = 4
 _TOXIC_PER_STEP, _CLEAN_PER_STEP = 32, 64
-_LEARNING_RATE, _WEIGHT_DECAY = 0.03, 0.001
-_EMBEDDING_RATE, _EMBEDDING_DECAY = 1.0, 0.01
+_LEARNING_RATE, _EMBEDDING_RATE, _EMBEDDING_DECAY = 0.03, 1.0, 0.01
 # The share of training windows that are shown without whole-word inputs, so that characters alone can decide.
-_WORD_DROPOUT = 0.2
+# It stands for how often an insult is spelled in a new way; much more, and harmless look-alikes are condemned.
+_WORD_DROPOUT = 0.05
 _SLICE_BYTES, _WINDOWS_AT_ONCE = 2**22, 512
 _SKETCH_SIZE, _SKETCH_WORDS = 4, 5
 
@@ -109,7 +109,7 @@ def fit(texts: pa.Array, labels: np.ndarray, hidden: int, steps: int, seed: int)
     suspicion = sum(evidence) + 1e-3 * random.random(len(tokens.words), np.float32)
     suspects = np.array([part.argmax() for part in np.split(suspicion, tokens.bounds[1:-1])])
 
-    optimiser = Adam(_WEIGHT_DECAY)
+    optimiser = Adam()
     for step in range(steps):
         batch = np.append(random.choice(toxic, _TOXIC_PER_STEP), random.choice(clean, _CLEAN_PER_STEP))
         owners, counts = np.tile(batch, 2), tokens.counts[batch]
