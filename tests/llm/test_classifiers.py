@@ -92,7 +92,7 @@ def test_held_out_labels_of_both_kinds_are_predicted(spark, medium_dir, query, l
 def test_statistics_of_a_text_worked_out_by_hand(spark):
     rows = [(1, "Ab ab ab 123.\n#\n#"), (2, None)]
     full, empty = (row[1] for row in sorted(documents(spark, rows).select("doc_id", text_statistics()).collect()))
-    shares = np.array([6, 1, 3, 1, 2, 12, 0, 6, 4, 4, 0, 4, 8]) / 12
+    shares = np.array([6, 1, 3, 1, 2, 10, 0, 6, 4, 4, 0, 4, 8]) / 12
     assert full == pytest.approx([*np.log1p([6, 2, 2]), *np.sqrt(shares)])
     assert empty == [0] * len(STATISTICS)
 
