@@ -108,7 +108,8 @@ def weigh_evidence(tokens: Tokens, units: Units, labels: np.ndarray) -> tuple[Ev
     def evidence(positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
         ratio = positive * np.log(_TELLING_SHARE / base_share)
         ratio += negative * np.log((1 - _TELLING_SHARE) / (1 - base_share))
-        return ((ratio / _FULL_EVIDENCE).clip(0, 1) * (positive >= _MIN_POSITIVE_TEXTS)).astype(np.float32)
+        # Some of a long text's many units have a little evidence by chance, which squaring keeps small.
+        return ((ratio / _FULL_EVIDENCE).clip(0, 1) ** 2 * (positive >= _MIN_POSITIVE_TEXTS)).astype(np.float32)
 
     without_own = np.stack([evidence(positive, negative - 1), evidence(positive - 1, negative)])
     by_word = np.maximum.reduceat(without_own[:, numbers], units.bounds[:-1], axis=1)
