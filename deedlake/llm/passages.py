@@ -8,14 +8,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlake.llm.arrays import binary_array, covered, list_array, list_lengths, owners_of, text_batches, text_slices
 from deedlake.llm.corpus import identified_texts, with_findings
-from deedlake.llm.staging import stage
+from deedlake.llm.staging import join_counted, stage
 from deedlake.llm.words import Words
-from deedlake.session import shuffle_partitions
 
 PLACE = "doc_id bigint, variant bigint, position int"
 SPAN_COLUMNS = ["doc_id", "variant", "start", "end"]
@@ -50,17 +49,14 @@ def revisit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def later_holders(windows: DataFrame) -> DataFrame:
-    """The spans of those `HASHED_WINDOW` rows whose key a document with a smaller id has too.
+    """The spans of those staged `HASHED_WINDOW` rows whose key a document with a smaller id has too.
 
-    A key's rows are first spread over many groups by document. Only each group's earliest document goes on to
-    meet the others, so a window that is in most documents still fills no task.
+    Each key's earliest document is pre-aggregated, and a window that many documents hold is spread for the join.
     """
-    key, doc_id = ["key_high", "key_low", "group"], F.col("doc_id")
-    earliest = F.min("earliest").over(Window.partitionBy(*key))
-    group = F.pmod(F.hash(doc_id), F.lit(shuffle_partitions(windows.sparkSession)))
-    spread = windows.withColumns({"group": group, "earliest": doc_id}).withColumn("earliest", earliest)
-    finals = spread.withColumn("group", F.when(doc_id > F.col("earliest"), F.col("group")))
-    return finals.withColumn("earliest", earliest).where(doc_id > F.col("earliest")).select(*SPAN_COLUMNS)
+    key = ["key_high", "key_low"]
+    holders = windows.groupBy(*key).agg(F.min("doc_id").alias("earliest"), F.count("*").alias("n_rows"))
+    shared = join_counted(windows, stage(holders.where("n_rows > 1"), "shared-windows"), key, F.col("doc_id"))
+    return shared.where(F.col("doc_id") > F.col("earliest")).select(*SPAN_COLUMNS)
 
 
 def cut_passages(documents: DataFrame, spans: DataFrame) -> DataFrame:

@@ -40,17 +40,18 @@ def stage_bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
     return stored
 
 
-def join_counted(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
+def join_counted(rows: DataFrame, table: DataFrame, key: str | list[str], spread_by: Column) -> DataFrame:
     """Join `rows` to a staged table with one row per key, whose `n_rows` says how many rows have that key.
 
     A key with more than a quarter of an even task's rows is salted by `spread_by`, and its table row is copied.
     There can be only four such keys per task, which bounds the list that is broadcast.
     """
+    keys = [key] if isinstance(key, str) else key
     total = table.agg(F.sum("n_rows")).first()[0] or 0
     share = max(total / (_SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)), _SMALLEST_SHARE_ROWS)
     ways = F.ceil(F.col("n_rows") / share).cast("int")
-    hot = F.broadcast(table.where(ways > 1).select(key, ways.alias("_ways")))
+    hot = F.broadcast(table.where(ways > 1).select(*keys, ways.alias("_ways")))
     salt = F.pmod(F.hash(spread_by), F.coalesce("_ways", F.lit(1)))
-    spread = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_ways")
+    spread = rows.join(hot, keys, "left").withColumn("_salt", salt).drop("_ways")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return spread.join(copies, [key, "_salt"]).drop("_salt")
+    return spread.join(copies, [*keys, "_salt"]).drop("_salt")

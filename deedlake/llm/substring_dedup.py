@@ -70,7 +70,7 @@ def remove_repeated_substrings(documents: DataFrame, window_words: int = 50) ->
     stretches = {"start": position - anchoring.reach, "end": position + window_words}
     settled = shared.where("settled").withColumns(stretches).select(*SPAN_COLUMNS)
     disputed = texts_at(texts, shared.where(~F.col("settled")))
-    windows = disputed.mapInArrow(anchoring.windows_through_anchors, HASHED_WINDOW)
+    windows = stage(disputed.mapInArrow(anchoring.windows_through_anchors, HASHED_WINDOW), "windows")
     return cut_passages(documents, settled.unionByName(later_holders(windows)))
 
 
