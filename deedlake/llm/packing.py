@@ -15,18 +15,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from deedlake.llm.arrays import binary_array, list_array, offsets_of, owners_of, ranges, text_batches, text_slices
+from deedlake.llm.arrays import binary_array, offsets_of, owners_of, ranges, text_batches
 from deedlake.llm.corpus import identified_texts
 from deedlake.llm.packing_plan import Recipe, plan_sequences
 from deedlake.llm.staging import stage
-from deedlake.llm.words import Words
+from deedlake.llm.word_tokenizer import WordTokenizer
 from deedlake.session import shuffle_partitions
 from deedlake.sources.tables import local_table
 
 _BLOCK_BYTES = 2**25
-_WORDS_PER_CALL = 256
 _LANES_PER_TASK = 4
 _PIECE_ORDER = ["doc_id", "variant", "start"]
 
@@ -42,7 +40,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, window:
     like any other row. Other columns are ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    _require_independent_words(Tokenizer.from_str(definition))
+    # An unsuitable tokenizer is refused here rather than in every task.
+    WordTokenizer(definition)
     cut = partial(_pieces, definition=definition, end_id=end_id, window=window)
     piece = "doc_id bigint, variant bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
     return identified_texts(documents).mapInArrow(cut, piece)
@@ -115,17 +114,10 @@ def _ranked(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
     return ranked.select("piece", "size", (F.col("before") + in_lane - 1).alias("rank"))
 
 
-def _require_independent_words(tokenizer: Tokenizer) -> None:
-    sample = "Two  lines,\nwith\tit's 12 words "
-    whole = tokenizer.encode(sample, add_special_tokens=False)
-    if whole.ids != tokenizer.encode(sample.split(), is_pretokenized=True, add_special_tokens=False).ids:
-        raise ValueError("This tokenizer encodes white space, so its words cannot be encoded one by one.")
-
-
 def _pieces(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer = WordTokenizer(definition)
     for block in text_batches(batches, _BLOCK_BYTES):
-        for rows, ids, ends in _tokenised(block["text"], tokenizer):
+        for rows, ids, ends in tokenizer.encode(block["text"]):
             totals = np.diff(ends, prepend=0).astype(np.int64) + 1
             counts = -(-totals // window)
             owners, starts = owners_of(counts), window * ranges(0, counts)
@@ -135,25 +127,3 @@ def _pieces(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, win
             yield pa.record_batch(
                 document | {"start": starts, "length": lengths, "doc_tokens": totals[owners], "ids": cut}
             )
-
-
-def _tokenised(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For each slice of the texts: its ids end to end, and where each text's ids end."""
-    slices = list(text_slices(texts))
-    split = [(words.strings(), words.bounds) for words in (Words.of(texts[rows]) for rows in slices)]
-    words = pa.chunked_array([strings for strings, _ in split]).dictionary_encode().combine_chunks()
-    ids_by_word, done = _word_ids(words.dictionary.view(pa.string()), tokenizer), 0
-    for rows, (strings, bounds) in zip(slices, split, strict=True):
-        ids = ids_by_word.take(words.indices[done : done + len(strings)])
-        yield rows, ids.flatten().to_numpy(), ids.offsets.to_numpy()[bounds[1:]]
-        done += len(strings)
-
-
-def _word_ids(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
-    ids, counts = [], []
-    for start in range(0, len(words) + 1, _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, "<u4"))
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    return list_array(np.concatenate(counts), np.concatenate(ids))
