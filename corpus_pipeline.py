@@ -20,6 +20,7 @@ from deedlake.llm.secrets import find_secrets, redact_secrets
 from deedlake.llm.simhash import drop_near_copies
 from deedlake.llm.staging import stage
 from deedlake.llm.substring_dedup import remove_repeated_substrings
+from deedlake.operators.phases import keep
 from deedlake.sources.tables import read_table
 
 
@@ -40,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         # In a struct, the other columns cannot be replaced by those that the operator adds.
         others = F.struct(*map(quoted, rows.drop("text").columns)).alias("others")
         shortened = remove_repeated_substrings(rows.select("doc_id", "text", others), window_words=50)
-        left = shortened.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+        left = keep(shortened, (F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
         return left.select("others.*", "text").select(*map(quoted, rows.columns))
 
     return _edited(docs, cut)
