@@ -82,6 +82,11 @@ class Measure:
         text = f"regexp_extract({quoted(self.name)}, {sql_text(_DATE)})" if self.is_date else quoted(self.name)
         return f"try_cast({text} AS DOUBLE)"
 
+    @property
+    def holds_years(self) -> bool:
+        """Whether the values could be calendar years."""
+        return 1000 <= self.percentiles[0] and self.percentiles[-1] < 3000
+
     @property
     def mean(self) -> float:
         """About the mean, without the extremes."""
@@ -157,7 +162,7 @@ def count_outcomes(rows: DataFrame, conditions: Sequence[str], *keys: str) -> Da
 
 
 def _candidates(profiles: Sequence[Row], shares: Shares) -> Iterator[Candidate]:
-    measures = []
+    measures, comparable = [], []
     for profile in profiles:
         name, total = profile.name, profile.n_values
         yield Candidate("required", (name,), "coalesce({0}, '') <> ''")
@@ -174,7 +179,10 @@ def _candidates(profiles: Sequence[Row], shares: Shares) -> Iterator[Candidate]:
             yield _range(measure)
         if measure:
             measures.append(measure)
-    yield from _orders(measures, shares.support)
+        # Scores and small counts have units of their own, and are in order only by coincidence.
+        if measure and (measure.holds_years or not codes):
+            comparable.append(measure)
+    yield from _orders(comparable, shares.support)
     yield from _sums(measures)
 
 
@@ -246,7 +254,7 @@ def _orders(measures: Sequence[Measure], min_support: float) -> Iterator[Candida
     """
     for small, large in permutations(measures, 2):
         overlap = np.greater.outer(small.percentiles, large.percentiles).mean() > 1 - min_support
-        are_years = (small.is_date or large.is_date) and 1000 <= small.percentiles[0] <= large.percentiles[-1] < 3000
+        are_years = (small.is_date or large.is_date) and small.holds_years and large.holds_years
         if (small.percentiles <= large.percentiles).mean() >= min_support and (overlap or are_years):
             yield Candidate.on_measures("order", [small, large], large.unless_none("{1}") + "{0} <= {1}")
 

@@ -110,6 +110,7 @@ def test_discovery_finds_the_known_rules_and_counts_their_violations_exactly(spa
         ("order", "yr_built,date"),
         ("sum", "sqft_above,sqft_basement,sqft_living"),
     }
+    assert not [rule for rule in rules if rule.kind == "order" and "view" in rule.columns]
     recount = [F.count_if(~F.expr(rule.rule)) for rule in rules]
     assert list(cleaning.strip_whitespace(spark, medium_dir).agg(*recount).first()) == [
         rule.n_violations for rule in rules
