@@ -9,7 +9,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,8 @@ from deedlake.llm.vectors import unit_rows, usable_vectors
 from deedlake.operators.components import connected_components, smallest_connected
 
 _COMPONENTS_AT_ONCE = 2**17
-_PAIRS_AT_ONCE = 2**19
+# Small tiles are verified together, in one masked product of about this many rows.
+_ROWS_AT_ONCE = 192
 
 
 def near_duplicate_vectors(
@@ -128,9 +128,9 @@ class _Verifier:
         """For the nodes of sorted tiles: the links counted here, and the smallest node that they lead to."""
         for batch in whole_runs(batches, "tile"):
             bounds = np.append(np.flatnonzero(run_starts(batch["tile"].to_numpy())), len(batch))
-            for some in slices_within(np.diff(bounds) ** 2, _PAIRS_AT_ONCE):
+            for some in slices_within(np.diff(bounds), _ROWS_AT_ONCE):
                 tiles = batch[bounds[some.start] : bounds[some.stop]]
-                visitors, hosts = self._first_meetings(tiles, *self._close_pairs(tiles))
+                visitors, hosts = self._new_links(tiles)
                 node, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
                 nodes, roots = smallest_connected(node[visitors], node[hosts])
                 counts = np.zeros(len(nodes), np.int64)
@@ -138,28 +138,38 @@ class _Verifier:
                 np.add.at(counts, np.searchsorted(nodes, node[hosts]), copies[visitors])
                 yield pa.record_batch({"node": nodes, "root": roots, "n_links": counts})
 
-    def _close_pairs(self, tiles: pa.RecordBatch) -> np.ndarray:
-        """The rows of each visitor and host of one tile whose cosine is high enough."""
-        is_host, is_visitor = (tiles[role].to_numpy(zero_copy_only=False) for role in ("is_host", "is_visitor"))
-        vectors, pairs = tiles["embedding"], []
-        for start, end in pairwise([*np.flatnonzero(run_starts(tiles["tile"].to_numpy())), len(tiles)]):
-            units = unit_rows(as_matrix(vectors[start:end]))
-            visitors, hosts = is_visitor[start:end].nonzero()[0], is_host[start:end].nonzero()[0]
-            close = (units[visitors] @ units[hosts].T >= self.min_cosine).nonzero()
-            pairs.append((start + visitors[close[0]], start + hosts[close[1]]))
-        return np.concatenate(pairs, axis=1)
-
-    def _first_meetings(self, tiles: pa.RecordBatch, visitors: np.ndarray, hosts: np.ndarray) -> np.ndarray:
-        """The pairs that met in no earlier table. If each visits the other, the smaller node's visit counts."""
-        node, table = tiles["node"].to_numpy(), tiles["table"].to_numpy()
+    def _new_links(self, tiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of each visitor and host of one tile that are close, and met in no earlier table.
+
+        If each visits the other, the visit of the smaller node counts.
+        """
+        tile, table, node = (tiles[name].to_numpy() for name in ("tile", "table", "node"))
+        visitors, hosts = (np.flatnonzero(tiles[role]) for role in ("is_visitor", "is_host"))
+        units = unit_rows(_padded(tiles["embedding"]))
+        linked = (tile[visitors, None] == tile[hosts]) & (units[visitors] @ units[hosts].T >= self.min_cosine)
+        own_table, gives_way = table[visitors, None], node[visitors, None] >= node[hosts]
         buckets = as_matrix(tiles["buckets"]).reshape(len(tiles), self.tables, -1)
-        counted = []
-        for number in range(self.tables):
-            codes = buckets[:, number]
-            visits = (codes[visitors] == codes[hosts, :1]).any(axis=1)
-            is_visited = (codes[hosts] == codes[visitors, :1]).any(axis=1)
-            counts = (table[visitors] == number) & (~is_visited | (node[visitors] < node[hosts]))
-            counted.append((visitors[counts], hosts[counts]))
-            unmet = ~(visits | is_visited)
-            visitors, hosts = visitors[unmet], hosts[unmet]
-        return np.concatenate(counted, axis=1)
+        for number in range(table.max() + 1):
+            if not linked.any():
+                break
+            visits = _visits(buckets[visitors, number], buckets[hosts, number, 0])
+            is_visited = _visits(buckets[hosts, number], buckets[visitors, number, 0]).T.copy()
+            linked &= ~((own_table > number) & (visits | is_visited) | (own_table == number) & is_visited & gives_way)
+        rows, columns = linked.nonzero()
+        return visitors[rows], hosts[columns]
+
+
+def _visits(probes: np.ndarray, homes: np.ndarray) -> np.ndarray:
+    """Whether each row of `probes` holds each of the `homes`."""
+    distinct, home = np.unique(homes, return_inverse=True)
+    places = np.searchsorted(distinct, probes) % len(distinct)
+    visited = np.zeros((len(probes), len(distinct) + 1), bool)
+    np.put_along_axis(visited, np.where(distinct[places] == probes, places, len(distinct)), True, axis=1)
+    return visited.take(home, axis=1)
+
+
+def _padded(vectors: pa.Array) -> np.ndarray:
+    lengths, values = list_lengths(vectors), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max()), values.dtype)
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = values
+    return matrix
