@@ -52,7 +52,8 @@ def with_findings(
 def only_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row for each document whose `doc_id` and `variant` are in `chosen`."""
     name = _unused_name(documents)
-    keyed = documents.withColumn(name, F.struct(*identity()))
+    # With both sides of one type, the join needs no cast, and the window reuses its shuffle.
+    keyed = documents.withColumn(name, F.struct(*identity()).cast("struct<doc_id: bigint, variant: bigint>"))
     kept = keyed.join(chosen.select(F.struct("doc_id", "variant").alias(name)), name, "left_semi")
     numbered = kept.withColumn(name, F.row_number().over(Window.partitionBy(name).orderBy(name)))
     return numbered.where(F.col(name) == 1).drop(name)
