@@ -84,9 +84,10 @@ def train_toxicity(
     Unless both labels are left, the model gives every text the same score: the smoothed share of toxic labels.
     """
     sample = _sample(documents, binary_labels(labels, label), max_texts, max_bytes, seed)
+    sample = sample.take(_unlike_earlier(sample["text"].combine_chunks(), sample["label"].to_numpy()))
     texts, labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    distinct = _unlike_earlier(texts, labels)
-    return fit(texts.take(distinct), labels[distinct], hidden, steps, seed)
+    del sample
+    return fit(texts, labels, hidden, steps, seed)
 
 
 def fit(texts: pa.Array, labels: np.ndarray, hidden: int, steps: int, seed: int) -> ToxicityModel:

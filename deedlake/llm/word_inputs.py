@@ -12,12 +12,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from deedlake.llm.arrays import bytes_of, mix, offsets_of, owners_of, ranges, run_starts, slices_within, text_slices
+from deedlake.llm.arrays import (
+    bytes_of,
+    dictionary_of,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    slices_within,
+    text_slices,
+)
 from deedlake.llm.words import Words, packed_bytes
 
 _SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
 _GRAM_BYTES = 5
-_WORDS_AT_ONCE = 2**18
+_WORDS_AT_ONCE = 2**16
 
 # Evidence is the log-likelihood ratio between "this share of its texts is positive" and "it says nothing".
 _TELLING_SHARE = 0.95
@@ -49,18 +59,16 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Tokens":
-        """Split one or more texts. Units are taken from the lower-cased word between two boundary marks."""
+        """Split one or more texts."""
         parts = (Words.of(texts[rows], _SEPARATORS) for rows in text_slices(texts))
         strings, counts = zip(*((part.strings(), part.counts) for part in parts), strict=True)
-        words = pa.chunked_array(strings).dictionary_encode().combine_chunks()
-        marked = pc.binary_join_element_wise("<", pc.utf8_lower(words.dictionary.view(pa.string())), ">", "")
-        data, offsets = bytes_of(marked)
-        lengths = np.diff(offsets)
-        grams = np.maximum(lengths - _GRAM_BYTES + 1, 1)
-        packed = packed_bytes(data, ranges(offsets[:-1], grams), np.repeat(np.minimum(lengths, _GRAM_BYTES), grams))
-        whole = Units(Words.of(marked).hashes(), np.arange(len(marked) + 1))
-        bounds = offsets_of(np.concatenate(counts))
-        return cls(words.indices.to_numpy(), bounds, whole, Units(mix(packed), offsets_of(grams)))
+        words = dictionary_of(strings)
+        del strings
+        distinct = words.dictionary.view(pa.string())
+        spellings = (distinct[first : first + _WORDS_AT_ONCE] for first in range(0, len(distinct) + 1, _WORDS_AT_ONCE))
+        hashes, grams, n_grams = map(np.concatenate, zip(*map(_units, spellings), strict=True))
+        units = Units(hashes, np.arange(len(hashes) + 1)), Units(grams, offsets_of(n_grams))
+        return cls(words.indices.to_numpy(), offsets_of(np.concatenate(counts)), *units)
 
     @property
     def counts(self) -> np.ndarray:
@@ -94,14 +102,14 @@ def weigh_evidence(tokens: Tokens, units: Units, labels: np.ndarray) -> tuple[Ev
 
     The latter leaves the word's own text out of the counts, so that training sees what scoring will see.
     """
-    encoded = pa.array(units.keys).dictionary_encode()
+    encoded = dictionary_of([pa.array(units.keys)])
     numbers, size = encoded.indices.to_numpy(), len(encoded.dictionary)
     texts_with = np.zeros(2 * size, np.int32)
     for part, owners in tokens.slices():
         places, counts = units.of_words(tokens.words[part])
         pairs = np.sort(np.repeat(owners.astype(np.int64), counts) << 32 | numbers[places])
         pairs = pairs[run_starts(pairs)]
-        texts_with += np.bincount(labels[pairs >> 32] * size + (pairs & 0xFFFFFFFF), minlength=2 * size)
+        np.add.at(texts_with, labels[pairs >> 32] * size + (pairs & 0xFFFFFFFF), np.int32(1))
     negative, positive = texts_with.reshape(2, size)
     base_share = min(labels.mean(), 0.5)
 
@@ -111,8 +119,8 @@ def weigh_evidence(tokens: Tokens, units: Units, labels: np.ndarray) -> tuple[Ev
         # Some of a long text's many units have a little evidence by chance, which squaring keeps small.
         return ((ratio / _FULL_EVIDENCE).clip(0, 1) ** 2 * (positive >= _MIN_POSITIVE_TEXTS)).astype(np.float32)
 
-    without_own = np.stack([evidence(positive, negative - 1), evidence(positive - 1, negative)])
-    by_word = np.maximum.reduceat(without_own[:, numbers], units.bounds[:-1], axis=1)
+    without_own = evidence(positive, negative - 1), evidence(positive - 1, negative)
+    by_word = np.stack([np.maximum.reduceat(values[numbers], units.bounds[:-1]) for values in without_own])
     values = evidence(positive, negative)
     table = Evidence(encoded.dictionary.to_numpy()[values > 0], values[values > 0])
     return table, by_word[np.repeat(labels.astype(np.int8), tokens.counts), tokens.words]
@@ -131,5 +139,15 @@ def descend(table: np.ndarray, keys: np.ndarray, counts: np.ndarray, steps: np.n
         np.subtract.at(row, slots, share)
 
 
+def _units(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each word, lower-cased and between two boundary marks: its hash, its hashed 5-grams and their number."""
+    marked = pc.binary_join_element_wise("<", pc.utf8_lower(words), ">", "")
+    data, offsets = bytes_of(marked)
+    lengths = np.diff(offsets)
+    grams = np.maximum(lengths - _GRAM_BYTES + 1, 1)
+    packed = packed_bytes(data, ranges(offsets[:-1], grams), np.repeat(np.minimum(lengths, _GRAM_BYTES), grams))
+    return Words.of(marked).hashes(), mix(packed), grams
+
+
 def _slots(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (keys & np.uint64(table.shape[1] - 1)).view(np.int64)
