@@ -1,4 +1,4 @@
-"""What both ways of removing repeated passages share: revisiting places, judging windows, and cutting texts.
+"""What both ways of removing repeated passages share: revisiting places in texts, and cutting spans out of them.
 
 Positions count a document's words from 0, and a span is the words from `start` up to, but without, `end`.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deedlake.llm.arrays import binary_array, covered, list_array, list_lengths, owners_of, text_batches, text_slices
 from deedlake.llm.corpus import identified_texts, with_findings
-from deedlake.llm.staging import join_counted, stage
+from deedlake.llm.staging import stage
 from deedlake.llm.words import Words
 
 PLACE = "doc_id bigint, variant bigint, position int"
@@ -48,17 +48,6 @@ def revisit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         yield batch, words, texts, words.bounds[texts] + batch["positions"].flatten().to_numpy()
 
 
-def later_holders(windows: DataFrame) -> DataFrame:
-    """The spans of those staged `HASHED_WINDOW` rows whose key a document with a smaller id has too.
-
-    Each key's earliest document is pre-aggregated, and a window that many documents hold is spread for the join.
-    """
-    key = ["key_high", "key_low"]
-    holders = windows.groupBy(*key).agg(F.min("doc_id").alias("earliest"), F.count("*").alias("n_rows"))
-    shared = join_counted(windows, stage(holders.where("n_rows > 1"), "shared-windows"), key, F.col("doc_id"))
-    return shared.where(F.col("doc_id") > F.col("earliest")).select(*SPAN_COLUMNS)
-
-
 def cut_passages(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Cut spans, which may overlap or reach beyond their text, out of `documents`.
 

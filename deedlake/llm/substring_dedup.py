@@ -27,12 +27,11 @@ from deedlake.llm.passages import (
     SPAN_COLUMNS,
     comparable_texts,
     cut_passages,
-    later_holders,
     places,
     revisit,
     texts_at,
 )
-from deedlake.llm.staging import stage
+from deedlake.llm.staging import join_counted, stage
 from deedlake.llm.words import SequenceHasher, Words
 
 # Perfect difference sets by period: every non-zero difference arises exactly once, so no cover is smaller.
@@ -71,7 +70,7 @@ def remove_repeated_substrings(documents: DataFrame, window_words: int = 50) ->
     settled = shared.where("settled").withColumns(stretches).select(*SPAN_COLUMNS)
     disputed = texts_at(texts, shared.where(~F.col("settled")))
     windows = stage(disputed.mapInArrow(anchoring.windows_through_anchors, HASHED_WINDOW), "windows")
-    return cut_passages(documents, settled.unionByName(later_holders(windows)))
+    return cut_passages(documents, settled.unionByName(_later_holders(windows)))
 
 
 @dataclass(frozen=True)
@@ -136,3 +135,14 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         disputed[[0, -1]] = True
         found = batch.select(["doc_id", "variant", "position"]).append_column("settled", pa.array(settled))
         yield found.filter(settled | disputed[group])
+
+
+def _later_holders(windows: DataFrame) -> DataFrame:
+    """The spans of those staged `HASHED_WINDOW` rows whose key a document with a smaller id has too.
+
+    Each key's earliest document is pre-aggregated, and a window that many documents hold is spread for the join.
+    """
+    key = ["key_high", "key_low"]
+    holders = windows.groupBy(*key).agg(F.min("doc_id").alias("earliest"), F.count("*").alias("n_rows"))
+    shared = join_counted(windows, stage(holders.where("n_rows > 1"), "shared-windows"), key, F.col("doc_id"))
+    return shared.where(F.col("doc_id") > F.col("earliest")).select(*SPAN_COLUMNS)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedlake.llm.arrays import binary_array, bytes_of, mix, run_starts, text_batches
@@ -26,7 +26,6 @@ from deedlake.llm.passages import (
     SPAN_COLUMNS,
     comparable_texts,
     cut_passages,
-    later_holders,
     places,
     revisit,
     texts_at,
@@ -62,8 +61,10 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
     found = stage(suffix_array.mapInArrow(suffixes.matches, HASHED_WINDOW), "matches")
 
     is_settled = F.col("key_high").isNull()
-    settled = found.where(is_settled).select(*SPAN_COLUMNS)
-    return cut_passages(documents, settled.unionByName(later_holders(found.where(~is_settled))))
+    # A batch reports only its own earliest holder of a window, so even the commonest window has few rows here.
+    earliest = F.min("doc_id").over(Window.partitionBy("key_high", "key_low"))
+    later = found.where(~is_settled).withColumn("earliest", earliest).where("doc_id > earliest").drop("earliest")
+    return cut_passages(documents, found.where(is_settled).unionByName(later).select(*SPAN_COLUMNS))
 
 
 def sliding_minima(hashes: np.ndarray, width: int) -> np.ndarray:
