@@ -32,6 +32,7 @@ from deedlake.llm.passages import (
 )
 from deedlake.llm.staging import stage
 from deedlake.llm.words import SequenceHasher, Words
+from deedlake.session import shuffle_partitions
 
 _BEYOND_TEXT = 0
 _SUFFIXES_PER_BATCH = 20_000
@@ -61,10 +62,8 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
     found = stage(suffix_array.mapInArrow(suffixes.matches, HASHED_WINDOW), "matches")
 
     is_settled = F.col("key_high").isNull()
-    # A batch reports only its own earliest holder of a window, so even the commonest window has few rows here.
-    earliest = F.min("doc_id").over(Window.partitionBy("key_high", "key_low"))
-    later = found.where(~is_settled).withColumn("earliest", earliest).where("doc_id > earliest").drop("earliest")
-    return cut_passages(documents, found.where(is_settled).unionByName(later).select(*SPAN_COLUMNS))
+    settled = found.where(is_settled).select(*SPAN_COLUMNS)
+    return cut_passages(documents, settled.unionByName(_later_holders(found.where(~is_settled))))
 
 
 def sliding_minima(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -160,6 +159,20 @@ def _tied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("seed").filter(tied[group])
 
 
+def _later_holders(windows: DataFrame) -> DataFrame:
+    """The spans of those `HASHED_WINDOW` rows whose key a document with a smaller id has too.
+
+    A key's rows are first spread over many groups by document. Only each group's earliest document goes on to
+    meet the others, so a window that is in most documents still fills no task.
+    """
+    key, doc_id = ["key_high", "key_low", "group"], F.col("doc_id")
+    earliest = F.min("earliest").over(Window.partitionBy(*key))
+    group = F.pmod(F.hash(doc_id), F.lit(shuffle_partitions(windows.sparkSession)))
+    spread = windows.withColumns({"group": group, "earliest": doc_id}).withColumn("earliest", earliest)
+    finals = spread.withColumn("group", F.when(doc_id > F.col("earliest"), F.col("group")))
+    return finals.withColumn("earliest", earliest).where(doc_id > F.col("earliest")).select(*SPAN_COLUMNS)
+
+
 def _lengths(codes: np.ndarray) -> np.ndarray:
     return (codes != _BEYOND_TEXT).sum(axis=1)
 
