@@ -7,21 +7,23 @@
    encoded once, and its ids are joined to all its places.
 3. The ids go back to their blocks, which are stored in buckets and do not move, and are laid out by position.
 
-Decoding joins the ids with the table of each token's bytes. That table has the size of the vocabulary, so it is
-sent to the tasks and joined by position in the JVM, and the ids need no shuffle.
+Decoding explodes the ids and joins them with the table of each token's bytes. That table has the size of the
+vocabulary, so it is broadcast: the ids stream past it in order, and are put together again without a shuffle.
 """
 
 import base64
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from deedlake.llm.arrays import (
     binary_array,
@@ -36,6 +38,7 @@ from deedlake.llm.arrays import (
 )
 from deedlake.llm.corpus import identified_texts
 from deedlake.llm.staging import stage, stage_bucketed
+from deedlake.sources.tables import local_table
 
 # The word pattern that byte-level rank files of the GPT-2 family are made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -43,7 +46,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _ITEMS_AT_ONCE = 2**18
 _STRINGS_AT_ONCE = 2**14
 _IDS = pa.list_(pa.int32())
-_NO_TOKEN = "??"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -61,7 +63,8 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int], block_bytes: int =
     """
     texts = identified_texts(documents).drop("variant")
     block = "block bigint, words array<string>, doc_ids array<bigint>, n_words array<bigint>, layout binary"
-    blocks = stage_bucketed(texts.mapInArrow(partial(_blocks, block_bytes=block_bytes), block), "block", "blocks")
+    split = partial(_blocks, block_bytes=block_bytes, pattern=_word_pattern())
+    blocks = stage_bucketed(texts.mapInArrow(split, block), "block", "blocks")
 
     places = blocks.select("block", F.posexplode("words").alias("slot", "word"))
     by_word = places.repartition("word").sortWithinPartitions("word")
@@ -71,17 +74,40 @@ def encode(documents: DataFrame, ranks: Mapping[bytes, int], block_bytes: int =
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add or replace `decoded`, the bytes of `ids`. It is null if `ids` is, or holds a null or an unknown id."""
-    in_hex = {rank: token.hex() for token, rank in ranks.items()}
-    # Spark folds this into one constant array, indexed by id. Anything that is not hex makes the result null.
-    table = F.split(F.lit(" ".join(in_hex.get(rank, _NO_TOKEN) for rank in range(max(in_hex) + 1))), " ")
-    tokens = F.transform("ids", lambda token_id: F.get(table, token_id))
-    return encoded.withColumn("decoded", F.unhex(F.array_join(tokens, "", _NO_TOKEN)))
+    """Add or replace `decoded`, the bytes of `ids`. It is null if `ids` is, or holds a null or an unknown id.
 
-
-def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    No ids give no bytes. Every row stays, repeated or not, and other columns pass through whatever their names.
+    """
+    token_bytes = local_table(encoded.sparkSession, ranks.items(), "bytes binary, id int")
+    # A row travels once, ahead of its tokens, rather than beside each of them.
+    head = F.struct(F.struct("*").alias("row"), F.array(F.lit(None)).alias("ids"))
+    body = F.struct(F.lit(None).alias("row"), F.col("ids").alias("ids"))
+    tokens = encoded.select(F.inline(F.array(head, body))).select("row", F.explode("ids").alias("id"))
+    joined = tokens.join(F.broadcast(token_bytes), "id", "left").drop("id")
+    rows = joined.mapInArrow(_concatenate, StructType([joined.schema["row"], StructField("decoded", BinaryType())]))
+    decoded = F.when(F.isnotnull("row.ids"), F.col("decoded"))
+    return rows.select(F.col("row").withField("decoded", decoded).alias("row")).select("row.*")
+
+
+@cache
+def _word_pattern() -> str:
+    """`SPLIT_PATTERN` with the letters and numbers that tiktoken knows. `regex` follows another Unicode version."""
+    characters = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    single_bytes, pattern = {bytes([value]): value for value in range(256)}, SPLIT_PATTERN
+    for kind in (r"\p{L}", r"\p{N}"):
+        matcher = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        members = bytes(matcher.encode_ordinary(characters)).decode(), "".join(regex.findall(f"{kind}+", characters))
+        disputed = np.setxor1d(*(np.frombuffer(text.encode("utf-32-le"), "<u4") for text in members))
+        if len(disputed):
+            runs = np.split(disputed, np.flatnonzero(np.diff(disputed) > 1) + 1)
+            listed = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+            pattern = pattern.replace(kind, rf"[{kind}~~[\P{{ASCII}}&&[{listed}]]]")
+    return f"(?V1){pattern}"
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int, pattern: str) -> Iterator[pa.RecordBatch]:
     for number, batch in enumerate(text_batches(batches, block_bytes)):
-        words, counts, layout = _split(batch["text"])
+        words, counts, layout = _split(batch["text"], pattern)
         pa.default_memory_pool().release_unused()
         yield pa.record_batch(
             {
@@ -94,7 +120,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         )
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, bytes]:
+def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, bytes]:
     """The distinct words of the texts, each text's number of words, and the layout: the word at each position.
 
     With common words first and one plane per byte, the layout compresses to about a byte and a half a word.
@@ -102,7 +128,7 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, bytes]:
     parts, n_phrases = zip(*(_phrases(texts[rows]) for rows in text_slices(texts)), strict=True)
     phrases = dictionary_of(parts)
     del parts
-    words, slots_by_phrase = _words_by_frequency(phrases)
+    words, slots_by_phrase = _words_by_frequency(phrases, pattern)
     planes, counts, done = [], [], 0
     for bounds in map(offsets_of, n_phrases):
         slots = slots_by_phrase.take(phrases.indices[done : done + bounds[-1]])
@@ -112,9 +138,9 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, bytes]:
     return words, np.concatenate(counts, dtype=np.int64), pa.compress(np.hstack(planes).ravel(), "zstd", asbytes=True)
 
 
-def _words_by_frequency(phrases: pa.DictionaryArray) -> tuple[pa.Array, pa.ListArray]:
+def _words_by_frequency(phrases: pa.DictionaryArray, pattern: str) -> tuple[pa.Array, pa.ListArray]:
     """The distinct words, commonest first, and those of each distinct phrase as places in that list."""
-    find_words, distinct = regex.compile(SPLIT_PATTERN).findall, phrases.dictionary
+    find_words, distinct = regex.compile(pattern).findall, phrases.dictionary
     found = [
         pa.array(map(find_words, distinct[start : start + _STRINGS_AT_ONCE].to_pylist()), pa.list_(pa.string()))
         for start in range(0, len(distinct) + 1, _STRINGS_AT_ONCE)
@@ -167,3 +193,26 @@ def _reassemble(block: pa.Table, words: pa.Table) -> pa.Table:
         by_position = ids_by_slot.take(slots)
         ids.append(pa.ListArray.from_arrays(by_position.offsets.take(offsets_of(counts[rows])), by_position.values))
     return pa.table({"doc_id": block["doc_ids"][0].values, "ids": pa.chunked_array(ids, _IDS)})
+
+
+def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each `row` the `bytes` that follow it, which may go on through many batches."""
+    held = []
+    for batch in batches:
+        heads = pc.indices_nonzero(batch["row"].is_valid()).to_numpy()
+        if held and len(heads):
+            yield _decoded_rows(pa.concat_batches([*held, batch[: heads[-1]]]))
+            held = [batch[heads[-1] :]]
+        else:
+            held.append(batch)
+    if held:
+        yield _decoded_rows(pa.concat_batches(held))
+
+
+def _decoded_rows(tokens: pa.RecordBatch) -> pa.RecordBatch:
+    is_head = tokens["row"].is_valid().to_numpy(zero_copy_only=False)
+    is_unknown = tokens["bytes"].is_null().to_numpy(zero_copy_only=False) & ~is_head
+    heads, (data, offsets) = np.flatnonzero(is_head), bytes_of(tokens["bytes"])
+    joined = binary_array(data, offsets[np.append(heads, len(tokens))])
+    decoded = pc.if_else(np.logical_or.reduceat(is_unknown, heads), None, joined)
+    return pa.record_batch({"row": tokens["row"].take(heads), "decoded": decoded})

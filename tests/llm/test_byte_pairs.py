@@ -30,6 +30,25 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, ranks):
     )
 
 
+def test_letters_and_digits_of_recent_unicode_versions_split_as_in_the_library(spark, ranks):
+    recent = "\u0558\u088f\U00011de0\U000323b0"
+    texts = [f"the{sign}'s {sign}'ll 12{sign}'t {sign}. {sign}" for sign in recent]
+    library = tiktoken.Encoding("whole texts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    found = dict(encode(documents(spark, list(enumerate(texts))), ranks).collect())
+    assert found == dict(enumerate(map(library.encode_ordinary, texts)))
+
+
+def test_decoding_joins_the_token_table_without_a_shuffle(spark, ranks, fragmented):
+    ids = [ranks[b"a"], ranks[b" the"]]
+    rows = [(ids * times, times, "old", None, 7) for times in (0, 11, 11, 1, 500, 0, 12)]
+    encoded = local_table(spark, rows, "ids array<bigint>, row int, decoded string, bytes string, id int")
+    decoded = decode(encoded.coalesce(1), ranks)
+    plan = decoded._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert plan.count("Exchange") == plan.count("BroadcastExchange")
+    assert decoded.collect() == [(ids, times, b"a the" * times, None, 7) for ids, times, *_ in rows]
+
+
 def test_the_blocks_are_not_shuffled_to_meet_their_ids(spark, ranks):
     encoded = encode(documents(spark, [(1, None), (2, "")]), ranks)
     assert encoded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
