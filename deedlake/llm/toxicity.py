@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from deedlake.llm.arrays import offsets_of, owners_of, ranges, text_slices
 from deedlake.llm.corpus import binary_labels, identified_texts, per_text
 from deedlake.llm.recurrent import Adam, ForwardPass, Weights, initial_weights, sigmoid
+from deedlake.llm.staging import stage
 from deedlake.llm.word_inputs import Evidence, Tokens, descend, embed, weigh_evidence
 from deedlake.llm.words import SequenceHasher, Words
 
@@ -148,14 +149,16 @@ def _window_places(tokens: Tokens, owners: np.ndarray, starts: np.ndarray) -> np
 
 
 def _sample(documents: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int, seed: int) -> pa.Table:
-    """Choose on ids alone, so that only the chosen texts ever leave their task."""
+    """Choose on ids and then on sizes, so that no more than `max_bytes` of text ever come together."""
     texts, order = identified_texts(documents), [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
     chosen = labels.join(texts.select("doc_id").distinct(), "doc_id").orderBy(*order).limit(max_texts)
-    sample = texts.join(F.broadcast(chosen), "doc_id").distinct().orderBy(*order, "variant").limit(max_texts)
-    size = F.octet_length("text")
-    so_far = F.sum(size).over(Window.orderBy(*order, "variant"))
-    within_bounds = sample.where(size <= max_bytes).withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
-    return within_bounds.select("text", "label").toArrow()
+    labelled = texts.join(F.broadcast(chosen), "doc_id").distinct().withColumn("size", F.octet_length("text"))
+    labelled = stage(labelled, "labelled-texts")
+    sizes = labelled.select("doc_id", "variant", "size").orderBy(*order, "variant").limit(max_texts)
+    so_far = F.sum("size").over(Window.orderBy(*order, "variant"))
+    fitting = sizes.where(F.col("size") <= max_bytes).withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
+    sample = labelled.join(F.broadcast(fitting), ["doc_id", "variant"])
+    return sample.orderBy("so_far", "doc_id").select("text", "label").toArrow()
 
 
 def _unlike_earlier(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
