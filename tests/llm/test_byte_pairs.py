@@ -38,14 +38,12 @@ def test_letters_and_digits_of_recent_unicode_versions_split_as_in_the_library(s
     assert found == dict(enumerate(map(library.encode_ordinary, texts)))
 
 
-def test_decoding_joins_the_token_table_without_a_shuffle(spark, ranks, fragmented):
+def test_decoding_keeps_rows_and_columns_without_a_shuffle(spark, ranks, fragmented):
     ids = [ranks[b"a"], ranks[b" the"]]
     rows = [(ids * times, times, "old", None, 7) for times in (0, 11, 11, 1, 500, 0, 12)]
     encoded = local_table(spark, rows, "ids array<bigint>, row int, decoded string, bytes string, id int")
     decoded = decode(encoded.coalesce(1), ranks)
-    plan = decoded._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    assert plan.count("Exchange") == plan.count("BroadcastExchange")
+    assert "Exchange" not in decoded._jdf.queryExecution().executedPlan().toString()
     assert decoded.collect() == [(ids, times, b"a the" * times, None, 7) for ids, times, *_ in rows]
 
 
