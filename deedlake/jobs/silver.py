@@ -60,15 +60,17 @@ def refresh_silver(
     """Replace the four silver outputs and the quarantine from raw sales, and return the main dataset as stored.
 
     The rules run once, and every raw row ends up in either the main dataset or the quarantine. Rows that had been
-    recovered are back in the quarantine. The copies are made from the stored main dataset.
+    recovered are back in the quarantine. Both are stored before the copies are made from the main dataset, so a
+    stop during the copies leaves them in step.
     """
     spark = raw.sparkSession
     with passing_scratch(spark):
         passed, failed = both_sides(materialize(verdicts(raw), "verdicts"), as_of_year or current_year())
-        replace_parquet(passed, lake.silver)
-        on_written("silver")
-        concurrently(spark, partial(quarantine(spark, lake).replace, failed), partial(refresh_copies, spark, lake))
-    on_written("silver copies and quarantine")
+        set_aside = partial(quarantine(spark, lake).replace, failed)
+        concurrently(spark, partial(replace_parquet, passed, lake.silver), set_aside)
+    on_written("silver")
+    refresh_copies(spark, lake)
+    on_written("silver copies")
     return read_silver(spark, lake)
 
 

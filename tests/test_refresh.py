@@ -45,6 +45,7 @@ def test_a_stopped_refresh_keeps_gold_and_restarts_from_stored_bronze(spark, lak
     with pytest.raises(Stop):
         refresh.refresh(spark, day_two, lake, table, 2026, "tuesday", stop_in_silver)
     assert ids(silver.read_silver(spark, lake)) == [3, 3, 4]
+    assert ids(silver.quarantine(spark, lake).read()) == ["5"]
     assert ids(silver.BY_AGE.read(spark, lake)) == ids(table.read()) == ids(gold.read_gold_csv(spark, lake)) == [1, 2]
 
     refresh.refresh(spark, str(tmp_path / "no longer there"), lake, table, 2026, "tuesday")
