@@ -13,7 +13,7 @@ def land(spark: SparkSession, source: str, lake: Lake) -> None:
     Columns are put in one order, and no value is changed. A missing or empty source raises
     `UnreadableSource` before the last copy is touched.
     """
-    replace_csv(read_by_own_header(spark, source, SALE_COLUMNS), lake.bronze, header=True)
+    replace_csv(read_by_own_header(spark, source, SALE_COLUMNS), lake.bronze, header=True, compressed=True)
 
 
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -1,17 +1,21 @@
 """The layers as stored: replacing, restarting, setting aside and recovering."""
 
+import gzip
 import logging
 import os
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from deedlake.jobs import bronze, gold, quarantine, refresh, silver
 from deedlake.jobs.star_schema import BrokenReference, StarSchema
+from deedlake.operators.skew import MAX_GROUP_ROWS
 from deedlake.plans.common import scratch_table
 from deedlake.sales.features import current_year
 from deedlake.sales.schema import GOLD_TABLE_SCHEMA
+from deedlake.session import default_settings
 from deedlake.sources.csv_files import UnreadableSource
 from deedlake.sources.partitioned import PartitionedDataset
 from deedlake.sources.storage import Storage
@@ -52,6 +56,36 @@ def test_a_stopped_refresh_keeps_gold_and_restarts_from_stored_bronze(spark, lak
     assert_same_rows(refresh.reconcile(spark, lake, table), DAY_TWO_OUTPUTS)
 
 
+def parquet_codecs(folder):
+    files = [pq.read_metadata(Path(folder, name)) for name in data_files(folder)]
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_a_refresh_compresses_every_output_and_bounds_the_files_that_cannot_be_split(spark, lake, tmp_path):
+    header, *records = csv_lines([raw_sale(id=str(number)) for number in range(20)])
+    source = write_lines(tmp_path / "sales.csv", [header, *records])
+    with default_settings(spark, {MAX_GROUP_ROWS: "8"}):
+        refresh.refresh(spark, source, lake, scratch_table(spark, lake), 2026)
+
+    def unzipped(folder):
+        return [gzip.decompress(path.read_bytes()).decode().splitlines() for path in Path(folder).glob("part-*")]
+
+    assert sorted(unzipped(lake.bronze)) == sorted([header, *records[start : start + 8]] for start in (0, 8, 16))
+    assert sorted(map(len, unzipped(lake.gold_csv))) == [4, 8, 8]
+    assert_same_rows(gold.read_gold_csv(spark, lake), gold.read_gold_parquet(spark, lake))
+    assert parquet_codecs(lake.silver_root) == parquet_codecs(lake.gold_root) == {"ZSTD"}
+
+
+def test_a_session_can_ask_for_plain_csv_and_another_parquet_codec(spark, lake, tmp_path):
+    source = write_lines(tmp_path / "one.csv", csv_lines(DAY_ONE))
+    chosen = {"spark.deedlake.csvCompression": "none", "spark.sql.parquet.compression.codec": "snappy"}
+    with default_settings(spark, chosen):
+        refresh.refresh(spark, source, lake, scratch_table(spark, lake), 2026)
+    assert [path.read_text().splitlines() for path in Path(lake.bronze).glob("*.csv")] == [csv_lines(DAY_ONE)]
+    assert [path.read_text().count("\n") for path in Path(lake.gold_csv).glob("*.csv")] == [2]
+    assert parquet_codecs(lake.silver_root) == parquet_codecs(lake.gold_root) == {"SNAPPY"}
+
+
 def test_an_unreadable_source_leaves_the_last_bronze_and_stops_the_run(spark, lake, tmp_path):
     bronze.land(spark, write_lines(tmp_path / "one.csv", csv_lines(DAY_ONE)), lake)
     with pytest.raises(UnreadableSource):

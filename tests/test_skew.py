@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from deedlake.operators.ordered import SLICE, OrderedGroups, following, group_sum, previous, running_sum
 from deedlake.operators.quantiles import Quantile, exact_quantiles, lower_median, median, overall_quantiles
 from deedlake.operators.rolling import values_at_places
-from deedlake.operators.skew import lookup
+from deedlake.operators.skew import MAX_BROADCAST_BYTES, LookupTable, lookup
 from deedlake.session import default_settings
+from deedlake.sources.parquet import replace_parquet
 from deedlake.sources.tables import local_table
 from tests.comparing import assert_same_rows
 
@@ -93,6 +94,13 @@ def test_a_lookup_spreads_even_identical_rows(spark):
         assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.5
 
 
+@pytest.mark.parametrize(("limit", "is_small"), [(400_000, False), (800_000, True)])
+def test_compression_does_not_make_a_stored_table_small_enough_to_broadcast(spark, tmp_path, limit, is_small):
+    replace_parquet(spark.range(100_000), str(tmp_path / "ids"))
+    with default_settings(spark, {MAX_BROADCAST_BYTES: str(limit)}):
+        assert LookupTable.stored_at(spark, str(tmp_path / "ids"), ["id"]).is_small == is_small
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(-9, 9), st.integers(1, 3)), min_size=1, max_size=12))
 def test_places_within_ranges_agree_with_sorting(counted):
