@@ -1,5 +1,6 @@
 """Silver for BI tools: a fact per sale, and dimensions of days, places and homes whose keys last across loads."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,13 +10,12 @@ from pyspark.sql import functions as F
 from deedlake.functions.dates import utc_day
 from deedlake.jobs.lake import Lake
 from deedlake.jobs.silver import read_silver
-from deedlake.operators.ordered import OrderedGroups, running_sum
+from deedlake.operators.ordered import numbered
 from deedlake.operators.skew import LookupTable
 from deedlake.sales.schema import AGE, SILVER_SCHEMA
-from deedlake.session import concurrently
+from deedlake.session import concurrently, parquet_codec
 from deedlake.sources.parquet import append_parquet, consolidated, read_parquet, replace_parquet
 from deedlake.sources.storage import Storage
-from deedlake.workspace import materialize
 
 _MEASURES = ["date", "price", AGE]
 _PLACE = ["zipcode", "lat", "long"]
@@ -42,11 +42,10 @@ class StarSchema:
         """Add the stored silver's new members, then replace the facts. After a stop, load again."""
         sales = read_silver(self.spark, self.lake).withColumn("day", utc_day(F.col("date")))
         concurrently(self.spark, *[partial(self._add_members, dimension, sales) for dimension in _MEMBERS])
-        # The widest dimension goes first, so that its columns are gone before the next join.
-        for dimension in ("home", "place"):
-            members = LookupTable.stored_at(self.spark, self._path(dimension), _MEMBERS[dimension])
-            sales = members.attach(sales).drop(*_MEMBERS[dimension])
-        replace_parquet(sales.withColumn("day_key", _day_key()).select(*_MEASURES, *_KEYS), self._path("sales"))
+        sales, homes = self._narrowed("home", sales)
+        sales, places = self._narrowed("place", sales)
+        facts = places.attach(homes.attach(sales).drop(*homes.keys), keys_as_in=sales)
+        replace_parquet(facts.withColumn("day_key", _day_key()).select(*_MEASURES, *_KEYS), self._path("sales"))
         concurrently(self.spark, *[partial(self._confirm, dimension) for dimension in _MEMBERS])
 
     def table(self, name: str) -> DataFrame:
@@ -55,8 +54,9 @@ class StarSchema:
 
     def read(self) -> DataFrame:
         """The facts with their keys and their dimensions' values, in silver's column order."""
-        facts = self._by_key("home").attach(self._by_key("place").attach(self.table("sales")))
-        return facts.select(*SILVER_SCHEMA.names, *_KEYS)
+        facts = self.table("sales")
+        joined = self._by_key("home").attach(self._by_key("place").attach(facts), keys_as_in=facts)
+        return joined.select(*SILVER_SCHEMA.names, *_KEYS)
 
     def _add_members(self, dimension: str, sales: DataFrame) -> None:
         columns, key = _MEMBERS[dimension], f"{dimension}_key"
@@ -66,16 +66,34 @@ class StarSchema:
             new, last_key = new.join(known, columns, "left_anti"), known.agg(F.max(key)).first()[0] or 0
         if dimension == "day":
             parts = {"year": F.year("day"), "quarter": F.quarter("day"), "month": F.month("day")}
-            keyed = new.withColumns({key: _day_key(), **parts})
+            keyed = consolidated(new.withColumns({key: _day_key(), **parts}))
         else:
-            in_order = OrderedGroups.of(materialize(new, "new-members"), [], columns)
-            keyed = in_order.calculate(**{key: running_sum(F.lit(1))}).result().withColumn(key, F.col(key) + last_key)
-        append_parquet(consolidated(keyed), self._path(dimension))
+            keyed = numbered(new, columns, key).withColumn(key, F.col(key) + last_key)
+        append_parquet(keyed, self._path(dimension), compression=parquet_codec(self.spark))
+
+    def _narrowed(self, dimension: str, sales: DataFrame) -> tuple[DataFrame, LookupTable]:
+        """The sales with a hash in place of a dimension's columns, and the table that turns it into their key.
+
+        Every sale's member is stored by now, so a hash that only one member has is exact. Members that share a
+        hash are told apart by their columns first.
+        """
+        columns, key = _MEMBERS[dimension], f"{dimension}_key"
+        hashed, twin_key = f"_{dimension}_hash", f"_{dimension}_twin"
+        stored, join_by = self._by_key(dimension), [hashed]
+        members, sales = (side.withColumn(hashed, _member_hash(columns)) for side in (stored.table, sales))
+        shared = LookupTable.of(members.groupBy(hashed).count().where("count > 1"), [hashed])
+        if not shared.table.isEmpty():
+            sharing = shared.attach(members, "left_semi")
+            twins = LookupTable.of(sharing.select(*columns, F.col(key).alias(twin_key)), columns)
+            members, sales = (twins.attach(side).fillna({twin_key: 0}) for side in (members, sales))
+            join_by = [hashed, twin_key]
+        return sales.drop(*columns), LookupTable(members.select(*join_by, key), join_by, stored.is_small)
 
     def _confirm(self, dimension: str) -> None:
-        members = self._by_key(dimension).only()
-        orphans = members.attach(self.table("sales").select(*members.keys), "left_anti")
-        if not orphans.isEmpty() or not members.table.groupBy(*members.keys).count().where("count > 1").isEmpty():
+        key = f"{dimension}_key"
+        members = self.table(dimension).select(key, F.col(key).alias("member"))
+        mentions = members.unionByName(self.table("sales").select(key), allowMissingColumns=True)
+        if not mentions.groupBy(key).agg(F.count("member").alias("members")).where("members <> 1").isEmpty():
             raise BrokenReference(f"Not every sale finds exactly one row in {self._path(dimension)}")
 
     def _by_key(self, dimension: str) -> LookupTable:
@@ -85,5 +103,10 @@ class StarSchema:
         return f"{self.lake.gold_star}/{name}"
 
 
+def _member_hash(columns: Sequence[str]) -> Column:
+    """Spark hashes -0.0 like 0.0 and all NaNs alike, just as it groups them."""
+    return F.xxhash64(*columns)
+
+
 def _day_key() -> Column:
     return F.year("day") * 10_000 + F.month("day") * 100 + F.dayofmonth("day")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deedlake.operators.skew import group_key, group_sizes, groups_fit_a_task, lookup, max_group_rows
-from deedlake.session import shuffle_partitions
+from deedlake.session import parquet_codec, shuffle_partitions
 from deedlake.workspace import materialize
 
 SLICE = "_slice"
@@ -146,6 +146,20 @@ class OrderedGroups:
         return summaries.withColumns({**corrections, "_is_cut": is_cut}).where("_is_cut").drop("_is_cut")
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add as `name` each row's place, from 1, in the whole table's ascending `order`, which must be unique.
+
+    The rows are shuffled once. Each slice of the sort numbers its own, and is then shifted by the rows before it.
+    """
+    places = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    # Range bounds come from a random sample, so the slices are stored before anything refers to them.
+    placed = materialize(rows.orderBy(*order).withColumns(places), "slices", parquet_codec(rows.sparkSession))
+    slices = placed.groupBy(SLICE).agg(F.count("*").alias("_rows"), F.max(name).alias("_last"))
+    shift = F.sum("_rows").over(Window.orderBy(SLICE)) - F.col("_last")
+    shifted = lookup(placed, slices.select(SLICE, shift.alias("_shift")), [SLICE])
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
+
+
 def cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct value: its rows `n`, those `up_to` and including it, and the `total`."""
     counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("n")), "value-counts")

@@ -88,16 +88,18 @@ class LookupTable:
         """The same table with just these columns beside its keys."""
         return replace(self, table=self.table.select(*self.keys, *columns))
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def attach(self, rows: DataFrame, how: str = "left", *, keys_as_in: DataFrame | None = None) -> DataFrame:
         """Join as `left`, `inner`, `left_semi` or `left_anti`. Null keys match nothing.
 
         A small table is broadcast, so that `rows` is not shuffled at all. Otherwise the rows of each hot key
-        are spread over several tasks.
+        are spread over several tasks. Finding those keys computes `rows` once more, unless `keys_as_in` is a
+        cheaper table that holds the same keys as often, such as the rows before an earlier join.
         """
         if self.is_small:
             joined = rows.join(F.broadcast(self.table), list(self.keys), how)
         else:
-            joined = _salted_join(rows, self.table, self.keys, how)
+            hot_keys = _hot_keys(rows if keys_as_in is None else keys_as_in, self.keys)
+            joined = _salted_join(rows, self.table, self.keys, hot_keys, how)
         added = [name for name in joined.columns if name not in rows.columns]
         return joined.select(*map(quoted, rows.columns + added))
 
@@ -120,8 +122,8 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> LookupTable | None
     return None if groups.table.isEmpty() else groups
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    hot = F.broadcast(_hot_keys(rows, keys))
+def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot_keys: DataFrame, how: str) -> DataFrame:
+    hot = F.broadcast(hot_keys)
 
     def with_ways(side: DataFrame) -> DataFrame:
         marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
